@@ -1,0 +1,13 @@
+SELECT event_date,
+    count(*) FILTER (valid) AS silver_rows,
+    coalesce(sum(amount) FILTER (valid), 0) AS silver_amount,
+    count(*) FILTER (NOT valid) AS quarantined_rows
+FROM (
+    SELECT * FROM all_deliveries
+    WHERE dataset = 'payments'
+    QUALIFY NOT valid OR row_number() OVER (
+        PARTITION BY valid, event_id
+        ORDER BY ingested_at DESC, date_trunc('week', batch_date) DESC, merit
+    ) = 1
+)
+GROUP BY event_date
