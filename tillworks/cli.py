@@ -1,0 +1,256 @@
+"""The command line: one command per job, for a scheduler or an operator to call."""
+
+from __future__ import annotations
+
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.contracts import Contract, ContractError, Registry, read_contract
+from tillworks.contracts.shop import SHOP_CONTRACTS
+from tillworks.functions.times import days_from
+from tillworks.jobs.backfill import DATASETS_AT_ONCE, backfill
+from tillworks.jobs.contract_changes import migrate, replay_quarantine
+from tillworks.jobs.daily import Outcome, run_day
+from tillworks.jobs.load import by_day, load_files
+from tillworks.jobs.maintenance import compact, expire_versions, roll_back
+from tillworks.jobs.marts import StoredMart, publish_marts
+from tillworks.names import UnsafeNameError
+from tillworks.plans.marts import MARTS
+from tillworks.plans.staging import stage
+from tillworks.queries.catalog import ready_made_queries
+from tillworks.reports.timeliness import freshness
+from tillworks.session import build_session, local_settings
+from tillworks.sinks.table import UnknownVersionError, VersionedTable
+from tillworks.sinks.warehouse import Warehouse
+from tillworks.sources.bronze import BronzeFolders
+from tillworks.sources.raw import RAW_FORMATS
+
+Arguments = argparse.Namespace
+
+# How many rows of a result are printed. Use --output to get them all.
+PRINTED_ROWS = 200
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if a gate stopped it; refused input exits with 2."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        return args.run(args) or 0
+    except (ContractError, UnsafeNameError, UnknownVersionError) as refusal:
+        parser.error(str(refusal))
+
+
+def _validate_contracts(args: Arguments) -> None:
+    """Check every contract file of a folder."""
+    for contract in Registry.from_folder(args.folder):
+        print(f"{contract.key} from {contract.source_system} is consistent")
+
+
+def _load(args: Arguments) -> None:
+    """Load raw files as one batch."""
+    spark = _session(args)
+    load_files(
+        spark,
+        _contract(args),
+        args.input,
+        args.quarantine,
+        target_table=args.target_table,
+        silver_path=args.silver_path,
+        warehouse=_warehouse(args) if args.warehouse else None,
+        input_format=args.format,
+        strict=args.strict,
+        load_id=args.load_id,
+    )
+
+
+def _daily(args: Arguments) -> int:
+    """Load one complete day and refresh the marts."""
+    run = run_day(_bronze(args), _warehouse(args), args.day, _contracts(args))
+    for counts in run.counts:
+        print(counts.json_line())
+    if run.test_results is not None:
+        _deliver(run.test_results, args)
+    print(json.dumps({"outcome": run.outcome, "stale_datasets": list(run.stale_datasets)}))
+    return int(run.outcome != Outcome.PUBLISHED)
+
+
+def _backfill(args: Arguments) -> None:
+    """Load the complete days of a range."""
+    bronze, warehouse, contracts = _bronze(args), _warehouse(args), _contracts(args)
+    days = backfill(bronze, warehouse, args.first, args.last, contracts, at_once=args.at_once)
+    _deliver(days, args)
+
+
+def _replay(args: Arguments) -> None:
+    """Load quarantined events again under an updated contract."""
+    contract = _contract(args)
+    _deliver(replay_quarantine(_ready_batches(args, contract), _warehouse(args), contract), args)
+
+
+def _migrate(args: Arguments) -> None:
+    """Backfill the tables of a new contract version."""
+    contract = _contract(args)
+    raw, registry = _ready_batches(args, contract), Registry(SHOP_CONTRACTS)
+    for counts in migrate(raw, _warehouse(args), registry, contract):
+        print(counts.json_line())
+
+
+def _freshness(args: Arguments) -> int:
+    """Check how old the silver tables are."""
+    ages = freshness(_warehouse(args).read_silver(_contracts(args)), datetime.now(UTC))
+    _deliver(ages, args)
+    return int(not ages.where("status = 'error'").isEmpty())
+
+
+def _marts(args: Arguments) -> None:
+    """Refresh and test the marts."""
+    warehouse = _warehouse(args)
+    silver = warehouse.read_silver(_contracts(args))
+    results = publish_marts(warehouse, silver, datetime.now(UTC), full_rebuild=args.full_rebuild)
+    _deliver(results, args)
+
+
+def _restate(args: Arguments) -> None:
+    """Recompute a range of days of one mart."""
+    warehouse = _warehouse(args)
+    stored = StoredMart(warehouse, next(mart for mart in MARTS if mart.name == args.mart))
+    staging = stage(warehouse.read_silver(_contracts(args)))
+    _deliver(stored.restate(staging, args.first, args.last, datetime.now(UTC)), args)
+
+
+def _history(args: Arguments) -> None:
+    """List the versions of a table."""
+    for version in _table(args).history():
+        print(version.number, version.committed_at, version.operation)
+
+
+def _compact(args: Arguments) -> None:
+    """Merge the small files of a table."""
+    print(f"now at version {compact(_table(args), args.most_small_files).number}")
+
+
+def _rollback(args: Arguments) -> None:
+    """Make an earlier version of a table current again."""
+    print(f"now at version {roll_back(_table(args), args.version).number}")
+
+
+def _expire(args: Arguments) -> None:
+    """Give up old versions of a table, and list the folders that can then be cleaned up."""
+    for expired in expire_versions(_table(args), args.keep_last):
+        for folder in expired.left_for_cleanup:
+            print(folder)
+
+
+def _query(args: Arguments) -> None:
+    """Run a ready-made query over a folder of extracts."""
+    _deliver(ready_made_queries()[args.name](_session(args), args.data_dir), args)
+
+
+def _session(args: Arguments) -> SparkSession:
+    settings = local_settings(args.local) if args.local else None
+    return SparkSession.getActiveSession() or build_session(f"tillworks {args.command}", settings)
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    return Warehouse(_session(args), args.warehouse)
+
+
+def _table(args: Arguments) -> VersionedTable:
+    return VersionedTable(_session(args), args.table_path)
+
+
+def _bronze(args: Arguments) -> BronzeFolders:
+    return BronzeFolders(_session(args), args.bronze, args.format)
+
+
+def _ready_batches(args: Arguments, contract: Contract) -> DataFrame:
+    bronze = _bronze(args)
+    return by_day(bronze.batches(contract, bronze.ready_days(days_from(args.first, args.last))))
+
+
+def _contract(args: Arguments) -> Contract:
+    if "." in args.contract:
+        return read_contract(_session(args), args.contract)
+    return Registry(SHOP_CONTRACTS).latest(args.contract)
+
+
+def _contracts(args: Arguments) -> Sequence[Contract]:
+    registry = Registry.from_folder(args.contracts) if args.contracts else Registry(SHOP_CONTRACTS)
+    return [registry.latest(dataset) for dataset in dict.fromkeys(c.dataset for c in registry)]
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(PRINTED_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
+    commands = parser.add_subparsers(dest="command", required=True)
+    shared_options = {
+        "--warehouse": {"required": True, "help": "root folder of the tables"},
+        "--bronze": {"required": True, "help": "root folder of bronze/ and manifests/"},
+        "--format": {"choices": RAW_FORMATS, "default": "json", "help": "format of the raw files"},
+        "--contract": {"required": True, "help": "a contract file, or a core dataset's name"},
+        "--contracts": {"help": "a folder of contracts to use instead of the five core ones"},
+        "--first": {"required": True, "type": date.fromisoformat},
+        "--last": {"required": True, "type": date.fromisoformat},
+        "table_path": {"help": "the table's folder"},
+    }
+
+    def command(run: Callable[[Arguments], int | None], *options: str) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(option, **shared_options[option])
+        return added
+
+    from_bronze, days = ("--bronze", "--format", "--warehouse"), ("--first", "--last")
+
+    command(_validate_contracts).add_argument("folder")
+
+    load = command(_load, "--contract", "--format")
+    load.add_argument("--input", required=True, help="the raw files")
+    load.add_argument("--quarantine", required=True, help="folder for the invalid rows")
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--target-table", help="merge into this table")
+    target.add_argument("--silver-path", help="replace the table in this folder")
+    load.add_argument("--warehouse", help="look the target table up here, not in the catalog")
+    load.add_argument("--strict", action="store_true", help="reject mistyped optional fields too")
+    load.add_argument("--load-id", help="the batch's name in quarantine")
+
+    daily = command(_daily, *from_bronze, "--contracts")
+    daily.add_argument("--day", required=True, type=date.fromisoformat)
+
+    fill = command(_backfill, *from_bronze, *days, "--contracts")
+    fill.add_argument("--at-once", type=int, default=DATASETS_AT_ONCE, help="datasets in parallel")
+
+    command(_replay, *from_bronze, *days, "--contract")
+    command(_migrate, *from_bronze, *days, "--contract")
+    command(_freshness, "--warehouse", "--contracts")
+
+    marts = command(_marts, "--warehouse", "--contracts")
+    marts.add_argument("--full-rebuild", action="store_true")
+
+    restate = command(_restate, "--warehouse", "--contracts", *days)
+    restate.add_argument("--mart", required=True, choices=[m.name for m in MARTS if m.is_daily])
+
+    command(_history, "table_path")
+    command(_compact, "table_path").add_argument("--most-small-files", type=int, default=1)
+    command(_rollback, "table_path").add_argument("--version", type=int, required=True)
+    command(_expire, "table_path").add_argument("--keep-last", type=int, required=True)
+
+    query = command(_query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("data_dir")
+    return parser

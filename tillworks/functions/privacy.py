@@ -24,4 +24,6 @@ def looks_hashed(value: Column) -> Column:
 def protected(field: Field) -> Column:
     """A raw field as it may be stored, under its published name."""
     value = F.col(field.source_name)
-    return (hashed(value) if field.pii_action == "sha256" else value).alias(field.name)
+    if field.pii_action == "sha256":
+        return hashed(value).alias(field.name)
+    return value.alias(field.name) if field.sent_as else value

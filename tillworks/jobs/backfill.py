@@ -94,8 +94,8 @@ def _stored_rows(
     warehouse: Warehouse, contracts: Sequence[Contract], first: date, last: date
 ) -> DataFrame:
     dated = stack(
-        warehouse.silver(contract).read().select(dataset_name(contract), "event_date")
-        for contract in contracts
+        rows.select(dataset_name(contract), "event_date")
+        for contract, rows in warehouse.read_silver(contracts).items()
     )
     in_range = dated.where(F.col("event_date").between(first, last))
     return in_range.groupBy("dataset", F.col("event_date").alias("batch_date")).count()

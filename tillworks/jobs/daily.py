@@ -55,7 +55,7 @@ def run_day(
     counts = load_days(bronze, warehouse, [day], contracts, load_time or datetime.now(UTC))
 
     refresh_time = refresh_time or datetime.now(UTC)
-    silver = {contract: warehouse.silver(contract).read() for contract in contracts}
+    silver = warehouse.read_silver(contracts)
     stale = freshness(silver, refresh_time).where("status = 'error'").select("dataset").collect()
     if stale:
         return DailyRun(Outcome.STALE_SOURCES, counts, sorted(row.dataset for row in stale))

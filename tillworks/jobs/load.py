@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import operator
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import astuple
@@ -15,7 +16,7 @@ from tillworks.functions.times import week_start
 from tillworks.operators.frames import literal_frame
 from tillworks.operators.reconcile import COUNT_COLUMNS, BatchCounts, count_batches
 from tillworks.operators.standardize import ProcessedAt, quarantine_rows, silver_rows_in_turn
-from tillworks.runtime import cached
+from tillworks.runtime import cached, side_by_side
 from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.silver import CatalogSilverTable, SilverTable
 from tillworks.sinks.warehouse import Warehouse
@@ -50,11 +51,17 @@ def load_batches(
     counts need few columns and the other scans filter early; callers cache what had to be parsed.
     """
     counts = reconciled_counts(raw, contract)
-    publish(silver_rows_in_turn(raw, contract, "load_id", processed_at))
-    rejected = None
-    if any(batch.quarantined_rows for batch in counts):
-        rejected = quarantine_rows(raw, contract, processed_at, ["load_id"])
-    quarantine.put({batch.load_id for batch in counts}, rejected)
+
+    def publish_valid() -> None:
+        publish(silver_rows_in_turn(raw, contract, "load_id", processed_at))
+
+    def stage_invalid() -> list[str]:
+        if not any(batch.quarantined_rows for batch in counts):
+            return []
+        return quarantine.stage(quarantine_rows(raw, contract, processed_at, ["load_id"]))
+
+    _, rejected = side_by_side(raw.sparkSession, operator.call, [publish_valid, stage_invalid])
+    quarantine.commit({batch.load_id for batch in counts}, rejected)
     return counts
 
 

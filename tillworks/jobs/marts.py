@@ -50,7 +50,7 @@ class StoredMart:
 
     def restate(self, staging: Staging, first: date, last: date, run_time: datetime) -> DataFrame:
         """Replace all rows of a daily mart from `first` through `last`, and test those dates."""
-        if self.mart.partition_by not in self.mart.key:
+        if not self.mart.is_daily:
             raise ValueError(f"{self.mart.name} is not kept by day; rebuild it instead")
         in_range = F.col(self.mart.partition_by).between(first, last)
         dates = {(str(day),) for day in days_from(first, last)}

@@ -9,12 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.runtime import shuffle_width
+
+# With fewer shuffle buckets than this, dates collide in them and some writers get twice the rows.
+LEAST_WRITE_BUCKETS = 256
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """`rows` distributed for a write: a large partition over many tasks, a small one in one file."""
+    if not partition_by:
+        return rows.hint("rebalance")
+    buckets = max(LEAST_WRITE_BUCKETS, shuffle_width(rows.sparkSession))
+    return rows.hint("rebalance", buckets, *partition_by)
+
+
 def literal_frame(
     spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
 ) -> DataFrame:

@@ -111,10 +111,12 @@ class OrderedGroups:
         hot = hot or HotKeys.find(rows, keys)
         if hot.values is None:
             return cls(rows, tuple(keys), tuple(order), sliced=False)
-        heavy, light = hot.split(checkpointed(rows))
+        heavy, light = hot.split(rows)
         ranges = heavy.repartitionByRange(4 * shuffle_width(rows.sparkSession), *keys, *order)
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.
-        slices = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        fixed = checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+        # Named only now, as Spark 4.1 cannot plan a union straight over a twice-read checkpoint.
+        slices = fixed.withColumnRenamed("_range", _SLICE)
         return cls(stack([slices, light]), tuple(keys), tuple(order), sliced=True)
 
     @property

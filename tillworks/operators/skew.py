@@ -24,8 +24,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 # How many rows of the smallest hot key the search expects to see.
 SIGHTINGS = 100
-# What a value takes in a broadcast hash table besides its own bytes.
-BYTES_PER_VALUE = 32
+# What a row and each of its values take in a broadcast hash table, besides their content.
+BYTES_PER_ROW = 40
+BYTES_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,30 @@ def salted_join(
     return (hot or HotKeys.find(rows, keys)).join(rows, lookup, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether `rows` are within the session's limit for a broadcast."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    row_bytes = F.octet_length(as_text) + BYTES_PER_ROW + BYTES_PER_VALUE * len(rows.columns)
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return rows.agg(total(row_bytes)).collect()[0][0] <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows`, marked for broadcast if they fit. They are read once to tell, so cache them first."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` without those that no `wanted` row can match, if that takes no shuffle; else all.
+
+    Put ahead of a join between a small batch and a large table, this spares the table a shuffle.
+    """
+    wanted_keys = wanted.select(*keys)
+    if not fits_broadcast(wanted_keys):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(*rows.columns)
+
+
 class Lookup:
     """A frame with one row per key that is usually small, but need not be.
 
@@ -104,13 +129,10 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.rows = checkpointed(rows)
-        as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-        row_bytes = F.octet_length(as_text) + BYTES_PER_VALUE * len(rows.columns)
-        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.fits_broadcast = self.rows.agg(total(row_bytes)).first()[0] <= int(limit)
+        self.is_small = fits_broadcast(self.rows)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join of `rows` to this lookup."""
-        if self.fits_broadcast:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(rows, self.rows, self.keys, how)

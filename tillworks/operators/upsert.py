@@ -9,52 +9,47 @@ from pyspark.sql import functions as F
 
 from tillworks.names import require_safe_columns
 
-INSERT, UPDATE, IGNORE = "insert", "update", "ignore"
 
+def _recency(order: Sequence[str]) -> Column:
+    """What a merge compares. A lone null neither wins nor yields; among several, null is lowest."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
-def recency(order: Sequence[Column | str]) -> Column:
-    """What a merge compares. A lone null never wins or loses; among several, null is lowest."""
-    return F.struct(*order) if len(order) > 1 else F.coalesce(*order)
 
-
-def merge_actions(
+def contests(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     notes: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """`incoming` with each row's `_action`, and the `notes` taken from its stored match.
+    """The keys that both sides hold, whether the `incoming_wins`, and `notes` on the stored row.
 
-    Both sides hold one row per key. Of `stored`, only the compared columns are read.
+    Both sides hold one row per key, and only the compared columns are read of either.
     """
     if not keys or not order:
         raise ValueError("a merge needs a key and a column that orders its rows")
-    require_safe_columns(*keys, *order, *incoming.columns)
-    held = stored.select(
-        *keys,
-        F.lit(True).alias("_matched"),
-        recency(order).alias("_held"),
-        *(note.alias(name) for name, note in (notes or {}).items()),
-    )
-    action = (
-        F.when(F.isnull("_matched"), INSERT)
-        .when(recency(order) >= F.col("_held"), UPDATE)
-        .otherwise(IGNORE)
-    )
-    matched = incoming.join(held, list(keys), "left")
-    return matched.withColumn("_action", action).drop("_matched", "_held")
-
-
-def apply_actions(stored: DataFrame, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` after the inserts and updates that `merge_actions` decided on."""
-    replaced = actions.where(F.col("_action") == UPDATE).select(*keys)
-    kept = stored.join(replaced, list(keys), "left_anti").select(*stored.columns)
-    return kept.unionByName(actions.where(F.col("_action") != IGNORE).select(*stored.columns))
+    require_safe_columns(*keys, *order)
+    notes = notes or {}
+    held = stored.withColumns({"_held": _recency(order), **notes}).select(*keys, "_held", *notes)
+    offered = incoming.select(*keys, _recency(order).alias("_offered"))
+    wins = F.coalesce(F.col("_offered") >= F.col("_held"), F.lit(False))
+    return held.join(offered, list(keys)).select(*keys, wins.alias("incoming_wins"), *notes)
+
+
+def winners(incoming: DataFrame, contested: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows that are new or won their contest."""
+    return incoming.join(contested.where("NOT incoming_wins"), list(keys), "left_anti")
+
+
+def survivors(stored: DataFrame, contested: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that weren't contested or won their contest."""
+    return stored.join(contested.where("incoming_wins"), list(keys), "left_anti")
 
 
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows that merging `incoming` into `stored` leaves."""
-    return apply_actions(stored, merge_actions(stored, incoming, keys, order), keys)
+    contested = contests(stored, incoming, keys, order)
+    merged = survivors(stored, contested, keys).unionByName(winners(incoming, contested, keys))
+    return merged.select(*stored.columns)

@@ -49,6 +49,11 @@ class Mart:
     not_null: tuple[str, ...]
     layout_only: tuple[str, ...] = ()
 
+    @property
+    def is_daily(self) -> bool:
+        """Whether each row belongs to one day, so that days can be restated on their own."""
+        return self.partition_by in self.key
+
     @property
     def tests(self) -> ModelTests:
         """The mart's data tests."""

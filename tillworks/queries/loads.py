@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from datetime import date
 from importlib.resources import files
@@ -28,7 +28,8 @@ from tillworks.jobs.load import by_week, counts_frame, load_batches, load_files
 from tillworks.jobs.marts import StoredMart
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.payloads import is_routed
-from tillworks.operators.reconcile import BatchCounts, reconciles
+from tillworks.operators.reconcile import COUNT_COLUMNS, BatchCounts, reconciles
+from tillworks.plans.current_state import dataset_name
 from tillworks.plans.marts import MARTS
 from tillworks.plans.staging import stage
 from tillworks.queries.schedule import LAST_BATCH, LOAD_TIME, REFRESH_TIME
@@ -132,20 +133,31 @@ def json_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = records.where(is_routed(SHOP_CONTRACTS)).select("dataset", "payload")
     lines.write.partitionBy("dataset").text(inbox.path)
 
-    def load(contract: Contract) -> BatchCounts:
+    def load(contract: Contract) -> DataFrame:
         folder = f"dataset={contract.dataset}"
-        if not inbox.exists(folder):
-            return BatchCounts(contract.dataset, folder)
-        return _merge_files(warehouse, contract, inbox.child(folder), "json")
+        counts = BatchCounts(contract.dataset, folder)
+        if inbox.exists(folder):
+            counts = _merge_files(warehouse, contract, inbox.child(folder), "json")
+        # What the load read, against what its tables really hold.
+        return _published_and_rejected(warehouse, contract).agg(
+            dataset_name(contract),
+            *(F.lit(getattr(counts, name)).cast("long").alias(name) for name in COUNT_COLUMNS[:2]),
+            F.count_if(F.isnull("dq_status")).alias("published_rows"),
+            F.count("dq_status").alias("quarantined_rows"),
+            F.lit(counts.duplicate_rows).cast("long").alias("duplicate_rows"),
+        )
 
-    counts = counts_frame(spark, side_by_side(spark, load, SHOP_CONTRACTS))
-    return counts.drop("load_id").withColumn("reconciled", reconciles())
+    return stack(side_by_side(spark, load, SHOP_CONTRACTS)).withColumn("reconciled", reconciles())
+
+
+def _published_and_rejected(warehouse: Warehouse, contract: Contract) -> DataFrame:
+    return stack([warehouse.silver(contract).read(), warehouse.quarantine(contract).read()])
 
 
 class _UnreachableQuarantine(Quarantine):
     """A quarantine during an outage."""
 
-    def put(self, load_ids: Collection[str], rows: DataFrame | None) -> None:
+    def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
         raise ConnectionError(f"{self.table.path} cannot be reached")
 
 
@@ -168,24 +180,22 @@ def silver_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     load(weekly.where(is_last))
     load(weekly.where(is_last))
 
-    published = warehouse.silver(PAYMENTS).read().select("event_date", "amount")
-    rejected = warehouse.quarantine(PAYMENTS).read().select("event_date", "dq_status")
-    return stack([published, rejected]).groupBy("event_date").agg(
-        F.count_if(F.isnull("dq_status")).alias("silver_rows"),
-        money_total("amount").alias("silver_amount"),
+    in_silver = F.isnull("dq_status")
+    dates = _published_and_rejected(warehouse, PAYMENTS).groupBy("event_date")
+    return dates.agg(
+        F.count_if(in_silver).alias("silver_rows"),
+        money_total("amount", in_silver).alias("silver_amount"),
         F.count("dq_status").alias("quarantined_rows"),
     )
 
 
-def store_silver(extracts: Extracts, warehouse: Warehouse, batches: Column | None = None) -> Datasets:
-    """Store the silver rows of the chosen batches of all five datasets, and read them back."""
+def store_silver(extracts: Extracts, warehouse: Warehouse, batches: Column | None = None) -> None:
+    """Fill the five silver tables with the silver rows of the chosen batches."""
 
-    def store(contract: Contract) -> DataFrame:
-        silver = warehouse.silver(contract)
-        silver.replace(extracts.silver(contract, batches))
-        return silver.read()
+    def store(contract: Contract) -> None:
+        warehouse.silver(contract).replace(extracts.silver(contract, batches))
 
-    return dict(zip(SHOP_CONTRACTS, side_by_side(extracts.spark, store, SHOP_CONTRACTS), strict=True))
+    side_by_side(extracts.spark, store, SHOP_CONTRACTS)
 
 
 def backfill_date_range(
@@ -203,7 +213,8 @@ def backfill_date_range(
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the last day on a warehouse that holds all earlier ones; show how each table changed."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "daily")
-    staging = stage(store_silver(extracts, warehouse, F.col("batch_date") < LAST_BATCH))
+    store_silver(extracts, warehouse, F.col("batch_date") < LAST_BATCH)
+    staging = stage(warehouse.read_silver(SHOP_CONTRACTS))
     marts = [StoredMart(warehouse, mart) for mart in MARTS]
     side_by_side(spark, lambda mart: mart.rebuild(staging, REFRESH_TIME - DAY), marts)
 

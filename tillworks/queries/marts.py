@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract
-from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, RETURNS, SHIPMENTS
+from tillworks.contracts.shop import (
+    INVENTORY_MOVEMENTS,
+    ORDERS,
+    PAYMENTS,
+    RETURNS,
+    SHIPMENTS,
+    SHOP_CONTRACTS,
+)
 from tillworks.jobs.marts import StoredMart, publish_marts
 from tillworks.operators.parity import keyed_drift
 from tillworks.plans.marts import (
@@ -150,4 +157,5 @@ def incremental_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging views and all marts from silver, and return their data tests' results."""
     warehouse = Warehouse.scratch(spark, "marts")
-    return publish_marts(warehouse, store_silver(Extracts(spark, data_dir), warehouse), REFRESH_TIME)
+    store_silver(Extracts(spark, data_dir), warehouse)
+    return publish_marts(warehouse, warehouse.read_silver(SHOP_CONTRACTS), REFRESH_TIME)

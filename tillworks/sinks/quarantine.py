@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillworks.contracts import Contract, require_compatible
+from tillworks.operators.frames import balanced
 from tillworks.sinks.table import Version, VersionedTable
 
 LAYOUT = ("event_date", "load_id")
@@ -34,15 +35,22 @@ class Quarantine:
         """The quarantined rows; none if nothing was ever rejected."""
         return self.table.read(self.table.current() or Version(self._schema, LAYOUT))
 
-    def put(self, load_ids: Collection[str], rows: DataFrame | None) -> None:
-        """Make `rows` all that the given loads rejected; None if they rejected nothing."""
+    def put(self, load_ids: Collection[str], rows: DataFrame) -> None:
+        """Make `rows` all that the given loads rejected."""
+        self.commit(load_ids, self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rejected rows into folders that no reader sees yet."""
+        Version(self._schema, LAYOUT).require_columns_of(rows)
+        return self.table.stage(balanced(rows, LAYOUT), LAYOUT)
+
+    def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
+        """Make staged `folders` all that the given loads rejected."""
         base = self.table.current()
-        earlier = set()
         if base:
             require_compatible(Contract.from_dict(base.properties["contract"]), self.contract)
-            base = replace(base, schema=self._schema)
-            earlier = {(day, load) for day, load in base.partitions if load in load_ids}
-        if rows is not None:
-            self.table.rewrite(base, earlier, rows, "put", {"contract": self.contract.to_dict()})
-        elif earlier:
-            self.table.commit(base, base.swapping(earlier, ()), "put")
+        state = replace(base, schema=self._schema) if base else Version(self._schema, LAYOUT)
+        earlier = {(day, load) for day, load in state.partitions if load in load_ids}
+        if earlier or folders:
+            state = state.swapping(earlier, folders).noting({"contract": self.contract.to_dict()})
+            self.table.commit(base, state, "put")

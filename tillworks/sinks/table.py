@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.files import Folder, OwnFolders
 from tillworks.names import require_safe_columns
-from tillworks.operators.frames import literal_frame
+from tillworks.operators.frames import balanced, literal_frame
 
 # How Spark names the folder of a null or empty partition value.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -169,7 +169,7 @@ class VersionedTable:
         layout = self.partition_by
         if layout is None:
             layout = base.partition_by if base else ()
-        folders = self.stage(rows.hint("rebalance", *layout), layout)
+        folders = self.stage(balanced(rows, layout), layout)
         state = Version(rows.schema.toNullable(), layout, folders, base.properties if base else {})
         return self.commit(base, state.noting(properties), "replace")
 
@@ -189,8 +189,7 @@ class VersionedTable:
         if base is None:
             return self.replace(rows, properties)
         base.require_columns_of(rows)
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        folders = self.stage(rows.hint("rebalance", *base.partition_by), base.partition_by)
+        folders = self.stage(balanced(rows, base.partition_by), base.partition_by)
         return self.commit(base, base.swapping(partitions, folders).noting(properties), operation)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillworks.contracts import Contract
+from tillworks.contracts import Contract, Datasets
 from tillworks.names import table_name_parts
-from tillworks.runtime import scratch_folder
+from tillworks.runtime import scratch_folder, side_by_side
 from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.table import VersionedTable
@@ -39,6 +39,11 @@ class Warehouse:
         """The silver table of a contract's dataset and version."""
         return SilverTable(self.spark, self.path(f"silver.{contract.table_name}"), contract)
 
+    def read_silver(self, contracts: Sequence[Contract]) -> Datasets:
+        """The current rows of several silver tables."""
+        tables = side_by_side(self.spark, lambda contract: self.silver(contract).read(), contracts)
+        return dict(zip(contracts, tables, strict=True))
+
     def quarantine_path(self, contract: Contract) -> str:
         """The quarantine folder of a contract's dataset and version."""
         return f"{self.path('quarantine')}/dataset={contract.table_name}"

@@ -7,33 +7,43 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import stack
-from tillworks.operators.skew import Lookup
-from tillworks.operators.upsert import UPDATE, apply_actions, merge_actions
+from tillworks.operators.skew import Lookup, broadcast_if_small
+from tillworks.operators.upsert import contests, survivors, winners
 from tillworks.runtime import cached
 from tillworks.sinks.table import Properties, Version, VersionedTable, partition_of, partitions_in
 
 
 @dataclass(frozen=True)
 class PlannedMerge:
-    """A merge whose `actions` can be looked at before it is committed."""
+    """A merge that has been decided, and can be looked at before it is committed."""
 
     table: VersionedTable
     base: Version
     keys: Sequence[str]
-    actions: DataFrame
+    incoming: DataFrame
+    contested: DataFrame
+
+    @property
+    def added(self) -> DataFrame:
+        """The incoming rows that the table will hold."""
+        return winners(self.incoming, self.contested, self.keys)
+
+    @property
+    def replaced(self) -> DataFrame:
+        """The keys and notes of the stored rows that will go."""
+        return self.contested.where("incoming_wins")
 
     def commit(self, properties: Properties | None = None) -> Version:
         """Rewrite the partitions that lose a row, which covers rows that move to another one.
 
         Partitions that only gain rows just get another file.
         """
-        updates = self.actions.where(F.col("_action") == UPDATE)
-        losing = {tuple(row[0]) for row in updates.select("_held_in").distinct().collect()}
-        rows = apply_actions(self.table.read(self.base.only(losing)), self.actions, self.keys)
+        losing = {tuple(row[0]) for row in self.replaced.select("_held_in").distinct().collect()}
+        kept = survivors(self.table.read(self.base.only(losing)), self.contested, self.keys)
+        rows = kept.unionByName(self.added)
         return self.table.rewrite(self.base, losing, rows, "merge", properties)
 
 
@@ -45,12 +55,17 @@ def planned_merge(
     order: Sequence[str],
     notes: Mapping[str, Column] | None = None,
 ) -> Iterator[PlannedMerge]:
-    """Decide what `merge` would do with each incoming row; `notes` come from its stored match."""
+    """Decide what `merge` would do; `notes` are taken from each stored row that is contested.
+
+    The keys of a small batch are broadcast, so that a large table is scanned but not shuffled.
+    """
     base = table.version()
     base.require_columns_of(incoming)
     notes = {**(notes or {}), "_held_in": partition_of(base.partition_by)}
-    with cached(merge_actions(table.read(base), incoming, keys, order, notes)) as actions:
-        yield PlannedMerge(table, base, keys, actions)
+    with cached(incoming):
+        offers = broadcast_if_small(incoming.select(*dict.fromkeys([*keys, *order])))
+        with cached(contests(table.read(base), offers, keys, order, notes)) as contested:
+            yield PlannedMerge(table, base, keys, incoming, contested)
 
 
 def merge(

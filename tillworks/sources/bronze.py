@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.contracts import Contract
 from tillworks.files import Folder
 from tillworks.functions.times import as_utc
-from tillworks.operators.frames import literal_frame
+from tillworks.operators.frames import balanced, literal_frame
 from tillworks.sources.raw import read_raw
 
 READY_MARKER_SCHEMA = "batch_date date, ready_at timestamp"
@@ -48,8 +48,7 @@ class BronzeFolders:
     def land(self, contract: Contract, rows: DataFrame) -> None:
         """Add rows to the folders of their `batch_date`."""
         (
-            rows.withColumnRenamed("batch_date", "event_date")
-            .hint("rebalance", "event_date")
+            balanced(rows.withColumnRenamed("batch_date", "event_date"), ["event_date"])
             .write.mode("append")
             .partitionBy("event_date")
             .options(timestampFormat=f"{JSON_TIME_FORMAT}XXX", timestampNTZFormat=JSON_TIME_FORMAT)

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
+from tillworks.operators.skew import sifted
 from tillworks.operators.standardize import event_date, valid_deliveries
+from tillworks.runtime import cached
 from tillworks.sinks.table import VersionedTable, partitions_in
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import merge
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
 
-def unseen_rows(rows: DataFrame, seen: VersionedTable) -> DataFrame:
-    """The distinct rows that `seen` doesn't hold yet, with null equal to null.
+def unseen_rows(rows: DataFrame, seen: VersionedTable, identity: str) -> DataFrame:
+    """The distinct ones of the cached `rows` that `seen` doesn't hold, with null equal to null.
 
-    A copy falls in the same partition as its original, so only those partitions are read.
+    A copy falls in the same partition as its original, so only those partitions are read. For a
+    small batch they aren't shuffled either, but sifted by the non-null column `identity`.
     """
     version = seen.version()
     if not version.folders:
         return rows.distinct()
     nearby = seen.read(version.only(partitions_in(rows, version.partition_by)))
-    # Copies are collapsed first, so that a row that came very often doesn't skew the join.
-    return rows.distinct().subtract(nearby.select(*rows.columns))
+    # Copies are collapsed first, so that a row that came very often doesn't skew the comparison.
+    return rows.distinct().subtract(sifted(nearby, rows, [identity]).select(*rows.columns))
 
 
 def drop_recent_copies(deliveries: DataFrame, contract: Contract, within: str) -> DataFrame:
@@ -57,7 +60,9 @@ class DistinctDeliveries:
     def apply(self, batch: MicroBatch) -> None:
         """Append what is new in one micro-batch."""
         if batch.is_new_to(self.table):
-            self.table.append(unseen_rows(batch.rows, self.table), batch.mark)
+            with cached(batch.rows) as rows:
+                new = unseen_rows(rows, self.table, self.contract.event_id)
+                self.table.append(new, batch.mark)
 
     def read(self) -> DataFrame:
         """The kept deliveries."""

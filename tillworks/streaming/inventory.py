@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS
 from tillworks.operators.standardize import silver_rows
-from tillworks.operators.upsert import IGNORE
 from tillworks.plans.marts import INVENTORY_POSITION
 from tillworks.plans.staging import stage
 from tillworks.sinks.silver import SilverTable
@@ -48,12 +47,12 @@ class LiveInventory:
             silver_rows(batch.rows, contract),
             [contract.event_id],
             contract.precedence,
-            notes={"taken_back": _booking(-1)},
+            notes={"booking": _booking(-1)},
         ) as merge:
             if batch.is_new_to(self.mart):
-                winners = merge.actions.where(F.col("_action") != IGNORE)
-                bookings = winners.select(F.inline(F.array(_booking(+1), "taken_back")))
-                fold_in(self.mart, bookings.dropna(), _net_position, batch.mark)
+                booked = merge.added.select(_booking(+1).alias("booking"))
+                bookings = stack([booked, merge.replaced.select("booking")]).select("booking.*")
+                fold_in(self.mart, bookings, _net_position, batch.mark)
             merge.commit(batch.mark)
 
     def read(self) -> DataFrame:
@@ -62,6 +61,7 @@ class LiveInventory:
 
 
 def _booking(sign: int) -> Column:
+    """A movement's effect on the mart; with a negative sign, what takes it back."""
     return F.struct(
         F.col("event_date").alias("movement_date"),
         "location_id",

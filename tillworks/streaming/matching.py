@@ -64,7 +64,7 @@ class PaymentMatcher:
         """Take in the signals of one micro-batch."""
         if not batch.is_new_to(self.signals):
             return
-        with cached(unseen_rows(batch.rows, self.signals)) as new:
+        with cached(batch.rows), cached(unseen_rows(batch.rows, self.signals, "order_id")) as new:
             if batch.is_new_to(self.matches):
                 with cached(self._matched(stack([new, self._stored_near(new)]))) as matched:
                     fold_in(self.matches, matched, _fullest, batch.mark)

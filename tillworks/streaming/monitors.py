@@ -17,6 +17,7 @@ from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
 from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.reconcile import ReconciliationError, reconciles
+from tillworks.operators.skew import sifted
 from tillworks.reports.timeliness import ARRIVAL_OBJECTIVE
 from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
@@ -75,9 +76,9 @@ class StreamAccounts:
         """The events that are new, or came earlier than the day that they were `booked_on`."""
         event = ["dataset", "event_id"]
         arrived = records.dropna().groupBy(*event).agg(F.min("arrival_date").alias("arrival_date"))
-        booked = self.publications.read().withColumnRenamed("arrival_date", "booked_on")
+        booked = sifted(self.publications.read(), records, event)
         return (
-            arrived.join(booked, event, "left")
+            arrived.join(booked.withColumnRenamed("arrival_date", "booked_on"), event, "left")
             .groupBy(*arrived.columns)
             .agg(F.min("booked_on").alias("booked_on"))
             .where("booked_on IS NULL OR arrival_date < booked_on")
@@ -139,7 +140,7 @@ class ArrivalMonitor:
         """Add the records of one micro-batch that haven't been counted before."""
         if not batch.is_new_to(self.counted):
             return
-        with cached(batch.rows), cached(unseen_rows(batch.rows, self.counted)) as new:
+        with cached(batch.rows), cached(unseen_rows(batch.rows, self.counted, "record_id")) as new:
             if batch.is_new_to(self.periods):
                 fold_in(self.periods, _tallies(new), _per_period, batch.mark)
             self.counted.append(new, batch.mark)
