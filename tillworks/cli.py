@@ -140,10 +140,10 @@ def _rollback(args: Arguments) -> None:
 
 
 def _expire(args: Arguments) -> None:
-    """Give up old versions of a table, and list the folders that can then be cleaned up."""
+    """Give up old versions of a table, and list the files that can then be cleaned up."""
     for expired in expire_versions(_table(args), args.keep_last):
-        for folder in expired.left_for_cleanup:
-            print(folder)
+        for file in expired.left_for_cleanup:
+            print(file)
 
 
 def _query(args: Arguments) -> None:

@@ -84,7 +84,7 @@ class OwnFolders(Folder):
         return parts[0] in self._handed_out and ".." not in parts
 
     def remove(self, name: str) -> None:
-        """Remove a folder that this object owns."""
+        """Remove a file or folder that this object owns."""
         if not self.owns(name):
             raise PermissionError(f"{self.child(name)} was not made by this run")
         self._system.delete(self._locate(name), True)

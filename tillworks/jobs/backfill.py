@@ -68,7 +68,8 @@ def backfill(
 
     found = {(batch.dataset, batch.load_id): batch for batch in loaded}
     requested = [(contract.dataset, str(day)) for contract in contracts for day in days]
-    batches = counts_frame(warehouse.spark, [found.get(key) or BatchCounts(*key) for key in requested])
+    counts = [found.get(key) or BatchCounts(*key) for key in requested]
+    batches = counts_frame(warehouse.spark, counts)
     outcome = (
         F.when(~F.col("batch_date").isin(ready), "NOT_READY")
         .when(F.col("input_rows") == 0, "MISSING")

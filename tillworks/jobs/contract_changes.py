@@ -32,7 +32,7 @@ def replay_quarantine(
     silver.adopt_contract()
     before, held = silver.read(), quarantine.read()
     event = F.col(contract.event_id)
-    events = Lookup(held.where(event.isNotNull()).select(event.alias("_event")).distinct(), ["_event"])
+    events = Lookup(held.select(event.alias("_event")).dropna().distinct(), ["_event"])
 
     keyed = raw.withColumn("_event", protected(contract.field(contract.event_id)))
     with cached(events.join(keyed, "left_semi")) as replayed:

@@ -79,7 +79,7 @@ def load_batch(
 
 
 def by_day(bronze: DataFrame) -> DataFrame:
-    """Bronze rows as one load per `batch_date`, named alike in daily runs, backfills and replays."""
+    """Bronze rows as one load per `batch_date`, named alike in every job that loads days."""
     return bronze.withColumn("load_id", F.col("batch_date").cast("string"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.parity import fingerprint
 from tillworks.reports.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compaction_plan
-from tillworks.sinks.table import Partition, Version, VersionedTable, partition_of
+from tillworks.sinks.table import Partition, Version, VersionedTable, folder_of, partition_of
 
 # The columns of Spark's `binaryFile` source.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -27,7 +27,7 @@ def data_files(table: VersionedTable, version: Version) -> DataFrame:
     """One row per data file of a version: the partition columns and `size_bytes`. Reads no data."""
     partition_fields = (version.schema[name] for name in version.partition_by)
     schema = StructType([*StructType.fromDDL(LISTING_SCHEMA), *partition_fields])
-    paths = [table.data.child(folder) for folder in version.folders]
+    paths = [table.data.child(path) for path in version.paths]
     if paths:
         listing = table.spark.read.load(paths, "binaryFile", schema, basePath=table.data.path)
     else:
@@ -56,11 +56,11 @@ def compact(
 
     old_rows = table.read(base.only(file_counts))
     folders = table.stage(_one_task_per_file(old_rows, base, file_counts), base.partition_by)
-    new_rows = table.read(replace(base, folders=folders))
+    new_rows = table.read(replace(base, paths=folders))
     old_print, new_print = stack([fingerprint(old_rows), fingerprint(new_rows)]).collect()
     if old_print != new_print:
         raise CompactionError(f"{table.path}: {old_print} became {new_print}")
-    return table.commit(base, base.swapping(file_counts, folders), "compact")
+    return table.commit(base.without(file_counts).adding(folders), "compact")
 
 
 def _one_task_per_file(
@@ -83,26 +83,27 @@ def _one_task_per_file(
 
 
 def roll_back(table: VersionedTable, number: int) -> Version:
-    """Make an earlier version current again. No row is copied, and the step can itself be undone."""
+    """Make an earlier version current again. No row is copied, and the step can be undone."""
     base = table.version()
-    earlier = replace(table.version(number), oldest_kept=base.oldest_kept)
-    return table.commit(base, earlier, "rollback")
+    earlier = replace(table.version(number), number=base.number, oldest_kept=base.oldest_kept)
+    return table.commit(earlier, "rollback")
 
 
 @dataclass(frozen=True)
 class ExpiredVersion:
-    """A version that can no longer be read, with the folders that it was the last to use."""
+    """A version that can no longer be read, with the files that it was the last to use."""
 
     version: Version
+    unused_files: int
     freed_bytes: int
     left_for_cleanup: list[str]
 
 
 def expire_versions(table: VersionedTable, keep_last: int) -> list[ExpiredVersion]:
-    """Give up all but the last `keep_last` versions; folders that those still use are safe.
+    """Give up all but the last `keep_last` versions; files that those still use are safe.
 
-    Of the folders that fall out of use, only those written through this very `table` object are
-    removed. Folders from other runs are never deleted here: they are returned, for the storage's
+    Of the files that fall out of use, only those written through this very `table` object are
+    removed. Files from other runs are never deleted here: they are returned, for the storage's
     own cleanup to take.
     """
     if keep_last < 1:
@@ -112,16 +113,18 @@ def expire_versions(table: VersionedTable, keep_last: int) -> list[ExpiredVersio
     if not expiring:
         return []
     # Committed first, so that no reader or rollback is handed a version that is being removed.
-    table.commit(kept[-1], replace(kept[-1], oldest_kept=kept[0].number), "expire")
+    table.commit(replace(kept[-1], oldest_kept=kept[0].number), "expire")
 
-    accounted_for = {folder for version in kept for folder in version.folders}
+    accounted_for = {path for version in kept for path in version.paths}
     expired = []
     for version in reversed(expiring):
-        unused = sorted(set(version.folders) - accounted_for)
-        accounted_for.update(unused)
-        own = [folder for folder in unused if table.data.owns(folder)]
-        others = [table.data.child(folder) for folder in unused if not table.data.owns(folder)]
-        expired.append(ExpiredVersion(version, sum(map(table.data.size_of, own)), others))
-        for folder in own:
-            table.data.remove(folder)
+        files = table.files_in(sorted(set(version.paths) - accounted_for))
+        unused = [file for file in files if accounted_for.isdisjoint((file, folder_of(file)))]
+        accounted_for.update(version.paths)
+        own = [file for file in unused if table.data.owns(file)]
+        others = [table.data.child(file) for file in unused if not table.data.owns(file)]
+        freed_bytes = sum(map(table.data.size_of, own))
+        expired.append(ExpiredVersion(version, len(unused), freed_bytes, others))
+        for file in own:
+            table.data.remove(file)
     return expired[::-1]

@@ -55,7 +55,7 @@ class StoredMart:
         in_range = F.col(self.mart.partition_by).between(first, last)
         dates = {(str(day),) for day in days_from(first, last)}
         rows = self._compute(staging, run_time).where(in_range)
-        self.table.rewrite(self.table.version(), dates, rows, "restate")
+        self.table.write(self.table.version().without(dates), rows, "restate")
         results = self.mart.tests.run(self.read().where(in_range))
         return store_test_results(self.warehouse, results, run_time)
 

@@ -40,12 +40,15 @@ class Classifier:
         # Equal examples become one weighted row, so each pass of the optimizer reads few rows.
         weighted = labelled.groupBy(*labelled.columns).count()
         # One featureless example of each class keeps the fit defined when a class is absent.
-        prior = literal_frame(examples.sparkSession, [(0.0, 1), (1.0, 1)], "_label double, count long")
+        one_of_each = [(0.0, 1), (1.0, 1)]
+        prior = literal_frame(examples.sparkSession, one_of_each, "_label double, count long")
         weighted = checkpointed(stack([weighted, prior]).hint("rebalance"))
         size = weighted.agg(F.sum("count")).first()[0]
 
         hasher = FeatureHasher(
-            inputCols=[f"_{name}" for name in self.features], outputCol="_vector", numFeatures=self.hash_slots
+            inputCols=[f"_{name}" for name in self.features],
+            outputCol="_vector",
+            numFeatures=self.hash_slots,
         )
         regression = LogisticRegression(
             featuresCol="_vector",

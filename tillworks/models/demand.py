@@ -31,7 +31,8 @@ def forecast_demand(movements: DataFrame, first: date, last: date) -> DataFrame:
 
     # A location has one row per day, so this window is short.
     units = F.greatest("units_sold", F.lit(0))
-    usual = F.percentile_approx(F.nullif(units, F.lit(0)), 0.5).over(Window.partitionBy("location_id"))
+    location = Window.partitionBy("location_id")
+    usual = F.percentile_approx(F.nullif(units, F.lit(0)), 0.5).over(location)
     history = daily.where(day <= last).withColumn("units", F.least(units, usual * OUTLIER_FACTOR))
 
     chain_days = history.groupBy("event_date").agg(F.sum("units").alias("units"))

@@ -31,7 +31,11 @@ def late_delivery_scores(shipments: DataFrame, cutoff: datetime, model_path: str
         utc_date("last.delivered_at") > F.col("created.promised_date"),
     )
     examples = histories.where(F.isnotnull("created.promised_date")).select(
-        "shipment_id", "created.event_time", "created.carrier", "created.promised_date", late.alias("late")
+        "shipment_id",
+        "created.event_time",
+        "created.carrier",
+        "created.promised_date",
+        late.alias("late"),
     )
 
     day = utc_date("event_time")

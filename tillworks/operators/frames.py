@@ -21,7 +21,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """`rows` distributed for a write: a large partition over many tasks, a small one in one file."""
+    """`rows` spread for a write: a large partition over many tasks, a small one in one file."""
     if not partition_by:
         return rows.hint("rebalance")
     buckets = max(LEAST_WRITE_BUCKETS, shuffle_width(rows.sparkSession))

@@ -71,8 +71,7 @@ def parse_routed(
     The result has the `carry` columns and every field that any contract declares.
     """
     by_dataset = [
-        F.when(F.col("dataset") == contract.dataset, _typed_fields(contract)).alias(contract.dataset)
-        for contract in contracts
+        F.when(F.col("dataset") == c.dataset, _typed_fields(c)).alias(c.dataset) for c in contracts
     ]
     routed = records.where(is_routed(contracts))
     parsed = routed.select("*", evaluated_once(F.struct(*by_dataset)).alias("_parsed"))

@@ -37,7 +37,8 @@ def as_of_join(
         *keys, F.col(probe_time).alias("_time"), F.struct(*probes.columns).alias("_probe")
     )
     # States have a null `_probe`, so they sort before the probes of the same instant.
-    merged = OrderedGroups.of(stack([state_rows, probe_rows]), keys, ["_time", "_probe", "_rank"], hot)
+    order = ["_time", "_probe", "_rank"]
+    merged = OrderedGroups.of(stack([state_rows, probe_rows]), keys, order, hot)
     matched = merged.scan(_match=Previous(F.col("_state"))).rows
     return matched.where(F.isnotnull("_probe")).select("_probe.*", "_match.*")
 
@@ -53,9 +54,8 @@ def count_nearby(
     countdown = -F.unix_micros(time)
     # At one instant, intervals open (-1) before events (0) and close (+1) after them.
     ends = probes.select(*keys, time).distinct().withColumn("_side", F.explode(F.lit([-1, 1])))
-    ends = ends.withColumns(
-        {"_countdown": countdown + F.col("_side").cast("long") * micros_in(reach), "_events": F.lit(0)}
-    )
+    offset = F.col("_side").cast("long") * micros_in(reach)
+    ends = ends.withColumns({"_countdown": countdown + offset, "_events": F.lit(0)})
     instants = events.groupBy(*keys, time).agg(F.count("*").alias("_events"))
     instants = instants.withColumns({"_countdown": countdown, "_side": F.lit(0)})
 

@@ -82,11 +82,12 @@ def received_returns(returns: DataFrame) -> DataFrame:
 def current_states(silver: Datasets) -> DataFrame:
     """One row per dataset and business key: its last event, and how many led up to it."""
     last = last_event("status")
+    shown = ("event_id", "event_time", "ingested_at", "status")
     return (
         all_events(silver)
         .groupBy("dataset", "business_key")
         .agg(
-            *(last[name].alias(name) for name in ("event_id", "event_time", "ingested_at", "status")),
+            *(last[name].alias(name) for name in shown),
             F.count("*").alias("event_count"),
             F.min("event_time").alias("first_event_time"),
         )
@@ -111,5 +112,6 @@ def current_fulfillment(
         *(last[name].alias(name) for name in ("store_id", "order_status", "net_amount")),
         F.min("event_time").alias("placed_at"),
     )
-    activity = order_activity(payments, shipments, current_rows(returns, ["return_id"]), EVENT_ORDER)
+    current_returns = current_rows(returns, ["return_id"])
+    activity = order_activity(payments, shipments, current_returns, EVENT_ORDER)
     return states.join(activity, "order_id", "left").select(*fulfillment_columns("placed_at"))

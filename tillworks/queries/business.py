@@ -61,8 +61,8 @@ def payment_order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders that are still undelivered after three days, with where their shipment stands."""
-    extracts = Extracts(spark, data_dir)
-    return orders.undelivered_orders(extracts.silver(ORDERS), extracts.silver(SHIPMENTS), CHECK_TIME)
+    silver = Extracts(spark, data_dir).all_silver([ORDERS, SHIPMENTS])
+    return orders.undelivered_orders(silver[ORDERS], silver[SHIPMENTS], CHECK_TIME)
 
 
 def orphan_child_events(spark: SparkSession, data_dir: str) -> DataFrame:

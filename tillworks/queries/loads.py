@@ -1,16 +1,14 @@
-"""Loading bronze into silver: single batches, merges, restarts, backfills and whole days."""
+"""Loading bronze into silver: single batches, merges, backfills and whole days."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from contextlib import suppress
 from datetime import date
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Contract, Datasets, parse_contract
+from tillworks.contracts import Contract, parse_contract
 from tillworks.contracts.shop import (
     INVENTORY_MOVEMENTS,
     ORDERS,
@@ -24,7 +22,7 @@ from tillworks.functions.times import DAY
 from tillworks.functions.totals import MONEY_TOTAL, money_total
 from tillworks.jobs.backfill import backfill
 from tillworks.jobs.daily import run_day
-from tillworks.jobs.load import by_week, counts_frame, load_batches, load_files
+from tillworks.jobs.load import load_files
 from tillworks.jobs.marts import StoredMart
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.payloads import is_routed
@@ -33,8 +31,8 @@ from tillworks.plans.current_state import dataset_name
 from tillworks.plans.marts import MARTS
 from tillworks.plans.staging import stage
 from tillworks.queries.schedule import LAST_BATCH, LOAD_TIME, REFRESH_TIME
+from tillworks.reports.batches import published_and_rejected
 from tillworks.runtime import side_by_side
-from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.extracts import Extracts
 
@@ -88,7 +86,7 @@ def bronze_to_silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def privacy_hash_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish orders under a stricter contract, which hashes the customer id and drops the email."""
+    """Publish orders under a stricter contract: the customer id is hashed, the email dropped."""
     contract = ORDERS.changing_field("customer_id", pii_action="sha256")
     contract = contract.changing_field("customer_email", pii_action="drop")
     return _load_extract(spark, data_dir, contract).select(*contract.published_names, "event_date")
@@ -112,7 +110,9 @@ def silver_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
-def _merge_files(warehouse: Warehouse, contract: Contract, path: str, input_format: str) -> BatchCounts:
+def _merge_files(
+    warehouse: Warehouse, contract: Contract, path: str, input_format: str
+) -> BatchCounts:
     return load_files(
         warehouse.spark,
         contract,
@@ -139,7 +139,7 @@ def json_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         if inbox.exists(folder):
             counts = _merge_files(warehouse, contract, inbox.child(folder), "json")
         # What the load read, against what its tables really hold.
-        return _published_and_rejected(warehouse, contract).agg(
+        return published_and_rejected(warehouse, contract).agg(
             dataset_name(contract),
             *(F.lit(getattr(counts, name)).cast("long").alias(name) for name in COUNT_COLUMNS[:2]),
             F.count_if(F.isnull("dq_status")).alias("published_rows"),
@@ -150,45 +150,6 @@ def json_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(side_by_side(spark, load, SHOP_CONTRACTS)).withColumn("reconciled", reconciles())
 
 
-def _published_and_rejected(warehouse: Warehouse, contract: Contract) -> DataFrame:
-    return stack([warehouse.silver(contract).read(), warehouse.quarantine(contract).read()])
-
-
-class _UnreachableQuarantine(Quarantine):
-    """A quarantine during an outage."""
-
-    def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
-        raise ConnectionError(f"{self.table.path} cannot be reached")
-
-
-def silver_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the last weekly payments load dies between its writes and is run again.
-
-    Returns what silver and quarantine then hold per event date, which no rerun may change.
-    """
-    warehouse = Warehouse.scratch(spark, "restart")
-    weekly = by_week(Extracts(spark, data_dir).bronze(PAYMENTS))
-    is_last = F.col("load_id") == weekly.agg(F.max("load_id")).first()[0]
-
-    def load(rows: DataFrame, quarantine: type[Quarantine] = Quarantine) -> None:
-        rejects = quarantine(spark, warehouse.quarantine_path(PAYMENTS), PAYMENTS)
-        load_batches(rows, PAYMENTS, warehouse.silver(PAYMENTS).merge, rejects, LOAD_TIME)
-
-    load(weekly.where(~is_last))
-    with suppress(ConnectionError):
-        load(weekly.where(is_last), _UnreachableQuarantine)
-    load(weekly.where(is_last))
-    load(weekly.where(is_last))
-
-    in_silver = F.isnull("dq_status")
-    dates = _published_and_rejected(warehouse, PAYMENTS).groupBy("event_date")
-    return dates.agg(
-        F.count_if(in_silver).alias("silver_rows"),
-        money_total("amount", in_silver).alias("silver_amount"),
-        F.count("dq_status").alias("quarantined_rows"),
-    )
-
-
 def store_silver(extracts: Extracts, warehouse: Warehouse, batches: Column | None = None) -> None:
     """Fill the five silver tables with the silver rows of the chosen batches."""
 

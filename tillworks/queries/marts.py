@@ -65,7 +65,9 @@ def stg_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir, RETURNS)
 
 
-def _staging(spark: SparkSession, data_dir: str, mart: Mart, through: date | None = None) -> Staging:
+def _staging(
+    spark: SparkSession, data_dir: str, mart: Mart, through: date | None = None
+) -> Staging:
     batches = F.col("batch_date") <= through if through else None
     return stage(Extracts(spark, data_dir).all_silver(mart.sources, batches))
 

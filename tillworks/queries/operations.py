@@ -41,7 +41,7 @@ def quarantine_rate_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shadow_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial-load orders and payments, following all money to published, duplicate or quarantined."""
+    """Trial-load orders and payments; all money must end up published, duplicate or rejected."""
     extracts = Extracts(spark, data_dir)
     return stack(
         batches.shadow_totals(extracts.bronze(contract), contract, "currency", amount)
@@ -72,7 +72,9 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each silver table, if loaded on arrival, is fresh enough to publish marts from."""
     # The newest valid delivery always wins its event, so there is no need to deduplicate first.
     loaded_on_arrival = {
-        contract: valid_deliveries(rows, contract).withColumn("processed_at", F.col(contract.sequence))
+        contract: valid_deliveries(rows, contract).select(
+            F.col(contract.sequence).alias("processed_at")
+        )
         for contract, rows in Extracts(spark, data_dir).all_bronze().items()
     }
     return timeliness.freshness(loaded_on_arrival, CHECK_TIME)
@@ -93,14 +95,17 @@ def ready_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     bronze = BronzeFolders(spark, scratch_folder(spark, "bronze"), "parquet")
     contracts = [contract.with_field(Field("file_id", "long")) for contract in SHOP_CONTRACTS]
-    side_by_side(spark, lambda contract: bronze.land(contract, extracts.bronze(contract)), contracts)
+    side_by_side(spark, lambda each: bronze.land(each, extracts.bronze(each)), contracts)
     markers = extracts.ready_markers().toArrow().to_pylist()
     side_by_side(spark, lambda row: bronze.mark_ready(row["batch_date"], row["ready_at"]), markers)
     return files.ready_batches(bronze, contracts)
 
 
 def backfill_missing_batches(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 3, 1), last: date = date(2025, 4, 8)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 3, 1),
+    last: date = date(2025, 4, 8),
 ) -> DataFrame:
     """Before a backfill: the requested days that bronze lacks or nobody declared complete."""
     extracts = Extracts(spark, data_dir)
@@ -116,7 +121,8 @@ def manifest_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compaction_report(spark: SparkSession, data_dir: str, most_small_files: int = 10) -> DataFrame:
     """The bronze day folders with too many small files, and how many files each should become."""
-    return files.compaction_plan(Extracts(spark, data_dir).manifest(), files.BATCH, most_small_files)
+    manifest = Extracts(spark, data_dir).manifest()
+    return files.compaction_plan(manifest, files.BATCH, most_small_files)
 
 
 def hot_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

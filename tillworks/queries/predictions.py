@@ -34,6 +34,6 @@ def return_risk_model(
 def location_demand_forecast(
     spark: SparkSession, data_dir: str, last_training_day: date = date(2025, 3, 30)
 ) -> DataFrame:
-    """Each location's expected units for the week after the training days, beside the actual ones."""
+    """Each location's expected and actual units in the week after the training days."""
     movements = Extracts(spark, data_dir).silver(INVENTORY_MOVEMENTS)
     return forecast_demand(movements, FIRST_BATCH, last_training_day)

@@ -30,7 +30,7 @@ def strict_type_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that producers really send against those declared, to spot new and renamed ones."""
+    """The fields that producers send against those declared, to spot new and renamed ones."""
     return payloads.schema_drift(Extracts(spark, data_dir).stream_records(), SHOP_CONTRACTS)
 
 
@@ -44,8 +44,10 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "quarantine")
 
     def set_aside(contract: Contract) -> DataFrame:
-        raw, quarantine = as_one_load(extracts.bronze(contract), "history"), warehouse.quarantine(contract)
-        quarantine.put(["history"], standardize.quarantine_rows(raw, contract, LOAD_TIME, ["load_id"]))
+        raw = as_one_load(extracts.bronze(contract), "history")
+        invalid = standardize.quarantine_rows(raw, contract, LOAD_TIME, ["load_id"])
+        quarantine = warehouse.quarantine(contract)
+        quarantine.put(["history"], invalid)
         return quarantine.read().select("*", dataset_name(contract), business_key(contract))
 
     return stack(side_by_side(spark, set_aside, SHOP_CONTRACTS)).select(
@@ -70,7 +72,8 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_failing_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule failure, the first event that showed it and the file that carried it."""
-    return rejections.first_failures(rejections.rule_failures(Extracts(spark, data_dir).all_bronze()))
+    failures = rejections.rule_failures(Extracts(spark, data_dir).all_bronze())
+    return rejections.first_failures(failures)
 
 
 def unsupported_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

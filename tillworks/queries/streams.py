@@ -62,10 +62,10 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "stream-silver")
     SilverStream(warehouse, SHOP_CONTRACTS).start(_records(spark, data_dir)).awaitTermination()
     events = stack(
-        warehouse.silver(contract)
-        .read()
-        .select(*event_columns(contract), *map(F.expr, LISTED_COLUMNS[contract.dataset]), "event_date")
-        for contract in SHOP_CONTRACTS
+        rows.select(
+            *event_columns(contract), *map(F.expr, LISTED_COLUMNS[contract.dataset]), "event_date"
+        )
+        for contract, rows in warehouse.read_silver(SHOP_CONTRACTS).items()
     )
     return events.select(*events.drop("event_date").columns, "event_date")
 

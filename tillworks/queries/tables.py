@@ -16,9 +16,8 @@ from tillworks.jobs.load import as_one_load, load_batch
 from tillworks.jobs.maintenance import compact, data_files, expire_versions, roll_back
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.queries.schedule import LOAD_TIME
-from tillworks.runtime import shuffle_width
 from tillworks.sinks.silver import SilverTable
-from tillworks.sinks.table import Version
+from tillworks.sinks.table import VersionedTable
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.extracts import Extracts
 
@@ -50,7 +49,8 @@ def silver_schema_evolution(
     original = INVENTORY_MOVEMENTS
     _load(warehouse, original, extracts.bronze(original).where(is_earlier), "before_change")
 
-    evolved = original.changing_field("quantity_delta", type="long").with_field(Field("file_id", "long"))
+    widened = original.changing_field("quantity_delta", type="long")
+    evolved = widened.with_field(Field("file_id", "long"))
     silver = _load(warehouse, evolved, extracts.bronze(evolved).where(~is_earlier), "after_change")
     return silver.read().drop("source_system", "processed_at")
 
@@ -70,16 +70,11 @@ def contract_version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.join(old_events, "event_id", "left").fillna({"in_version_1": False})
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a fragmented orders table; show each date's control totals and file counts."""
-    stored = Extracts(spark, data_dir).stored_orders()
-    table = Warehouse.scratch(spark, "compaction").silver(ORDERS).table
-    # As a writer without a rebalancing step leaves it: every task has a file in every date.
-    scattered = table.stage(stored.repartition(max(4, shuffle_width(spark) // 2), "event_id"), ORDERS.partition_by)
-    before = table.commit(None, Version(ORDERS.silver_schema, ORDERS.partition_by, scattered), "import")
+def compact_orders(table: VersionedTable) -> DataFrame:
+    """Compact a silver orders table, and show each date's control totals and file counts."""
+    before = table.version()
     after = compact(table)
-
-    dates = table.read().groupBy("event_date").agg(
+    dates = table.read(after).groupBy("event_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),
         money_total("gross_amount").alias("gross_total"),
@@ -101,7 +96,9 @@ def _orders_in_three_versions(spark: SparkSession, data_dir: str, split: date) -
     return silver
 
 
-def silver_rollback(spark: SparkSession, data_dir: str, split: date = date(2025, 3, 18)) -> DataFrame:
+def silver_rollback(
+    spark: SparkSession, data_dir: str, split: date = date(2025, 3, 18)
+) -> DataFrame:
     """Undo the last of two merges into silver orders; `restored` marks rows that it had changed."""
     silver = _orders_in_three_versions(spark, data_dir, split)
     declared = F.struct(*ORDERS.published_names)
@@ -118,14 +115,14 @@ def snapshot_expiry(
     """Expire all but the last versions of silver orders, and count the rows of those retained."""
     table = _orders_in_three_versions(spark, data_dir, split).table
     expired = [
-        (gone.version.number, gone.version.operation, False, len(gone.version.folders), gone.freed_bytes)
+        (gone.version.number, gone.version.operation, False, gone.unused_files, gone.freed_bytes)
         for gone in expire_versions(table, keep_last)
     ]
     retained = table.history()
     versions = literal_frame(
         spark,
-        [*expired, *((v.number, v.operation, True, len(v.folders), 0) for v in retained)],
-        "version int, operation string, retained boolean, data_folders bigint, freed_bytes bigint",
+        [*expired, *((v.number, v.operation, True, 0, 0) for v in retained)],
+        "version int, operation string, retained boolean, freed_files bigint, freed_bytes bigint",
     )
     read_back = stack(
         table.read(version).agg(

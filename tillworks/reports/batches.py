@@ -15,13 +15,14 @@ from tillworks.operators.latest import keep_latest
 from tillworks.operators.reconcile import COUNT_COLUMNS, count_batches
 from tillworks.operators.standardize import event_date, silver_rows, valid_deliveries
 from tillworks.plans.current_state import dataset_name
+from tillworks.sinks.warehouse import Warehouse
 
 # The share of a batch that may be quarantined: 0.5%.
 QUARANTINE_OBJECTIVE = Fraction(5, 1000)
 
 
 def batch_metrics(bronze: Datasets) -> DataFrame:
-    """Each dataset's daily batches, judged alone: their counts, rates and whether they reconcile."""
+    """Each dataset's daily batches, judged alone: counts, rates and whether they reconcile."""
     counts = stack(
         count_batches(rows, contract, ["batch_date"]).select(dataset_name(contract), "*")
         for contract, rows in bronze.items()
@@ -37,7 +38,7 @@ def batch_metrics(bronze: Datasets) -> DataFrame:
 
 
 def quarantine_rate_alerts(bronze: Datasets, limit: Fraction = QUARANTINE_OBJECTIVE) -> DataFrame:
-    """Each batch's quarantine rate; `alert` marks the second of two batches in a row over `limit`."""
+    """Each batch's quarantine rate; `alert` marks the second in a row that is over `limit`."""
     judged = stack(
         rows.select(dataset_name(contract), "batch_date", is_valid(contract).alias("valid"))
         for contract, rows in bronze.items()
@@ -51,7 +52,24 @@ def quarantine_rate_alerts(bronze: Datasets, limit: Fraction = QUARANTINE_OBJECT
         (rejected * limit.denominator > rows * limit.numerator).alias("breached"),
     )
     in_turn = Window.partitionBy("dataset").orderBy("batch_date")
-    return batches.withColumn("alert", F.col("breached") & F.lag("breached", 1, False).over(in_turn))
+    breached_before = F.lag("breached", 1, False).over(in_turn)
+    return batches.withColumn("alert", F.col("breached") & breached_before)
+
+
+def published_and_rejected(warehouse: Warehouse, contract: Contract) -> DataFrame:
+    """All that a dataset's loads stored. `dq_status` is null on the silver rows."""
+    return stack([warehouse.silver(contract).read(), warehouse.quarantine(contract).read()])
+
+
+def stored_totals(warehouse: Warehouse, contract: Contract, amount: str) -> DataFrame:
+    """Per event date, what silver and quarantine hold: the figures to check after a recovery."""
+    in_silver = F.isnull("dq_status")
+    dates = published_and_rejected(warehouse, contract).groupBy("event_date")
+    return dates.agg(
+        F.count_if(in_silver).alias("silver_rows"),
+        money_total(amount, in_silver).alias("silver_amount"),
+        F.count("dq_status").alias("quarantined_rows"),
+    )
 
 
 def shadow_totals(raw: DataFrame, contract: Contract, by: str, amount: str) -> DataFrame:
@@ -88,7 +106,8 @@ def merge_actions_by_batch(stored: DataFrame, bronze: DataFrame, contract: Contr
     ).select(event, sequence, event_date(contract), "batch_date")
     # Stored rows have a null batch_date, which sorts first. An event has at most a row per day.
     history = stack([arrivals, stored.select(event, sequence, "event_date")])
-    earlier = Window.partitionBy(event).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy(event).orderBy("batch_date")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     compared = history.withColumn(
         "held", F.max(F.struct(sequence, "batch_date", "event_date")).over(earlier)
     )
@@ -102,5 +121,6 @@ def merge_actions_by_batch(stored: DataFrame, bronze: DataFrame, contract: Contr
         F.count_if(~wins).alias("ignored"),
         F.count_if(wins & (F.col("event_date") != F.col("held.event_date"))).alias("moved"),
     )
-    so_far = Window.orderBy("batch_date")
-    return batches.withColumn("table_rows", F.sum("inserted").over(so_far)).dropna(subset="batch_date")
+    # A window over one row per day.
+    table_rows = F.sum("inserted").over(Window.orderBy("batch_date"))
+    return batches.withColumn("table_rows", table_rows).dropna(subset="batch_date")

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Datasets
+from tillworks.contracts import Contract, Datasets
 from tillworks.functions.times import utc_date
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
@@ -77,10 +77,13 @@ def frequent_values(
             ).alias("frequent"),
         )
 
+    def watched(contract: Contract) -> list[str]:
+        return [f.source_name for f in contract.fields if f.name in fields and not f.pii_action]
+
     sketches = stack(
-        rows.agg(dataset_name(contract), F.array(*map(sketch, watched)).alias("fields"))
+        rows.agg(dataset_name(contract), F.array(*map(sketch, watched(contract))).alias("fields"))
         for contract, rows in bronze.items()
-        if (watched := [f.source_name for f in contract.fields if f.name in fields and not f.pii_action])
+        if watched(contract)
     )
     return (
         sketches.select("dataset", F.inline("fields"))

@@ -38,7 +38,8 @@ def identity_clusters(orders: DataFrame) -> DataFrame:
         ]
     )
     members = facts.groupBy("customer_id").agg(
-        F.coalesce(F.min("root"), "customer_id").alias("cluster_id"), F.count("owned").alias("emails")
+        F.coalesce(F.min("root"), "customer_id").alias("cluster_id"),
+        F.count("owned").alias("emails"),
     )
     members = checkpointed(members)
     clusters = members.groupBy("cluster_id").agg(

@@ -83,7 +83,8 @@ def missing_batches(
         [(contract.dataset, day) for contract in bronze for day in days_from(first, last)],
         "dataset string, batch_date date",
     )
-    landed = _landings(bronze).where(requested).groupBy(*BATCH).agg(F.count("*").alias("landed_rows"))
+    landings = _landings(bronze).where(requested)
+    landed = landings.groupBy(*BATCH).agg(F.count("*").alias("landed_rows"))
     listed = manifest.where(requested).groupBy(*BATCH).agg(F.count("*").alias("listed_files"))
     problem = F.concat_ws(
         "_", F.when(F.isnull("landed_rows"), "NO_DATA"), F.when(F.isnull("ready_at"), "NO_MARKER")
@@ -106,7 +107,10 @@ def ready_batches(bronze: BronzeFolders, contracts: Sequence[Contract]) -> DataF
     ready_times = bronze.ready_times()
     rows = stack(
         bronze.batches(contract, list(ready_times)).select(
-            dataset_name(contract), "batch_date", "file_id", utc_date(contract.event_time).alias("day")
+            dataset_name(contract),
+            "batch_date",
+            "file_id",
+            utc_date(contract.event_time).alias("day"),
         )
         for contract in contracts
     )

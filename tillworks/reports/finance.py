@@ -63,7 +63,7 @@ def refunds_owed_and_paid(returns: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def method_outcomes(payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Per day, method and currency: how many attempts failed, and how many orders paid later anyway.
+    """Per day, method and currency: the attempts that failed, and those paid later anyway.
 
     `hot` are the order ids with very many payments, if the caller knows them.
     """

@@ -52,7 +52,7 @@ def field_profile(bronze: Datasets) -> DataFrame:
 
 
 def repeated_business_keys(silver: Datasets) -> DataFrame:
-    """Business keys with several events; `repeats_status` tells double postings from life cycles."""
+    """Business keys with several events; `repeats_status` marks the double postings among them."""
     per_status = all_events(silver).groupBy("dataset", "business_key", "status").agg(
         F.count("*").alias("events"),
         F.min("event_time").alias("first"),
@@ -80,9 +80,10 @@ def event_id_findings(bronze: Datasets) -> DataFrame:
     repeated = deliveries.groupBy(*event).agg(F.count("*").alias("deliveries"))
     repeated = Lookup(repeated.where("deliveries > 1"), event)
     versions = F.count_distinct("content")
+    has_tie = F.count_distinct("sequence", "content") > F.count_distinct("sequence")
     finding = (
         F.when(F.count_distinct("business_key") > 1, "ID_REUSED")
-        .when(F.count_distinct("sequence", "content") > F.count_distinct("sequence"), "SEQUENCE_TIE")
+        .when(has_tie, "SEQUENCE_TIE")
         .when(versions > 1, "CORRECTED")
         .otherwise("REDELIVERED")
     )

@@ -63,7 +63,7 @@ def shortage_spells(movements: DataFrame, hot: HotKeys | None = None) -> DataFra
 
 
 def best_sellers(movements: DataFrame, places: int = 10) -> DataFrame:
-    """The `places` best-selling articles of each location and week, with their share of its units."""
+    """The `places` best-selling articles of each location and week, with their share of sales."""
     chart = ["location_id", "week_start"]
     weekly = movements.withColumn("week_start", week_start("event_date"))
     sold = units_sold(weekly, *chart, "sku").where("units_sold > 0")
@@ -77,7 +77,7 @@ def best_sellers(movements: DataFrame, places: int = 10) -> DataFrame:
 
 
 def stock_flows(returns: DataFrame, movements: DataFrame) -> DataFrame:
-    """Per article: returned units against restocked ones, and transfers out against transfers in."""
+    """Per article: returned units against restocked ones, and transfers out against those in."""
     flows = {
         "RETURN": "restocked_units",
         "TRANSFER_OUT": "transfer_out_units",
@@ -85,7 +85,8 @@ def stock_flows(returns: DataFrame, movements: DataFrame) -> DataFrame:
     }
     kind = F.col("movement_type")
     moved = movements.where(kind.isin(*flows)).select("sku", "movement_type", "quantity_delta")
-    articles = stack([received_returns(returns).select("sku", "quantity"), moved]).groupBy("sku").agg(
+    returned = received_returns(returns).select("sku", "quantity")
+    articles = stack([returned, moved]).groupBy("sku").agg(
         total("quantity").alias("returned_units"),
         *(total("quantity_delta", kind == code).alias(name) for code, name in flows.items()),
     )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Datasets
+from tillworks.contracts import Contract, Datasets
 from tillworks.functions.times import HOUR, instant, micros_between, micros_in
 from tillworks.functions.totals import or_zero
 from tillworks.operators.frames import stack
@@ -31,14 +31,14 @@ EVENT_AMOUNTS = {
 DELIVERY_PATIENCE = timedelta(hours=72)
 
 
+def _amount(contract: Contract) -> Column:
+    return F.expr(EVENT_AMOUNTS.get(contract.dataset, "NULL")).cast("decimal(19,2)").alias("amount")
+
+
 def order_timeline(silver: Datasets, hot: HotKeys | None = None) -> DataFrame:
     """The events of all given datasets, numbered per order in the order that they happened."""
     events = stack(
-        rows.select(
-            *event_columns(contract),
-            "order_id",
-            F.expr(EVENT_AMOUNTS.get(contract.dataset, "NULL")).cast("decimal(19,2)").alias("amount"),
-        ).drop("ingested_at")
+        rows.select(*event_columns(contract), "order_id", _amount(contract)).drop("ingested_at")
         for contract, rows in silver.items()
     )
     steps = OrderedGroups.of(events, ["order_id"], ["event_time", "dataset", "event_id"], hot).scan(

@@ -84,6 +84,8 @@ def _offence(field: Field) -> Column:
     tidied = F.upper(F.trim(sent))
     near_match = F.when(tidied.isin([str(value) for value in field.allowed_values]), tidied)
     offence = F.struct(
-        F.lit(field.name).alias("field_name"), sent.alias("sent_value"), near_match.alias("near_match")
+        F.lit(field.name).alias("field_name"),
+        sent.alias("sent_value"),
+        near_match.alias("near_match"),
     )
     return F.when(~is_allowed(field), offence)

@@ -50,11 +50,12 @@ def sales_trend(daily_sales: DataFrame, first: date, last: date) -> DataFrame:
     in_reach = F.col("order_date").between(start, last)
     # A series holds at most one entry per day of the range.
     by_day = F.collect_list(F.when(in_reach, F.struct("order_date", "net_sales")))
+    net_sales = or_zero(F.col("by_day")[F.col("order_date")]).alias("net_sales")
     gapless = (
         daily_sales.groupBy(*series)
         .agg(F.map_from_entries(by_day).alias("by_day"))
         .withColumn("order_date", each_day(start, last))
-        .select(*series, "order_date", or_zero(F.col("by_day")[F.col("order_date")]).alias("net_sales"))
+        .select(*series, "order_date", net_sales)
     )
     days = Window.partitionBy(*series).orderBy("order_date")
     return gapless.withColumns(

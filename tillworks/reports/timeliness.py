@@ -55,7 +55,7 @@ def freshness(
 
 
 def exact_latencies(silver: Datasets) -> DataFrame:
-    """Per dataset and `batch_date`, the seconds that events took to arrive and then to be loaded."""
+    """Per dataset and `batch_date`, the seconds that events took to arrive, then to be loaded."""
     group = ["dataset", "batch_date", "stage"]
     spans = stack(
         rows.select(
@@ -82,7 +82,7 @@ def exact_latencies(silver: Datasets) -> DataFrame:
 
 
 def estimated_latencies(bronze: Datasets) -> DataFrame:
-    """Per dataset and week, estimated arrival delays of all deliveries; only sketches are shuffled."""
+    """Per dataset and week, estimated delays of all deliveries; only sketches are shuffled."""
     delays = stack(
         rows.select(
             dataset_name(contract),

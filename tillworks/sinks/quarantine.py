@@ -52,5 +52,5 @@ class Quarantine:
         state = replace(base, schema=self._schema) if base else Version(self._schema, LAYOUT)
         earlier = {(day, load) for day, load in state.partitions if load in load_ids}
         if earlier or folders:
-            state = state.swapping(earlier, folders).noting({"contract": self.contract.to_dict()})
-            self.table.commit(base, state, "put")
+            state = state.without(earlier).adding(folders)
+            self.table.commit(state.noting({"contract": self.contract.to_dict()}), "put")

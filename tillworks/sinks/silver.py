@@ -50,16 +50,16 @@ class SilverTable:
         """
         base = self.table.current()
         if base is None:
-            return self.table.commit(None, self._empty(), "create")
+            return self.table.commit(self._empty(), "create")
         stored = Contract.from_dict(base.properties["contract"])
         if stored == self.contract:
             return base
         require_compatible(stored, self.contract)
         evolved = replace(base, schema=self.contract.silver_schema).noting(self._governed)
         if stored.partition_by == self.contract.partition_by:
-            return self.table.commit(base, evolved, "evolve")
-        emptied = replace(evolved, partition_by=self.contract.partition_by, folders=())
-        return self.table.rewrite(emptied, (), self.table.read(evolved), "evolve")
+            return self.table.commit(evolved, "evolve")
+        emptied = replace(evolved, partition_by=self.contract.partition_by, paths=())
+        return self.table.write(emptied, self.table.read(evolved), "evolve")
 
     def _empty(self) -> Version:
         return Version(self.contract.silver_schema, self.contract.partition_by, (), self._governed)

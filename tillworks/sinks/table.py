@@ -1,7 +1,7 @@
 """A partitioned Parquet table that changes all at once or not at all.
 
 Spark writes every change into a new folder. The change takes effect when a small numbered file
-appears that lists the partition folders which now make up the table:
+appears that lists the paths which now make up the table:
 
     <table>/data/write_id=<id>/event_date=2025-03-03/part-....parquet
     <table>/_versions/0000000007.json
@@ -13,7 +13,7 @@ as it was, and earlier versions stay readable until they are expired.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -30,6 +30,11 @@ from tillworks.operators.frames import balanced, literal_frame
 # How Spark names the folder of a null or empty partition value.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+DATA_SUFFIX = ".parquet"
+
+# The column in which `read_with_files` says where each row lies.
+FILE_COLUMN = "_file"
+
 # A partition's values as text, with empty text for null.
 Partition = tuple[str, ...]
 Properties = Mapping[str, Any]
@@ -58,21 +63,33 @@ def partitions_in(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition
     return {tuple(row[0]) for row in rows.select(partition_of(partition_by)).distinct().collect()}
 
 
-def folder_partition(folder: str) -> Partition:
-    """The partition that a data folder belongs to."""
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+def folder_of(file: str) -> str:
+    """The partition folder that holds a data file."""
+    return file.rpartition("/")[0]
+
+
+def _path_partition(path: str) -> Partition:
+    values = (level.partition("=")[2] for level in path.split("/")[1:] if "=" in level)
     return tuple("" if value == NULL_FOLDER_VALUE else unquote(value) for value in values)
 
 
+def _is_file(path: str) -> bool:
+    return "=" not in path.rpartition("/")[2]
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Versions numbered below `oldest_kept` have been expired."""
+    """One state of a table, or a changed copy of one that keeps its `number` until committed.
+
+    `paths` are whole partition folders, and the single files of folders that have lost others.
+    Versions numbered below `oldest_kept` have been expired.
+    """
 
     schema: StructType
     partition_by: Sequence[str]
-    folders: Sequence[str] = ()
+    paths: Sequence[str] = ()
     properties: Properties = field(default_factory=dict)
-    number: int = 0
+    number: int = -1
     oldest_kept: int = 0
     operation: str = ""
     committed_at: str = ""
@@ -80,16 +97,23 @@ class Version:
     @property
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return set(map(folder_partition, self.folders))
+        return set(map(_path_partition, self.paths))
 
     def only(self, partitions: Collection[Partition]) -> Version:
         """The part of this version that lies in `partitions`."""
-        return replace(self, folders=[f for f in self.folders if folder_partition(f) in partitions])
+        return replace(self, paths=[p for p in self.paths if _path_partition(p) in partitions])
+
+    def without(self, partitions: Collection[Partition]) -> Version:
+        """The part of this version that lies outside `partitions`."""
+        return replace(self, paths=[p for p in self.paths if _path_partition(p) not in partitions])
+
+    def adding(self, paths: Sequence[str]) -> Version:
+        """This version with the rows in `paths` as well."""
+        return replace(self, paths=[*self.paths, *paths])
 
-    def swapping(self, partitions: Collection[Partition], new_folders: Sequence[str]) -> Version:
-        """This version without its rows in `partitions`, and with those of `new_folders`."""
-        kept = (folder for folder in self.folders if folder_partition(folder) not in partitions)
-        return replace(self, folders=[*kept, *new_folders])
+    def noting(self, properties: Properties | None) -> Version:
+        """This version with `properties` added to its own."""
+        return replace(self, properties={**self.properties, **(properties or {})})
 
     def require_columns_of(self, rows: DataFrame) -> None:
         """Refuse rows whose column names and types aren't this version's."""
@@ -98,10 +122,6 @@ class Version:
                 f"the table holds {self.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
 
-    def noting(self, properties: Properties | None) -> Version:
-        """This version with `properties` added to its own."""
-        return replace(self, properties={**self.properties, **(properties or {})})
-
 
 class VersionedTable:
     """A table in the folder `path`. `partition_by` is the layout that full writes give it."""
@@ -151,46 +171,54 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later changes don't affect the frame."""
         version = version or self.version()
-        if not version.folders:
+        if not version.paths:
             return literal_frame(self.spark, [], version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.data.path)
-        return reader.parquet(*map(self.data.child, version.folders)).select(*version.schema.names)
+        return reader.parquet(*map(self.data.child, version.paths)).select(*version.schema.names)
+
+    def read_with_files(self, version: Version) -> DataFrame:
+        """Like `read`, with each row's `FILE_COLUMN`."""
+        file = F.col("_metadata.file_path") if version.paths else F.lit("")
+        return self.read(version).withColumn(FILE_COLUMN, file)
+
+    def split_at(self, version: Version, rows: DataFrame) -> tuple[Version, Version]:
+        """The files of `version` that the `FILE_COLUMN` of `rows` names, and all its others."""
+        depth = len(version.partition_by) + 2
+        named = rows.select(F.substring_index(FILE_COLUMN, "/", -depth)).distinct().collect()
+        files = {unquote(row[0]) for row in named}
+        opened = set(map(folder_of, files)).intersection(version.paths)
+        others = {*version.paths, *self.files_in(opened)} - opened - files
+        return replace(version, paths=sorted(files)), replace(version, paths=sorted(others))
+
+    def files_in(self, paths: Iterable[str]) -> list[str]:
+        """The data files that some of a version's paths stand for."""
+        return [
+            file
+            for path in paths
+            for file in ([path] if _is_file(path) else self.data.glob(f"{path}/*{DATA_SUFFIX}"))
+        ]
 
     def create_if_absent(self, schema: StructType | str) -> Version:
         """The newest version; an empty first one if the table doesn't exist yet."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        empty = Version(schema.toNullable(), self.partition_by or ())
-        return self.current() or self.commit(None, empty, "create")
+        return self.current() or self.commit(self._empty(schema), "create")
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Make `rows` the whole table, creating it if need be."""
-        base = self.current()
-        layout = self.partition_by
-        if layout is None:
-            layout = base.partition_by if base else ()
-        folders = self.stage(balanced(rows, layout), layout)
-        state = Version(rows.schema.toNullable(), layout, folders, base.properties if base else {})
-        return self.commit(base, state.noting(properties), "replace")
+        base = self.current() or self._empty(rows.schema)
+        layout = base.partition_by if self.partition_by is None else self.partition_by
+        emptied = replace(base, schema=rows.schema.toNullable(), partition_by=layout, paths=())
+        return self.write(emptied.noting(properties), rows, "replace")
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Add `rows`, creating the table if need be."""
-        return self.rewrite(self.current(), (), rows, "append", properties)
-
-    def rewrite(
-        self,
-        base: Version | None,
-        partitions: Collection[Partition],
-        rows: DataFrame,
-        operation: str,
-        properties: Properties | None = None,
-    ) -> Version:
-        """In one step, drop what `base` holds in `partitions` and add `rows`, wherever they fall."""
-        if base is None:
-            return self.replace(rows, properties)
-        base.require_columns_of(rows)
-        folders = self.stage(balanced(rows, base.partition_by), base.partition_by)
-        return self.commit(base, base.swapping(partitions, folders).noting(properties), operation)
+        base = self.current() or self._empty(rows.schema)
+        return self.write(base.noting(properties), rows, "append")
+
+    def write(self, kept: Version, rows: DataFrame, operation: str) -> Version:
+        """In one step, make the table what is `kept` of its newest version, plus `rows`."""
+        kept.require_columns_of(rows)
+        folders = self.stage(balanced(rows, kept.partition_by), kept.partition_by)
+        return self.commit(kept.adding(folders), operation)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Write `rows` as they are distributed into new folders, which no reader sees yet."""
@@ -199,19 +227,23 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(self.data.child(write))
         return self.data.glob("/".join([write, *(f"{name}=*" for name in partition_by)]))
 
-    def commit(self, base: Version | None, state: Version, operation: str) -> Version:
-        """Publish `state` as the successor of `base`, unless `base` already has one."""
-        number = base.number + 1 if base else 0
+    def commit(self, state: Version, operation: str) -> Version:
+        """Publish `state` after the version that it was derived from, if that is the newest."""
         now = datetime.now(UTC).isoformat()
-        version = replace(state, number=number, operation=operation, committed_at=now)
+        version = replace(state, number=state.number + 1, operation=operation, committed_at=now)
         document = vars(version) | {"schema": version.schema.jsonValue()}
         try:
-            self._log.create_text(_version_file(number), json.dumps(document))
+            self._log.create_text(_version_file(version.number), json.dumps(document))
         except FileExistsError:
-            raise ConcurrentWriteError(f"{self.path} already has a version {number}") from None
+            raise ConcurrentWriteError(f"{self.path} has a version {version.number}") from None
         self._latest = version
         return version
 
+    def _empty(self, schema: StructType | str) -> Version:
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        return Version(schema.toNullable(), self.partition_by or ())
+
     def _load(self, number: int) -> Version:
         document = json.loads(self._log.read_text(_version_file(number)))
         return Version(**document | {"schema": StructType.fromJson(document["schema"])})

@@ -1,4 +1,4 @@
-"""Keyed ways of changing a table. Each rewrites only the partitions that it has to."""
+"""Keyed ways of changing a table. Each rewrites only the files or partitions that it has to."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import stack
 from tillworks.operators.skew import Lookup, broadcast_if_small
 from tillworks.operators.upsert import contests, survivors, winners
 from tillworks.runtime import cached
-from tillworks.sinks.table import Properties, Version, VersionedTable, partition_of, partitions_in
+from tillworks.sinks.table import FILE_COLUMN, Properties, Version, VersionedTable, partitions_in
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,13 @@ class PlannedMerge:
         return self.contested.where("incoming_wins")
 
     def commit(self, properties: Properties | None = None) -> Version:
-        """Rewrite the partitions that lose a row, which covers rows that move to another one.
+        """Rewrite the files that lose a row, which covers rows that move to another partition.
 
-        Partitions that only gain rows just get another file.
+        So one late correction to an old day costs one file, however large that day is.
         """
-        losing = {tuple(row[0]) for row in self.replaced.select("_held_in").distinct().collect()}
-        kept = survivors(self.table.read(self.base.only(losing)), self.contested, self.keys)
-        rows = kept.unionByName(self.added)
-        return self.table.rewrite(self.base, losing, rows, "merge", properties)
+        losing, untouched = self.table.split_at(self.base, self.replaced)
+        kept = survivors(self.table.read(losing), self.contested, self.keys)
+        return self.table.write(untouched.noting(properties), stack([kept, self.added]), "merge")
 
 
 @contextmanager
@@ -61,10 +61,10 @@ def planned_merge(
     """
     base = table.version()
     base.require_columns_of(incoming)
-    notes = {**(notes or {}), "_held_in": partition_of(base.partition_by)}
+    notes = {**(notes or {}), FILE_COLUMN: F.col(FILE_COLUMN)}
     with cached(incoming):
         offers = broadcast_if_small(incoming.select(*dict.fromkeys([*keys, *order])))
-        with cached(contests(table.read(base), offers, keys, order, notes)) as contested:
+        with cached(contests(table.read_with_files(base), offers, keys, order, notes)) as contested:
             yield PlannedMerge(table, base, keys, incoming, contested)
 
 
@@ -77,39 +77,36 @@ def merge(
 ) -> Version:
     """Insert new keys, and replace stored rows that are not greater by `order`.
 
-    `incoming` holds one row per key.
+    `incoming` holds one row per key. An absent table is created.
     """
-    base = table.current()
-    if base is None or not base.folders:
-        return table.rewrite(base, (), incoming, "merge", properties)
+    base = table.create_if_absent(incoming.schema)
+    if not base.paths:
+        return table.write(base.noting(properties), incoming, "merge")
     with planned_merge(table, incoming, keys, order) as planned:
         return planned.commit(properties)
 
 
-def delete_insert(
-    table: VersionedTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    properties: Properties | None = None,
-) -> Version:
+def delete_insert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Version:
     """Replace all stored rows of each key that occurs in `rows`; other keys stay.
 
     A column that the table lacks is appended to it, and is null in the rows that stay.
     """
     base = table.current()
     if base is None:
-        return table.replace(rows, properties)
+        return table.replace(rows)
     added = [field for field in rows.schema.toNullable() if field.name not in base.schema.names]
     base = replace(base, schema=StructType([*base.schema, *added]))
     with cached(rows):
         if set(base.partition_by) <= set(keys):
-            touched = partitions_in(rows, base.partition_by)
-            kept = table.read(base.only(touched)).join(rows, list(keys), "left_anti")
+            partitions = partitions_in(rows, base.partition_by)
+            untouched = base.without(partitions)
+            kept = table.read(base.only(partitions)).join(rows, list(keys), "left_anti")
         else:
             new_keys = Lookup(rows.select(*keys).distinct(), keys)
-            touched = partitions_in(new_keys.join(table.read(base), "left_semi"), base.partition_by)
-            kept = new_keys.join(table.read(base.only(touched)), "left_anti")
-        return table.rewrite(base, touched, stack([kept, rows]), "delete_insert", properties)
+            leaving = new_keys.join(table.read_with_files(base), "left_semi")
+            losing, untouched = table.split_at(base, leaving)
+            kept = new_keys.join(table.read(losing), "left_anti")
+        return table.write(untouched, stack([kept, rows]), "delete_insert")
 
 
 def fold_in(
@@ -123,6 +120,6 @@ def fold_in(
     `changes` is read twice.
     """
     base = table.version()
-    touched = partitions_in(changes, base.partition_by) if base.folders else set()
+    touched = partitions_in(changes, base.partition_by) if base.paths else set()
     combined = combine(stack([table.read(base.only(touched)), changes]))
-    return table.rewrite(base, touched, combined, "fold_in", properties)
+    return table.write(base.without(touched).noting(properties), combined, "fold_in")

@@ -67,7 +67,8 @@ class Extracts:
         """
         bronze = self.bronze(contract)
         chosen = bronze if batches is None else bronze.where(batches)
-        return silver_rows(chosen, contract, after_midnight("batch_date", LOAD_DELAY), ["batch_date"])
+        processed_at = after_midnight("batch_date", LOAD_DELAY)
+        return silver_rows(chosen, contract, processed_at, ["batch_date"])
 
     def all_silver(
         self, contracts: Sequence[Contract] = SHOP_CONTRACTS, batches: Column | None = None

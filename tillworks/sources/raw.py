@@ -35,4 +35,5 @@ def read_raw(
         rows = reader.schema(contract.read_schema).parquet(*paths)
         return rows.select(*contract.read_schema.names, *folder_columns)
     lines = reader.text(list(paths)).withColumnRenamed("value", "payload")
-    return parse_payloads(lines.where(lines["payload"].rlike(r"\S")), contract, folder_columns, strict)
+    records = lines.where(lines["payload"].rlike(r"\S"))
+    return parse_payloads(records, contract, folder_columns, strict)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
+from tillworks.operators.latest import keep_latest
 from tillworks.operators.skew import sifted
 from tillworks.operators.standardize import event_date, valid_deliveries
 from tillworks.runtime import cached
-from tillworks.sinks.table import VersionedTable, partitions_in
+from tillworks.sinks.table import Version, VersionedTable, partitions_in
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.writes import merge
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
 
@@ -23,7 +23,7 @@ def unseen_rows(rows: DataFrame, seen: VersionedTable, identity: str) -> DataFra
     small batch they aren't shuffled either, but sifted by the non-null column `identity`.
     """
     version = seen.version()
-    if not version.folders:
+    if not version.paths:
         return rows.distinct()
     nearby = seen.read(version.only(partitions_in(rows, version.partition_by)))
     # Copies are collapsed first, so that a row that came very often doesn't skew the comparison.
@@ -70,15 +70,16 @@ class DistinctDeliveries:
 
 
 class LatestDeliveries:
-    """A table of each event's winning delivery and its number of valid `deliveries`.
+    """Each event's winning delivery and its number of valid `deliveries`.
 
-    The contest is held in Spark's state store, so only the events that a micro-batch touched are
-    emitted. The state holds one row per event, as an old retry may come at any time.
+    The contest is held in Spark's state store, and the events that a micro-batch touched are
+    appended to a table of changes, so a micro-batch costs the same however long the history is.
+    The state holds one row per event, as an old retry may come at any time.
     """
 
     def __init__(self, warehouse: Warehouse, contract: Contract) -> None:
         self.contract = contract
-        self.table = warehouse.table(f"latest.{contract.table_name}", ["event_date"])
+        self.changes = warehouse.table(f"latest.{contract.table_name}")
         self._checkpoint = warehouse.path(f"streams.latest.{contract.table_name}")
 
     def start(self, raw: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -90,16 +91,27 @@ class LatestDeliveries:
             valid_deliveries(raw, contract)
             .groupBy(contract.event_id)
             .agg(*(winner[name].alias(name) for name in fields), F.count("*").alias("deliveries"))
-            .select(*contract.published_names, "deliveries", event_date(contract))
+            .select(*contract.published_names, "deliveries")
         )
-        self.table.create_if_absent(latest.schema)
+        self.changes.create_if_absent(latest.schema)
         return for_each_batch(latest, self.apply, self._checkpoint, trigger, output_mode="update")
 
     def apply(self, batch: MicroBatch) -> None:
         """Store the events that one micro-batch touched."""
-        if batch.is_new_to(self.table):
-            merge(self.table, batch.rows, [self.contract.event_id], ["deliveries"], batch.mark)
+        if batch.is_new_to(self.changes):
+            self.changes.append(batch.rows, batch.mark)
+        else:
+            # The state store commits a micro-batch only once all its rows have been read.
+            batch.rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """Every event's latest version."""
-        return self.table.read().drop("event_date")
+        return self._latest(self.changes.version())
+
+    def squash(self) -> None:
+        """Drop the changes that later ones have replaced. Run it while the stream is stopped."""
+        base = self.changes.version()
+        self.changes.write(base.without(base.partitions), self._latest(base), "squash")
+
+    def _latest(self, version: Version) -> DataFrame:
+        return keep_latest(self.changes.read(version), [self.contract.event_id], ["deliveries"])

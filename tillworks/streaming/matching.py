@@ -72,7 +72,8 @@ class PaymentMatcher:
 
     def read(self) -> DataFrame:
         """Every paid notice so far, `confirmed` or not."""
-        return self.matches.read().drop("paid_date").withColumn("confirmed", F.col("capture_count") > 0)
+        matches = self.matches.read().drop("paid_date")
+        return matches.withColumn("confirmed", F.col("capture_count") > 0)
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """The stored signals of the touched orders, on the days within twice the reach.
@@ -87,9 +88,8 @@ class PaymentMatcher:
 
     def _matched(self, signals: DataFrame) -> DataFrame:
         is_notice = F.isnull("payment_id")
-        counted = count_nearby(
-            signals.where(is_notice), signals.where(~is_notice), ["order_id"], "event_time", self.reach
-        )
+        notices, captures = signals.where(is_notice), signals.where(~is_notice)
+        counted = count_nearby(notices, captures, ["order_id"], "event_time", self.reach)
         return counted.select(
             "order_id",
             F.col("event_time").alias("paid_at"),

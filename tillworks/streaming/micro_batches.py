@@ -35,17 +35,21 @@ class MicroBatch:
     @property
     def load_id(self) -> str:
         """A name that no other micro-batch of any stream has."""
-        return f"stream-{self.stream_id}-{self.number:010d}"
+        return f"{self._stream}-{self.number:010d}"
 
     @property
     def mark(self) -> Properties:
         """The table properties that record this micro-batch as applied."""
-        return {f"stream-{self.stream_id}": self.number}
+        return {self._stream: self.number}
 
     def is_new_to(self, table: VersionedTable) -> bool:
         """Whether `table` has yet to be changed by this micro-batch."""
         current = table.current()
-        return current is None or current.properties.get(f"stream-{self.stream_id}", -1) < self.number
+        return current is None or current.properties.get(self._stream, -1) < self.number
+
+    @property
+    def _stream(self) -> str:
+        return f"stream-{self.stream_id}"
 
 
 def for_each_batch(

@@ -26,6 +26,10 @@ from tillworks.streaming.duplicates import unseen_rows
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
 OUTCOME_COUNTS = ("input_rows", "published_rows", "duplicate_rows", "quarantined_rows")
+ENTRY_SCHEMA = (
+    "dataset string, arrival_date date, input_rows bigint, published_rows bigint, "
+    "duplicate_rows bigint, quarantined_rows bigint, load_id string"
+)
 PERIOD = timedelta(minutes=15)
 
 
@@ -50,10 +54,11 @@ class StreamAccounts:
             lambda c: F.when(is_valid(c), protected(c.field(c.event_id)).cast("string")),
         )
         judged = parse_routed(records, self.contracts, ["dataset", "arrived_at"]).select(
-            "dataset", utc_date("arrived_at").alias("arrival_date"), valid_event_id.alias("event_id")
+            "dataset",
+            utc_date("arrived_at").alias("arrival_date"),
+            valid_event_id.alias("event_id"),
         )
-        counts = ", ".join(f"{name} bigint" for name in OUTCOME_COUNTS)
-        self.entries.create_if_absent(f"dataset string, arrival_date date, {counts}, load_id string")
+        self.entries.create_if_absent(ENTRY_SCHEMA)
         self.publications.create_if_absent(judged.schema)
         return for_each_batch(judged, self.apply, self._checkpoint, trigger)
 
@@ -65,12 +70,14 @@ class StreamAccounts:
             if batch.is_new_to(self.entries):
                 with cached(_entries(batch.rows, published)) as entries:
                     _require_balance(entries, batch)
-                    self.entries.append(entries.withColumn("load_id", F.lit(batch.load_id)), batch.mark)
+                    labelled = entries.withColumn("load_id", F.lit(batch.load_id))
+                    self.entries.append(labelled, batch.mark)
             self.publications.append(published.drop("booked_on"), batch.mark)
 
     def read(self) -> DataFrame:
         """The counts per dataset and day of arrival."""
-        return _summed(self.entries.read(), "dataset", "arrival_date").withColumn("reconciled", reconciles())
+        days = _summed(self.entries.read(), "dataset", "arrival_date")
+        return days.withColumn("reconciled", reconciles())
 
     def _earliest_so_far(self, records: DataFrame) -> DataFrame:
         """The events that are new, or came earlier than the day that they were `booked_on`."""
@@ -124,7 +131,7 @@ class ArrivalMonitor:
 
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start watching `records`, or resume where an earlier run stopped."""
-        happened_at = per_dataset(self.contracts, lambda c: F.col(c.field(c.event_time).source_name))
+        happened_at = per_dataset(self.contracts, lambda c: protected(c.field(c.event_time)))
         lags = parse_routed(records, self.contracts, ["record_id", "dataset", "arrived_at"]).select(
             "record_id",
             "dataset",
@@ -147,7 +154,8 @@ class ArrivalMonitor:
 
     def read(self) -> DataFrame:
         """Every quarter hour that had records, the unfinished ones too."""
-        return self.periods.read().drop("week").withColumn("objective_met", F.col("late_records") == 0)
+        periods = self.periods.read().drop("week")
+        return periods.withColumn("objective_met", F.col("late_records") == 0)
 
 
 def _tallies(lags: DataFrame) -> DataFrame:
