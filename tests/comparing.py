@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -22,14 +24,12 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order. Timestamps keep their zone, and floats sort last."""
+    """The rows in a fixed order, nulls first. Timestamps keep their zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: sorted(map(_sort_key, row), key=lambda part: part[0]))
-
-
-def _sort_key(value: object) -> tuple:
-    return isinstance(value, float), value is not None, value
+    # Floats may differ in their last digits, so they only break the last ties.
+    order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
+    return sorted(rows, key=lambda row: [(row[at] is not None, row[at]) for at in order])
 
 
 def _same(one: object, other: object) -> bool:
@@ -52,3 +52,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), (
         f"{len(actual_rows)} rows instead of {len(expected_rows)}"
     )
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several; of all if none is named."""
+    found = rows_of(rows.select(*columns) if columns else rows)
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

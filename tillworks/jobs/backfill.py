@@ -34,17 +34,20 @@ def load_days(
 ) -> list[BatchCounts]:
     """Merge each dataset's batches of `days` in date order, and audit their counts.
 
-    Datasets are independent: one that fails doesn't keep the others from loading.
+    Datasets are independent: one that fails doesn't keep the others from being loaded and audited.
     """
+    loaded: dict[Contract, list[BatchCounts]] = {}
 
-    def load(contract: Contract) -> list[BatchCounts]:
+    def load(contract: Contract) -> None:
         raw = by_day(bronze.batches(contract, days))
         silver, quarantine = warehouse.silver(contract), warehouse.quarantine(contract)
-        return load_batches(raw, contract, silver.merge, quarantine, processed_at)
+        loaded[contract] = load_batches(raw, contract, silver.merge, quarantine, processed_at)
 
-    loaded = side_by_side(warehouse.spark, load, contracts, at_once)
-    counts = [batch for batches in loaded for batch in batches]
-    record_counts(warehouse, counts)
+    try:
+        side_by_side(warehouse.spark, load, contracts, at_once)
+    finally:
+        counts = [batch for contract in contracts for batch in loaded.get(contract, ())]
+        record_counts(warehouse, counts)
     return counts
 
 

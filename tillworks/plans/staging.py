@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from tillworks.contracts import Datasets
@@ -76,6 +78,9 @@ STG_ORDERS_TESTS = ModelTests(
 # Staged rows by the name of their view.
 Staging = dict[str, DataFrame]
 
+# View names belong to the session, so jobs that share one must not publish at the same moment.
+_PUBLISHING = threading.Lock()
+
 
 def stage(silver: Datasets) -> Staging:
     """The staging form of each dataset that has one, as `stg_<dataset>`."""
@@ -90,6 +95,7 @@ def publish_views(silver: Datasets) -> Staging:
     """Register the staging views in the session, for SQL to use. They store no rows."""
     views = {}
     for name, rows in stage(silver).items():
-        rows.createOrReplaceTempView(name)
-        views[name] = rows.sparkSession.table(name)
+        with _PUBLISHING:
+            rows.createOrReplaceTempView(name)
+            views[name] = rows.sparkSession.table(name)
     return views

@@ -35,6 +35,14 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.ui.showConsoleProgress": "false",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Hadoop's defaults start several processes per local file, for checksums and renames.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
+        # Opening a file costs more than filling a small one, so even small writes use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
 
 
