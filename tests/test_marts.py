@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import plan_of, values
 from tests.events import at, day, movement, order, payment, raw, return_, shipment
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, RETURNS, SHIPMENTS
+from tillworks.jobs.maintenance import expire_versions, roll_back
 from tillworks.jobs.marts import StoredMart
 from tillworks.operators.standardize import silver_rows
 from tillworks.plans.current_state import current_daily_sales
@@ -21,6 +22,7 @@ from tillworks.plans.marts import (
     order_fulfillment,
 )
 from tillworks.plans.staging import publish_views, stage
+from tillworks.reports.batches import change_summary
 from tillworks.reports.timeliness import freshness
 
 
@@ -105,6 +107,31 @@ def test_a_refresh_misses_what_a_restatement_mends(silver, warehouse):
     ]
 
 
+def test_a_catch_up_follows_moves_and_rollbacks_however_old(silver, warehouse):
+    table, mart = warehouse.silver(ORDERS), StoredMart(warehouse, DAILY_SALES)
+
+    def catch_up(number):
+        mart.catch_up(at(number))
+        return values(mart.read(), "order_date", "refreshed_at")
+
+    first = table.merge(silver(orders=[order("moved"), order("calm", event_time=at(1))])[ORDERS])
+    catch_up(50)
+    changes = [order("moved", event_time=at(2)), order("new", event_time=at(3))]
+    second = table.merge(silver(orders=[*changes, order("calm", event_time=at(1))])[ORDERS])
+    assert catch_up(51) == catch_up(52) == [(day(1), at(50)), (day(2), at(51)), (day(3), at(51))]
+
+    roll_back(table.table, first.number)
+    assert values(change_summary(table, since=second.number)) == [
+        ("moved", "UPDATED", ["event_time"], day(2), day(0)),
+        ("new", "DELETED", [], day(3), None),
+    ]
+    assert catch_up(53) == [(day(0), at(53)), (day(1), at(50))]
+
+    table.merge(silver()[ORDERS])
+    expire_versions(table.table, keep_last=1)
+    assert catch_up(54) == [(day(0), at(54)), (day(1), at(54))]
+
+
 def test_a_fulfillment_refresh_recomputes_only_touched_orders(silver, warehouse):
     orders = [order("a", order_id="O-1"), order("b", order_id="O-2")]
     mart = StoredMart(warehouse, ORDER_FULFILLMENT)

@@ -22,6 +22,7 @@ from tillworks.names import UnsafeNameError
 from tillworks.plans.marts import MARTS
 from tillworks.plans.staging import stage
 from tillworks.queries.catalog import ready_made_queries
+from tillworks.reports.batches import change_summary
 from tillworks.reports.timeliness import freshness
 from tillworks.session import build_session, local_settings
 from tillworks.sinks.table import UnknownVersionError, VersionedTable
@@ -34,6 +35,8 @@ Arguments = argparse.Namespace
 # How many rows of a result are printed. Use --output to get them all.
 PRINTED_ROWS = 200
 
+DAILY_MARTS = {mart.name: mart for mart in MARTS if mart.is_daily}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a gate stopped it; refused input exits with 2."""
@@ -118,11 +121,21 @@ def _marts(args: Arguments) -> None:
 def _restate(args: Arguments) -> None:
     """Recompute a range of days of one mart."""
     warehouse = _warehouse(args)
-    stored = StoredMart(warehouse, next(mart for mart in MARTS if mart.name == args.mart))
+    stored = StoredMart(warehouse, DAILY_MARTS[args.mart])
     staging = stage(warehouse.read_silver(_contracts(args)))
     _deliver(stored.restate(staging, args.first, args.last, datetime.now(UTC)), args)
 
 
+def _catch_up(args: Arguments) -> None:
+    """Recompute the days of one mart that have changed in silver."""
+    StoredMart(_warehouse(args), DAILY_MARTS[args.mart]).catch_up(datetime.now(UTC))
+
+
+def _changes(args: Arguments) -> None:
+    """List what has changed in a silver table since one of its versions."""
+    _deliver(change_summary(_warehouse(args).silver(_contract(args)), args.since), args)
+
+
 def _history(args: Arguments) -> None:
     """List the versions of a table."""
     for version in _table(args).history():
@@ -204,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         "--contracts": {"help": "a folder of contracts to use instead of the five core ones"},
         "--first": {"required": True, "type": date.fromisoformat},
         "--last": {"required": True, "type": date.fromisoformat},
+        "--mart": {"required": True, "choices": DAILY_MARTS},
         "table_path": {"help": "the table's folder"},
     }
 
@@ -242,9 +256,10 @@ def _parser() -> argparse.ArgumentParser:
     marts = command(_marts, "--warehouse", "--contracts")
     marts.add_argument("--full-rebuild", action="store_true")
 
-    restate = command(_restate, "--warehouse", "--contracts", *days)
-    restate.add_argument("--mart", required=True, choices=[m.name for m in MARTS if m.is_daily])
+    command(_restate, "--warehouse", "--contracts", "--mart", *days)
+    command(_catch_up, "--warehouse", "--mart")
 
+    command(_changes, "--warehouse", "--contract").add_argument("--since", type=int, required=True)
     command(_history, "table_path")
     command(_compact, "table_path").add_argument("--most-small-files", type=int, default=1)
     command(_rollback, "table_path").add_argument("--version", type=int, required=True)

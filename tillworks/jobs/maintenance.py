@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.parity import fingerprint
 from tillworks.reports.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compaction_plan
-from tillworks.sinks.table import Partition, Version, VersionedTable, folder_of, partition_of
+from tillworks.sinks.table import Partition, Version, VersionedTable, partition_of
 
 # The columns of Spark's `binaryFile` source.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -115,12 +115,11 @@ def expire_versions(table: VersionedTable, keep_last: int) -> list[ExpiredVersio
     # Committed first, so that no reader or rollback is handed a version that is being removed.
     table.commit(replace(kept[-1], oldest_kept=kept[0].number), "expire")
 
-    accounted_for = {path for version in kept for path in version.paths}
+    later = kept[-1].adding([path for version in kept[:-1] for path in version.paths])
     expired = []
     for version in reversed(expiring):
-        files = table.files_in(sorted(set(version.paths) - accounted_for))
-        unused = [file for file in files if accounted_for.isdisjoint((file, folder_of(file)))]
-        accounted_for.update(version.paths)
+        unused = table.difference(version, later).paths
+        later = later.adding(unused)
         own = [file for file in unused if table.data.owns(file)]
         others = [table.data.child(file) for file in unused if not table.data.owns(file)]
         freed_bytes = sum(map(table.data.size_of, own))

@@ -12,8 +12,10 @@ from tillworks.contracts import Datasets
 from tillworks.functions.times import days_from, instant
 from tillworks.operators.frames import stack
 from tillworks.plans.marts import MARTS, Mart
-from tillworks.plans.staging import STG_ORDERS_TESTS, Staging, publish_views
+from tillworks.plans.staging import STG_ORDERS_TESTS, Staging, publish_views, stage
 from tillworks.runtime import side_by_side
+from tillworks.sinks.silver import SilverTable
+from tillworks.sinks.table import Partition, Version, partitions_in
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import delete_insert
 
@@ -40,7 +42,7 @@ class StoredMart:
         """Recompute the look-back and replace those keys; build the mart in full if it is absent.
 
         Events older than the look-back are missed, and a key that lost all its events keeps its
-        row. `restate` mends both.
+        row. `restate` mends both, and `catch_up` avoids them.
         """
         if self.table.current() is None:
             self.rebuild(staging, run_time)
@@ -50,8 +52,7 @@ class StoredMart:
 
     def restate(self, staging: Staging, first: date, last: date, run_time: datetime) -> DataFrame:
         """Replace all rows of a daily mart from `first` through `last`, and test those dates."""
-        if not self.mart.is_daily:
-            raise ValueError(f"{self.mart.name} is not kept by day; rebuild it instead")
+        self._require_daily()
         in_range = F.col(self.mart.partition_by).between(first, last)
         dates = {(str(day),) for day in days_from(first, last)}
         rows = self._compute(staging, run_time).where(in_range)
@@ -59,10 +60,38 @@ class StoredMart:
         results = self.mart.tests.run(self.read().where(in_range))
         return store_test_results(self.warehouse, results, run_time)
 
+    def catch_up(self, run_time: datetime) -> None:
+        """Make a daily mart equal a rebuild, by recomputing just the days that changed in silver.
+
+        The mart notes which silver version it shows. It is built in full if that version has
+        expired, or if anything else has changed the mart since.
+        """
+        self._require_daily()
+        silver = self.warehouse.silver(self.mart.sources[0])
+        newest = silver.table.version()
+        rows = self._compute(stage({silver.contract: silver.table.read(newest)}), run_time)
+        base = self.table.create_if_absent(rows.schema)
+        outdated = base.partitions
+        if base.operation == "catch_up" and base.properties["shows"] >= newest.oldest_kept:
+            outdated = _changed_days(silver, base.properties["shows"], newest)
+            days = [date.fromisoformat(day) for (day,) in outdated]
+            rows = rows.where(F.col(self.mart.partition_by).isin(days))
+        self.table.write(base.without(outdated).noting({"shows": newest.number}), rows, "catch_up")
+
+    def _require_daily(self) -> None:
+        if not self.mart.is_daily:
+            raise ValueError(f"{self.mart.name} is not kept by day; rebuild it instead")
+
     def _compute(self, staging: Staging, run_time: datetime) -> DataFrame:
         return self.mart.compute(staging).withColumn("refreshed_at", instant(run_time))
 
 
+def _changed_days(silver: SilverTable, since: int, until: Version) -> set[Partition]:
+    """The days that an event came to, changed on or left."""
+    day = F.explode(F.array("before.event_date", "after.event_date")).alias("day")
+    return partitions_in(silver.changes(since, until.number).select(day).dropna(), ["day"])
+
+
 def store_test_results(warehouse: Warehouse, results: DataFrame, run_time: datetime) -> DataFrame:
     """Keep a run's test results in the audit table, once, and return them from there."""
     table = warehouse.table(TEST_RESULTS_TABLE)

@@ -42,7 +42,9 @@ class Classifier:
         # One featureless example of each class keeps the fit defined when a class is absent.
         one_of_each = [(0.0, 1), (1.0, 1)]
         prior = literal_frame(examples.sparkSession, one_of_each, "_label double, count long")
-        weighted = checkpointed(stack([weighted, prior]).hint("rebalance"))
+        spread = stack([weighted, prior]).hint("rebalance")
+        # Sorted, so that every run adds the rows of a task up in the same order.
+        weighted = checkpointed(spread.sortWithinPartitions(*spread.columns))
         size = weighted.agg(F.sum("count")).first()[0]
 
         hasher = FeatureHasher(

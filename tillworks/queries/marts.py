@@ -144,6 +144,17 @@ def daily_sales_restate_range(
     return stored.read()
 
 
+def daily_sales_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a two-day-old sales mart fully up to date by recomputing only the days that changed."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "catch-up")
+    silver, stored = warehouse.silver(ORDERS), StoredMart(warehouse, DAILY_SALES)
+    is_earlier = F.col("batch_date") <= BUILT_THROUGH
+    for batches, run_time in ((is_earlier, BUILD_TIME), (~is_earlier, REFRESH_TIME)):
+        silver.merge(extracts.silver(ORDERS, batches).drop("batch_date"))
+        stored.catch_up(run_time)
+    return stored.read()
+
+
 def incremental_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the refreshed sales mart differs from a full rebuild."""
     drift = keyed_drift(

@@ -18,7 +18,7 @@ from tillworks.operators.standardize import (
     split_batch,
     valid_deliveries,
 )
-from tillworks.queries.schedule import CHECK_TIME, LOAD_TIME
+from tillworks.queries.schedule import CHECK_TIME, FIRST_BATCH, LAST_BATCH, LOAD_TIME
 from tillworks.reports import batches, capacity, files, timeliness
 from tillworks.runtime import scratch_folder, side_by_side
 from tillworks.sinks.warehouse import Warehouse
@@ -80,6 +80,19 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.freshness(loaded_on_arrival, CHECK_TIME)
 
 
+def publication_availability(
+    spark: SparkSession, data_dir: str, first: date = FIRST_BATCH, last: date = LAST_BATCH
+) -> DataFrame:
+    """Each dataset's monthly share of days that were ready in time, against the 99.9% objective."""
+    extracts = Extracts(spark, data_dir)
+    return files.availability(extracts.all_bronze(), extracts.ready_markers(), first, last)
+
+
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late events land, and which of them the marts' three-day refresh misses."""
+    return timeliness.lateness_in_days(Extracts(spark, data_dir).all_silver())
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time that events take to arrive and then to reach silver."""
     return timeliness.exact_latencies(Extracts(spark, data_dir).all_silver())
@@ -130,6 +143,11 @@ def hot_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.shard_load(Extracts(spark, data_dir).stream_records())
 
 
+def shard_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shards each day's peak needed, and whether one key alone outgrew a shard."""
+    return capacity.shards_needed(Extracts(spark, data_dir).stream_records())
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that hold 1% or more of a bronze table, found without counting every key."""
     return capacity.frequent_values(Extracts(spark, data_dir).all_bronze())

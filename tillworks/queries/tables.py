@@ -16,6 +16,7 @@ from tillworks.jobs.load import as_one_load, load_batch
 from tillworks.jobs.maintenance import compact, data_files, expire_versions, roll_back
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.queries.schedule import LOAD_TIME
+from tillworks.reports.batches import change_summary
 from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.table import VersionedTable
 from tillworks.sinks.warehouse import Warehouse
@@ -109,6 +110,13 @@ def silver_rollback(
     )
 
 
+def silver_change_feed(
+    spark: SparkSession, data_dir: str, split: date = date(2025, 3, 18)
+) -> DataFrame:
+    """What the last of two merges changed in silver orders, and so what a rollback would undo."""
+    return change_summary(_orders_in_three_versions(spark, data_dir, split), since=1)
+
+
 def snapshot_expiry(
     spark: SparkSession, data_dir: str, split: date = date(2025, 3, 18), keep_last: int = 2
 ) -> DataFrame:

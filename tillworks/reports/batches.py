@@ -15,6 +15,7 @@ from tillworks.operators.latest import keep_latest
 from tillworks.operators.reconcile import COUNT_COLUMNS, count_batches
 from tillworks.operators.standardize import event_date, silver_rows, valid_deliveries
 from tillworks.plans.current_state import dataset_name
+from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.warehouse import Warehouse
 
 # The share of a batch that may be quarantined: 0.5%.
@@ -72,6 +73,27 @@ def stored_totals(warehouse: Warehouse, contract: Contract, amount: str) -> Data
     )
 
 
+def change_summary(silver: SilverTable, since: int, until: int | None = None) -> DataFrame:
+    """Which events were INSERTED, UPDATED or DELETED between two versions, and in which fields.
+
+    This is what to review before a rollback. It names fields, but shows none of their values.
+    """
+    before, after = F.col("before"), F.col("after")
+    is_update = before.isNotNull() & after.isNotNull()
+    change = F.when(is_update, "UPDATED").when(before.isNull(), "INSERTED").otherwise("DELETED")
+    differing = (
+        F.when(is_update & ~before[name].eqNullSafe(after[name]), name)
+        for name in silver.contract.published_names
+    )
+    return silver.changes(since, until).select(
+        silver.contract.event_id,
+        change.alias("change"),
+        F.array_compact(F.array(*differing)).alias("changed_fields"),
+        before["event_date"].alias("old_event_date"),
+        after["event_date"].alias("new_event_date"),
+    )
+
+
 def shadow_totals(raw: DataFrame, contract: Contract, by: str, amount: str) -> DataFrame:
     """Trial-load `raw` without writing, and follow each `by` group's money to where it would go."""
     sent = raw.select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Datasets
-from tillworks.functions.times import utc_date
+from tillworks.functions.times import DAY, utc_date
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
 from tillworks.plans.current_state import dataset_name
@@ -16,6 +16,10 @@ from tillworks.plans.current_state import dataset_name
 # The fields that loads and marts shuffle by.
 SHUFFLE_KEYS = ("event_id", "order_id", "customer_id", "store_id", "sku", "location_id")
 
+# What one shard of the stream takes in per second.
+SHARD_BYTES = 1024**2
+SHARD_RECORDS = 1000
+
 # Counters in a sketch per value asked of it. Its error is then under a tenth of the sought share.
 COUNTERS_PER_VALUE = 15
 
@@ -54,6 +58,31 @@ def shard_load(records: DataFrame) -> DataFrame:
     return shards.withColumn("day_share", F.col("records") / F.sum("records").over(all_shards))
 
 
+def shards_needed(records: DataFrame, headroom: float = 0.25) -> DataFrame:
+    """Per day, the shards that its busiest second needs, with `headroom` on top.
+
+    A key's records all go to one shard, so `key_exceeds_shard` means that adding shards won't help.
+    """
+    keys = (
+        _distinct_records(records)
+        .groupBy("arrival_date", "second", "shard_key")
+        .agg(F.count("*").alias("records"), F.sum("bytes").alias("bytes"))
+    )
+    shards = F.greatest(F.col("bytes") / SHARD_BYTES, F.col("records") / SHARD_RECORDS)
+    seconds = keys.groupBy("arrival_date", "second").agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("bytes"),
+        F.max(shards).alias("hottest_key_shards"),
+    )
+    return seconds.groupBy("arrival_date").agg(
+        (F.sum("bytes") / DAY.total_seconds()).alias("mean_bytes_per_second"),
+        F.max("bytes").alias("peak_second_bytes"),
+        F.max("records").alias("peak_second_records"),
+        F.ceil(F.max(shards) * (1 + headroom)).alias("shards_needed"),
+        (F.max("hottest_key_shards") > 1).alias("key_exceeds_shard"),
+    )
+
+
 def frequent_values(
     bronze: Datasets, fields: Collection[str] = SHUFFLE_KEYS, share: float = 0.01
 ) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Datasets
+from tillworks.functions.rules import is_valid
 from tillworks.functions.times import after_midnight, days_from, utc_date
 from tillworks.functions.totals import total
 from tillworks.operators.frames import literal_frame, stack
@@ -22,6 +23,9 @@ TARGET_FILE_BYTES = 512 * 1024**2
 # A day must be published by 03:00 UTC of the next.
 PUBLICATION_DEADLINE = timedelta(days=1, hours=3)
 
+# The share of a month's days on which that must succeed.
+AVAILABILITY_OBJECTIVE = 0.999
+
 BATCH = ["dataset", "batch_date"]
 
 
@@ -55,6 +59,20 @@ def _landings(bronze: Datasets) -> DataFrame:
     )
 
 
+def _schedule(bronze: Datasets, markers: DataFrame, first: date, last: date) -> DataFrame:
+    """Every dataset's batch of every day of a range, with its `ready_at` if it has one."""
+    calendar = literal_frame(
+        markers.sparkSession,
+        [(contract.dataset, day) for contract in bronze for day in days_from(first, last)],
+        "dataset string, batch_date date",
+    )
+    return calendar.join(markers, "batch_date", "left")
+
+
+def _missed_deadline() -> Column:
+    return F.col("ready_at") > after_midnight("batch_date", PUBLICATION_DEADLINE)
+
+
 def manifest_check(bronze: Datasets, manifest: DataFrame) -> DataFrame:
     """Each batch against its manifest, file by file, so that errors cannot cancel in the totals."""
     file = [*BATCH, "file_id"]
@@ -78,11 +96,6 @@ def missing_batches(
 ) -> DataFrame:
     """The days from `first` through `last` that lack data, a ready marker, or both."""
     requested = F.col("batch_date").between(first, last)
-    calendar = literal_frame(
-        markers.sparkSession,
-        [(contract.dataset, day) for contract in bronze for day in days_from(first, last)],
-        "dataset string, batch_date date",
-    )
     landings = _landings(bronze).where(requested)
     landed = landings.groupBy(*BATCH).agg(F.count("*").alias("landed_rows"))
     listed = manifest.where(requested).groupBy(*BATCH).agg(F.count("*").alias("listed_files"))
@@ -90,15 +103,39 @@ def missing_batches(
         "_", F.when(F.isnull("landed_rows"), "NO_DATA"), F.when(F.isnull("ready_at"), "NO_MARKER")
     )
     return (
-        calendar.join(landed, BATCH, "left")
+        _schedule(bronze, markers, first, last)
+        .join(landed, BATCH, "left")
         .join(listed, BATCH, "left")
-        .join(markers.where(requested), "batch_date", "left")
         .select(*BATCH, problem.alias("problem"), "landed_rows", "listed_files")
         .where(F.col("problem") != "")
         .fillna(0)
     )
 
 
+def availability(bronze: Datasets, markers: DataFrame, first: date, last: date) -> DataFrame:
+    """Per dataset and month, on how many days from `first` through `last` it could be published.
+
+    A day is `missing` without a ready marker or without one valid row, and otherwise `late` if
+    its marker came after the deadline.
+    """
+    usable = stack(
+        rows.where(F.col("batch_date").between(first, last) & is_valid(contract)).select(
+            dataset_name(contract), "batch_date", F.lit(True).alias("has_rows")
+        )
+        for contract, rows in bronze.items()
+    )
+    days = _schedule(bronze, markers, first, last).join(usable.distinct(), BATCH, "left")
+    missing = F.isnull("has_rows") | F.isnull("ready_at")
+    share = F.count_if(~missing & ~_missed_deadline()) / F.count("*")
+    return days.groupBy("dataset", F.trunc("batch_date", "month").alias("month")).agg(
+        F.count("*").alias("scheduled_days"),
+        F.count_if(missing).alias("missing_days"),
+        F.count_if(~missing & _missed_deadline()).alias("late_days"),
+        share.alias("availability"),
+        (share >= AVAILABILITY_OBJECTIVE).alias("objective_met"),
+    )
+
+
 def ready_batches(bronze: BronzeFolders, contracts: Sequence[Contract]) -> DataFrame:
     """What the days that were declared complete hold, and whether that was in time to publish.
 
@@ -120,7 +157,6 @@ def ready_batches(bronze: BronzeFolders, contracts: Sequence[Contract]) -> DataF
         F.count_if(F.col("day") < F.col("batch_date")).alias("earlier_day_rows"),
     )
     markers = literal_frame(bronze.spark, list(ready_times.items()), READY_MARKER_SCHEMA)
-    too_late = F.col("ready_at") > after_midnight("batch_date", PUBLICATION_DEADLINE)
     return batches.join(markers, "batch_date").select(
-        *batches.columns, "ready_at", too_late.alias("missed_deadline")
+        *batches.columns, "ready_at", _missed_deadline().alias("missed_deadline")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Datasets
@@ -19,6 +19,7 @@ from tillworks.functions.times import (
 from tillworks.operators.frames import stack
 from tillworks.operators.percentiles import exact_percentiles
 from tillworks.plans.current_state import dataset_name
+from tillworks.plans.marts import LOOK_BACK
 from tillworks.runtime import checkpointed
 
 # The ages at which a silver table draws a warning and stops the marts.
@@ -54,6 +55,29 @@ def freshness(
     return newest.withColumns({"age_seconds": age, "status": status})
 
 
+def lateness_in_days(silver: Datasets, look_back: timedelta = LOOK_BACK) -> DataFrame:
+    """Per dataset, how many events land how many days after their date, to size the look-back.
+
+    `share_so_far` is the share of events that are at most that late. A batch is loaded on the
+    next day, and `refresh_sees_them` says whether that day's look-back still reaches their date.
+    """
+    days_late = F.datediff("batch_date", "event_date").alias("days_late")
+    histogram = (
+        stack(rows.select(dataset_name(contract), days_late) for contract, rows in silver.items())
+        .groupBy("dataset", "days_late")
+        .agg(F.count("*").alias("event_count"))
+    )
+    # A window over one row per number of days.
+    dataset = Window.partitionBy("dataset")
+    events = F.sum("event_count")
+    return histogram.withColumns(
+        {
+            "share_so_far": events.over(dataset.orderBy("days_late")) / events.over(dataset),
+            "refresh_sees_them": F.col("days_late") < look_back.days,
+        }
+    )
+
+
 def exact_latencies(silver: Datasets) -> DataFrame:
     """Per dataset and `batch_date`, the seconds that events took to arrive, then to be loaded."""
     group = ["dataset", "batch_date", "stage"]

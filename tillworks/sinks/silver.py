@@ -42,6 +42,22 @@ class SilverTable:
         order = self.contract.precedence if any_order else [self.contract.sequence]
         return merge(self.table, rows, [self.contract.event_id], order, properties)
 
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The events that differ between two versions, from just the files that differ.
+
+        `before` and `after` hold the published fields and `event_date`, and are null in the
+        version that lacks the event. A row that was only processed again is no change.
+        """
+        new = self.table.version(until)
+        old = replace(self.table.version(since), schema=new.schema)
+        key = self.contract.event_id
+        content = F.struct(*self.contract.published_names, "event_date")
+        before, after = (
+            self.table.read(self.table.difference(version, other)).select(key, content.alias(side))
+            for side, version, other in (("before", old, new), ("after", new, old))
+        )
+        return before.join(after, key, "full").where("NOT before <=> after")
+
     def adopt_contract(self) -> Version:
         """Create the table, or move it and its stored contract to this contract in one step.
 

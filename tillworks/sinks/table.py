@@ -63,8 +63,7 @@ def partitions_in(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition
     return {tuple(row[0]) for row in rows.select(partition_of(partition_by)).distinct().collect()}
 
 
-def folder_of(file: str) -> str:
-    """The partition folder that holds a data file."""
+def _folder_of(file: str) -> str:
     return file.rpartition("/")[0]
 
 
@@ -186,10 +185,16 @@ class VersionedTable:
         depth = len(version.partition_by) + 2
         named = rows.select(F.substring_index(FILE_COLUMN, "/", -depth)).distinct().collect()
         files = {unquote(row[0]) for row in named}
-        opened = set(map(folder_of, files)).intersection(version.paths)
+        opened = set(map(_folder_of, files)).intersection(version.paths)
         others = {*version.paths, *self.files_in(opened)} - opened - files
         return replace(version, paths=sorted(files)), replace(version, paths=sorted(others))
 
+    def difference(self, version: Version, other: Version) -> Version:
+        """The files of `version` that `other` doesn't use. Folders that both hold aren't listed."""
+        theirs = set(other.paths)
+        files = self.files_in(path for path in version.paths if path not in theirs)
+        return replace(version, paths=[f for f in files if theirs.isdisjoint((f, _folder_of(f)))])
+
     def files_in(self, paths: Iterable[str]) -> list[str]:
         """The data files that some of a version's paths stand for."""
         return [

@@ -41,9 +41,9 @@ def land_records(
             "hour": utc_hour("arrived_at"),
         }
     )
-    # A backlog's many folders are spread over all tasks. Keeping input partitions apart means
-    # that the one folder which a live stream fills is shared among tasks too.
-    spread = filed.repartition(
+    # Ranges give each of a backlog's many small folders a single file, while the one large folder
+    # that a live stream fills is cut between input partitions and shared among the tasks.
+    spread = filed.repartitionByRange(
         shuffle_width(records.sparkSession), *FOLDER_COLUMNS, F.spark_partition_id()
     )
     writer = spread.writeStream.partitionBy(*FOLDER_COLUMNS).trigger(**trigger)

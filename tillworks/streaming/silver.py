@@ -18,7 +18,8 @@ from tillworks.runtime import cached, side_by_side
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
-UNROUTED_TABLE = "quarantine.unrouted"
+# No contract says what is personal in these payloads, so they stay in the raw zone.
+UNROUTED_TABLE = "bronze.unrouted"
 STREAM_AUDIT_TABLE = "audit.stream_loads"
 
 
