@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tillworks.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from tillworks.operators.lookup import BROADCAST_BYTES_SETTING
+from tillworks.operators.skew import HOT_KEY_ROWS_SETTING
 from tillworks.runtime import CHECKPOINT_SETTING
 from tillworks.session import build_session, local_settings
 from tillworks.sinks.warehouse import Warehouse

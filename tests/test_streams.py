@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tests.comparing import values
+from tests.conftest import settings_changed
 from tests.events import Row, as_json, at, day, frame, movement, order, payment, shipment
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, SHIPMENTS
 from tillworks.operators.frames import literal_frame
@@ -24,6 +25,7 @@ from tillworks.streaming.duplicates import DistinctDeliveries, LatestDeliveries,
 from tillworks.streaming.inventory import LiveInventory
 from tillworks.streaming.landing import land_records, read_landed
 from tillworks.streaming.matching import PaymentMatcher
+from tillworks.streaming.micro_batches import COMPACT_EVERY_SETTING, MicroBatch
 from tillworks.streaming.monitors import ArrivalMonitor, StreamAccounts
 from tillworks.streaming.silver import STREAM_AUDIT_TABLE, UNROUTED_TABLE, SilverStream
 
@@ -115,6 +117,30 @@ def test_silver_converges_whatever_the_order(warehouse, feed, catch_up_despite_c
     assert sum(values(warehouse.table(STREAM_AUDIT_TABLE).read(), "input_rows")) == 5
 
 
+def test_a_retry_does_not_quarantine_its_rows_again(spark, warehouse, monkeypatch):
+    def outage(*_):
+        raise ConnectionError("made-up outage")
+
+    stream = SilverStream(warehouse, [ORDERS])
+    batch = MicroBatch(frame(spark, [record(1, "orders", "cut off")], STREAM_RECORD_SCHEMA), "a", 0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("tillworks.streaming.silver.counts_frame", outage)
+        stream.apply(batch)
+    stream.apply(batch)
+    assert warehouse.quarantine(ORDERS).read().count() == 1
+
+
+def test_a_stream_compacts_its_own_tables_and_goes_on(spark, warehouse, feed):
+    records = feed(STREAM_RECORD_SCHEMA)
+    tables = (warehouse.silver(ORDERS).table, warehouse.quarantine(ORDERS).table)
+    tables += (warehouse.table(STREAM_AUDIT_TABLE),)
+    with settings_changed(spark, {COMPACT_EVERY_SETTING: 2}):
+        for name in "abc":
+            records.send(record(1, "orders", order(name)), record(2, "orders", "cut off"))
+            SilverStream(warehouse, [ORDERS]).start(records.stream).awaitTermination()
+    assert {(each.read().count(), len(each.read().inputFiles())) for each in tables} == {(3, 2)}
+
+
 def test_an_event_is_published_on_its_earliest_day(warehouse, feed, catch_up_despite_crash):
     records, accounts = feed(STREAM_RECORD_SCHEMA), StreamAccounts(warehouse, [ORDERS])
     records.send(record(1, "orders", order("a"), at(1)), record(2, "orders", "cut off", at(1)))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, values
+from tests.conftest import settings_changed
 from tests.events import day
 from tillworks.files import OwnFolders
 from tillworks.jobs import maintenance
@@ -21,6 +22,7 @@ from tillworks.jobs.maintenance import (
 )
 from tillworks.names import UnsafeNameError
 from tillworks.operators.frames import literal_frame
+from tillworks.operators.lookup import BROADCAST_BYTES_SETTING
 from tillworks.operators.upsert import upsert
 from tillworks.sinks.table import ConcurrentWriteError, SchemaMismatchError, UnknownVersionError
 from tillworks.sinks.writes import delete_insert, merge
@@ -76,6 +78,15 @@ def test_random_merges_leave_what_a_dictionary_would(table, rows):
     assert values(table.read()) == sorted(expected.values())
 
 
+def test_a_batch_too_large_to_broadcast_merges_through_its_key_filter(spark, table, rows):
+    table.replace(rows(*((f"k{n}", 1, "stored", day(n % 3)) for n in range(600))))
+    batch = rows(*((f"k{n}", n % 3, "incoming", day(4)) for n in range(500, 700)))
+    expected = values(upsert(table.read(), batch, ["id"], ["seq"]))
+    with settings_changed(spark, {BROADCAST_BYTES_SETTING: 250}):
+        merge(table, batch, ["id"], ["seq"])
+    assert values(table.read()) == expected
+
+
 def test_a_merge_rewrites_only_the_file_that_loses_a_row(table, rows):
     before = scatter(table, rows(*((f"k{n}", 1, "", day(n % 2)) for n in range(40))), writers=4)
     merge(table, rows(("k0", 2, "moved", day(5)), ("k1", 0, "too old", day(1))), ["id"], ["seq"])
@@ -160,6 +171,15 @@ def test_compaction_splits_a_day_that_is_larger_than_the_target(table, rows):
     assert (len(files_of(table)), table.read().count()) == (3, 200)
 
 
+def test_compaction_leaves_a_large_file_where_it_is(table, rows):
+    large = files_of(table, table.append(rows(*((f"k{n}", n, "", day(0)) for n in range(2000)))))
+    for number in range(3):
+        table.append(rows((f"straggler {number}", 1, "", day(0))))
+    compact(table, small_bytes=max(values(data_files(table, table.version()), "size_bytes")))
+    assert large < files_of(table)
+    assert (len(files_of(table)), table.read().count()) == (2, 2003)
+
+
 def test_compaction_that_would_lose_a_row_is_not_published(table, rows, monkeypatch):
     before = scatter(table, rows(*((f"k{n}", n, "", day(0)) for n in range(20))), writers=4)
     monkeypatch.setattr(maintenance, "_one_task_per_file", lambda old, *_: old.where("seq > 0"))

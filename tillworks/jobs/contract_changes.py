@@ -9,8 +9,8 @@ from tillworks.contracts import Contract, Registry
 from tillworks.functions.privacy import protected
 from tillworks.jobs.load import load_batches, reconciled_counts
 from tillworks.operators.frames import stack
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.reconcile import BatchCounts
-from tillworks.operators.skew import Lookup
 from tillworks.operators.standardize import ProcessedAt, quarantine_rows, silver_rows_in_turn
 from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
@@ -32,7 +32,7 @@ def replay_quarantine(
     silver.adopt_contract()
     before, held = silver.read(), quarantine.read()
     event = F.col(contract.event_id)
-    events = Lookup(held.select(event.alias("_event")).dropna().distinct(), ["_event"])
+    events = Lookup.computed(held.select(event.alias("_event")).dropna().distinct(), ["_event"])
 
     keyed = raw.withColumn("_event", protected(contract.field(contract.event_id)))
     with cached(events.join(keyed, "left_semi")) as replayed:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ class CompactionError(RuntimeError):
 
 
 def data_files(table: VersionedTable, version: Version) -> DataFrame:
-    """One row per data file of a version: the partition columns and `size_bytes`. Reads no data."""
+    """A version's files with their partition columns and `size_bytes`. Reads no data."""
     partition_fields = (version.schema[name] for name in version.partition_by)
     schema = StructType([*StructType.fromDDL(LISTING_SCHEMA), *partition_fields])
     paths = [table.data.child(path) for path in version.paths]
@@ -32,7 +32,9 @@ def data_files(table: VersionedTable, version: Version) -> DataFrame:
         listing = table.spark.read.load(paths, "binaryFile", schema, basePath=table.data.path)
     else:
         listing = literal_frame(table.spark, [], schema)
-    return listing.select(*version.partition_by, F.col("length").alias("size_bytes"))
+    return listing.select(
+        *version.partition_by, F.col("length").alias("size_bytes"), version.file_of_row()
+    )
 
 
 def compact(
@@ -41,42 +43,47 @@ def compact(
     small_bytes: int = SMALL_FILE_BYTES,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> Version:
-    """Rewrite each partition with too many small files into files of up to about `target_bytes`.
+    """Where a partition has too many small files, merge them into files of about `target_bytes`.
 
-    Other partitions keep their files. The new files are checked against the old ones before
-    they take their place.
+    Large files and all other partitions stay as they are, so a few stragglers in a huge day cost
+    only their own size. The new files are checked against the old before they take their place.
     """
     base = table.version()
-    files = data_files(table, base).withColumn("_partition", partition_of(base.partition_by))
-    plan = compaction_plan(files, ["_partition"], most_small_files, small_bytes, target_bytes)
+    small = data_files(table, base).where(F.col("size_bytes") < small_bytes)
+    small = small.withColumn("_partition", partition_of(base.partition_by))
+    plan = compaction_plan(small, ["_partition"], most_small_files, small_bytes, target_bytes)
     chosen = plan.where("needs_compaction").select("_partition", "target_files").collect()
     file_counts = {tuple(partition): count for partition, count in chosen}
     if not file_counts:
         return base
 
-    old_rows = table.read(base.only(file_counts))
+    shares = _task_shares(table.spark, file_counts)
+    merging, untouched = table.split_at(base, small.join(shares, "_partition", "left_semi"))
+    old_rows = table.read(merging)
     folders = table.stage(_one_task_per_file(old_rows, base, file_counts), base.partition_by)
     new_rows = table.read(replace(base, paths=folders))
     old_print, new_print = stack([fingerprint(old_rows), fingerprint(new_rows)]).collect()
     if old_print != new_print:
         raise CompactionError(f"{table.path}: {old_print} became {new_print}")
-    return table.commit(base.without(file_counts).adding(folders), "compact")
+    return table.commit(untouched.adding(folders), "compact")
+
+
+def _task_shares(spark: SparkSession, file_counts: Mapping[Partition, int]) -> DataFrame:
+    """One row per partition, with the run of task numbers that write its files."""
+    first_tasks = accumulate(file_counts.values(), initial=0)
+    shares = [(list(partition), n, next(first_tasks)) for partition, n in file_counts.items()]
+    schema = "_partition array<string>, _files int, _first_task int"
+    return F.broadcast(literal_frame(spark, shares, schema))
 
 
 def _one_task_per_file(
     rows: DataFrame, version: Version, file_counts: Mapping[Partition, int]
 ) -> DataFrame:
     """Deal each partition's rows out evenly to as many tasks as it is to have files."""
-    first_tasks = accumulate(file_counts.values(), initial=0)
-    shares = literal_frame(
-        rows.sparkSession,
-        [(list(partition), count, next(first_tasks)) for partition, count in file_counts.items()],
-        "_partition array<string>, _files int, _first_task int",
-    )
     task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_files"))
     return (
         rows.withColumn("_partition", partition_of(version.partition_by))
-        .join(F.broadcast(shares), "_partition")
+        .join(_task_shares(rows.sparkSession, file_counts), "_partition")
         .repartitionById(sum(file_counts.values()), task)
         .select(*rows.columns)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.totals import or_zero
 from tillworks.operators.frames import stack
-from tillworks.operators.skew import HotKeys
+from tillworks.operators.skew import PIECES_PER_TASK, HotKeys
 from tillworks.runtime import checkpointed, shuffle_width
 
 _SLICE = "_slice"
@@ -112,7 +112,8 @@ class OrderedGroups:
         if hot.values is None:
             return cls(rows, tuple(keys), tuple(order), sliced=False)
         heavy, light = hot.split(rows)
-        ranges = heavy.repartitionByRange(4 * shuffle_width(rows.sparkSession), *keys, *order)
+        pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+        ranges = heavy.repartitionByRange(pieces, *keys, *order)
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.
         fixed = checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
         # Named only now, as Spark 4.1 cannot plan a union straight over a twice-read checkpoint.

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.ordered import OrderedGroups, RunningTotal
-from tillworks.operators.skew import Lookup
 from tillworks.runtime import checkpointed
 
 # Buckets per doubling of a value. 64-bit values then fill at most 16,000 buckets per group.
@@ -25,7 +25,7 @@ def exact_percentiles(
     """
     cell = [*groups, "_bucket"]
     bucketed = rows.select(*groups, value, _bucket(F.col(value)).alias("_bucket"))
-    wanted = Lookup(_wanted_buckets(bucketed, groups, list(fractions.values())), cell)
+    wanted = Lookup.computed(_wanted_buckets(bucketed, groups, list(fractions.values())), cell)
     candidates = (
         wanted.join(bucketed, "inner")
         .groupBy(*cell, "_below", "_size", value)

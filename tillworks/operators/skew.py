@@ -6,34 +6,34 @@ side that was just aggregated by the join key does not, so these joins spread ho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.functions.totals import total
 from tillworks.operators.frames import literal_frame
-from tillworks.runtime import checkpointed, shuffle_width
+from tillworks.runtime import shuffle_width
 
-# Session settings: the fewest rows that make a key worth splitting, and the largest broadcast.
+# The session setting for the fewest rows that make a key worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillworks.hotKeyRows"
-BROADCAST_BYTES_SETTING = "spark.tillworks.broadcastBytes"
 DEFAULT_HOT_KEY_ROWS = 20_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 # How many rows of the smallest hot key the search expects to see.
 SIGHTINGS = 100
-# What a row and each of its values take in a broadcast hash table, besides their content.
-BYTES_PER_ROW = 40
-BYTES_PER_VALUE = 8
+
+# A hot key is cut into pieces of which this many make an average task.
+PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that would overload one task. `values` is None if there are none.
+    """The key values that would overload one task, each with the `_salts` that its size calls for.
 
-    They only steer where rows are processed, so results are the same for any choice of them.
+    `values` is None if there are none. They only steer where rows are processed, so results are
+    the same for any choice of them.
     """
 
     columns: tuple[str, ...]
@@ -48,7 +48,8 @@ class HotKeys:
         spark = rows.sparkSession
         fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SIGHTINGS / fewest_rows)
-        most_keys = 2 * shuffle_width(spark)
+        tasks = shuffle_width(spark)
+        most_keys = 2 * tasks
         keys = rows.select(*columns)
         counts = (
             keys.sample(fraction=fraction, seed=0)
@@ -60,8 +61,10 @@ class HotKeys:
             return cls(tuple(columns))
         overall, *largest = ranked
         enough = max(fewest_rows * fraction, overall["_seen"] / most_keys)
-        hot = [row for row in largest if row["_seen"] >= enough]
-        return cls(tuple(columns), literal_frame(spark, hot, keys.schema) if hot else None)
+        piece = overall["_seen"] / (tasks * PIECES_PER_TASK)
+        hot = [(*key, math.ceil(seen / piece)) for *key, _, seen in largest if seen >= enough]
+        schema = StructType([*keys.schema]).add("_salts", "integer")
+        return cls(tuple(columns), literal_frame(spark, hot, schema) if hot else None)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, and all other rows."""
@@ -73,13 +76,12 @@ class HotKeys:
 
         A hot key's rows are salted by their content and their input partition. That spreads even
         exact copies, and a retried task salts its rows as before. Only the lookup rows of hot
-        keys are repeated, once per salt.
+        keys are repeated, once per salt, which adds a few rows per task.
         """
         on = list(self.columns)
         if self.values is None:
             return rows.join(lookup, on, how)
-        salts = 4 * shuffle_width(rows.sparkSession)
-        spread = F.broadcast(self.values.withColumn("_salts", F.lit(salts)))
+        spread = F.broadcast(self.values)
         ways = F.coalesce("_salts", F.lit(1))
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
         salted = rows.join(spread, on, "left").select(*rows.columns, salt.alias("_salt"))
@@ -94,45 +96,3 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key; hot keys are searched for unless given."""
     return (hot or HotKeys.find(rows, keys)).join(rows, lookup, how)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows` are within the session's limit for a broadcast."""
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    row_bytes = F.octet_length(as_text) + BYTES_PER_ROW + BYTES_PER_VALUE * len(rows.columns)
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return rows.agg(total(row_bytes)).collect()[0][0] <= int(limit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcast if they fit. They are read once to tell, so cache them first."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows` without those that no `wanted` row can match, if that takes no shuffle; else all.
-
-    Put ahead of a join between a small batch and a large table, this spares the table a shuffle.
-    """
-    wanted_keys = wanted.select(*keys)
-    if not fits_broadcast(wanted_keys):
-        return rows
-    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(*rows.columns)
-
-
-class Lookup:
-    """A frame with one row per key that is usually small, but need not be.
-
-    It is computed and measured once. Joins broadcast it if it fits and are salted if it doesn't.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.rows = checkpointed(rows)
-        self.is_small = fits_broadcast(self.rows)
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """An inner, left, semi or anti join of `rows` to this lookup."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(rows, self.rows, self.keys, how)

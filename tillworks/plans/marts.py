@@ -22,7 +22,8 @@ from tillworks.functions.times import as_utc, instant, minute_boundaries, week_s
 from tillworks.functions.totals import money_total, or_zero
 from tillworks.operators.data_tests import ModelTests
 from tillworks.operators.frames import stack
-from tillworks.operators.skew import Lookup, salted_join
+from tillworks.operators.lookup import Lookup
+from tillworks.operators.skew import HotKeys, salted_join
 from tillworks.plans.staging import Staging
 
 # How far back a refresh looks for late and corrected events.
@@ -130,13 +131,16 @@ def fulfillment_columns(placed_at: str) -> list[Column | str]:
     ]
 
 
-def order_fulfillment(staging: Staging) -> DataFrame:
-    """Every order event with its order's payments, refunds and latest shipment."""
+def order_fulfillment(staging: Staging, hot: HotKeys | None = None) -> DataFrame:
+    """Every order event with its order's payments, refunds and latest shipment.
+
+    `hot` are the order ids with very many order events, if the caller knows them.
+    """
     orders, payments, shipments, returns = (staging[view] for view in ORDER_VIEWS)
     # All rows of one load share their processed_at, so the other columns keep the choice stable.
     latest = ("processed_at", "shipment_created_at", "shipment_id", "shipment_event_id")
     activity = order_activity(payments, shipments, returns, latest)
-    return salted_join(orders, activity, ["order_id"], "left").select(
+    return salted_join(orders, activity, ["order_id"], "left", hot).select(
         *fulfillment_columns("order_timestamp"), week_start("order_date").alias("order_week")
     )
 
@@ -148,7 +152,7 @@ def changed_orders(staging: Staging, run_time: datetime) -> DataFrame:
 
 
 def _changed_order_histories(staging: Staging, run_time: datetime) -> Staging:
-    changed = Lookup(changed_orders(staging, run_time), ["order_id"])
+    changed = Lookup.computed(changed_orders(staging, run_time), ["order_id"])
     return {view: changed.join(staging[view], "left_semi") for view in ORDER_VIEWS}
 
 

@@ -27,6 +27,7 @@ from tillworks.plans.marts import (
     Mart,
     changed_orders,
     daily_sales,
+    order_fulfillment,
 )
 from tillworks.plans.staging import Staging, publish_views, stage
 from tillworks.queries.loads import store_silver
@@ -72,6 +73,12 @@ def _staging(
     return stage(Extracts(spark, data_dir).all_silver(mart.sources, batches))
 
 
+def _fulfillment(spark: SparkSession, data_dir: str) -> Mart:
+    """The fulfillment mart, with its hot orders found in bronze instead of after deduplication."""
+    hot = Extracts(spark, data_dir).hot_keys([ORDERS], ["order_id"])
+    return replace(ORDER_FULFILLMENT, compute=partial(order_fulfillment, hot=hot))
+
+
 def _built_tonight(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     stored = StoredMart(Warehouse.scratch(spark, mart.name), mart)
     stored.rebuild(_staging(spark, data_dir, mart), REFRESH_TIME)
@@ -102,7 +109,7 @@ def fct_inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_order_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of order events with their payments, refunds and latest shipment."""
-    return _built_tonight(spark, data_dir, ORDER_FULFILLMENT)
+    return _built_tonight(spark, data_dir, _fulfillment(spark, data_dir))
 
 
 def fct_daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +124,7 @@ def fct_inventory_position_incremental(spark: SparkSession, data_dir: str) -> Da
 
 def fct_order_fulfillment_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a two-day-old fulfillment mart for the orders touched in the last three days."""
-    return _refreshed(spark, data_dir, ORDER_FULFILLMENT)
+    return _refreshed(spark, data_dir, _fulfillment(spark, data_dir))
 
 
 def recently_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

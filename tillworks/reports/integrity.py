@@ -9,7 +9,7 @@ from tillworks.contracts import Contract, Datasets, Field
 from tillworks.functions.privacy import looks_hashed
 from tillworks.functions.totals import total
 from tillworks.operators.frames import literal_frame, stack
-from tillworks.operators.skew import Lookup
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import valid_deliveries
 from tillworks.plans.current_state import all_events, business_key, dataset_name
 
@@ -78,7 +78,7 @@ def event_id_findings(bronze: Datasets) -> DataFrame:
     deliveries = stack(_deliveries(rows, contract) for contract, rows in bronze.items())
     # Most events come once. Counting ids first spares them the comparison of whole contents.
     repeated = deliveries.groupBy(*event).agg(F.count("*").alias("deliveries"))
-    repeated = Lookup(repeated.where("deliveries > 1"), event)
+    repeated = Lookup.computed(repeated.where("deliveries > 1"), event)
     versions = F.count_distinct("content")
     has_tie = F.count_distinct("sequence", "content") > F.count_distinct("sequence")
     finding = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import each_day
 from tillworks.functions.totals import money_total, or_zero
-from tillworks.operators.skew import Lookup
+from tillworks.operators.lookup import Lookup
 from tillworks.plans.current_state import net_amount, sold_orders
 
 UNKNOWN = "UNKNOWN"

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tillworks.contracts import Contract, require_compatible
 from tillworks.operators.frames import balanced
-from tillworks.sinks.table import Version, VersionedTable
+from tillworks.sinks.table import Properties, Version, VersionedTable
 
 LAYOUT = ("event_date", "load_id")
 
@@ -46,11 +46,16 @@ class Quarantine:
 
     def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
         """Make staged `folders` all that the given loads rejected."""
+        self._swap(load_ids, folders)
+
+    def _swap(
+        self, load_ids: Collection[str], folders: Sequence[str], mark: Properties | None = None
+    ) -> None:
         base = self.table.current()
         if base:
             require_compatible(Contract.from_dict(base.properties["contract"]), self.contract)
         state = replace(base, schema=self._schema) if base else Version(self._schema, LAYOUT)
         earlier = {(day, load) for day, load in state.partitions if load in load_ids}
         if earlier or folders:
-            state = state.without(earlier).adding(folders)
+            state = state.without(earlier).adding(folders).noting(mark)
             self.table.commit(state.noting({"contract": self.contract.to_dict()}), "put")

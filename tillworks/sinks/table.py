@@ -114,6 +114,10 @@ class Version:
         """This version with `properties` added to its own."""
         return replace(self, properties={**self.properties, **(properties or {})})
 
+    def file_of_row(self) -> Column:
+        """The `FILE_COLUMN` of a scan of this version."""
+        return (F.col("_metadata.file_path") if self.paths else F.lit("")).alias(FILE_COLUMN)
+
     def require_columns_of(self, rows: DataFrame) -> None:
         """Refuse rows whose column names and types aren't this version's."""
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in self.schema}:
@@ -177,8 +181,7 @@ class VersionedTable:
 
     def read_with_files(self, version: Version) -> DataFrame:
         """Like `read`, with each row's `FILE_COLUMN`."""
-        file = F.col("_metadata.file_path") if version.paths else F.lit("")
-        return self.read(version).withColumn(FILE_COLUMN, file)
+        return self.read(version).select("*", version.file_of_row())
 
     def split_at(self, version: Version, rows: DataFrame) -> tuple[Version, Version]:
         """The files of `version` that the `FILE_COLUMN` of `rows` names, and all its others."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import stack
-from tillworks.operators.skew import Lookup, broadcast_if_small
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.upsert import contests, survivors, winners
 from tillworks.runtime import cached
 from tillworks.sinks.table import FILE_COLUMN, Properties, Version, VersionedTable, partitions_in
@@ -57,14 +57,16 @@ def planned_merge(
 ) -> Iterator[PlannedMerge]:
     """Decide what `merge` would do; `notes` are taken from each stored row that is contested.
 
-    The keys of a small batch are broadcast, so that a large table is scanned but not shuffled.
+    An event may have been stored under any date, so the compared columns of the whole table are
+    scanned. Only the rows that the batch contests go any further.
     """
     base = table.version()
     base.require_columns_of(incoming)
     notes = {**(notes or {}), FILE_COLUMN: F.col(FILE_COLUMN)}
     with cached(incoming):
-        offers = broadcast_if_small(incoming.select(*dict.fromkeys([*keys, *order])))
-        with cached(contests(table.read_with_files(base), offers, keys, order, notes)) as contested:
+        offers = Lookup(incoming.select(*dict.fromkeys([*keys, *order])), keys)
+        stored, offered = offers.sides(table.read_with_files(base))
+        with cached(contests(stored, offered, keys, order, notes)) as contested:
             yield PlannedMerge(table, base, keys, incoming, contested)
 
 
@@ -102,7 +104,7 @@ def delete_insert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -
             untouched = base.without(partitions)
             kept = table.read(base.only(partitions)).join(rows, list(keys), "left_anti")
         else:
-            new_keys = Lookup(rows.select(*keys).distinct(), keys)
+            new_keys = Lookup.computed(rows.select(*keys).distinct(), keys)
             leaving = new_keys.join(table.read_with_files(base), "left_semi")
             losing, untouched = table.split_at(base, leaving)
             kept = new_keys.join(table.read(losing), "left_anti")

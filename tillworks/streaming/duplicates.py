@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
 from tillworks.operators.latest import keep_latest
-from tillworks.operators.skew import sifted
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import event_date, valid_deliveries
 from tillworks.runtime import cached
 from tillworks.sinks.table import Version, VersionedTable, partitions_in
@@ -19,15 +19,16 @@ from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for
 def unseen_rows(rows: DataFrame, seen: VersionedTable, identity: str) -> DataFrame:
     """The distinct ones of the cached `rows` that `seen` doesn't hold, with null equal to null.
 
-    A copy falls in the same partition as its original, so only those partitions are read. For a
-    small batch they aren't shuffled either, but sifted by the non-null column `identity`.
+    A copy falls in the same partition as its original, so only those partitions are read. They
+    aren't shuffled either, but sifted by the non-null column `identity`.
     """
     version = seen.version()
     if not version.paths:
         return rows.distinct()
     nearby = seen.read(version.only(partitions_in(rows, version.partition_by)))
+    suspects = Lookup(rows.select(identity), [identity]).sift(nearby)
     # Copies are collapsed first, so that a row that came very often doesn't skew the comparison.
-    return rows.distinct().subtract(sifted(nearby, rows, [identity]).select(*rows.columns))
+    return rows.distinct().subtract(suspects.select(*rows.columns))
 
 
 def drop_recent_copies(deliveries: DataFrame, contract: Contract, within: str) -> DataFrame:
@@ -55,7 +56,7 @@ class DistinctDeliveries:
         """Start filtering `raw`, or resume where an earlier run stopped."""
         deliveries = valid_deliveries(raw, self.contract).select("*", event_date(self.contract))
         self.table.create_if_absent(deliveries.schema)
-        return for_each_batch(deliveries, self.apply, self._checkpoint, trigger)
+        return for_each_batch(deliveries, self.apply, self._checkpoint, [self.table], trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Append what is new in one micro-batch."""
@@ -94,7 +95,9 @@ class LatestDeliveries:
             .select(*contract.published_names, "deliveries")
         )
         self.changes.create_if_absent(latest.schema)
-        return for_each_batch(latest, self.apply, self._checkpoint, trigger, output_mode="update")
+        return for_each_batch(
+            latest, self.apply, self._checkpoint, [self.changes], trigger, output_mode="update"
+        )
 
     def apply(self, batch: MicroBatch) -> None:
         """Store the events that one micro-batch touched."""

@@ -36,7 +36,7 @@ class LiveInventory:
         self.counted.adopt_contract()
         staging = stage({INVENTORY_MOVEMENTS: self.counted.read()})
         self.mart.create_if_absent(INVENTORY_POSITION.compute(staging).schema)
-        return for_each_batch(raw, self.apply, self._checkpoint, trigger)
+        return for_each_batch(raw, self.apply, self._checkpoint, [self.counted.table], trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Book one micro-batch."""

@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.contracts.shop import ORDERS, PAYMENTS
 from tillworks.functions.times import utc_date
 from tillworks.operators.frames import stack
-from tillworks.operators.skew import Lookup
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import valid_deliveries
 from tillworks.operators.temporal import count_nearby
 from tillworks.runtime import cached
 from tillworks.sinks.table import partitions_in
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import fold_in
-from tillworks.streaming.duplicates import unseen_rows
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
 MATCH_REACH = timedelta(minutes=30)
@@ -58,33 +57,36 @@ class PaymentMatcher:
         ).withColumn("event_date", utc_date("event_time"))
         self.signals.create_if_absent(signals.schema)
         self.matches.create_if_absent(MATCH_SCHEMA)
-        return for_each_batch(signals, self.apply, self._checkpoint, trigger)
+        return for_each_batch(signals, self.apply, self._checkpoint, [self.signals], trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Take in the signals of one micro-batch."""
         if not batch.is_new_to(self.signals):
             return
-        with cached(batch.rows), cached(unseen_rows(batch.rows, self.signals, "order_id")) as new:
+        with cached(batch.rows), cached(self._with_neighbours(batch.rows)) as signals:
             if batch.is_new_to(self.matches):
-                with cached(self._matched(stack([new, self._stored_near(new)]))) as matched:
+                with cached(self._matched(signals)) as matched:
                     fold_in(self.matches, matched, _fullest, batch.mark)
-            self.signals.append(new, batch.mark)
+            self.signals.append(signals.where("is_new").drop("is_new"), batch.mark)
 
     def read(self) -> DataFrame:
         """Every paid notice so far, `confirmed` or not."""
         matches = self.matches.read().drop("paid_date")
         return matches.withColumn("confirmed", F.col("capture_count") > 0)
 
-    def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored signals of the touched orders, on the days within twice the reach.
+    def _with_neighbours(self, arrived: DataFrame) -> DataFrame:
+        """The signals that `arrived` and the stored ones of their orders nearby, each once.
 
-        A new capture affects notices within the reach, and those need all captures within theirs.
+        A new capture affects notices within the reach, and those need all captures within theirs,
+        so the days within twice the reach are read.
         """
         time, margin = F.col("event_time"), F.lit(2 * self.reach)
         days = F.sequence(utc_date(time - margin), utc_date(time + margin))
-        near = partitions_in(new.select(F.explode(days).alias("event_date")), ["event_date"])
-        touched = Lookup(new.select("order_id").distinct(), ["order_id"])
-        return touched.join(self.signals.read(self.signals.version().only(near)), "left_semi")
+        near = partitions_in(arrived.select(F.explode(days).alias("event_date")), ["event_date"])
+        touched = Lookup(arrived.select("order_id"), ["order_id"])
+        stored = touched.sift(self.signals.read(self.signals.version().only(near)))
+        both = stack([arrived, stored.withColumn("stored", F.lit(True))])
+        return both.groupBy(*arrived.columns).agg((F.count("stored") == 0).alias("is_new"))
 
     def _matched(self, signals: DataFrame) -> DataFrame:
         is_notice = F.isnull("payment_id")

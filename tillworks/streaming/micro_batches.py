@@ -7,13 +7,14 @@ commits the derived table first; a retry then still finds the other one as it wa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.jobs.maintenance import compact
 from tillworks.sinks.table import Properties, VersionedTable
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -23,6 +24,10 @@ Trigger = Mapping[str, Any]
 # {"processingTime": "1 minute"}.
 CATCH_UP: Trigger = {"availableNow": True}
 
+# The session setting for how many micro-batches pass between compactions of a stream's tables.
+COMPACT_EVERY_SETTING = "spark.tillworks.compactEvery"
+DEFAULT_COMPACT_EVERY = 60
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -32,38 +37,48 @@ class MicroBatch:
     stream_id: str
     number: int
 
+    @property
+    def stream(self) -> str:
+        """A name that no other stream has."""
+        return f"stream-{self.stream_id}"
+
     @property
     def load_id(self) -> str:
         """A name that no other micro-batch of any stream has."""
-        return f"{self._stream}-{self.number:010d}"
+        return f"{self.stream}-{self.number:010d}"
 
     @property
     def mark(self) -> Properties:
         """The table properties that record this micro-batch as applied."""
-        return {self._stream: self.number}
+        return {self.stream: self.number}
 
     def is_new_to(self, table: VersionedTable) -> bool:
         """Whether `table` has yet to be changed by this micro-batch."""
         current = table.current()
-        return current is None or current.properties.get(self._stream, -1) < self.number
-
-    @property
-    def _stream(self) -> str:
-        return f"stream-{self.stream_id}"
+        return current is None or current.properties.get(self.stream, -1) < self.number
 
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     checkpoint: str,
+    appended_to: Sequence[VersionedTable],
     trigger: Trigger = CATCH_UP,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to `handle`."""
+    """Start a query that hands each micro-batch to `handle`.
+
+    Every micro-batch leaves small files in the tables that it `appended_to`. They are compacted
+    now and then between two micro-batches, where that cannot collide with the stream's own writes.
+    """
+    every = int(stream.sparkSession.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(MicroBatch(rows, stream_id, number))
+        if (number + 1) % every == 0:
+            for table in filter(VersionedTable.current, appended_to):
+                compact(table)
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)

@@ -15,9 +15,9 @@ from tillworks.functions.rules import is_valid
 from tillworks.functions.times import period_start, seconds_between, utc_date, week_start
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.reconcile import ReconciliationError, reconciles
-from tillworks.operators.skew import sifted
 from tillworks.reports.timeliness import ARRIVAL_OBJECTIVE
 from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
@@ -60,7 +60,8 @@ class StreamAccounts:
         )
         self.entries.create_if_absent(ENTRY_SCHEMA)
         self.publications.create_if_absent(judged.schema)
-        return for_each_batch(judged, self.apply, self._checkpoint, trigger)
+        tables = [self.entries, self.publications]
+        return for_each_batch(judged, self.apply, self._checkpoint, tables, trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Book one micro-batch; the stream stops if it doesn't reconcile."""
@@ -83,7 +84,7 @@ class StreamAccounts:
         """The events that are new, or came earlier than the day that they were `booked_on`."""
         event = ["dataset", "event_id"]
         arrived = records.dropna().groupBy(*event).agg(F.min("arrival_date").alias("arrival_date"))
-        booked = sifted(self.publications.read(), records, event)
+        booked = Lookup(records.select(*event), event).sift(self.publications.read())
         return (
             arrived.join(booked.withColumnRenamed("arrival_date", "booked_on"), event, "left")
             .groupBy(*arrived.columns)
@@ -141,7 +142,7 @@ class ArrivalMonitor:
         )
         self.counted.create_if_absent(lags.schema)
         self.periods.create_if_absent(_per_period(_tallies(lags)).schema)
-        return for_each_batch(lags, self.apply, self._checkpoint, trigger)
+        return for_each_batch(lags, self.apply, self._checkpoint, [self.counted], trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Add the records of one micro-batch that haven't been counted before."""

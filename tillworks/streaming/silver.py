@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from tillworks.jobs.load import counts_frame, load_batch
 from tillworks.operators.payloads import is_routed, parse_payloads
 from tillworks.operators.reconcile import BatchCounts
 from tillworks.runtime import cached, side_by_side
+from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
@@ -23,6 +24,21 @@ UNROUTED_TABLE = "bronze.unrouted"
 STREAM_AUDIT_TABLE = "audit.stream_loads"
 
 
+class _StreamQuarantine(Quarantine):
+    """A whole stream is one load, which each micro-batch adds to once.
+
+    A folder per micro-batch would pile up without end, as compaction never crosses folders.
+    """
+
+    def __init__(self, warehouse: Warehouse, contract: Contract, batch: MicroBatch) -> None:
+        super().__init__(warehouse.spark, warehouse.quarantine_path(contract), contract)
+        self._batch = batch
+
+    def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
+        if self._batch.is_new_to(self.table):
+            self._swap((), folders, self._batch.mark)
+
+
 @dataclass(frozen=True)
 class SilverStream:
     """Routes, parses and loads stream records. The tables end up as after one batch load."""
@@ -32,7 +48,13 @@ class SilverStream:
 
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start loading `records`, or resume where an earlier run stopped."""
-        return for_each_batch(records, self.apply, self.warehouse.path("streams.silver"), trigger)
+        tables = [
+            *map(self.warehouse.table, (UNROUTED_TABLE, STREAM_AUDIT_TABLE)),
+            *(self.warehouse.silver(contract).table for contract in self.contracts),
+            *(self.warehouse.quarantine(contract).table for contract in self.contracts),
+        ]
+        checkpoint = self.warehouse.path("streams.silver")
+        return for_each_batch(records, self.apply, checkpoint, tables, trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Load one micro-batch. Its counts are stored last, and show that it is complete."""
@@ -47,7 +69,8 @@ class SilverStream:
         audit.append(counts_frame(spark, counts), batch.mark)
 
     def _load(self, batch: MicroBatch, contract: Contract) -> BatchCounts:
-        silver, quarantine = self.warehouse.silver(contract), self.warehouse.quarantine(contract)
+        silver = self.warehouse.silver(contract)
+        quarantine = _StreamQuarantine(self.warehouse, contract, batch)
 
         def publish(rows: DataFrame) -> None:
             if batch.is_new_to(silver.table):
@@ -55,4 +78,5 @@ class SilverStream:
 
         records = batch.rows.where(F.col("dataset") == contract.dataset)
         with cached(parse_payloads(records, contract)) as raw:
-            return load_batch(raw, batch.load_id, contract, publish, quarantine)
+            counts = load_batch(raw, batch.stream, contract, publish, quarantine)
+        return replace(counts, load_id=batch.load_id)
