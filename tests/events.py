@@ -116,6 +116,13 @@ def as_json(row: Mapping[str, Any]) -> str:
     return json.dumps(row, default=lambda v: float(v) if isinstance(v, Decimal) else v.isoformat())
 
 
+def record(number: int, dataset: str | None, payload: Row | str, arrived_at=at(hours=9)) -> Row:
+    """A stream record that carries a delivery, or any text."""
+    text = payload if isinstance(payload, str) else as_json(payload)
+    source = {"record_id": number, "shard": 0, "shard_key": "ST-1", "dataset": dataset}
+    return source | {"arrived_at": arrived_at, "payload": text}
+
+
 def write_lines(path: Path, lines: Iterable[Row | str]) -> str:
     """Write a JSON-lines file, and return its folder. Text is written as it is."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import shlex
+from dataclasses import replace
 
 import pytest
 
 from tests.comparing import values
-from tests.events import day, order, write_lines
+from tests.events import day, frame, movement, order, payment, record, write_lines
 from tillworks.cli import main
 from tillworks.contracts.shop import ORDERS
 from tillworks.runtime import shared_folder
+from tillworks.sources.extracts import STREAM_RECORD_SCHEMA
 
 
 @pytest.fixture
@@ -18,11 +21,38 @@ def run(spark, capsys):
     """Runs a command line, and returns its exit status and the lines that it printed."""
 
     def command(line: str) -> tuple[int, list[str]]:
-        return main(line.split()), capsys.readouterr().out.splitlines()
+        return main(shlex.split(line)), capsys.readouterr().out.splitlines()
 
     return command
 
 
+@pytest.fixture
+def contract_file(tmp_path):
+    """Writes a contract into a folder of its own, and returns the file."""
+
+    def write(folder, contract):
+        (tmp_path / folder).mkdir()
+        path = tmp_path / folder / "contract.json"
+        path.write_text(json.dumps(contract.to_dict()))
+        return path
+
+    return write
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """A folder of stream records."""
+    sent = [
+        *[("orders", order("paid", order_id="O-1"))] * 2,
+        ("orders", order("held", order_status="ON_HOLD")),
+        ("payments", payment("capture")),
+        ("inventory_movements", movement("sale")),
+    ]
+    records = [record(number, *each) for number, each in enumerate(sent)]
+    frame(spark, records, STREAM_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    return tmp_path / "inbox"
+
+
 def test_a_bad_load_is_found_in_the_history_and_rolled_back(run, warehouse, tmp_path):
     (tmp_path / "orders.json").write_text(json.dumps(ORDERS.to_dict()))
     for event in ("good", "bad"):
@@ -55,6 +85,60 @@ def test_contract_files_are_checked_before_deployment(run, tmp_path, capsys):
     assert "orders:v1 is already registered" in capsys.readouterr().err
 
 
+def test_a_breaking_change_is_refused_without_a_new_version(run, contract_file, capsys):
+    deployed, breaking = contract_file("deployed", ORDERS), ORDERS.without_field("store_id")
+    against = f"--deployed {deployed.parent}"
+    second = contract_file("second", replace(breaking, version=2))
+    assert run(f"validate-contracts {second.parent} {against}")[0] == 0
+    with pytest.raises(SystemExit, match="2"):
+        run(f"validate-contracts {contract_file('in-place', breaking).parent} {against}")
+    assert "store_id was removed" in capsys.readouterr().err
+
+
+def test_landed_records_are_loaded_repaired_and_served(
+    spark, run, inbox, contract_file, warehouse, tmp_path
+):
+    lake, tables = f"--bronze {tmp_path}/lake", f"--warehouse {warehouse.root}"
+    days = f"{lake} --format records --first {day(0)} --last {day(0)}"
+    orders = f"--contracts {contract_file('orders', ORDERS).parent}"
+    run(f"stream-landing --input {inbox} {lake}")
+    assert run(f"verify {days} {tables} {orders}")[0] == 1
+    for _ in range(2):
+        run(f"mark-ready {lake} --day {day(0)}")
+    run(f"backfill {days} {tables} {orders}")
+    for check in (f"verify {days}", "objectives", "backlog"):
+        assert run(f"{check} {tables} {orders}")[0] == 0
+
+    widened = contract_file("widened", ORDERS.allowing("order_status", "ON_HOLD"))
+    run(f"--output {tmp_path}/impact try-contract {days} --contract orders --proposed {widened}")
+    assert values(spark.read.parquet(f"{tmp_path}/impact"), "newly_accepted") == [1]
+    run(f"replay {days} {tables} --contract {widened}")
+    run(f"catch-up {tables} --mart fct_daily_sales")
+
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {view}) AS {view}"
+        for view in ("stg_orders", "quarantine_orders", "fct_daily_sales")
+    )
+    run(f"--output {tmp_path}/counts sql {tables} 'SELECT {counts}'")
+    assert values(spark.read.parquet(f"{tmp_path}/counts")) == [(2, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        ("stream-accounts", "published_rows", [1, 1, 1]),
+        ("stream-arrivals", "late_records", [1, 1, 3]),
+        ("stream-distinct --contract orders", "event_id", ["paid"]),
+        ("stream-latest --contract orders", "deliveries", [2]),
+        ("stream-inventory", "net_quantity_change", [-1]),
+        ("stream-matches", "confirmed", [True]),
+    ],
+)
+def test_a_stream_catches_up_with_a_folder(spark, run, inbox, tmp_path, job, column, expected):
+    run(f"--output {tmp_path}/out {job} --input {inbox} --warehouse {tmp_path}/warehouse")
+    assert values(spark.read.parquet(f"{tmp_path}/out"), column) == expected
+
+
 def test_a_query_writes_its_whole_result(spark, run, data_root, tmp_path):
     assert run(f"--output {tmp_path}/out query source_freshness {data_root}/sf0.001")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from tests.comparing import values
@@ -28,6 +29,7 @@ from tillworks.jobs.daily import Outcome, run_day
 from tillworks.jobs.load import LOAD_AUDIT_TABLE, as_one_load, load_batch, load_files
 from tillworks.names import UnsafeNameError
 from tillworks.operators.reconcile import ReconciliationError, count_batches
+from tillworks.operators.standardize import silver_rows
 from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.silver import CatalogSilverTable, SilverTable
 from tillworks.sources.bronze import BronzeFolders
@@ -115,6 +117,12 @@ def test_a_catalog_table_is_created_from_the_contract(spark):
     assert [column.name for column in columns if column.isPartition] == ["event_date"]
 
 
+def test_a_catalog_merge_needs_a_table_format_that_supports_it(spark):
+    table = CatalogSilverTable(spark, "default.plain_orders", ORDERS)
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        table.merge(silver_rows(raw(spark, ORDERS, SAMPLE), ORDERS))
+
+
 def test_nothing_is_written_unless_the_counts_reconcile(warehouse, monkeypatch):
     def losing_a_row(*arguments):
         return count_batches(*arguments).withColumn("input_rows", F.col("input_rows") + 1)

@@ -33,7 +33,8 @@ class TestAgainstSql:
     """On odd rows that take the paths of huge data, and on the sample extracts as they are."""
 
     @pytest.fixture(scope="class", params=["odd", "sample"])
-    def extracts(self, request, spark, data_root, tmp_path_factory) -> Iterator[Path]:
+    @classmethod
+    def extracts(cls, request, spark, data_root, tmp_path_factory) -> Iterator[Path]:
         if request.param == "sample":
             yield data_root / "sf0.001"
             return
@@ -43,7 +44,8 @@ class TestAgainstSql:
             yield folder
 
     @pytest.fixture(scope="class")
-    def results(self, request, spark, extracts) -> Iterator[dict[str, Future]]:
+    @classmethod
+    def results(cls, request, spark, extracts) -> Iterator[dict[str, Future]]:
         """The selected queries run a few at a time, as each leaves most cores idle."""
 
         def run(name: str):

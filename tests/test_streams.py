@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import values
 from tests.conftest import settings_changed
-from tests.events import Row, as_json, at, day, frame, movement, order, payment, shipment
+from tests.events import Row, at, day, frame, movement, order, payment, record, shipment
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, SHIPMENTS
 from tillworks.operators.frames import literal_frame
 from tillworks.sinks.table import VersionedTable
@@ -73,12 +73,6 @@ def catch_up_despite_crash(monkeypatch) -> Callable[[Callable[[], StreamingQuery
     return run
 
 
-def record(number: int, dataset: str | None, payload: Row | str, arrived_at=at(hours=9)) -> Row:
-    text = payload if isinstance(payload, str) else as_json(payload)
-    source = {"record_id": number, "shard": 0, "shard_key": "ST-1", "dataset": dataset}
-    return source | {"arrived_at": arrived_at, "payload": text}
-
-
 def test_landing_keeps_every_record_as_it_came(spark, feed, tmp_path):
     records, bronze = feed(STREAM_RECORD_SCHEMA), str(tmp_path / "bronze")
     # Made-up damage: a cut-off line with a line break in it.

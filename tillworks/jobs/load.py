@@ -144,3 +144,9 @@ def record_counts(warehouse: Warehouse, counts: Sequence[BatchCounts]) -> None:
     """Keep the counts in the audit table, which holds one row per dataset and load."""
     rows = counts_frame(warehouse.spark, counts)
     delete_insert(warehouse.table(LOAD_AUDIT_TABLE), rows, ["dataset", "load_id"])
+
+
+def recorded_counts(warehouse: Warehouse) -> DataFrame:
+    """The counts of all audited loads; none before the first."""
+    audit = warehouse.table(LOAD_AUDIT_TABLE)
+    return audit.read() if audit.current() else counts_frame(warehouse.spark, [])

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Datasets
+from tillworks.contracts import Contract, Datasets
 from tillworks.functions.times import days_from, instant
 from tillworks.operators.frames import stack
 from tillworks.plans.marts import MARTS, Mart
@@ -118,3 +118,18 @@ def publish_marts(
     results = [STG_ORDERS_TESTS.run(staging["stg_orders"])]
     results += [each.mart.tests.run(each.read()) for each in stored]
     return store_test_results(warehouse, stack(results), run_time)
+
+
+def attach_views(warehouse: Warehouse, contracts: Sequence[Contract]) -> None:
+    """Let the session's SQL see the warehouse as it is now.
+
+    The views are `silver_<dataset>`, `quarantine_<dataset>`, `stg_<dataset>` and the built marts.
+    """
+    silver = warehouse.read_silver(contracts)
+    publish_views(silver)
+    views = {f"silver_{contract.dataset}": rows for contract, rows in silver.items()}
+    views |= {f"quarantine_{c.dataset}": warehouse.quarantine(c).read() for c in contracts}
+    stored = (StoredMart(warehouse, mart) for mart in MARTS)
+    views |= {each.mart.name: each.read() for each in stored if each.table.current()}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

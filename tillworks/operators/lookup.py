@@ -88,7 +88,7 @@ class Lookup:
 
     @cached_property
     def _filter(self) -> DataFrame:
-        """At most `_blocks` rows, and so within the broadcast limit, however many keys there are."""
+        """At most `_blocks` rows, and so within the broadcast limit, for any number of keys."""
         one = F.lit(1).cast("long")
         words = (
             F.bit_or(F.call_function("shiftleft", one, bit)).alias(word)

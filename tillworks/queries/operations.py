@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworks.contracts import Field
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, SHOP_CONTRACTS
-from tillworks.jobs.load import by_week
+from tillworks.jobs.backfill import load_days
+from tillworks.jobs.load import by_day, by_week
 from tillworks.operators.frames import stack
 from tillworks.operators.parity import LoadOutput, compare_outputs
 from tillworks.operators.standardize import (
@@ -18,8 +19,8 @@ from tillworks.operators.standardize import (
     split_batch,
     valid_deliveries,
 )
-from tillworks.queries.schedule import CHECK_TIME, FIRST_BATCH, LAST_BATCH, LOAD_TIME
-from tillworks.reports import batches, capacity, files, timeliness
+from tillworks.queries.schedule import CHECK_TIME, FIRST_BATCH, LAST_BATCH, LOAD_TIME, REFRESH_TIME
+from tillworks.reports import batches, capacity, files, health, timeliness
 from tillworks.runtime import scratch_folder, side_by_side
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import delete_insert
@@ -80,6 +81,27 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.freshness(loaded_on_arrival, CHECK_TIME)
 
 
+def _load_ready_days(extracts: Extracts, warehouse: Warehouse) -> None:
+    days = [marker.batch_date for marker in extracts.ready_markers().collect()]
+    load_days(extracts, warehouse, days, processed_at=LOAD_TIME)
+
+
+def service_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the complete days onto the stored orders, and hold the tables to their objectives."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "health")
+    warehouse.silver(ORDERS).replace(extracts.stored_orders())
+    _load_ready_days(extracts, warehouse)
+    return health.service_objectives(warehouse, SHOP_CONTRACTS, REFRESH_TIME)
+
+
+def load_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the complete days, and find each batch's rows that the stored tables still lack."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "completeness")
+    _load_ready_days(extracts, warehouse)
+    landed = {contract: by_day(rows) for contract, rows in extracts.all_bronze().items()}
+    return health.load_completeness(landed, warehouse)
+
+
 def publication_availability(
     spark: SparkSession, data_dir: str, first: date = FIRST_BATCH, last: date = LAST_BATCH
 ) -> DataFrame:
@@ -143,6 +165,11 @@ def hot_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.shard_load(Extracts(spark, data_dir).stream_records())
 
 
+def consumer_lag_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each shard lagged by over five minutes, with an alarm once that has lasted fifteen."""
+    return timeliness.lagging_periods(Extracts(spark, data_dir).stream_records(), SHOP_CONTRACTS)
+
+
 def shard_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shards each day's peak needed, and whether one key alone outgrew a shard."""
     return capacity.shards_needed(Extracts(spark, data_dir).stream_records())

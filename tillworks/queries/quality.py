@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.contracts import Contract
 from tillworks.contracts.shop import ORDERS, SHOP_CONTRACTS
-from tillworks.jobs.load import as_one_load
+from tillworks.jobs.load import as_one_load, by_day
 from tillworks.operators import standardize
 from tillworks.operators.frames import stack
 from tillworks.operators.payloads import parse_routed
@@ -70,6 +70,23 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.triage(rejections.rule_failures(Extracts(spark, data_dir).all_bronze()))
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected events of each batch that no valid delivery has replaced since."""
+    extracts = Extracts(spark, data_dir)
+    rejected = {
+        contract: standardize.quarantine_rows(by_day(rows), contract, carry=["load_id"])
+        for contract, rows in extracts.all_bronze().items()
+    }
+    return rejections.backlog(rejected, extracts.all_silver())
+
+
+def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What allowing ON_HOLD and CAD, and requiring an email, would do to the orders so far."""
+    proposed = ORDERS.allowing("order_status", "ON_HOLD").allowing("currency", "CAD")
+    proposed = proposed.changing_field("customer_email", required=True)
+    return rejections.rule_change_impact(Extracts(spark, data_dir).bronze(ORDERS), ORDERS, proposed)
+
+
 def first_failing_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule failure, the first event that showed it and the file that carried it."""
     failures = rejections.rule_failures(Extracts(spark, data_dir).all_bronze())

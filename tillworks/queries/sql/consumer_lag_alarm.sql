@@ -1,0 +1,13 @@
+WITH lagging AS (
+    SELECT shard, to_timestamp(floor(epoch_us(arrived_at) / 3e8) * 300) AS period_start,
+        max(epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS max_lag_seconds
+    FROM parsed_records JOIN (SELECT DISTINCT record_id, shard FROM stream_records) USING (record_id)
+    GROUP BY 1, 2
+    HAVING max_lag_seconds > 300
+)
+SELECT *,
+    count(*) OVER (
+        PARTITION BY shard ORDER BY period_start
+        RANGE BETWEEN INTERVAL 10 MINUTES PRECEDING AND CURRENT ROW
+    ) = 3 AS alarm
+FROM lagging

@@ -44,17 +44,25 @@ def quarantine_rate_alerts(bronze: Datasets, limit: Fraction = QUARANTINE_OBJECT
         rows.select(dataset_name(contract), "batch_date", is_valid(contract).alias("valid"))
         for contract, rows in bronze.items()
     )
-    rows, rejected = F.count("*"), F.count_if(~F.col("valid"))
     batches = judged.groupBy("dataset", "batch_date").agg(
-        rows.alias("input_rows"),
-        rejected.alias("quarantined_rows"),
-        (rejected / rows).alias("quarantine_rate"),
-        # In whole numbers, so that a rate exactly at the limit is no breach.
-        (rejected * limit.denominator > rows * limit.numerator).alias("breached"),
+        F.count("*").alias("input_rows"), F.count_if(~F.col("valid")).alias("quarantined_rows")
+    )
+    return rate_alerts(batches, "batch_date", limit)
+
+
+def rate_alerts(counts: DataFrame, batch: str, limit: Fraction = QUARANTINE_OBJECTIVE) -> DataFrame:
+    """Like `quarantine_rate_alerts`, from one row of counts per dataset and `batch`."""
+    rows, rejected = F.col("input_rows"), F.col("quarantined_rows")
+    # In whole numbers, so that a rate exactly at the limit is no breach.
+    breached = rejected * limit.denominator > rows * limit.numerator
+    breached_before = F.lag(breached, 1, False).over(Window.partitionBy("dataset").orderBy(batch))
+    return counts.withColumns(
+        {
+            "quarantine_rate": F.try_divide(rejected, rows),
+            "breached": breached,
+            "alert": breached & breached_before,
+        }
     )
-    in_turn = Window.partitionBy("dataset").orderBy("batch_date")
-    breached_before = F.lag("breached", 1, False).over(in_turn)
-    return batches.withColumn("alert", F.col("breached") & breached_before)
 
 
 def published_and_rejected(warehouse: Warehouse, contract: Contract) -> DataFrame:

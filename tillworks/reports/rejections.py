@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Datasets, Field
+from tillworks.contracts import Contract, Datasets, Field
 from tillworks.functions.privacy import protected
-from tillworks.functions.rules import is_allowed
+from tillworks.functions.rules import is_allowed, is_valid, rule_errors
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
+from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import quarantine_rows
-from tillworks.plans.current_state import dataset_name, event_columns
+from tillworks.plans.current_state import all_events, dataset_name, event_columns
 
 # The order in which failures count as having happened.
 FAILURE_ORDER = ("event_time", "ingested_at", "event_id", "batch_date", "file_id")
 
+# How many rejected events of a dataset may wait for repair before an operator is called.
+BACKLOG_LIMIT = 100
+
 
 def rule_failures(bronze: Datasets) -> DataFrame:
     """One row for each error of each bronze row, with where the row came from."""
@@ -89,3 +95,60 @@ def _offence(field: Field) -> Column:
         near_match.alias("near_match"),
     )
     return F.when(~is_allowed(field), offence)
+
+
+def backlog(rejected: Datasets, silver: Datasets, limit: int = BACKLOG_LIMIT) -> DataFrame:
+    """Per dataset and `load_id`, the rejected events that still wait for their producer's repair.
+
+    An event is no longer open once silver holds a delivery of it that is at least as late. Rows
+    without an event id can never be matched with a repair, and are counted apart.
+    """
+    event = ["dataset", "event_id"]
+    rows = stack(each.select(*event_columns(c), "load_id") for c, each in rejected.items())
+    per_load = rows.groupBy(*event, "load_id").agg(
+        F.count("*").alias("rows"), F.max("ingested_at").alias("rejected_at")
+    )
+    waiting = Lookup.computed(per_load, event)
+    held = waiting.sift(all_events(silver).select(*event, "ingested_at"))
+    is_open = F.isnull("ingested_at") | (F.col("ingested_at") < F.col("rejected_at"))
+    loads = (
+        waiting.rows.join(held, event, "left")
+        .groupBy("dataset", "load_id")
+        .agg(
+            total("rows").alias("rejected_rows"),
+            total("rows", F.isnull("event_id")).alias("unidentified_rows"),
+            F.count("event_id").alias("rejected_events"),
+            F.count_if(F.isnotnull("event_id") & is_open).alias("open_events"),
+        )
+    )
+    # A window over one row per load.
+    so_far = F.sum("open_events").over(Window.partitionBy("dataset").orderBy("load_id"))
+    return loads.withColumns({"open_so_far": so_far, "needs_attention": so_far > limit})
+
+
+def covering_both(current: Contract, proposed: Contract) -> Contract:
+    """A contract to read bronze under, so that the rules of either find their fields."""
+    sent = proposed.read_schema.names
+    dropped = (Field(f.source_name, f.type) for f in current.fields if f.source_name not in sent)
+    return replace(proposed, fields=(*proposed.fields, *dropped))
+
+
+def rule_change_impact(raw: DataFrame, current: Contract, proposed: Contract) -> DataFrame:
+    """Per error, the rows that have it under each contract, and those whose verdict would turn.
+
+    This is the dry run before a contract change. A row with several errors counts under each.
+    """
+    errors = raw.where(~(is_valid(current) & is_valid(proposed))).select(
+        rule_errors(current).alias("now"), rule_errors(proposed).alias("then")
+    )
+    error = F.col("dq_error")
+    return (
+        errors.withColumn("dq_error", F.explode(F.array_union("now", "then")))
+        .groupBy("dq_error")
+        .agg(
+            F.count_if(F.array_contains("now", error)).alias("failing_now"),
+            F.count_if(F.array_contains("then", error)).alias("failing_then"),
+            F.count_if(F.size("now") == 0).alias("newly_rejected"),
+            F.count_if(F.size("then") == 0).alias("newly_accepted"),
+        )
+    )

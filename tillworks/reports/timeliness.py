@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Datasets
+from tillworks.contracts import Contract, Datasets
+from tillworks.functions.privacy import protected
 from tillworks.functions.times import (
     MICROS_PER_SECOND,
     instant,
     micros_between,
     micros_in,
+    period_start,
     seconds_between,
     week_start,
 )
 from tillworks.operators.frames import stack
+from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.percentiles import exact_percentiles
 from tillworks.plans.current_state import dataset_name
 from tillworks.plans.marts import LOOK_BACK
@@ -29,6 +33,10 @@ ERROR_AFTER = timedelta(minutes=90)
 # How soon after it happened an event should have arrived.
 ARRIVAL_OBJECTIVE = timedelta(minutes=15)
 
+# The stream's alarm: a lag of over five minutes, in three periods of that length in a row.
+LAG_LIMIT = timedelta(minutes=5)
+LAGGING_PERIODS = 3
+
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # Estimated percentiles are off by at most one part in this many, by rank.
@@ -55,6 +63,30 @@ def freshness(
     return newest.withColumns({"age_seconds": age, "status": status})
 
 
+def arrival_lag(contracts: Sequence[Contract]) -> Column:
+    """The seconds from a parsed record's event time to its arrival."""
+    happened_at = per_dataset(contracts, lambda c: protected(c.field(c.event_time)))
+    return seconds_between(happened_at, "arrived_at")
+
+
+def lagging_periods(records: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
+    """The periods in which a shard lagged; `alarm` marks those that complete a run of them.
+
+    A period without records ends a run. Copies of a record cannot change a maximum, so they stay.
+    """
+    periods = (
+        parse_routed(records, contracts, ["shard", "dataset", "arrived_at"])
+        .groupBy("shard", period_start("arrived_at", LAG_LIMIT).alias("period_start"))
+        .agg(F.max(arrival_lag(contracts)).alias("max_lag_seconds"))
+        .where(F.col("max_lag_seconds") > LAG_LIMIT.total_seconds())
+    )
+    # A window over one row per period.
+    in_turn = Window.partitionBy("shard").orderBy("period_start")
+    span = micros_between(F.lag("period_start", LAGGING_PERIODS - 1).over(in_turn), "period_start")
+    unbroken = micros_in((LAGGING_PERIODS - 1) * LAG_LIMIT)
+    return periods.withColumn("alarm", span.eqNullSafe(unbroken))
+
+
 def lateness_in_days(silver: Datasets, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Per dataset, how many events land how many days after their date, to size the look-back.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
 from tillworks.functions.times import utc_date, utc_hour
-from tillworks.operators.payloads import is_routed
+from tillworks.operators.payloads import is_routed, parse_payloads
 from tillworks.runtime import shuffle_width
+from tillworks.sources.bronze import BronzeFolders
 from tillworks.streaming.micro_batches import CATCH_UP, Trigger
 
 UNROUTED = "unrouted"
@@ -53,3 +55,21 @@ def land_records(
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed records. The sink's log hides any file of a micro-batch that didn't finish."""
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+class LandedRecords(BronzeFolders):
+    """Bronze that the stream fills, for the daily run, backfills and replays to read."""
+
+    def start(
+        self, records: DataFrame, contracts: Sequence[Contract], trigger: Trigger = CATCH_UP
+    ) -> StreamingQuery:
+        """Start landing `records`, or resume where an earlier run stopped."""
+        folder, checkpoint = self._root.child("bronze"), self._root.child("streams/landing")
+        return land_records(records, contracts, folder, checkpoint, trigger)
+
+    def batches(self, contract: Contract, days: Sequence[date]) -> DataFrame:
+        """The parsed payloads that arrived on the given days. Other folders are not read."""
+        landed = read_landed(self.spark, self._root.child("bronze"))
+        wanted = (F.col("dataset") == contract.dataset) & F.col("event_date").isin(list(days))
+        records = landed.where(wanted).withColumnRenamed("event_date", "batch_date")
+        return parse_payloads(records, contract, ["batch_date"])

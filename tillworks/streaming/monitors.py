@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.contracts import Contract
 from tillworks.functions.privacy import protected
 from tillworks.functions.rules import is_valid
-from tillworks.functions.times import period_start, seconds_between, utc_date, week_start
+from tillworks.functions.times import period_start, utc_date, week_start
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.reconcile import ReconciliationError, reconciles
-from tillworks.reports.timeliness import ARRIVAL_OBJECTIVE
+from tillworks.reports.timeliness import ARRIVAL_OBJECTIVE, arrival_lag
 from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import fold_in
@@ -132,12 +132,11 @@ class ArrivalMonitor:
 
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start watching `records`, or resume where an earlier run stopped."""
-        happened_at = per_dataset(self.contracts, lambda c: protected(c.field(c.event_time)))
         lags = parse_routed(records, self.contracts, ["record_id", "dataset", "arrived_at"]).select(
             "record_id",
             "dataset",
             period_start("arrived_at", PERIOD).alias("period_start"),
-            seconds_between(happened_at, "arrived_at").alias("lag"),
+            arrival_lag(self.contracts).alias("lag"),
             utc_date("arrived_at").alias("arrival_date"),
         )
         self.counted.create_if_absent(lags.schema)
