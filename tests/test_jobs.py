@@ -27,6 +27,7 @@ from tillworks.jobs.backfill import backfill, load_days
 from tillworks.jobs.contract_changes import migrate, replay_quarantine
 from tillworks.jobs.daily import Outcome, run_day
 from tillworks.jobs.load import LOAD_AUDIT_TABLE, as_one_load, load_batch, load_files
+from tillworks.jobs.marts import publish_marts
 from tillworks.names import UnsafeNameError
 from tillworks.operators.reconcile import ReconciliationError, count_batches
 from tillworks.operators.standardize import silver_rows
@@ -186,6 +187,31 @@ def test_a_daily_run_reads_only_its_day_and_can_be_repeated(bronze, land, wareho
     assert run_and_read() == first
 
 
+@pytest.mark.parametrize(("contract", "tested"), [(PAYMENTS, 0), (INVENTORY_MOVEMENTS, 2)])
+def test_a_daily_run_builds_the_marts_of_its_datasets(bronze, land, warehouse, contract, tested):
+    land(contract, 0, [BUILDERS[contract]("a")])
+    bronze.mark_ready(day(0), at(days=1))
+    run = run_day(bronze, warehouse, day(0), [contract])
+    assert (run.outcome, run.test_results.count()) == (Outcome.PUBLISHED, tested)
+
+
+def test_marts_can_be_built_from_silver_in_a_catalog(spark, warehouse):
+    contract, in_catalog = INVENTORY_MOVEMENTS, replace(warehouse, catalog="default")
+    rows = silver_rows(raw(spark, contract, [movement("a")]), contract)
+    rows.write.saveAsTable("default.inventory_movements", partitionBy="event_date")
+    results = publish_marts(in_catalog, in_catalog.read_silver([contract]), at(1))
+    assert values(results, "model", "model_rows") == [("fct_inventory_position", 1)] * 2
+
+
+def test_a_long_backfill_takes_effect_in_date_order(bronze, land, warehouse):
+    for number in range(9):
+        land(PAYMENTS, number, [payment("tied", amount=Decimal(10 - number))])
+        bronze.mark_ready(day(number), at(days=number + 1))
+    report = backfill(bronze, warehouse, day(0), day(8), [PAYMENTS])
+    assert values(report, "outcome") == ["LOADED"] * 9
+    assert values(warehouse.silver(PAYMENTS).read(), "amount") == [2]
+
+
 def test_one_failing_dataset_does_not_stop_the_others(bronze, land, warehouse):
     warehouse.silver(ORDERS.with_field(Field("channel", "string"))).adopt_contract()
     land(ORDERS, 0, SAMPLE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, values
 from tests.conftest import settings_changed
-from tests.events import day
+from tests.events import at, day
 from tillworks.files import OwnFolders
 from tillworks.jobs import maintenance
 from tillworks.jobs.maintenance import (
@@ -19,6 +20,7 @@ from tillworks.jobs.maintenance import (
     data_files,
     expire_versions,
     roll_back,
+    unused_files,
 )
 from tillworks.names import UnsafeNameError
 from tillworks.operators.frames import literal_frame
@@ -131,6 +133,20 @@ def test_the_slower_of_two_writers_is_refused(warehouse, table, rows):
     assert values(table.read(), "id") == ["first"]
 
 
+def test_a_merge_that_is_overtaken_starts_over_from_the_winner(warehouse, table, rows, monkeypatch):
+    table.replace(rows(("a", 1, "stored", day(0))))
+    rivals, stage = [rows(("a", 3, "rival", day(1)))], table.stage
+
+    def overtaken(*arguments):
+        if rivals:
+            merge(warehouse.table("test.rows"), rivals.pop(), ["id"], ["seq"])
+        return stage(*arguments)
+
+    monkeypatch.setattr(table, "stage", overtaken)
+    merge(table, rows(("a", 2, "slow", day(0)), ("b", 1, "slow", day(0))), ["id"], ["seq"])
+    assert values(table.read(), "id", "note") == [("a", "rival"), ("b", "slow")]
+
+
 def test_rows_of_another_schema_or_with_unsafe_names_are_refused(table, rows):
     some = rows(("a", 1, "", day(0)))
     with pytest.raises(UnsafeNameError):
@@ -223,6 +239,14 @@ def test_expiry_only_lists_the_files_of_other_runs(warehouse, table, rows):
     assert [Path(file).is_file() for file in gone.left_for_cleanup] == [True]
 
 
+def test_the_files_of_a_dead_job_are_listed_once_they_are_old(table, rows):
+    for seq in (1, 2):
+        table.replace(rows(("a", seq, "", day(0))))
+    abandoned = table.files_in(table.stage(rows(("a", 3, "", day(0))), ["day", "seq"]))
+    assert unused_files(table, datetime.now(UTC)) == [table.data.child(abandoned[0])]
+    assert unused_files(table, at()) == []
+
+
 def test_a_folder_that_was_not_handed_out_cannot_be_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folders = OwnFolders(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from tillworks.cli import checks, loading, serving, streams, upkeep
@@ -32,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             option(added)
 
     call = parser.parse_args(argv, Call())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         return call.run(call) or 0
     except (ContractError, UnsafeNameError, UnknownVersionError) as refusal:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from tillworks.cli.options import (
     BRONZE,
     BRONZE_FORMAT,
+    CATALOG,
     CONTRACT,
     CONTRACTS,
     FIRST,
@@ -20,6 +23,12 @@ from tillworks.jobs.load import by_day
 from tillworks.reports import batches, health, rejections, timeliness
 
 
+@command(CONTRACT)
+def show_contract(call: Call) -> None:
+    """Print a contract as JSON, as the start of a changed copy."""
+    print(json.dumps(call.contract.to_dict(), indent=2))
+
+
 @command(option("folder"), option("--deployed", help="folder of the contracts now in force"))
 def validate_contracts(call: Call) -> None:
     """Check every contract file of a folder, and that none breaks its deployed version."""
@@ -37,19 +46,19 @@ def try_contract(call: Call) -> None:
     call.deliver(rejections.rule_change_impact(raw, call.contract, proposed))
 
 
-@command(WAREHOUSE, CONTRACTS)
+@command(WAREHOUSE, CATALOG, CONTRACTS)
 def freshness(call: Call) -> int:
     """Check how old the silver tables are."""
     return call.judge(timeliness.freshness(call.silver, call.now), "status = 'error'")
 
 
-@command(WAREHOUSE, CONTRACTS)
+@command(WAREHOUSE, CATALOG, CONTRACTS)
 def objectives(call: Call) -> int:
     """Check freshness, the quarantine rate and that no personal value is stored unhashed."""
     return call.judge(health.service_objectives(call.warehouse, call.contracts, call.now), "alert")
 
 
-@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CONTRACTS, FIRST, LAST)
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACTS, FIRST, LAST)
 def verify(call: Call) -> int:
     """Check that silver and quarantine hold all that landed in a range of days."""
     days = days_from(call.first, call.last)
@@ -57,7 +66,7 @@ def verify(call: Call) -> int:
     return call.judge(health.load_completeness(landed, call.warehouse), "NOT complete")
 
 
-@command(WAREHOUSE, CONTRACTS)
+@command(WAREHOUSE, CATALOG, CONTRACTS)
 def backlog(call: Call) -> int:
     """Count the quarantined events that no valid delivery has replaced."""
     rejected = {each: call.warehouse.quarantine(each).read() for each in call.contracts}

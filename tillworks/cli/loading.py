@@ -7,6 +7,7 @@ import json
 from tillworks.cli.options import (
     BRONZE,
     BRONZE_FORMAT,
+    CATALOG,
     CONTRACT,
     CONTRACTS,
     DAY,
@@ -64,7 +65,7 @@ def mark_ready(call: Call) -> None:
         bronze.mark_ready(call.day, call.now)
 
 
-@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CONTRACTS, DAY)
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACTS, DAY)
 def daily(call: Call) -> int:
     """Load one complete day and refresh the marts."""
     run = run_day(call.bronze, call.warehouse, call.day, call.contracts)
@@ -80,6 +81,7 @@ def daily(call: Call) -> int:
     BRONZE,
     BRONZE_FORMAT,
     WAREHOUSE,
+    CATALOG,
     CONTRACTS,
     FIRST,
     LAST,

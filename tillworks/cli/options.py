@@ -49,6 +49,7 @@ def one_of(*options: Option) -> Option:
 
 
 WAREHOUSE = option("--warehouse", dest="root", required=True, help="root folder of the tables")
+CATALOG = option("--catalog", help="keep silver in this catalog namespace, not in the warehouse")
 BRONZE = option("--bronze", dest="lake", required=True, help="folder of bronze/ and manifests/")
 BRONZE_FORMAT = option("--format", choices=[*RAW_FORMATS, LANDED_FORMAT], default="json")
 CONTRACT = option("--contract", dest="source", required=True, help="a file, or a dataset's name")
@@ -63,6 +64,8 @@ DAY, FIRST, LAST = (
 class Call(argparse.Namespace):
     """The parsed arguments of one command. Spark is started only if the command needs it."""
 
+    catalog: str | None = None
+
     @cached_property
     def spark(self) -> SparkSession:
         """The running session, or a new one."""
@@ -77,8 +80,8 @@ class Call(argparse.Namespace):
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """What `--warehouse` names."""
-        return Warehouse(self.spark, self.root)
+        """What `--warehouse` and `--catalog` name."""
+        return Warehouse(self.spark, self.root, self.catalog)
 
     @cached_property
     def table(self) -> VersionedTable:

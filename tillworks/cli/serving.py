@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillworks.cli.options import CONTRACTS, FIRST, LAST, WAREHOUSE, Call, command, option
+from tillworks.cli.options import CATALOG, CONTRACTS, FIRST, LAST, WAREHOUSE, Call, command, option
 from tillworks.jobs.marts import StoredMart, attach_views, publish_marts
 from tillworks.plans.marts import MARTS
 from tillworks.plans.staging import stage
@@ -12,14 +12,14 @@ DAILY_MARTS = {mart.name: mart for mart in MARTS if mart.is_daily}
 MART = option("--mart", required=True, choices=DAILY_MARTS)
 
 
-@command(WAREHOUSE, CONTRACTS, option("--full-rebuild", action="store_true"))
+@command(WAREHOUSE, CATALOG, CONTRACTS, option("--full-rebuild", action="store_true"))
 def marts(call: Call) -> None:
     """Refresh and test the marts."""
     results = publish_marts(call.warehouse, call.silver, call.now, full_rebuild=call.full_rebuild)
     call.deliver(results)
 
 
-@command(WAREHOUSE, CONTRACTS, MART, FIRST, LAST)
+@command(WAREHOUSE, CATALOG, CONTRACTS, MART, FIRST, LAST)
 def restate(call: Call) -> None:
     """Recompute a range of days of one mart."""
     stored = StoredMart(call.warehouse, DAILY_MARTS[call.mart])
@@ -32,7 +32,7 @@ def catch_up(call: Call) -> None:
     StoredMart(call.warehouse, DAILY_MARTS[call.mart]).catch_up(call.now)
 
 
-@command(WAREHOUSE, CONTRACTS, option("statement"))
+@command(WAREHOUSE, CATALOG, CONTRACTS, option("statement"))
 def sql(call: Call) -> None:
     """Run Spark SQL over the views silver_*, quarantine_*, stg_* and fct_*."""
     attach_views(call.warehouse, call.contracts)

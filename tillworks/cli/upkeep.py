@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillworks.cli.options import TABLE, Call, command, option
+from tillworks.functions.times import HOUR
 from tillworks.jobs import maintenance
 
 
@@ -31,3 +32,10 @@ def expire(call: Call) -> None:
     for expired in maintenance.expire_versions(call.table, call.keep_last):
         for file in expired.left_for_cleanup:
             print(file)
+
+
+@command(TABLE, option("--hours", type=float, default=72, help="the least age of a listed file"))
+def unused(call: Call) -> None:
+    """List the old files that no version of a table uses."""
+    for file in maintenance.unused_files(call.table, call.now - call.hours * HOUR):
+        print(file)

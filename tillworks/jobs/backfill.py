@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,15 @@ from tillworks.operators.frames import stack
 from tillworks.operators.reconcile import BatchCounts
 from tillworks.operators.standardize import ProcessedAt
 from tillworks.plans.current_state import dataset_name
-from tillworks.runtime import side_by_side
+from tillworks.runtime import cached, side_by_side
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.bronze import Bronze
 
 DATASETS_AT_ONCE = 5
 
+# Each merge scans the table's keys, so days share one; but a stop should not undo months of work.
+DAYS_PER_MERGE = 7
+
 
 def load_days(
     bronze: Bronze,
@@ -40,8 +44,9 @@ def load_days(
 
     def load(contract: Contract) -> None:
         raw = by_day(bronze.batches(contract, days))
-        silver, quarantine = warehouse.silver(contract), warehouse.quarantine(contract)
-        loaded[contract] = load_batches(raw, contract, silver.merge, quarantine, processed_at)
+        silver, quarantine = warehouse.silver_target(contract), warehouse.quarantine(contract)
+        with cached(raw) if bronze.is_text else nullcontext():
+            loaded[contract] = load_batches(raw, contract, silver.merge, quarantine, processed_at)
 
     try:
         side_by_side(warehouse.spark, load, contracts, at_once)
@@ -67,7 +72,10 @@ def backfill(
     """
     days = days_from(first, last)
     ready = bronze.ready_days(days)
-    loaded = load_days(bronze, warehouse, ready, contracts, processed_at, at_once)
+    loaded = []
+    for start in range(0, len(ready), DAYS_PER_MERGE):
+        part = ready[start : start + DAYS_PER_MERGE]
+        loaded += load_days(bronze, warehouse, part, contracts, processed_at, at_once)
 
     found = {(batch.dataset, batch.load_id): batch for batch in loaded}
     requested = [(contract.dataset, str(day)) for contract in contracts for day in days]

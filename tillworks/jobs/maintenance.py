@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from datetime import datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.parity import fingerprint
 from tillworks.reports.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compaction_plan
-from tillworks.sinks.table import Partition, Version, VersionedTable, partition_of
+from tillworks.sinks.table import Partition, Version, VersionedTable, partition_of, retried
 
 # The columns of Spark's `binaryFile` source.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -37,6 +38,7 @@ def data_files(table: VersionedTable, version: Version) -> DataFrame:
     )
 
 
+@retried
 def compact(
     table: VersionedTable,
     most_small_files: int = 1,
@@ -134,3 +136,20 @@ def expire_versions(table: VersionedTable, keep_last: int) -> list[ExpiredVersio
         for file in own:
             table.data.remove(file)
     return expired[::-1]
+
+
+def unused_files(table: VersionedTable, written_before: datetime) -> list[str]:
+    """The files that no readable version uses: those of expired versions and of jobs that died.
+
+    A running job's files aren't in a version yet either, so choose a time before any such began.
+    """
+    history = table.history()
+    in_use = replace(history[-1], paths=[path for version in history for path in version.paths])
+    # A table may have had other layouts, with fewer or more levels of folders.
+    folders, pattern = [], "*=*"
+    while found := table.data.glob(pattern):
+        folders += found
+        pattern += "/*=*"
+    unused = table.difference(replace(in_use, paths=folders), in_use).paths
+    old = (file for file in unused if table.data.modified_at(file) < written_before)
+    return [table.data.child(file) for file in old]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Datasets
 from tillworks.functions.times import days_from, instant
-from tillworks.operators.frames import stack
+from tillworks.operators.data_tests import RESULT_SCHEMA
+from tillworks.operators.frames import literal_frame, stack
 from tillworks.plans.marts import MARTS, Mart
-from tillworks.plans.staging import STG_ORDERS_TESTS, Staging, publish_views, stage
+from tillworks.plans.staging import VIEW_TESTS, Staging, publish_views, stage
 from tillworks.runtime import side_by_side
 from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.table import Partition, Version, partitions_in
@@ -109,14 +110,17 @@ def publish_marts(
 ) -> DataFrame:
     """Publish the staging views, then the marts over them, then test what was published.
 
-    Returns the test results. A failed test is reported and blocks nothing.
+    Returns the test results. A failed test is reported and blocks nothing. A mart that needs a
+    dataset which `silver` lacks is left as it is.
     """
     staging = publish_views(silver)
-    stored = [StoredMart(warehouse, mart) for mart in marts]
+    stored = [StoredMart(warehouse, mart) for mart in marts if mart.can_be_built_from(silver)]
     update = StoredMart.rebuild if full_rebuild else StoredMart.refresh
     side_by_side(warehouse.spark, lambda each: update(each, staging, run_time), stored)
-    results = [STG_ORDERS_TESTS.run(staging["stg_orders"])]
+    results = [tests.run(staging[tests.model]) for tests in VIEW_TESTS if tests.model in staging]
     results += [each.mart.tests.run(each.read()) for each in stored]
+    if not results:
+        return literal_frame(warehouse.spark, [], RESULT_SCHEMA)
     return store_test_results(warehouse, stack(results), run_time)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.totals import total
 
+RESULT_SCHEMA = "model string, test_name string, model_rows bigint, failures bigint, passed boolean"
+
 
 def repeated_keys(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The key values that more than one row holds, with their `row_count`."""

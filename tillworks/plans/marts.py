@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -60,6 +60,10 @@ class Mart:
         """The mart's data tests."""
         return ModelTests(self.name, self.key, self.not_null)
 
+    def can_be_built_from(self, contracts: Iterable[Contract]) -> bool:
+        """Whether `contracts` cover every dataset that the mart needs, in whichever version."""
+        return {source.dataset for source in self.sources} <= {c.dataset for c in contracts}
+
 
 def sales_amounts() -> list[Column]:
     """Gross, discount and net totals of a group of orders."""

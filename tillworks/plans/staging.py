@@ -71,8 +71,12 @@ VIEW_COLUMNS = {
     ),
 }
 
-STG_ORDERS_TESTS = ModelTests(
-    "stg_orders", grain=("order_id",), not_null=("order_id", "customer_email_hash", "net_amount")
+VIEW_TESTS = (
+    ModelTests(
+        "stg_orders",
+        grain=("order_id",),
+        not_null=("order_id", "customer_email_hash", "net_amount"),
+    ),
 )
 
 # Staged rows by the name of their view.

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tillworks.contracts import Contract, require_compatible
 from tillworks.operators.frames import balanced
-from tillworks.sinks.table import Properties, Version, VersionedTable
+from tillworks.sinks.table import Properties, Version, VersionedTable, retried
 
 LAYOUT = ("event_date", "load_id")
 
@@ -48,6 +48,7 @@ class Quarantine:
         """Make staged `folders` all that the given loads rejected."""
         self._swap(load_ids, folders)
 
+    @retried
     def _swap(
         self, load_ids: Collection[str], folders: Sequence[str], mark: Properties | None = None
     ) -> None:

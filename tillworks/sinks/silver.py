@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.contracts import Contract, require_compatible
 from tillworks.names import table_name_parts
 from tillworks.operators.frames import literal_frame
-from tillworks.sinks.table import Properties, Version, VersionedTable
+from tillworks.sinks.table import Properties, Version, VersionedTable, retried
 from tillworks.sinks.writes import merge
 
 
@@ -58,6 +58,7 @@ class SilverTable:
         )
         return before.join(after, key, "full").where("NOT before <=> after")
 
+    @retried
     def adopt_contract(self) -> Version:
         """Create the table, or move it and its stored contract to this contract in one step.
 
@@ -90,11 +91,16 @@ class CatalogSilverTable:
         self.contract = contract
         self._alias = table_name_parts(name)[-1]
 
+    def read(self) -> DataFrame:
+        """The current rows; none if the table doesn't exist yet."""
+        if not self.spark.catalog.tableExists(self.name):
+            return literal_frame(self.spark, [], self.contract.silver_schema)
+        return self.spark.table(self.name).select(*self.contract.silver_schema.names)
+
     def create_if_absent(self) -> None:
         """Create the empty table from the contract, in the catalog's default format."""
         if not self.spark.catalog.tableExists(self.name):
-            empty = literal_frame(self.spark, [], self.contract.silver_schema)
-            empty.writeTo(self.name).partitionedBy(*self.contract.partition_by).create()
+            self.read().writeTo(self.name).partitionedBy(*self.contract.partition_by).create()
 
     def merge(self, rows: DataFrame) -> None:
         """Merge one row per event by the rule of `SilverTable.merge`."""

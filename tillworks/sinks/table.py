@@ -13,10 +13,12 @@ as it was, and earlier versions stay readable until they are expired.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ from tillworks.files import Folder, OwnFolders
 from tillworks.names import require_safe_columns
 from tillworks.operators.frames import balanced, literal_frame
 
+log = logging.getLogger(__name__)
+
 # How Spark names the folder of a null or empty partition value.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,10 +39,16 @@ DATA_SUFFIX = ".parquet"
 # The column in which `read_with_files` says where each row lies.
 FILE_COLUMN = "_file"
 
+# How often a change is tried while other jobs keep getting there first.
+WRITE_ATTEMPTS = 4
+
 # A partition's values as text, with empty text for null.
 Partition = tuple[str, ...]
 Properties = Mapping[str, Any]
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 
 class UnknownVersionError(LookupError):
     """A table has no such version, or no longer keeps it."""
@@ -52,6 +62,21 @@ class SchemaMismatchError(ValueError):
     """Rows do not have the columns of the table that they are meant for."""
 
 
+def retried(change: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Let a change that starts from a table's newest version start over if it is overtaken."""
+
+    @wraps(change)
+    def attempt(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        for _ in range(WRITE_ATTEMPTS - 1):
+            try:
+                return change(*args, **kwargs)
+            except ConcurrentWriteError as conflict:
+                log.warning("%s; starting over from there", conflict)
+        return change(*args, **kwargs)
+
+    return attempt
+
+
 def partition_of(partition_by: Sequence[str]) -> Column:
     """A row's partition as an array that equals the `Partition` of its folder."""
     values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by)
@@ -136,7 +161,7 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.data = OwnFolders(spark, f"{self.path}/data")
-        self._log = Folder(spark, f"{self.path}/_versions")
+        self._versions = Folder(spark, f"{self.path}/_versions")
         self._latest: Version | None = None
 
     def current(self) -> Version | None:
@@ -145,7 +170,7 @@ class VersionedTable:
         # Numbers have no gaps, so a few probes find the last one without listing a long history.
         newest, stride = known, 1
         while stride:
-            if self._log.exists(_version_file(newest + stride)):
+            if self._versions.exists(_version_file(newest + stride)):
                 newest, stride = newest + stride, stride * 2
             else:
                 stride //= 2
@@ -241,9 +266,10 @@ class VersionedTable:
         version = replace(state, number=state.number + 1, operation=operation, committed_at=now)
         document = vars(version) | {"schema": version.schema.jsonValue()}
         try:
-            self._log.create_text(_version_file(version.number), json.dumps(document))
+            self._versions.create_text(_version_file(version.number), json.dumps(document))
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.path} has a version {version.number}") from None
+        log.info("%s: %s made version %d", self.path, operation, version.number)
         self._latest = version
         return version
 
@@ -253,7 +279,7 @@ class VersionedTable:
         return Version(schema.toNullable(), self.partition_by or ())
 
     def _load(self, number: int) -> Version:
-        document = json.loads(self._log.read_text(_version_file(number)))
+        document = json.loads(self._versions.read_text(_version_file(number)))
         return Version(**document | {"schema": StructType.fromJson(document["schema"])})
 
 

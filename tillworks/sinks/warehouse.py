@@ -11,16 +11,21 @@ from tillworks.contracts import Contract, Datasets
 from tillworks.names import table_name_parts
 from tillworks.runtime import scratch_folder, side_by_side
 from tillworks.sinks.quarantine import Quarantine
-from tillworks.sinks.silver import SilverTable
+from tillworks.sinks.silver import CatalogSilverTable, SilverTable
 from tillworks.sinks.table import VersionedTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under one root folder; the table `silver.orders` is in `<root>/silver/orders`."""
+    """Tables under one root folder; the table `silver.orders` is in `<root>/silver/orders`.
+
+    With a `catalog` namespace, the silver tables are that namespace's instead. Batch loads, marts
+    and checks work on either kind; the history of catalog tables is left to their own format.
+    """
 
     spark: SparkSession
     root: str
+    catalog: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -36,12 +41,20 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(name), partition_by)
 
     def silver(self, contract: Contract) -> SilverTable:
-        """The silver table of a contract's dataset and version."""
+        """The silver table of a contract's dataset and version, with its history."""
+        if self.catalog:
+            raise ValueError(f"this job needs silver tables in folders, not in {self.catalog}")
         return SilverTable(self.spark, self.path(f"silver.{contract.table_name}"), contract)
 
+    def silver_target(self, contract: Contract) -> SilverTable | CatalogSilverTable:
+        """The table that a dataset's loads merge into, of either kind."""
+        if self.catalog:
+            return CatalogSilverTable(self.spark, f"{self.catalog}.{contract.table_name}", contract)
+        return self.silver(contract)
+
     def read_silver(self, contracts: Sequence[Contract]) -> Datasets:
         """The current rows of several silver tables."""
-        tables = side_by_side(self.spark, lambda contract: self.silver(contract).read(), contracts)
+        tables = side_by_side(self.spark, lambda each: self.silver_target(each).read(), contracts)
         return dict(zip(contracts, tables, strict=True))
 
     def quarantine_path(self, contract: Contract) -> str:

@@ -14,7 +14,14 @@ from tillworks.operators.frames import stack
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.upsert import contests, survivors, winners
 from tillworks.runtime import cached
-from tillworks.sinks.table import FILE_COLUMN, Properties, Version, VersionedTable, partitions_in
+from tillworks.sinks.table import (
+    FILE_COLUMN,
+    Properties,
+    Version,
+    VersionedTable,
+    partitions_in,
+    retried,
+)
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,7 @@ def planned_merge(
             yield PlannedMerge(table, base, keys, incoming, contested)
 
 
+@retried
 def merge(
     table: VersionedTable,
     incoming: DataFrame,
@@ -88,6 +96,7 @@ def merge(
         return planned.commit(properties)
 
 
+@retried
 def delete_insert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Version:
     """Replace all stored rows of each key that occurs in `rows`; other keys stay.
 

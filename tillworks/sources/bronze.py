@@ -24,6 +24,10 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 class Bronze(Protocol):
     """What the daily run, backfills and replays need from bronze."""
 
+    @property
+    def is_text(self) -> bool:
+        """Whether batches have to be parsed, which is worth doing only once."""
+
     def batches(self, contract: Contract, days: Sequence[date]) -> DataFrame:
         """The declared fields and `batch_date` of what landed on the given days, and no more."""
 
@@ -45,6 +49,11 @@ class BronzeFolders:
         self.file_format = file_format
         self._root = Folder(spark, root)
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the files hold JSON."""
+        return self.file_format == "json"
+
     def land(self, contract: Contract, rows: DataFrame) -> None:
         """Add rows to the folders of their `batch_date`."""
         (

@@ -40,6 +40,7 @@ class Extracts:
 
     spark: SparkSession
     folder: str
+    is_text = False
 
     def path(self, table: str) -> str:
         """Where a table lies."""

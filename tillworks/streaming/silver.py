@@ -63,9 +63,10 @@ class SilverStream:
             return
         spark = batch.rows.sparkSession
         unrouted = self.warehouse.table(UNROUTED_TABLE)
-        if batch.is_new_to(unrouted):
-            unrouted.append(batch.rows.where(~is_routed(self.contracts)), batch.mark)
-        counts = side_by_side(spark, partial(self._load, batch), self.contracts)
+        with cached(batch.rows):
+            if batch.is_new_to(unrouted):
+                unrouted.append(batch.rows.where(~is_routed(self.contracts)), batch.mark)
+            counts = side_by_side(spark, partial(self._load, batch), self.contracts)
         audit.append(counts_frame(spark, counts), batch.mark)
 
     def _load(self, batch: MicroBatch, contract: Contract) -> BatchCounts:
