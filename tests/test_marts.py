@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -132,6 +133,15 @@ def test_a_catch_up_follows_moves_and_rollbacks_however_old(silver, warehouse):
     assert catch_up(54) == [(day(0), at(54)), (day(1), at(54))]
 
 
+def test_a_catch_up_takes_events_of_absurd_years(silver, warehouse):
+    table, mart = warehouse.silver(ORDERS), StoredMart(warehouse, DAILY_SALES)
+    ancient = [order(str(year), event_time=datetime(year, 10, 9, tzinfo=UTC)) for year in (1, 1582)]
+    for batch in ([order("usual")], ancient):
+        table.merge(silver(orders=batch)[ORDERS])
+        mart.catch_up(at(9))
+    assert values(mart.read(), "order_date") == [date(1, 10, 9), date(1582, 10, 9), day(0)]
+
+
 def test_a_fulfillment_refresh_recomputes_only_touched_orders(silver, warehouse):
     orders = [order("a", order_id="O-1"), order("b", order_id="O-2")]
     mart = StoredMart(warehouse, ORDER_FULFILLMENT)

@@ -75,7 +75,8 @@ class StoredMart:
         outdated = base.partitions
         if base.operation == "catch_up" and base.properties["shows"] >= newest.oldest_kept:
             outdated = _changed_days(silver, base.properties["shows"], newest)
-            days = [date.fromisoformat(day) for (day,) in outdated]
+            # Cast from text, since Python's dates don't reach Spark intact for absurd years.
+            days = [F.lit(day).cast("date") for (day,) in outdated]
             rows = rows.where(F.col(self.mart.partition_by).isin(days))
         self.table.write(base.without(outdated).noting({"shows": newest.number}), rows, "catch_up")
 

@@ -1,5 +1,5 @@
 WITH lagging AS (
-    SELECT shard, to_timestamp(floor(epoch_us(arrived_at) / 3e8) * 300) AS period_start,
+    SELECT shard, to_timestamp(floor(epoch(date_trunc('second', arrived_at)) / 300) * 300) AS period_start,
         max(epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS max_lag_seconds
     FROM parsed_records JOIN (SELECT DISTINCT record_id, shard FROM stream_records) USING (record_id)
     GROUP BY 1, 2

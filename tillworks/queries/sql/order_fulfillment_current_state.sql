@@ -2,7 +2,7 @@ SELECT order_id, placed.store_id, placed.order_status,
     (placed.gross_amount::DECIMAL(19, 2) - placed.discount_amount)::DECIMAL(19, 2) AS net_amount,
     coalesce(captured, 0) AS captured_amount, coalesce(refunded, 0) AS refund_amount,
     sent.carrier, sent.shipment_status, sent.promised_date, sent.delivered_at,
-    (floor(epoch_us(sent.delivered_at) / 6e7) - floor(epoch_us(placed_at) / 6e7))::BIGINT
+    date_diff('minute', date_trunc('minute', placed_at), date_trunc('minute', sent.delivered_at))
         AS fulfillment_minutes
 FROM (FROM current_events WHERE dataset = 'orders') AS placed
 JOIN (SELECT order_id, min(event_time) AS placed_at FROM silver_orders GROUP BY ALL) USING (order_id)

@@ -8,7 +8,7 @@ FROM (
     SELECT timezone('UTC', arrived_at)::DATE AS arrival_date, strlen(payload) AS bytes,
         sum(bytes) OVER same_second AS second_bytes, count(*) OVER same_second AS second_records,
         sum(bytes) OVER same_key AS key_bytes, count(*) OVER same_key AS key_records
-    FROM (SELECT DISTINCT *, floor(epoch(arrived_at)) AS second FROM stream_records)
+    FROM (SELECT DISTINCT *, date_trunc('second', arrived_at) AS second FROM stream_records)
     WINDOW same_second AS (PARTITION BY second), same_key AS (PARTITION BY second, shard_key)
 )
 GROUP BY arrival_date

@@ -6,7 +6,7 @@ SELECT run, order_id, store_id, order_status,
     history.shipment.shipment_status AS shipment_status,
     history.shipment.promised_date AS promised_date,
     history.shipment.delivered_at AS delivered_at,
-    (floor(epoch_us(history.shipment.delivered_at) / 6e7) - floor(epoch_us(event_time) / 6e7))::BIGINT
+    date_diff('minute', date_trunc('minute', event_time), date_trunc('minute', history.shipment.delivered_at))
         AS fulfillment_minutes,
     history.changed
 FROM silver_by_run
