@@ -1,4 +1,7 @@
-"""The checks that an operator runs: objectives, completeness, backlog, dry runs and lag."""
+"""The checks that an operator runs: objectives, completeness, backlog, dry runs and lag.
+
+The leaked address and the damaged payloads are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -35,5 +35,6 @@ def read_raw(
         rows = reader.schema(contract.read_schema).parquet(*paths)
         return rows.select(*contract.read_schema.names, *folder_columns)
     lines = reader.text(list(paths)).withColumnRenamed("value", "payload")
-    records = lines.where(lines["payload"].rlike(r"\S"))
+    # The first test spares nearly every line the slower second one.
+    records = lines.where(lines["payload"].startswith("{") | lines["payload"].rlike(r"\S"))
     return parse_payloads(records, contract, folder_columns, strict)
