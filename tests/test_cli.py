@@ -100,7 +100,7 @@ def test_landed_records_are_loaded_repaired_and_served(
 ):
     lake, tables = f"--bronze {tmp_path}/lake", f"--warehouse {warehouse.root}"
     days = f"{lake} --format records --first {day(0)} --last {day(0)}"
-    orders = f"--contracts {contract_file('orders', ORDERS).parent}"
+    orders = "--dataset orders"
     run(f"stream-landing --input {inbox} {lake}")
     assert run(f"verify {days} {tables} {orders}")[0] == 1
     for _ in range(2):
@@ -113,6 +113,8 @@ def test_landed_records_are_loaded_repaired_and_served(
     run(f"--output {tmp_path}/impact try-contract {days} --contract orders --proposed {widened}")
     assert values(spark.read.parquet(f"{tmp_path}/impact"), "newly_accepted") == [1]
     run(f"replay {days} {tables} --contract {widened}")
+    daily = f"daily {lake} --format records --day {day(0)} {tables} {orders}"
+    assert run(f"{daily} --contracts {widened.parent}")[0] == 0
     run(f"catch-up {tables} --mart fct_daily_sales")
 
     counts = ", ".join(

@@ -100,6 +100,15 @@ def test_a_file_load_publishes_quarantines_and_reports(spark, tmp_path, capsys):
         assert "buyer@example.com" not in values(rows, "customer_email")
 
 
+def test_new_files_under_an_old_path_add_to_quarantine(spark, tmp_path):
+    held = str(tmp_path / "quarantine")
+    for name in ("monday", "tuesday"):
+        inbox = write_lines(tmp_path / "in" / "orders.jsonl", [order(name, currency=None)])
+        for _ in range(2):
+            load_files(spark, ORDERS, inbox, held, silver_path=str(tmp_path / "silver"))
+    assert values(Quarantine(spark, held, ORDERS).read(), "event_id") == ["monday", "tuesday"]
+
+
 @pytest.mark.parametrize("targets", [{}, {"target_table": "a", "silver_path": "b"}])
 def test_a_load_needs_exactly_one_target(spark, targets):
     with pytest.raises(ValueError, match="either a target table or a silver folder"):

@@ -43,6 +43,7 @@ def test_only_the_heavy_keys_are_found(spark):
     rows = literal_frame(spark, [(key,) for key in keys], "key string")
     assert values(HotKeys.find(rows, ["key"]).values, "key") == ["", "hot"]
     assert HotKeys.find(rows.where("key LIKE 'rare%'"), ["key"]).values is None
+    assert HotKeys.find(rows, ["key"], distinct=True).values is None
     assert HotKeys.find(rows.limit(0), ["key"]).values is None
 
 
@@ -203,6 +204,7 @@ def test_data_tests_count_each_repeated_key_once(spark):
         ("not_null_id", 5, 0, True),
         ("unique_id", 5, 1, False),
     ]
+    assert values(tests.repeated_keys(model)) == [("a", 3)]
     assert Counter(values(tests.run(model.limit(0)), "passed")) == {True: 3}
 
 

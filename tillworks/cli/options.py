@@ -37,15 +37,14 @@ def option(name: str, **settings: Any) -> Option:
     return lambda parser: parser.add_argument(name, **settings)
 
 
-def one_of(*options: Option) -> Option:
-    """Options of which exactly one must be given."""
+def together(*options: Option) -> Option:
+    """Options that commands always take as a set."""
+    return lambda parser: [each(parser) for each in options]
 
-    def add(parser: argparse.ArgumentParser) -> None:
-        group = parser.add_mutually_exclusive_group(required=True)
-        for each in options:
-            each(group)
 
-    return add
+def one_of(*options: Option) -> Option:
+    """Options of which exactly one must be given."""
+    return lambda parser: together(*options)(parser.add_mutually_exclusive_group(required=True))
 
 
 WAREHOUSE = option("--warehouse", dest="root", required=True, help="root folder of the tables")
@@ -53,7 +52,10 @@ CATALOG = option("--catalog", help="keep silver in this catalog namespace, not i
 BRONZE = option("--bronze", dest="lake", required=True, help="folder of bronze/ and manifests/")
 BRONZE_FORMAT = option("--format", choices=[*RAW_FORMATS, LANDED_FORMAT], default="json")
 CONTRACT = option("--contract", dest="source", required=True, help="a file, or a dataset's name")
-CONTRACTS = option("--contracts", dest="registry", help="a folder to replace the core contracts")
+CONTRACTS = together(
+    option("--contracts", dest="registry", help="a folder that adds to or updates the core ones"),
+    option("--dataset", dest="datasets", action="append", help="only this one; may be repeated"),
+)
 TABLE = option("table_path", help="the table's folder")
 DAY, FIRST, LAST = (
     option(name, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -104,9 +106,11 @@ class Call(argparse.Namespace):
 
     @cached_property
     def contracts(self) -> Sequence[Contract]:
-        """The latest version of each dataset in `--contracts`."""
-        known = Registry.from_folder(self.registry) if self.registry else Registry(SHOP_CONTRACTS)
-        return [known.latest(dataset) for dataset in dict.fromkeys(c.dataset for c in known)]
+        """The latest version of each chosen dataset, with `--contracts` ahead of the core ones."""
+        own = Registry.from_folder(self.registry) if self.registry else ()
+        known = Registry({each.key: each for each in (*SHOP_CONTRACTS, *own)}.values())
+        datasets = self.datasets or [each.dataset for each in known]
+        return [known.latest(dataset) for dataset in dict.fromkeys(datasets)]
 
     @cached_property
     def silver(self) -> Datasets:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import operator
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -21,7 +20,7 @@ from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.silver import CatalogSilverTable, SilverTable
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import delete_insert
-from tillworks.sources.raw import read_raw
+from tillworks.sources.raw import listing_digest, read_raw
 
 LOAD_AUDIT_TABLE = "audit.loads"
 
@@ -111,8 +110,8 @@ def load_files(
 
     The batch is merged into `target_table`, or it replaces the table in `silver_path`. A target
     table is looked up in `warehouse` if there is one, and otherwise in the session's catalog.
-    `load_id` defaults to a digest of the input path, so loading the same files again adds
-    nothing to quarantine.
+    A load replaces what the same `load_id` quarantined before. By default that is a digest of the
+    input's file listing, so the same files add nothing twice, and new files take nothing away.
     """
     if (target_table is None) == (silver_path is None):
         raise ValueError("a load needs either a target table or a silver folder, and not both")
@@ -123,7 +122,7 @@ def load_files(
     else:
         publish = CatalogSilverTable(spark, target_table, contract).merge
     quarantine = Quarantine(spark, quarantine_path, contract)
-    load_id = load_id or hashlib.sha256(input_path.rstrip("/").encode()).hexdigest()[:16]
+    load_id = load_id or listing_digest(spark, input_path)
 
     raw = read_raw(spark, contract, [input_path], input_format, strict=strict)
     with cached(raw) if input_format == "json" else nullcontext():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,6 @@ from tillworks.functions.totals import total
 RESULT_SCHEMA = "model string, test_name string, model_rows bigint, failures bigint, passed boolean"
 
 
-def repeated_keys(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """The key values that more than one row holds, with their `row_count`."""
-    return rows.groupBy(*grain).agg(F.count("*").alias("row_count")).where("row_count > 1")
-
-
 @dataclass(frozen=True)
 class ModelTests:
     """What is expected of a model: one row per `grain`, and values in the `not_null` columns."""
@@ -26,6 +20,10 @@ class ModelTests:
     grain: tuple[str, ...]
     not_null: tuple[str, ...]
 
+    def repeated_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that fail the grain test, with their `row_count`."""
+        return rows.groupBy(*self.grain).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
     def run(self, rows: DataFrame) -> DataFrame:
         """One row per test with its number of failures, all from a single scan of `rows`."""
         null_tests = {f"not_null_{name}": F.count_if(F.isnull(name)) for name in self.not_null}

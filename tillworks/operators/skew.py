@@ -40,19 +40,20 @@ class HotKeys:
     values: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> HotKeys:
         """Estimate which keys hold at least half an average task's share of `rows`.
 
         There can be at most two such keys per task, which bounds what is collected and broadcast.
+        With `distinct`, copies of a row count once.
         """
         spark = rows.sparkSession
         fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SIGHTINGS / fewest_rows)
         tasks = shuffle_width(spark)
         most_keys = 2 * tasks
-        keys = rows.select(*columns)
+        seen = (rows if distinct else rows.select(*columns)).sample(fraction=fraction, seed=0)
         counts = (
-            keys.sample(fraction=fraction, seed=0)
+            (seen.distinct() if distinct else seen)
             .groupingSets([list(columns), []], *columns)
             .agg(F.grouping_id().alias("_overall"), F.count("*").alias("_seen"))
         )
@@ -62,8 +63,8 @@ class HotKeys:
         overall, *largest = ranked
         enough = max(fewest_rows * fraction, overall["_seen"] / most_keys)
         piece = overall["_seen"] / (tasks * PIECES_PER_TASK)
-        hot = [(*key, math.ceil(seen / piece)) for *key, _, seen in largest if seen >= enough]
-        schema = StructType([*keys.schema]).add("_salts", "integer")
+        hot = [(*key, math.ceil(count / piece)) for *key, _, count in largest if count >= enough]
+        schema = StructType([rows.schema[name] for name in columns]).add("_salts", "integer")
         return cls(tuple(columns), literal_frame(spark, hot, schema) if hot else None)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -55,6 +55,7 @@ def _load_extract(spark: SparkSession, data_dir: str, contract: Contract) -> Dat
         warehouse.quarantine_path(contract),
         silver_path=silver.table.path,
         input_format="parquet",
+        load_id="history",
         processed_at=LOAD_TIME,
     )
     return silver.read()
@@ -121,6 +122,7 @@ def _merge_files(
         target_table=f"silver.{contract.table_name}",
         warehouse=warehouse,
         input_format=input_format,
+        load_id="history",
         processed_at=LOAD_TIME,
     )
 

@@ -242,6 +242,7 @@ class VersionedTable:
         emptied = replace(base, schema=rows.schema.toNullable(), partition_by=layout, paths=())
         return self.write(emptied.noting(properties), rows, "replace")
 
+    @retried
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Add `rows`, creating the table if need be."""
         base = self.current() or self._empty(rows.schema)

@@ -79,7 +79,8 @@ class Extracts:
 
     def hot_keys(self, contracts: Sequence[Contract], columns: Sequence[str]) -> HotKeys:
         """The hot keys of these datasets, found in bronze, where it takes no deduplication."""
-        return HotKeys.find(stack(self.bronze(c).select(*columns) for c in contracts), columns)
+        events = stack(self.bronze(each).select(*columns, each.event_id) for each in contracts)
+        return HotKeys.find(events, columns, distinct=True)
 
     def batches(self, contract: Contract, days: Sequence[date]) -> DataFrame:
         """The bronze rows of the given days; the condition reaches the file scan."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.contracts import Contract
+from tillworks.operators.parity import fingerprint
 from tillworks.operators.payloads import parse_payloads
 
 RAW_FORMATS = ("json", "parquet")
@@ -38,3 +39,9 @@ def read_raw(
     # The first test spares nearly every line the slower second one.
     records = lines.where(lines["payload"].startswith("{") | lines["payload"].rlike(r"\S"))
     return parse_payloads(records, contract, folder_columns, strict)
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A short text that changes when any file under `path` does. No content is read."""
+    listing = spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+    return f"{int(fingerprint(listing).first().checksum) % 2**64:016x}"

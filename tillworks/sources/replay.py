@@ -12,6 +12,9 @@ from tillworks.runtime import scratch_folder, shuffle_width
 # Keeps a micro-batch to a few waves of tasks, so that a failure never repeats much work.
 FILES_PER_TASK = 4
 
+# A copied micro-batch gets a file, and so a task, for this many rows, until every core has one.
+ROWS_PER_TASK = 25_000
+
 
 def replay_as_stream(
     spark: SparkSession, path: str, schema: StructType | str, micro_batches: int = 3
@@ -25,7 +28,9 @@ def replay_as_stream(
     files = len(rows.inputFiles())
     if files < micro_batches:
         path = scratch_folder(spark, "replay")
-        rows_per_file = max(1, math.ceil(rows.count() / micro_batches))
+        batch_rows = max(1, math.ceil(rows.count() / micro_batches))
+        tasks = min(math.ceil(batch_rows / ROWS_PER_TASK), shuffle_width(spark))
+        rows_per_file = math.ceil(batch_rows / tasks)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(

@@ -45,6 +45,7 @@ class DistinctDeliveries:
     """An append-only table of a dataset's valid deliveries without exact copies.
 
     Retries with another sequence and corrections pass. A copy is dropped however late it comes.
+    The stream never rewrites a file, not even to compact it.
     """
 
     def __init__(self, warehouse: Warehouse, contract: Contract) -> None:
@@ -56,7 +57,7 @@ class DistinctDeliveries:
         """Start filtering `raw`, or resume where an earlier run stopped."""
         deliveries = valid_deliveries(raw, self.contract).select("*", event_date(self.contract))
         self.table.create_if_absent(deliveries.schema)
-        return for_each_batch(deliveries, self.apply, self._checkpoint, [self.table], trigger)
+        return for_each_batch(deliveries, self.apply, self._checkpoint, (), trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Append what is new in one micro-batch."""

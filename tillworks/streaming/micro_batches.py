@@ -62,14 +62,14 @@ def for_each_batch(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     checkpoint: str,
-    appended_to: Sequence[VersionedTable],
+    to_compact: Sequence[VersionedTable],
     trigger: Trigger = CATCH_UP,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to `handle`.
 
-    Every micro-batch leaves small files in the tables that it `appended_to`. They are compacted
-    now and then between two micro-batches, where that cannot collide with the stream's own writes.
+    Every micro-batch leaves small files. Those of the tables `to_compact` are merged now and then
+    between two micro-batches, where that cannot collide with the stream's own writes.
     """
     every = int(stream.sparkSession.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
 
@@ -77,7 +77,7 @@ def for_each_batch(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(MicroBatch(rows, stream_id, number))
         if (number + 1) % every == 0:
-            for table in filter(VersionedTable.current, appended_to):
+            for table in filter(VersionedTable.current, to_compact):
                 compact(table)
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
