@@ -59,11 +59,13 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_key_that_holds_every_row_is_shared_among_tasks(spark):
     rows = spark.range(4000).select(F.lit("hot").alias("key"), "id")
+    keyless = rows.withColumn("key", F.when(F.col("id") == 0, "hot"))
     lookup = literal_frame(spark, [("hot", 1)], "key string, found int")
     scanned = OrderedGroups.of(rows, ["key"], ["id"]).scan(n=RunningTotal(F.lit(1))).rows
     # Left on, adaptive execution would gather such small partitions in one task again.
     with settings_changed(spark, {"spark.sql.adaptive.enabled": False}):
         assert largest_share(salted_join(rows, lookup, ["key"], "left")) < 0.5
+        assert largest_share(salted_join(keyless, lookup, ["key"], "left")) < 0.5
         assert largest_share(scanned.where("n > 0")) < 0.5
 
 

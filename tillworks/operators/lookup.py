@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.totals import total
-from tillworks.operators.skew import salted_join
-from tillworks.runtime import checkpointed
+from tillworks.operators.skew import HotKeys, salted_join
+from tillworks.runtime import checkpointed, number_setting
 
 # The session setting for the largest broadcast.
 BROADCAST_BYTES_SETTING = "spark.tillworks.broadcastBytes"
@@ -45,8 +45,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = rows
         self.keys = list(keys)
-        setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self._most_bytes = int(setting)
+        spark = rows.sparkSession
+        self._most_bytes = number_setting(spark, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
         ((self.count, size),) = rows.agg(F.count("*"), total(_row_bytes(rows))).collect()
         self.is_small = size <= self._most_bytes
 
@@ -71,15 +71,17 @@ class Lookup:
         """`table` and these rows, ready for an inner join in which no key repeats."""
         return (table, F.broadcast(self.rows)) if self.is_small else (self.sift(table), self.rows)
 
-    def join(self, table: DataFrame, how: str) -> DataFrame:
+    def join(self, table: DataFrame, how: str, matches: str | None = None) -> DataFrame:
         """An inner, left, semi or anti join to these rows, which must hold each key once.
 
-        `table` may hold a key any number of times.
+        `table` may hold a key any number of times. If a column of these rows tells how many,
+        naming it as `matches` saves searching `table` for hot keys.
         """
         if self.is_small:
             return table.join(F.broadcast(self.rows), self.keys, how)
         candidates = self.sift(table) if how in ("inner", "left_semi") else table
-        return salted_join(candidates, self.rows, self.keys, how)
+        hot = HotKeys.weigh(self.rows, self.keys, F.col(matches)) if matches else None
+        return salted_join(candidates, self.rows, self.keys, how, hot)
 
     @property
     def _blocks(self) -> int:

@@ -111,7 +111,8 @@ class OrderedGroups:
         hot = hot or HotKeys.find(rows, keys)
         if hot.values is None:
             return cls(rows, tuple(keys), tuple(order), sliced=False)
-        heavy, light = hot.split(rows)
+        # Both parts and the sample for the ranges would otherwise each compute the rows anew.
+        heavy, light = hot.split(checkpointed(rows))
         pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
         ranges = heavy.repartitionByRange(pieces, *keys, *order)
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.

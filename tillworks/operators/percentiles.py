@@ -27,7 +27,7 @@ def exact_percentiles(
     bucketed = rows.select(*groups, value, _bucket(F.col(value)).alias("_bucket"))
     wanted = Lookup.computed(_wanted_buckets(bucketed, groups, list(fractions.values())), cell)
     candidates = (
-        wanted.join(bucketed, "inner")
+        wanted.join(bucketed, "inner", matches="count")
         .groupBy(*cell, "_below", "_size", value)
         .agg(F.count("*").alias("_copies"))
     )
@@ -75,4 +75,4 @@ def _wanted_buckets(
         F.array(*map(_position, fractions)),
         lambda position: (first <= F.ceil(position)) & (F.floor(position) <= last),
     )
-    return placed.where(is_wanted).drop("count")
+    return placed.where(is_wanted)

@@ -7,15 +7,17 @@ side that was just aggregated by the join key does not, so these joins spread ho
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import literal_frame
-from tillworks.runtime import shuffle_width
+from tillworks.runtime import number_setting, shuffle_width
 
 # The session setting for the fewest rows that make a key worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillworks.hotKeyRows"
@@ -41,29 +43,30 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> HotKeys:
-        """Estimate which keys hold at least half an average task's share of `rows`.
+        """Estimate the hot keys of `rows` from a sample. With `distinct`, copies count once."""
+        fraction = min(1.0, SIGHTINGS / _fewest_rows(rows.sparkSession))
+        seen = (rows if distinct else rows.select(*columns)).sample(fraction=fraction, seed=0)
+        return cls.weigh(seen.distinct() if distinct else seen, columns, F.lit(1 / fraction))
+
+    @classmethod
+    def weigh(cls, rows: DataFrame, columns: Sequence[str], weight: Column) -> HotKeys:
+        """The keys with half an average task's share or more, if each row stands for `weight`.
 
         There can be at most two such keys per task, which bounds what is collected and broadcast.
-        With `distinct`, copies of a row count once.
         """
         spark = rows.sparkSession
-        fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, SIGHTINGS / fewest_rows)
         tasks = shuffle_width(spark)
         most_keys = 2 * tasks
-        seen = (rows if distinct else rows.select(*columns)).sample(fraction=fraction, seed=0)
-        counts = (
-            (seen.distinct() if distinct else seen)
-            .groupingSets([list(columns), []], *columns)
-            .agg(F.grouping_id().alias("_overall"), F.count("*").alias("_seen"))
+        sizes = rows.groupingSets([list(columns), []], *columns).agg(
+            F.grouping_id().alias("_overall"), F.sum(weight).alias("_size")
         )
-        ranked = counts.orderBy(F.desc("_overall"), F.desc("_seen")).take(most_keys + 1)
+        ranked = sizes.orderBy(F.desc("_overall"), F.desc("_size")).take(most_keys + 1)
         if not ranked:
             return cls(tuple(columns))
         overall, *largest = ranked
-        enough = max(fewest_rows * fraction, overall["_seen"] / most_keys)
-        piece = overall["_seen"] / (tasks * PIECES_PER_TASK)
-        hot = [(*key, math.ceil(count / piece)) for *key, _, count in largest if count >= enough]
+        enough = max(_fewest_rows(spark), overall["_size"] / most_keys)
+        piece = overall["_size"] / (tasks * PIECES_PER_TASK)
+        hot = [(*key, math.ceil(size / piece)) for *key, _, size in largest if size >= enough]
         schema = StructType([rows.schema[name] for name in columns]).add("_salts", "integer")
         return cls(tuple(columns), literal_frame(spark, hot, schema) if hot else None)
 
@@ -84,7 +87,10 @@ class HotKeys:
             return rows.join(lookup, on, how)
         spread = F.broadcast(self.values)
         ways = F.coalesce("_salts", F.lit(1))
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+        content = F.hash(F.spark_partition_id(), *rows.columns)
+        # A null key matches nothing, so its rows may go to any task.
+        salt = F.when(reduce(operator.or_, map(F.isnull, on)), content)
+        salt = salt.otherwise(F.pmod(content, ways))
         salted = rows.join(spread, on, "left").select(*rows.columns, salt.alias("_salt"))
         repeated = lookup.join(spread, on, "left").select(
             *lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
@@ -97,3 +103,7 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key; hot keys are searched for unless given."""
     return (hot or HotKeys.find(rows, keys)).join(rows, lookup, how)
+
+
+def _fewest_rows(spark: SparkSession) -> int:
+    return number_setting(spark, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)

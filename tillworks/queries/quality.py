@@ -72,12 +72,13 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected events of each batch that no valid delivery has replaced since."""
-    extracts = Extracts(spark, data_dir)
+    bronze = Extracts(spark, data_dir).all_bronze()
     rejected = {
         contract: standardize.quarantine_rows(by_day(rows), contract, carry=["load_id"])
-        for contract, rows in extracts.all_bronze().items()
+        for contract, rows in bronze.items()
     }
-    return rejections.backlog(rejected, extracts.all_silver())
+    accepted = {c: standardize.valid_deliveries(rows, c) for c, rows in bronze.items()}
+    return rejections.backlog(rejected, accepted)
 
 
 def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def event_id_findings(bronze: Datasets) -> DataFrame:
         .otherwise("REDELIVERED")
     )
     return (
-        repeated.join(deliveries, "inner")
+        repeated.join(deliveries, "inner", matches="deliveries")
         .groupBy(*event, "deliveries")
         .agg(
             versions.alias("versions"),

@@ -97,11 +97,12 @@ def _offence(field: Field) -> Column:
     return F.when(~is_allowed(field), offence)
 
 
-def backlog(rejected: Datasets, silver: Datasets, limit: int = BACKLOG_LIMIT) -> DataFrame:
+def backlog(rejected: Datasets, accepted: Datasets, limit: int = BACKLOG_LIMIT) -> DataFrame:
     """Per dataset and `load_id`, the rejected events that still wait for their producer's repair.
 
-    An event is no longer open once silver holds a delivery of it that is at least as late. Rows
-    without an event id can never be matched with a repair, and are counted apart.
+    An event is no longer open once a delivery that is at least as late has been `accepted`, which
+    are silver rows or all valid deliveries. Rows without an event id can never be matched with a
+    repair, and are counted apart.
     """
     event = ["dataset", "event_id"]
     rows = stack(each.select(*event_columns(c), "load_id") for c, each in rejected.items())
@@ -109,7 +110,8 @@ def backlog(rejected: Datasets, silver: Datasets, limit: int = BACKLOG_LIMIT) ->
         F.count("*").alias("rows"), F.max("ingested_at").alias("rejected_at")
     )
     waiting = Lookup.computed(per_load, event)
-    held = waiting.sift(all_events(silver).select(*event, "ingested_at"))
+    repairs = waiting.sift(all_events(accepted))
+    held = repairs.groupBy(*event).agg(F.max("ingested_at").alias("ingested_at"))
     is_open = F.isnull("ingested_at") | (F.col("ingested_at") < F.col("rejected_at"))
     loads = (
         waiting.rows.join(held, event, "left")

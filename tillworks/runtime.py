@@ -55,6 +55,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def number_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A session setting that is a whole number."""
+    return int(spark.conf.get(name, str(default)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.jobs.maintenance import compact
+from tillworks.runtime import number_setting
 from tillworks.sinks.table import Properties, VersionedTable
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -71,7 +72,7 @@ def for_each_batch(
     Every micro-batch leaves small files. Those of the tables `to_compact` are merged now and then
     between two micro-batches, where that cannot collide with the stream's own writes.
     """
-    every = int(stream.sparkSession.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+    every = number_setting(stream.sparkSession, COMPACT_EVERY_SETTING, DEFAULT_COMPACT_EVERY)
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
