@@ -125,6 +125,31 @@ def test_landed_records_are_loaded_repaired_and_served(
     assert values(spark.read.parquet(f"{tmp_path}/counts")) == [(2, 0, 1)]
 
 
+def test_streamed_tables_are_served_and_looked_after(spark, run, inbox, warehouse, tmp_path):
+    tables, silver = f"--warehouse {warehouse.root}", warehouse.path("silver.orders")
+    run(f"stream-silver --input {inbox} {tables} --dataset orders")
+    run(f"marts {tables} --dataset orders")
+    run(f"restate {tables} --mart fct_daily_sales --first {day(0)} --last {day(1)}")
+    assert values(warehouse.table("marts.fct_daily_sales").read(), "net_sales") == [90]
+
+    run(f"--output {tmp_path}/changes changes {tables} --contract orders --since 0")
+    assert values(spark.read.parquet(f"{tmp_path}/changes"), "change") == ["INSERTED"]
+    assert run(f"compact {silver}") == (0, ["now at version 1"])
+    assert run(f"unused {silver} --hours 0") == (0, [])
+
+
+def test_a_shown_contract_can_be_edited_and_migrated_to(run, warehouse, tmp_path):
+    second = json.loads("".join(run("show-contract --contract orders")[1])) | {"version": 2}
+    (tmp_path / "second.json").write_text(json.dumps(second))
+    write_lines(tmp_path / f"bronze/dataset=orders/event_date={day(0)}/part.jsonl", [order("a")])
+    run(f"mark-ready --bronze {tmp_path} --day {day(0)}")
+    run(
+        f"migrate --bronze {tmp_path} --warehouse {warehouse.root} "
+        f"--contract {tmp_path}/second.json --first {day(0)} --last {day(0)}"
+    )
+    assert values(warehouse.table("silver.orders_v2").read(), "contract_version") == [2]
+
+
 @pytest.mark.parametrize(
     ("job", "column", "expected"),
     [

@@ -187,6 +187,13 @@ def test_compaction_splits_a_day_that_is_larger_than_the_target(table, rows):
     assert (len(files_of(table)), table.read().count()) == (3, 200)
 
 
+def test_compaction_spreads_copies_of_one_row(table, rows):
+    for _ in range(6):
+        before = table.append(rows(*[("copy", 1, "", day(0))] * 5))
+    compact(table, target_bytes=sum(values(data_files(table, before), "size_bytes")) // 3 + 1)
+    assert (len(files_of(table)) > 1, table.read().count()) == (True, 30)
+
+
 def test_compaction_leaves_a_large_file_where_it_is(table, rows):
     large = files_of(table, table.append(rows(*((f"k{n}", n, "", day(0)) for n in range(2000)))))
     for number in range(3):

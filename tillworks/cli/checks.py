@@ -49,13 +49,14 @@ def try_contract(call: Call) -> None:
 @command(WAREHOUSE, CATALOG, CONTRACTS)
 def freshness(call: Call) -> int:
     """Check how old the silver tables are."""
-    return call.judge(timeliness.freshness(call.silver, call.now), "status = 'error'")
+    return call.conclude(timeliness.freshness(call.silver, call.now), "status = 'error'")
 
 
 @command(WAREHOUSE, CATALOG, CONTRACTS)
 def objectives(call: Call) -> int:
     """Check freshness, the quarantine rate and that no personal value is stored unhashed."""
-    return call.judge(health.service_objectives(call.warehouse, call.contracts, call.now), "alert")
+    findings = health.service_objectives(call.warehouse, call.contracts, call.now)
+    return call.conclude(findings, "alert")
 
 
 @command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACTS, FIRST, LAST)
@@ -63,14 +64,14 @@ def verify(call: Call) -> int:
     """Check that silver and quarantine hold all that landed in a range of days."""
     days = days_from(call.first, call.last)
     landed = {each: by_day(call.bronze.batches(each, days)) for each in call.contracts}
-    return call.judge(health.load_completeness(landed, call.warehouse), "NOT complete")
+    return call.conclude(health.load_completeness(landed, call.warehouse), "NOT complete")
 
 
 @command(WAREHOUSE, CATALOG, CONTRACTS)
 def backlog(call: Call) -> int:
     """Count the quarantined events that no valid delivery has replaced."""
     rejected = {each: call.warehouse.quarantine(each).read() for each in call.contracts}
-    return call.judge(rejections.backlog(rejected, call.silver), "needs_attention")
+    return call.conclude(rejections.backlog(rejected, call.silver), "needs_attention")
 
 
 @command(WAREHOUSE, CONTRACT, option("--since", type=int, required=True, help="a version number"))

@@ -129,7 +129,7 @@ class Call(argparse.Namespace):
         else:
             result.show(PRINTED_ROWS, truncate=False)
 
-    def judge(self, result: DataFrame, failure: str) -> int:
+    def conclude(self, result: DataFrame, failure: str) -> int:
         """Deliver a check's `result`, and return status 1 if any row meets `failure`."""
         with cached(result):
             self.deliver(result)

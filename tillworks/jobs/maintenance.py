@@ -62,7 +62,8 @@ def compact(
     shares = _task_shares(table.spark, file_counts)
     merging, untouched = table.split_at(base, small.join(shares, "_partition", "left_semi"))
     old_rows = table.read(merging)
-    folders = table.stage(_one_task_per_file(old_rows, base, file_counts), base.partition_by)
+    dealt = _one_task_per_file(old_rows, base, shares, sum(file_counts.values()))
+    folders = table.stage(dealt, base.partition_by)
     new_rows = table.read(replace(base, paths=folders))
     old_print, new_print = stack([fingerprint(old_rows), fingerprint(new_rows)]).collect()
     if old_print != new_print:
@@ -79,14 +80,16 @@ def _task_shares(spark: SparkSession, file_counts: Mapping[Partition, int]) -> D
 
 
 def _one_task_per_file(
-    rows: DataFrame, version: Version, file_counts: Mapping[Partition, int]
+    rows: DataFrame, version: Version, shares: DataFrame, tasks: int
 ) -> DataFrame:
     """Deal each partition's rows out evenly to as many tasks as it is to have files."""
-    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_files"))
+    # The input partition takes part, since a quarantine may be mostly copies of one row.
+    content = F.hash(F.spark_partition_id(), *rows.columns)
     return (
         rows.withColumn("_partition", partition_of(version.partition_by))
-        .join(_task_shares(rows.sparkSession, file_counts), "_partition")
-        .repartitionById(sum(file_counts.values()), task)
+        .join(shares, "_partition")
+        .withColumn("_task", F.col("_first_task") + F.pmod(content, F.col("_files")))
+        .repartitionById(tasks, "_task")
         .select(*rows.columns)
     )
 
