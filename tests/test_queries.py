@@ -63,6 +63,15 @@ class TestAgainstSql:
         assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["bronze_field_profile", "bronze_to_silver_orders", "source_freshness"]
+)
+def test_empty_extracts_give_zeros_or_no_rows(spark, tmp_path, name):
+    OddExtracts(size=0).write(tmp_path)
+    expected = duckdb_over(tmp_path).sql(expected_sql(QUERIES[name])).to_arrow_table()
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), expected)
+
+
 def test_no_query_goes_unchecked():
     assert set(QUERIES) - set(STATED) == UNSTATED
 
