@@ -55,6 +55,11 @@ class Lookup:
         """A lookup of rows that are first computed into the shared folder."""
         return cls(checkpointed(rows), keys)
 
+    @property
+    def side(self) -> DataFrame:
+        """These rows as one side of a join: broadcast if they were measured to fit."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def sift(self, table: DataFrame) -> DataFrame:
         """Every row of `table` that has a match, and as few others as takes no shuffle."""
         if self.is_small:
