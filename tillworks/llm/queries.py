@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.embedding_duplicates import embedding_classes
+from tillworks.llm.language_profiles import LanguageProfiles
+from tillworks.llm.languages import identify_languages
+from tillworks.llm.licences import scan_licences
 from tillworks.llm.mixing import Mixture, repeating_weights
+from tillworks.llm.near_duplicates import NearDuplicates
+from tillworks.llm.pii.model import SpanModel
+from tillworks.llm.pii.redaction import with_spans
+from tillworks.llm.quality import QualityModel
+from tillworks.llm.sentence_pieces import SentencePieces
+from tillworks.llm.token_files import read_tokens, write_tokens
 from tillworks.llm.top_k import integer_vector, top_inner_products
+from tillworks.runtime import scratch_folder
+
+LEAST_QUALITY = 0.3
 
 # Sources weigh 5, 2, 1 in turn and share as many words as the corpus has, in three epochs at most.
 TRAINING_MIX = Mixture(repeating_weights([5, 2, 1]), share=1.0, most_epochs=3)
@@ -18,6 +32,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None) -> str:
+    """A vocabulary file in `folder`, or else in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def sentence_pieces(tokenizer_dir: str | None = None) -> SentencePieces:
+    """The vocabulary of 32,000 pieces, which ends each text with its end id."""
+    return SentencePieces.from_file(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier learnt from those of `docs` that are labelled and not held out."""
+    return QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one of them that is kept."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five greatest integer inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -25,6 +64,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence phrases and notices in each document."""
+    scanned = scan_licences(read_table(spark, data_dir, "documents")).drop("matches")
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document."""
     return TRAINING_MIX.plan(read_table(spark, data_dir, "documents"))
@@ -33,3 +78,62 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, its component, and whether it is kept."""
     return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spans of personal data in each document, with counts and a digest of the proven ones."""
+
+    def listed(spans: str) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("proven", lambda span: span.kind == kind)).cast("long")
+
+    found = with_spans(read_table(spark, data_dir, "documents"), SpanModel.starter(spark))
+    return found.withColumn("proven", F.filter("spans", lambda span: span.proven)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed("proven"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality_model(spark, docs, data_dir).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with text profiles counted over all documents."""
+    profiles = LanguageProfiles.fit(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), profiles)
+
+
+def token_file_contents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and read back where each lies and its checksum."""
+    path = scratch_folder(spark, "tokens")
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    write_tokens(read_table(spark, data_dir, "documents"), path, vocabulary, end_id=1)
+    contents = read_tokens(spark, path, packed=True)
+    return contents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """For each document, digests of its ids and of the text that they decode to."""
+    pieces = sentence_pieces(tokenizer_dir).round_trip("text").alias("pieces")
+    coded = read_table(spark, data_dir, "documents").select("doc_id", pieces)
+    as_text = F.array_join(F.col("pieces.ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(as_text, 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+    )
