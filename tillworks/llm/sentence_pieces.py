@@ -125,7 +125,7 @@ class Vocabulary:
         agenda = MergeAgenda(ids, scores, lambda symbol: [byte_ids[at] for at in symbol.encode()])
         self._words = WordCache(agenda.encode_words)
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._space_byte = byte_ids[SPACE]
+        self._own_spaces = [byte_ids[SPACE], library.unk_id()]
 
     def encode(self, texts: pa.LargeStringArray) -> pa.ListArray:
         """The ids of each text, without an end id."""
@@ -150,11 +150,15 @@ class Vocabulary:
         flat = ids.flatten()
         data, piece_starts = bytes_of(self._surfaces.take(flat))
         offsets = piece_starts[offsets_of(pc.list_value_length(ids).to_numpy())]
-        # The space that encoding put in front goes again, unless it was spelt out as a byte.
+        # A control piece has no text, but does cut a character whose bytes it stands between.
+        at_control = piece_starts[:-1][(np.diff(piece_starts) == 0) & (piece_starts[1:] < len(data))]
+        data = data.copy()
+        data[at_control[data[at_control] >> 6 == 0b10]] = 0xFF
+        # The space that encoding put in front goes again. That of a byte or the unknown piece stays.
         prefixed = np.diff(offsets) > 0
         starts = offsets[:-1][prefixed]
         first_ids = flat.to_numpy()[piece_starts.searchsorted(starts, "right") - 1]
-        prefixed[prefixed] = (data[starts] == SPACE) & (first_ids != self._space_byte)
+        prefixed[prefixed] = (data[starts] == SPACE) & ~np.isin(first_ids, self._own_spaces)
         texts = strings_of(np.delete(data, offsets[:-1][prefixed]), offsets - offsets_of(prefixed))
         try:
             texts.validate(full=True)
