@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import values
 from tests.events import day, frame, movement, order, payment, record, write_lines
 from tillworks.cli import main
+from tillworks.cli.options import Call
 from tillworks.contracts.shop import ORDERS
 from tillworks.runtime import shared_folder
 from tillworks.sources.extracts import STREAM_RECORD_SCHEMA
@@ -67,7 +68,7 @@ def test_a_bad_load_is_found_in_the_history_and_rolled_back(run, warehouse, tmp_
     assert [line.split()[-1] for line in run(f"history {table}")[1]] == ["create", "merge", "merge"]
     assert run(f"rollback {table} --version 1") == (0, ["now at version 3"])
     assert values(warehouse.silver(ORDERS).read(), "event_id") == ["good"]
-    assert len(run(f"expire {table} --keep-last 1")[1]) == 1
+    assert run(f"expire {table} --keep-last 1")[1][-1] == "1 rows in all"
 
 
 def test_gates_that_stop_a_job_give_a_failing_status(run, warehouse, tmp_path):
@@ -135,7 +136,26 @@ def test_streamed_tables_are_served_and_looked_after(spark, run, inbox, warehous
     run(f"--output {tmp_path}/changes changes {tables} --contract orders --since 0")
     assert values(spark.read.parquet(f"{tmp_path}/changes"), "change") == ["INSERTED"]
     assert run(f"compact {silver}") == (0, ["now at version 1"])
-    assert run(f"unused {silver} --hours 0") == (0, [])
+    assert run(f"unused {silver} --hours 0")[1][-1] == "0 rows in all"
+
+
+def test_a_signed_off_backfill_is_found_by_name_and_verified(spark, run, warehouse, tmp_path):
+    write_lines(tmp_path / f"bronze/dataset=orders/event_date={day(0)}/part.jsonl", [order("a")])
+    run(f"mark-ready --bronze {tmp_path} --day {day(0)}")
+    tables = f"--warehouse {warehouse.root} --catalog cli_silver --analytics cli_marts"
+    days = f"--bronze {tmp_path} {tables} --dataset orders --first {day(0)} --last {day(0)}"
+    assert [run(f"{job} {days}")[0] for job in ("sign-off", "verify")] == [0, 0]
+    assert values(spark.newSession().table("cli_marts.fct_daily_sales"), "net_sales") == [90]
+    assert run(f"repair-privacy {tables} --contract orders")[0] == 0
+    run(f"pause --warehouse {warehouse.root} --contract orders")
+    assert run(f"daily --bronze {tmp_path} {tables} --dataset orders --day {day(0)}")[0] == 1
+    assert len(run(f"resume --bronze {tmp_path} {tables} --contract orders")[1]) == 1
+
+
+def test_a_check_prints_its_failing_rows_first(spark, capsys):
+    assert Call(output=None).conclude(spark.range(1000), "id = 777") == 1
+    printed = capsys.readouterr().out.splitlines()
+    assert ("777" in printed[3], printed[-2:]) == (True, ["1000 rows in all", "1 failing rows"])
 
 
 def test_a_shown_contract_can_be_edited_and_migrated_to(run, warehouse, tmp_path):

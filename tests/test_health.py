@@ -6,12 +6,13 @@ The leaked address and the damaged payloads are made up for the tests.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import values
-from tests.events import at, frame, order, payment, raw, record, return_
+from tests.events import at, day, frame, order, payment, raw, record, return_
 from tillworks.contracts.shop import ORDERS, PAYMENTS, RETURNS
 from tillworks.jobs.load import load_batches, record_counts
 from tillworks.jobs.maintenance import roll_back
@@ -19,8 +20,10 @@ from tillworks.operators.reconcile import BatchCounts
 from tillworks.operators.standardize import quarantine_rows, silver_rows
 from tillworks.reports.health import load_completeness, service_objectives
 from tillworks.reports.rejections import backlog, covering_both, rule_change_impact
-from tillworks.reports.timeliness import lagging_periods
+from tillworks.reports.timeliness import delayed_periods, lateness_in_days
 from tillworks.sources.extracts import STREAM_RECORD_SCHEMA
+from tillworks.streaming.micro_batches import MicroBatch
+from tillworks.streaming.silver import SilverStream
 
 
 def in_loads(spark, contract, **loads):
@@ -49,6 +52,16 @@ def test_each_objective_alerts_on_its_own(spark, warehouse):
     ]
 
 
+def test_a_stream_raises_the_quarantine_alert_and_so_does_silence(spark, warehouse):
+    half_bad = [record(1, "orders", order("a")), record(2, "orders", "cut off")]
+    for number in range(2):
+        batch = MicroBatch(frame(spark, half_bad, STREAM_RECORD_SCHEMA), "a", number)
+        SilverStream(warehouse, [ORDERS, PAYMENTS]).apply(batch)
+    findings = service_objectives(warehouse, [ORDERS, PAYMENTS], at())
+    rates = findings.where("objective = 'quarantine_rate'").drop("objective")
+    assert values(rates) == [("orders", 0.5, True), ("payments", None, True)]
+
+
 def test_a_load_that_was_rolled_back_is_incomplete(spark, warehouse):
     landed = in_loads(
         spark,
@@ -101,14 +114,36 @@ def test_a_dry_run_counts_the_verdicts_that_would_turn(spark):
     ]
 
 
-def test_the_lag_alarm_needs_three_periods_in_a_row(spark):
+def test_the_delay_alarm_needs_three_periods_in_a_row(spark):
     def lagging(minutes, seconds):
         sent = order("a", event_time=at(minutes=minutes, seconds=-seconds))
         return record(minutes, "orders", sent, at(minutes=minutes))
 
     rows = [lagging(minutes, 301) for minutes in (0, 9, 10, 20, 25)]
     rows += [lagging(30, 300), record(99, "orders", "cut off", at(minutes=15))]
-    periods = lagging_periods(frame(spark, rows, STREAM_RECORD_SCHEMA), [ORDERS])
+    periods = delayed_periods(frame(spark, rows, STREAM_RECORD_SCHEMA), [ORDERS])
     assert values(periods, "period_start", "alarm") == [
         (at(minutes=minutes), minutes == 10) for minutes in (0, 5, 10, 20, 25)
     ]
+
+
+def test_neither_one_late_event_nor_a_wrong_clock_flags_a_period(spark):
+    rows = [
+        record(1, "orders", order("late", event_time=at(-3)), at()),
+        record(2, "orders", order("prompt", event_time=at()), at(seconds=2)),
+        record(3, "orders", order("reset", event_time=datetime(1970, 1, 1, tzinfo=UTC)), at(1)),
+    ]
+    assert delayed_periods(frame(spark, rows, STREAM_RECORD_SCHEMA), [ORDERS]).isEmpty()
+
+
+def test_each_mart_sees_late_events_by_its_own_rule(spark):
+    def ten_days_late(contract, row):
+        sent = raw(spark, contract, [row | {"batch_date": day(10)}], "batch_date date")
+        return silver_rows(sent, contract, carry=["batch_date"])
+
+    silver = {ORDERS: ten_days_late(ORDERS, order("a")), PAYMENTS: ten_days_late(PAYMENTS, payment("b"))}
+    assert values(lateness_in_days(silver), "mart", "dataset", "days_late", "refresh_sees_them") == [
+        ("fct_daily_sales", "orders", 10, False),
+        ("fct_order_fulfillment", "orders", 10, True),
+        ("fct_order_fulfillment", "payments", 10, True),
+    ]

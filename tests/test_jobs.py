@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,19 @@ from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from tests.comparing import values
-from tests.events import at, day, movement, order, payment, raw, return_, shipment, write_lines
+from tests.events import (
+    at,
+    day,
+    frame,
+    movement,
+    order,
+    payment,
+    raw,
+    record,
+    return_,
+    shipment,
+    write_lines,
+)
 from tillworks.contracts import BreakingChangeError, ContractError, Field, Registry
 from tillworks.contracts.shop import (
     INVENTORY_MOVEMENTS,
@@ -26,14 +40,28 @@ from tillworks.jobs import load
 from tillworks.jobs.backfill import backfill, load_days
 from tillworks.jobs.contract_changes import migrate, replay_quarantine
 from tillworks.jobs.daily import Outcome, run_day
-from tillworks.jobs.load import LOAD_AUDIT_TABLE, as_one_load, load_batch, load_files
-from tillworks.jobs.marts import publish_marts
+from tillworks.jobs.load import (
+    LOAD_AUDIT_TABLE,
+    as_one_load,
+    by_day,
+    load_batch,
+    load_files,
+    recorded_counts,
+)
+from tillworks.jobs.marts import StoredMart, publish_marts
+from tillworks.jobs.pauses import Pauses
+from tillworks.jobs.privacy_repair import PrivacyRepair, repair_personal_values
+from tillworks.jobs.sign_off import sign_off_backfill
 from tillworks.names import UnsafeNameError
 from tillworks.operators.reconcile import ReconciliationError, count_batches
 from tillworks.operators.standardize import silver_rows
+from tillworks.runtime import side_by_side
 from tillworks.sinks.quarantine import Quarantine
 from tillworks.sinks.silver import CatalogSilverTable, SilverTable
 from tillworks.sources.bronze import BronzeFolders
+from tillworks.sources.extracts import STREAM_RECORD_SCHEMA
+from tillworks.streaming.micro_batches import MicroBatch
+from tillworks.streaming.silver import SilverStream
 
 BUILDERS = {
     ORDERS: order,
@@ -109,6 +137,14 @@ def test_new_files_under_an_old_path_add_to_quarantine(spark, tmp_path):
     assert values(Quarantine(spark, held, ORDERS).read(), "event_id") == ["monday", "tuesday"]
 
 
+def test_a_rerun_after_a_late_file_doubles_no_reject(spark, tmp_path):
+    held = str(tmp_path / "quarantine")
+    for name in ("early", "late"):
+        inbox = write_lines(tmp_path / "in" / f"{name}.jsonl", [order(name, currency=None)] * 2)
+        load_files(spark, ORDERS, inbox, held, silver_path=str(tmp_path / "silver"))
+    assert values(Quarantine(spark, held, ORDERS).read(), "event_id") == ["early"] * 2 + ["late"] * 2
+
+
 @pytest.mark.parametrize("targets", [{}, {"target_table": "a", "silver_path": "b"}])
 def test_a_load_needs_exactly_one_target(spark, targets):
     with pytest.raises(ValueError, match="either a target table or a silver folder"):
@@ -121,12 +157,28 @@ def test_an_unsafe_target_is_refused_before_anything_is_read(spark):
 
 
 def test_a_catalog_table_is_created_from_the_contract(spark):
-    CatalogSilverTable(spark, "catalog_orders", ORDERS).create_if_absent()
+    CatalogSilverTable(spark, "catalog_orders", ORDERS).adopt_contract()
     columns = spark.catalog.listColumns("catalog_orders")
     assert {column.name for column in columns} == set(ORDERS.silver_schema.names)
     assert [column.name for column in columns if column.isPartition] == ["event_date"]
 
 
+def test_a_catalog_table_takes_an_optional_field_and_refuses_a_breaking_change(spark):
+    extended = ORDERS.with_field(Field("channel", "string"))
+    for contract in (ORDERS, extended):
+        CatalogSilverTable(spark, "growing_orders", contract).adopt_contract()
+    assert "channel" in spark.table("growing_orders").columns
+    with pytest.raises(BreakingChangeError):
+        CatalogSilverTable(spark, "growing_orders", ORDERS).adopt_contract()
+
+
+def test_files_merge_into_a_table_that_is_known_only_by_name(spark, tmp_path):
+    for status in ("CREATED", "PAID"):
+        inbox = write_lines(tmp_path / status / "part.jsonl", [order("a", order_status=status)])
+        load_files(spark, ORDERS, inbox, str(tmp_path / "held"), target_table="by_name.orders")
+        assert values(spark.newSession().table("by_name.orders"), "order_status") == [status]
+
+
 def test_a_catalog_merge_needs_a_table_format_that_supports_it(spark):
     table = CatalogSilverTable(spark, "default.plain_orders", ORDERS)
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
@@ -143,6 +195,15 @@ def test_nothing_is_written_unless_the_counts_reconcile(warehouse, monkeypatch):
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize("step", ["silver_rows_in_turn", "quarantine_rows"])
+def test_a_row_lost_on_its_way_to_a_table_stops_the_load(warehouse, monkeypatch, step):
+    whole = getattr(load, step)
+    monkeypatch.setattr(load, step, lambda *given: whole(*given).where("event_id = 'first'"))
+    with pytest.raises(ReconciliationError):
+        merge_rows(warehouse, ORDERS, SAMPLE)
+    assert not Path(warehouse.root).exists()
+
+
 def test_a_load_that_died_between_its_writes_is_completed_by_a_rerun(warehouse, monkeypatch):
     def outage(*_):
         raise ConnectionError
@@ -289,6 +350,96 @@ def test_a_replay_repairs_what_the_new_rules_allow(spark, warehouse):
     assert left[1][1] == ["currency:required"]
 
 
+@pytest.mark.parametrize("entry_point", ["files", "stream", "day"])
+def test_a_replay_by_day_finds_what_any_load_rejected(spark, bronze, warehouse, tmp_path, entry_point):
+    on_hold = {"order_status": "ON_HOLD"}
+    rows = [order("repaired", **on_hold), *[order("invalid", currency=None, **on_hold)] * 2]
+    folder = tmp_path / f"lake/bronze/dataset=orders/event_date={day(0)}"
+    inbox = write_lines(folder / "part.jsonl", rows)
+    if entry_point == "files":
+        held = warehouse.quarantine_path(ORDERS)
+        load_files(spark, ORDERS, inbox, held, target_table="silver.orders", warehouse=warehouse)
+    elif entry_point == "stream":
+        records = frame(spark, [record(0, "orders", row) for row in rows], STREAM_RECORD_SCHEMA)
+        SilverStream(warehouse, [ORDERS]).apply(MicroBatch(records, "a", 0))
+    else:
+        load_days(bronze, warehouse, [day(0)], [ORDERS])
+    merge_rows(warehouse, ORDERS, [order("repaired", store_id=None)], "another-day")
+
+    widened = ORDERS.allowing("order_status", "ON_HOLD")
+    replay_quarantine(by_day(bronze.batches(widened, [day(0)])), warehouse, widened)
+    assert values(warehouse.silver(widened).read(), "event_id") == ["repaired"]
+    assert values(warehouse.quarantine(widened).read(), "event_id", "dq_errors") == [
+        *[("invalid", ["currency:required"])] * 2,
+        ("repaired", ["store_id:required"]),
+    ]
+    assert values(recorded_counts(warehouse), "input_rows", "quarantined_rows") == [(3, 3)]
+
+
+def test_a_backfill_beside_the_daily_load_equals_running_them_in_turn(spark, bronze, land, warehouse):
+    for number in (0, 1):
+        newer = payment("both", amount=Decimal(number), ingested_at=at(number))
+        land(PAYMENTS, number, [newer, payment(f"only-{number}"), payment(None)])
+    side_by_side(spark, lambda each: load_days(bronze, warehouse, [day(each)], [PAYMENTS]), (0, 1))
+    silver = values(warehouse.silver(PAYMENTS).read(), "event_id", "amount")
+    assert silver == [("both", 1), ("only-0", 90), ("only-1", 90)]
+    for table in (warehouse.quarantine(PAYMENTS).read(), recorded_counts(warehouse)):
+        assert values(table, "load_id") == [str(day(0)), str(day(1))]
+
+
+def test_a_mart_catches_up_after_a_pause_longer_than_its_look_back(bronze, land, warehouse):
+    def run(number):
+        land(ORDERS, number, [order(f"of-{number}", event_time=at(number))])
+        bronze.mark_ready(day(number), at(number + 1))
+        return run_day(bronze, warehouse, day(number), [ORDERS], *[at(number + 1, 1)] * 2).outcome
+
+    run(0)
+    Pauses(warehouse).pause("orders")
+    assert [run(number) for number in (1, 2, 9)] == [Outcome.ALL_PAUSED] * 3
+    assert [len(Pauses(warehouse).resume(bronze, ORDERS, at(10, 12))) for _ in range(2)] == [3, 0]
+    assert run(10) == Outcome.PUBLISHED
+    sales = warehouse.table("marts.fct_daily_sales").read()
+    assert values(sales, "order_date") == [day(number) for number in (0, 1, 2, 9, 10)]
+    assert list(Pauses(warehouse).marts_behind) == ["fct_order_fulfillment"]
+
+
+def test_a_sign_off_that_stopped_restates_the_date_that_an_event_left(
+    bronze, land, warehouse, monkeypatch
+):
+    def outage(*_):
+        raise ConnectionError
+
+    history = [order("moved", event_time=at(-20)), order("stays", event_time=at(-9))]
+    merge_rows(warehouse, ORDERS, history)
+    publish_marts(warehouse, warehouse.read_silver([ORDERS]), at(1))
+    land(ORDERS, 0, [order("moved", ingested_at=at(1))])
+    bronze.mark_ready(day(0), at(1))
+    sign_off = partial(sign_off_backfill, bronze, warehouse, day(0), day(0), None, [ORDERS])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StoredMart, "restate_affected", outage)
+        sign_off(at(30), at(30))
+
+    result = sign_off(at(30), at(30))
+    sales = warehouse.table("marts.fct_daily_sales").read()
+    assert values(sales, "order_date", "refreshed_at") == [(day(-9), at(1)), (day(0), at(30))]
+    assert result.signed
+    assert values(result.checks.where("check_name = 'tests'"), "checked", "total") == [(1, 90)]
+
+
+def test_a_privacy_repair_hashes_once_and_names_the_tainted_versions(spark, warehouse):
+    proper = hashlib.sha256(b"buyer@example.com").hexdigest()
+    # Made-up leftovers of a faulty loader.
+    stored = {"cut": proper[:20], "fine": proper, "raw": " Buyer@example.com", "up": proper.upper()}
+    rows = silver_rows(raw(spark, ORDERS, map(order, stored)), ORDERS, at())
+    silver = warehouse.silver(ORDERS)
+    leaked = rows.withColumn("customer_email", F.col("event_id"))
+    silver.replace(leaked.replace(stored, subset="customer_email"))
+    for _ in range(2):
+        assert repair_personal_values(silver) == PrivacyRepair(True, [0])
+    assert silver.table.version().number == 1
+    assert values(silver.read(), "customer_email") == [None, proper, proper, proper]
+
+
 def test_a_table_follows_compatible_changes_and_refuses_the_way_back(warehouse):
     original = INVENTORY_MOVEMENTS
     merge_rows(warehouse, original, [movement("old"), movement(None)])

@@ -76,21 +76,9 @@ def test_a_lookup_is_broadcast_only_if_it_was_measured_to_fit(spark, request):
     assert "Broadcast" not in plan_of(Lookup(keys, ["id"]).join(spark.range(99), "left_semi"))
 
 
-@pytest.mark.parametrize(("most_bytes", "most_strays"), [(8000, 0.005), (2000, 0.4), (1000, 1)])
-def test_keys_too_many_to_broadcast_still_sift_a_table(spark, most_bytes, most_strays):
-    table = spark.range(50_000).select(F.concat(F.lit("event-"), "id").alias("key"), "id")
-    with settings_changed(spark, {BROADCAST_BYTES_SETTING: most_bytes}):
-        batch = Lookup(table.where("id < 2000").select("key"), ["key"])
-    passed = values(batch.sift(table), "id")
-    assert not batch.is_small
-    assert passed[:2000] == list(range(2000))
-    assert len(passed) - 2000 <= 48_000 * most_strays
-    assert "hashpartitioning" not in plan_of(batch.sift(table)).partition("ExistingRDD")[0]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("size_type", ["int", "long"])
-def test_a_sifted_join_equals_the_plain_one(spark, how, size_type):
+def test_a_join_to_a_large_lookup_equals_the_plain_one(spark, how, size_type):
     keys = [*skewed_keys(240, random.Random(7)), None]
     rows = literal_frame(spark, [(key, len(key or "")) for key in keys], "key string, size int")
     lookup = rows.where("key NOT LIKE '%1'").groupBy("key", F.col("size").cast(size_type)).count()

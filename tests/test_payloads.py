@@ -38,6 +38,22 @@ def test_a_mistyped_field_is_null_and_spares_its_neighbours(spark):
     ]
 
 
+def test_values_that_would_have_to_be_guessed_are_lost_and_reported(spark):
+    payloads = [
+        as_json(return_("comma", refund_amount="12,50")),
+        as_json(return_("millis", event_time=1741000000000)),
+        as_json(return_("plain", refund_amount="12.50", extra={"event_time": 5})),
+    ]
+    sent = records(spark, "returns", payloads)
+    assert values(parse_payloads(sent, RETURNS), "event_id", "event_time", "refund_amount") == [
+        ("comma", at(hours=8), None),
+        ("millis", None, 20),
+        ("plain", at(hours=8), Decimal("12.50")),
+    ]
+    assert values(lost_values(sent, [RETURNS]), "field_name") == ["event_time", "refund_amount"]
+    assert values(parse_payloads(sent, RETURNS, strict=True), "event_id") == [None, None, "plain"]
+
+
 def test_text_that_is_no_object_gives_all_nulls(spark):
     payloads = ["not json", as_json(return_("cut"))[:-20], "42", "null", "{'sku': 'A'}"]
     parsed = parse_payloads(records(spark, "returns", payloads), RETURNS)
@@ -60,7 +76,7 @@ def test_a_record_is_parsed_by_its_own_contract_only(spark):
 def test_every_line_of_a_file_gives_one_row(spark, tmp_path):
     lines = [order("a"), "{broken", f"[{as_json(order('b'))}, {as_json(order('c'))}]", "  "]
     folder = write_lines(tmp_path / "in" / "part.jsonl", lines)
-    assert values(read_raw(spark, ORDERS, [folder]), "event_id") == [None, None, "a"]
+    assert values(read_raw(spark, ORDERS, [folder]), "event_id") == [None, None, None, "a"]
 
 
 def test_lost_values_tell_which_losses_go_unnoticed(spark):

@@ -78,8 +78,8 @@ def test_no_query_goes_unchecked():
 
 def test_expiry_frees_space_and_keeps_the_last_versions_readable(spark, data_root):
     versions = QUERIES["snapshot_expiry"](spark, str(data_root / "sf0.001"))
-    ((freed_bytes, row_count),) = values(versions.where("NOT retained"), "freed_bytes", "row_count")
-    assert freed_bytes > 0 and row_count is None
+    ((freed, row_count),) = values(versions.where("NOT retained"), "unused_bytes", "row_count")
+    assert freed > 0 and row_count is None
     assert all(values(versions.where("retained"), "row_count"))
 
 

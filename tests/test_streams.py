@@ -21,7 +21,7 @@ from tillworks.sinks.table import VersionedTable
 from tillworks.sources.extracts import STREAM_RECORD_SCHEMA
 from tillworks.sources.replay import replay_as_stream
 from tillworks.streaming import monitors
-from tillworks.streaming.duplicates import DistinctDeliveries, LatestDeliveries, drop_recent_copies
+from tillworks.streaming.duplicates import DistinctDeliveries, LatestDeliveries
 from tillworks.streaming.inventory import LiveInventory
 from tillworks.streaming.landing import land_records, read_landed
 from tillworks.streaming.matching import PaymentMatcher
@@ -118,7 +118,7 @@ def test_a_retry_does_not_quarantine_its_rows_again(spark, warehouse, monkeypatc
     stream = SilverStream(warehouse, [ORDERS])
     batch = MicroBatch(frame(spark, [record(1, "orders", "cut off")], STREAM_RECORD_SCHEMA), "a", 0)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("tillworks.streaming.silver.counts_frame", outage)
+        patch.setattr("tillworks.streaming.silver.audit_rows", outage)
         stream.apply(batch)
     stream.apply(batch)
     assert warehouse.quarantine(ORDERS).read().count() == 1
@@ -170,24 +170,23 @@ def test_arrivals_count_once_however_late(warehouse, feed, catch_up_despite_cras
     ]
 
 
-@pytest.mark.usefixtures("either_size")
-def test_copies_are_dropped_while_corrections_pass(warehouse, feed, catch_up_despite_crash):
+def test_copies_are_dropped_while_corrections_pass(warehouse, feed):
+    class Dying(DistinctDeliveries):
+        def apply(self, batch):
+            super().apply(batch)
+            raise ConnectionError("made-up outage")
+
     payments, sink = feed(PAYMENTS.read_schema), DistinctDeliveries(warehouse, PAYMENTS)
     payments.send(payment("a"), payment("a"), payment("far-ahead", event_time=at(400)), {})
     sink.start(payments.stream).awaitTermination()
     payments.send(payment("a"), payment("a", amount=Decimal("1.00")))
-    catch_up_despite_crash(lambda: DistinctDeliveries(warehouse, PAYMENTS).start(payments.stream))
+    with pytest.raises(StreamingQueryException, match="outage"):
+        Dying(warehouse, PAYMENTS).start(payments.stream).awaitTermination()
+    files = set(sink.read().inputFiles())
+    payments.send(payment("a"), payment("a", amount=Decimal("1.00")))
+    sink.start(payments.stream).awaitTermination()
     assert values(sink.read(), "event_id", "amount") == [("a", 1), ("a", 90), ("far-ahead", 90)]
-
-
-def test_recent_copies_can_be_dropped_with_bounded_state(spark, feed, tmp_path):
-    payments, kept = feed(PAYMENTS.read_schema), str(tmp_path / "kept")
-    for rows in ([payment("a")] * 2, [payment("a"), payment("a", ingested_at=at(hours=10))]):
-        payments.send(*rows)
-        writer = drop_recent_copies(payments.stream, PAYMENTS, "1 day").writeStream
-        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{kept}-progress")
-        writer.start(kept, "parquet").awaitTermination()
-    assert values(spark.read.parquet(kept), "ingested_at") == [at(hours=9), at(hours=10)]
+    assert set(sink.read().inputFiles()) == files
 
 
 def test_an_old_retry_changes_only_the_count(warehouse, feed, catch_up_despite_crash):
@@ -223,6 +222,19 @@ def test_a_corrected_movement_is_taken_back(warehouse, feed, catch_up_despite_cr
     ]
 
 
+def test_the_mart_rows_written_follow_the_batch_until_they_are_folded(spark, warehouse, feed):
+    movements, inventory = feed(INVENTORY_MOVEMENTS.read_schema), LiveInventory(warehouse)
+    whole_day = [movement(f"m{n}", sku=f"SKU-{n}") for n in range(50)]
+    stored_rows = []
+    with settings_changed(spark, {COMPACT_EVERY_SETTING: 3}):
+        for rows in (whole_day, [movement("new"), whole_day[7]], [movement("m1", quantity_delta=4)]):
+            movements.send(*rows)
+            inventory.start(movements.stream).awaitTermination()
+            stored_rows.append(inventory.mart.read().count())
+    assert stored_rows == [50, 51, 50]
+    assert values(inventory.read().where("sku = 'SKU-1'")) == [(day(0), "ST-1", "SKU-1", 3, 2)]
+
+
 def test_a_late_capture_confirms_a_notice_across_midnight(warehouse, feed, catch_up_despite_crash):
     orders, payments = feed(ORDERS.read_schema), feed(PAYMENTS.read_schema)
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of, values
+from tests.comparing import plan_of, rows_shuffled, values
 from tests.conftest import settings_changed
 from tests.events import at, day
 from tillworks.files import OwnFolders
@@ -19,14 +23,20 @@ from tillworks.jobs.maintenance import (
     compact,
     data_files,
     expire_versions,
+    remove_own_files,
     roll_back,
     unused_files,
 )
 from tillworks.names import UnsafeNameError
 from tillworks.operators.frames import literal_frame
-from tillworks.operators.lookup import BROADCAST_BYTES_SETTING
 from tillworks.operators.upsert import upsert
-from tillworks.sinks.table import ConcurrentWriteError, SchemaMismatchError, UnknownVersionError
+from tillworks.sinks.keys import KEY_BUCKETS_SETTING
+from tillworks.sinks.table import (
+    ConcurrentWriteError,
+    SchemaMismatchError,
+    UnknownVersionError,
+    VersionedTable,
+)
 from tillworks.sinks.writes import delete_insert, merge
 
 SCHEMA = "id string, seq int, note string, day date"
@@ -80,13 +90,39 @@ def test_random_merges_leave_what_a_dictionary_would(table, rows):
     assert values(table.read()) == sorted(expected.values())
 
 
-def test_a_batch_too_large_to_broadcast_merges_through_its_key_filter(spark, table, rows):
-    table.replace(rows(*((f"k{n}", 1, "stored", day(n % 3)) for n in range(600))))
-    batch = rows(*((f"k{n}", n % 3, "incoming", day(4)) for n in range(500, 700)))
-    expected = values(upsert(table.read(), batch, ["id"], ["seq"]))
-    with settings_changed(spark, {BROADCAST_BYTES_SETTING: 250}):
-        merge(table, batch, ["id"], ["seq"])
-    assert values(table.read()) == expected
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_merge_shuffles_no_more_when_the_history_is_ten_times_longer(spark, warehouse, rows):
+    batch = rows(*((f"k{n}", n % 3, "incoming", day(40)) for n in range(-50, 50)))
+    shuffled = []
+    for days in (2, 20):
+        table = warehouse.table(f"test.days_{days}", ["day"])
+        table.replace(rows(*((f"k{n}", 1, "stored", day(n // 200)) for n in range(200 * days))))
+        merge(table, rows(("yesterday", 1, "stored", day(39))), ["id"], ["seq"])
+        expected = values(upsert(table.read(), batch, ["id"], ["seq"]))
+        shuffled.append(rows_shuffled(spark, partial(merge, table, batch, ["id"], ["seq"])))
+        assert values(table.read()) == expected
+    assert 0 < shuffled[0] == shuffled[1] < 1000
+
+
+def test_new_keys_are_merged_without_opening_older_files(table, rows):
+    (old,) = files_of(table, table.replace(rows(("a", 1, "", day(0)))))
+    merge(table, rows(("b", 1, "", day(1))), ["id"], ["seq"])
+    # Made-up damage, on which any reader of the old file would fail.
+    Path(table.data.child(old)).write_text("damaged")
+    merge(table, rows(("a", 0, "too old", day(1)), ("c", 1, "", day(1))), ["id"], ["seq"])
+    assert values(table.read().where(F.col("day") == day(1)), "id") == ["b", "c"]
+
+
+def test_merges_stay_right_after_a_rollback_a_compaction_and_new_buckets(spark, table, rows):
+    good = scatter(table, rows(*((f"k{n}", 1, "old", day(0)) for n in range(9))), writers=3)
+    for seq in (8, 9):
+        merge(table, rows(("k0", seq, "undone", day(0))), ["id"], ["seq"])
+    roll_back(table, good.number)
+    merge(table, rows(("k0", 2, "new", day(1))), ["id"], ["seq"])
+    compact(table)
+    with settings_changed(spark, {KEY_BUCKETS_SETTING: 3}):
+        merge(table, rows(("k0", 1, "stale", day(0)), ("k1", 2, "new", day(1))), ["id"], ["seq"])
+    assert values(table.read(), "note") == ["new"] * 2 + ["old"] * 7
 
 
 def test_a_merge_rewrites_only_the_file_that_loses_a_row(table, rows):
@@ -133,6 +169,45 @@ def test_the_slower_of_two_writers_is_refused(warehouse, table, rows):
     assert values(table.read(), "id") == ["first"]
 
 
+def test_of_two_simultaneous_commits_exactly_one_wins(warehouse, table):
+    together = Barrier(2)
+
+    def contend(name, base):
+        together.wait()
+        with suppress(ConcurrentWriteError):
+            return warehouse.table("test.rows").commit(base, name).operation
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(200):
+            outcomes = pool.map(contend, "ab", [table.create_if_absent(SCHEMA)] * 2)
+            assert list(filter(None, outcomes)) == [table.version().operation]
+
+
+def test_a_plain_read_of_the_folder_fails_rather_than_mix_versions(spark, table, rows):
+    for seq in (1, 2):
+        table.replace(rows(("a", seq, "", day(0))))
+    for reader in (spark.read, spark.read.schema(SCHEMA)):
+        with pytest.raises(Exception, match="NOT_PLAIN_PARQUET"):
+            reader.parquet(table.path).collect()
+
+
+def test_a_catalog_name_shows_the_current_version_to_another_session(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path / "it's named"), ["day"], "shown.rows")
+    reader = spark.newSession()
+    first = scatter(table, rows(*((f"k{n}", 1, "", [day(0), None][n % 2]) for n in range(20))), 3)
+    unaware = VersionedTable(spark, table.path)
+    changes = [
+        lambda: merge(unaware, rows(("k0", 2, "moved", day(5))), ["id"], ["seq"]),
+        lambda: delete_insert(unaware, rows(("k1", 2, "", None)).withColumn("more", F.lit(1)), ["id"]),
+        lambda: roll_back(unaware, first.number),
+    ]
+    for change in changes:
+        change()
+        assert values(reader.table("shown.rows")) == values(table.read())
+    with pytest.raises(ValueError, match="is taken"):
+        VersionedTable(spark, str(tmp_path / "other"), name="shown.rows").create_if_absent(SCHEMA)
+
+
 def test_a_merge_that_is_overtaken_starts_over_from_the_winner(warehouse, table, rows, monkeypatch):
     table.replace(rows(("a", 1, "stored", day(0))))
     rivals, stage = [rows(("a", 3, "rival", day(1)))], table.stage
@@ -230,7 +305,8 @@ def test_expiry_frees_exactly_the_files_that_no_kept_version_uses(table, rows):
     contents = [values(table.read(version)) for version in kept]
     needed = set().union(*(files_of(table, version) for version in kept))
 
-    assert sum(gone.freed_bytes for gone in expire_versions(table, keep_last=2)) > 0
+    expire_versions(table, keep_last=2)
+    assert remove_own_files(table, unused_files(table, datetime.now(UTC))) > 0
     data = Path(table.data.path)
     assert {str(file.relative_to(data)) for file in data.rglob("part-*")} == needed
     assert [values(table.read(table.version(version.number))) for version in kept] == contents
@@ -238,20 +314,32 @@ def test_expiry_frees_exactly_the_files_that_no_kept_version_uses(table, rows):
         roll_back(table, kept[0].number - 1)
 
 
+def test_a_second_expiry_changes_nothing(table, rows):
+    for seq in (1, 2, 3):
+        table.replace(rows(("a", seq, "", day(0))))
+    assert [len(expire_versions(table, keep_last=2)) for _ in range(2)] == [1, 0]
+    roll_back(table, 1)
+    assert values(table.read(), "seq") == [2]
+
+
 def test_expiry_only_lists_the_files_of_other_runs(warehouse, table, rows):
     for seq in (1, 2):
         table.replace(rows(("a", seq, "", day(0))))
-    (gone,) = expire_versions(warehouse.table("test.rows"), keep_last=1)
-    assert gone.freed_bytes == 0
-    assert [Path(file).is_file() for file in gone.left_for_cleanup] == [True]
+    reopened = warehouse.table("test.rows")
+    (gone,) = expire_versions(reopened, keep_last=1)
+    unused = unused_files(reopened, datetime.now(UTC))
+    assert remove_own_files(reopened, unused) == 0
+    (file,) = (Path(table.data.child(name)) for name in files_of(table, gone))
+    assert values(unused) == [(f"file:{file}", file.stat().st_size)]
 
 
 def test_the_files_of_a_dead_job_are_listed_once_they_are_old(table, rows):
     for seq in (1, 2):
         table.replace(rows(("a", seq, "", day(0))))
-    abandoned = table.files_in(table.stage(rows(("a", 3, "", day(0))), ["day", "seq"]))
-    assert unused_files(table, datetime.now(UTC)) == [table.data.child(abandoned[0])]
-    assert unused_files(table, at()) == []
+    (abandoned,) = table.files_in(table.stage(rows(("a", 3, "", day(0))), ["day", "seq"]))
+    listed = values(unused_files(table, datetime.now(UTC)), "path")
+    assert listed == [f"file:{table.data.child(abandoned)}"]
+    assert unused_files(table, at()).isEmpty()
 
 
 def test_a_folder_that_was_not_handed_out_cannot_be_removed(spark, tmp_path):

@@ -24,9 +24,13 @@ from tillworks.contracts.shop import SHOP_CONTRACTS
 from tillworks.jobs import backfill as backfills, contract_changes
 from tillworks.jobs.daily import Outcome, run_day
 from tillworks.jobs.load import load_files
+from tillworks.jobs.pauses import Pauses
+from tillworks.jobs.sign_off import sign_off_backfill
 from tillworks.sources.bronze import BronzeFolders
 from tillworks.sources.raw import RAW_FORMATS
 
+MANIFEST = option("--manifest", help="a Parquet table of the files that producers say they sent")
+
 
 @command(
     CONTRACT,
@@ -37,7 +41,7 @@ from tillworks.sources.raw import RAW_FORMATS
         option("--target-table", help="merge into this table"),
         option("--silver-path", help="replace the table in this folder"),
     ),
-    option("--warehouse", dest="root", help="look the target table up here, not in the catalog"),
+    option("--warehouse", dest="root", help="where the target table and the audit table lie"),
     option("--strict", action="store_true", help="reject mistyped optional fields too"),
     option("--load-id", help="the batch's name in quarantine"),
 )
@@ -95,14 +99,36 @@ def backfill(call: Call) -> None:
     call.deliver(days)
 
 
-@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CONTRACT, FIRST, LAST)
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACTS, FIRST, LAST, MANIFEST)
+def sign_off(call: Call) -> int:
+    """Backfill a range, restate what it affects in the marts, and check the outcome."""
+    manifest = call.spark.read.parquet(call.manifest).distinct() if call.manifest else None
+    days = (call.first, call.last)
+    result = sign_off_backfill(call.bronze, call.warehouse, *days, manifest, call.contracts)
+    return call.conclude(result.checks, "NOT passed")
+
+
+@command(WAREHOUSE, CONTRACT)
+def pause(call: Call) -> None:
+    """Leave a dataset, and the marts that read it, out of the daily runs."""
+    Pauses(call.warehouse).pause(call.contract.dataset)
+
+
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACT)
+def resume(call: Call) -> None:
+    """Load the days that a paused dataset missed, and end its pause."""
+    for counts in Pauses(call.warehouse).resume(call.bronze, call.contract):
+        print(counts.json_line())
+
+
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACT, FIRST, LAST)
 def replay(call: Call) -> None:
     """Load quarantined events again under an updated contract."""
     raw = call.ready_batches(call.contract)
     call.deliver(contract_changes.replay_quarantine(raw, call.warehouse, call.contract))
 
 
-@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CONTRACT, FIRST, LAST)
+@command(BRONZE, BRONZE_FORMAT, WAREHOUSE, CATALOG, CONTRACT, FIRST, LAST)
 def migrate(call: Call) -> None:
     """Backfill the tables of a new contract version."""
     raw, registry = call.ready_batches(call.contract), Registry(SHOP_CONTRACTS)

@@ -10,6 +10,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Datasets, Registry, read_contract
 from tillworks.contracts.shop import SHOP_CONTRACTS
@@ -48,7 +49,11 @@ def one_of(*options: Option) -> Option:
 
 
 WAREHOUSE = option("--warehouse", dest="root", required=True, help="root folder of the tables")
-CATALOG = option("--catalog", help="keep silver in this catalog namespace, not in the warehouse")
+CATALOG = together(
+    option("--catalog", help="the catalog schema of the silver tables"),
+    option("--staging", help="the catalog schema in which to publish the staging views"),
+    option("--analytics", help="the catalog schema in which to publish the marts"),
+)
 BRONZE = option("--bronze", dest="lake", required=True, help="folder of bronze/ and manifests/")
 BRONZE_FORMAT = option("--format", choices=[*RAW_FORMATS, LANDED_FORMAT], default="json")
 CONTRACT = option("--contract", dest="source", required=True, help="a file, or a dataset's name")
@@ -67,6 +72,8 @@ class Call(argparse.Namespace):
     """The parsed arguments of one command. Spark is started only if the command needs it."""
 
     catalog: str | None = None
+    staging: str | None = None
+    analytics: str | None = None
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -82,8 +89,8 @@ class Call(argparse.Namespace):
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """What `--warehouse` and `--catalog` name."""
-        return Warehouse(self.spark, self.root, self.catalog)
+        """What `--warehouse` and the catalog options name."""
+        return Warehouse(self.spark, self.root, self.catalog, self.staging, self.analytics)
 
     @cached_property
     def table(self) -> VersionedTable:
@@ -123,17 +130,21 @@ class Call(argparse.Namespace):
         return by_day(self.bronze.batches(contract, days))
 
     def deliver(self, result: DataFrame) -> None:
-        """Write `result` to `--output`, or print its first rows."""
+        """Write `result` to `--output`, or print its first rows and how many it has."""
         if self.output:
             result.write.parquet(self.output)
-        else:
+            return
+        with cached(result):
             result.show(PRINTED_ROWS, truncate=False)
+            print(f"{result.count()} rows in all")
 
     def conclude(self, result: DataFrame, failure: str) -> int:
-        """Deliver a check's `result`, and return status 1 if any row meets `failure`."""
+        """Deliver a check's `result`, with the rows that meet `failure` first; 1 if there are any."""
         with cached(result):
-            self.deliver(result)
-            return int(not result.where(failure).isEmpty())
+            failing = result.where(failure).count()
+            self.deliver(result.orderBy(F.expr(failure).desc()))
+        print(f"{failing} failing rows")
+        return int(failing > 0)
 
 
 @dataclass(frozen=True)

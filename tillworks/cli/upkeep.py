@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from tillworks.cli.options import TABLE, Call, command, option
+import json
+
+from tillworks.cli.options import CATALOG, CONTRACT, TABLE, WAREHOUSE, Call, command, option
 from tillworks.functions.times import HOUR
 from tillworks.jobs import maintenance
+from tillworks.jobs.privacy_repair import repair_personal_values
 
 
 @command(TABLE)
@@ -28,14 +31,21 @@ def rollback(call: Call) -> None:
 
 @command(TABLE, option("--keep-last", type=int, required=True))
 def expire(call: Call) -> None:
-    """Give up old versions of a table, and list the files that can then be cleaned up."""
-    for expired in maintenance.expire_versions(call.table, call.keep_last):
-        for file in expired.left_for_cleanup:
-            print(file)
+    """Give up old versions of a table, and list the files that only those used."""
+    expired = maintenance.expire_versions(call.table, call.keep_last)
+    files = maintenance.stored_files(call.table, [*expired, *call.table.history()])
+    call.deliver(files.where(files.last_version < call.table.version().oldest_kept))
 
 
 @command(TABLE, option("--hours", type=float, default=72, help="the least age of a listed file"))
 def unused(call: Call) -> None:
     """List the old files that no version of a table uses."""
-    for file in maintenance.unused_files(call.table, call.now - call.hours * HOUR):
-        print(file)
+    call.deliver(maintenance.unused_files(call.table, call.now - call.hours * HOUR))
+
+
+@command(WAREHOUSE, CATALOG, CONTRACT)
+def repair_privacy(call: Call) -> int:
+    """Hash the personal values that a silver table holds unhashed."""
+    repair = repair_personal_values(call.warehouse.silver(call.contract))
+    print(json.dumps(vars(repair)))
+    return int(not repair.passed)

@@ -37,7 +37,8 @@ LINEAGE_FIELDS = (
     T.StructField("contract_version", T.IntegerType()),
     T.StructField("processed_at", T.TimestampType()),
 )
-RESERVED_NAMES = {field.name for field in LINEAGE_FIELDS} | {"dq_errors", "dq_status", "load_id"}
+QUARANTINE_NAMES = ("dq_errors", "dq_status", "load_id", "source_file")
+RESERVED_NAMES = {*(field.name for field in LINEAGE_FIELDS), *QUARANTINE_NAMES}
 
 
 class ContractError(ValueError):

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The session setting by which a user promises that no two jobs change one table at once.
+SINGLE_WRITER_SETTING = "spark.tillworks.singleWriter"
+
+# The file systems on which a rename is atomic and refuses a name that exists.
+EXCLUSIVE_RENAME_SCHEMES = {"abfs", "abfss", "hdfs", "swebhdfs", "webhdfs"}
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,10 +39,6 @@ class Folder:
         paths = (matches[index].getPath().toString() for index in range(len(matches)))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored in or below `name`."""
-        return self._system.getContentSummary(self._locate(name)).getLength()
-
     def modified_at(self, name: str) -> datetime:
         """When `name` was last written."""
         millis = self._system.getFileStatus(self._locate(name)).getModificationTime()
@@ -49,7 +53,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole. Raises `FileExistsError` if the name is taken."""
+        """Make a small file appear whole. Raises `FileExistsError` if the name is taken.
+
+        Of several jobs that try at once, exactly one succeeds. Storage that cannot promise this
+        is refused, unless the session declares that there is only one writer.
+        """
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
@@ -57,9 +65,24 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        try:
+            self._claim(draft, target)
+        finally:
             self._system.delete(draft, False)
-            raise FileExistsError(self.child(name))
+
+    def _claim(self, draft, target) -> None:
+        real = self._system.resolvePath(draft).toUri()
+        is_alone = self._spark.conf.get(SINGLE_WRITER_SETTING, "false").lower() == "true"
+        if real.getScheme() == "file" and not is_alone:
+            # A local rename would overwrite. A hard link fails if the name exists.
+            os.link(real.getPath(), os.path.join(os.path.dirname(real.getPath()), target.getName()))
+        elif real.getScheme() not in EXCLUSIVE_RENAME_SCHEMES and not is_alone:
+            raise RuntimeError(
+                f"{self.path} cannot tell two writers apart; "
+                f"set {SINGLE_WRITER_SETTING}=true if only one job writes there at a time"
+            )
+        elif self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(target.toString())
 
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import date
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tillworks.operators.reconcile import BatchCounts
 from tillworks.operators.standardize import ProcessedAt
 from tillworks.plans.current_state import dataset_name
 from tillworks.runtime import cached, side_by_side
+from tillworks.sinks.table import Gate
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.bronze import Bronze
 
@@ -35,27 +38,77 @@ def load_days(
     contracts: Sequence[Contract] = SHOP_CONTRACTS,
     processed_at: ProcessedAt = None,
     at_once: int = DATASETS_AT_ONCE,
+    gate: Gate | None = None,
 ) -> list[BatchCounts]:
     """Merge each dataset's batches of `days` in date order, and audit their counts.
 
     Datasets are independent: one that fails doesn't keep the others from being loaded and audited.
+    Each merge passes `gate` just before it is published.
     """
     loaded: dict[Contract, list[BatchCounts]] = {}
 
     def load(contract: Contract) -> None:
         raw = by_day(bronze.batches(contract, days))
-        silver, quarantine = warehouse.silver_target(contract), warehouse.quarantine(contract)
+        merge = partial(warehouse.silver_target(contract).merge, gate=gate)
+        quarantine = warehouse.quarantine(contract)
         with cached(raw) if bronze.is_text else nullcontext():
-            loaded[contract] = load_batches(raw, contract, silver.merge, quarantine, processed_at)
+            loaded[contract] = load_batches(raw, contract, merge, quarantine, processed_at)
 
     try:
         side_by_side(warehouse.spark, load, contracts, at_once)
     finally:
         counts = [batch for contract in contracts for batch in loaded.get(contract, ())]
-        record_counts(warehouse, counts)
+        record_counts(warehouse, counts, processed_at)
     return counts
 
 
+def load_in_turn(
+    bronze: Bronze,
+    warehouse: Warehouse,
+    days: Sequence[date],
+    contracts: Sequence[Contract] = SHOP_CONTRACTS,
+    processed_at: ProcessedAt = None,
+    at_once: int = DATASETS_AT_ONCE,
+) -> list[BatchCounts]:
+    """`load_days` for any number of days, a few at a time."""
+    loaded = []
+    for start in range(0, len(days), DAYS_PER_MERGE):
+        part = days[start : start + DAYS_PER_MERGE]
+        loaded += load_days(bronze, warehouse, part, contracts, processed_at, at_once)
+    return loaded
+
+
+def load_beside_backfill(
+    bronze: Bronze,
+    warehouse: Warehouse,
+    contract: Contract,
+    day: date,
+    past_days: Sequence[date],
+    processed_at: ProcessedAt = None,
+) -> list[BatchCounts]:
+    """Load a dataset's `day` and its `past_days` at the same time; the day has right of way.
+
+    Both prepare their merge from the same table. The day publishes first, so it never has to
+    start over, and the backfill then merges again on top of it. Unmarked days are skipped.
+    """
+    backfill_prepared, day_finished = Event(), Event()
+
+    def give_way() -> None:
+        backfill_prepared.set()
+        day_finished.wait()
+
+    def load(days: Sequence[date], gate: Gate, ended: Event) -> list[BatchCounts]:
+        try:
+            ready = bronze.ready_days(days)
+            return load_days(bronze, warehouse, ready, [contract], processed_at, gate=gate)
+        finally:
+            ended.set()
+
+    loads = [([day], backfill_prepared.wait, day_finished), (past_days, give_way, backfill_prepared)]
+    daily, past = side_by_side(warehouse.spark, lambda each: load(*each), loads)
+    return [*past, *daily]
+
+
 def backfill(
     bronze: Bronze,
     warehouse: Warehouse,
@@ -72,10 +125,7 @@ def backfill(
     """
     days = days_from(first, last)
     ready = bronze.ready_days(days)
-    loaded = []
-    for start in range(0, len(ready), DAYS_PER_MERGE):
-        part = ready[start : start + DAYS_PER_MERGE]
-        loaded += load_days(bronze, warehouse, part, contracts, processed_at, at_once)
+    loaded = load_in_turn(bronze, warehouse, ready, contracts, processed_at, at_once)
 
     found = {(batch.dataset, batch.load_id): batch for batch in loaded}
     requested = [(contract.dataset, str(day)) for contract in contracts for day in days]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tillworks.contracts import Contract, Registry
 from tillworks.functions.privacy import protected
-from tillworks.jobs.load import load_batches, reconciled_counts
+from tillworks.jobs.load import load_batches, reconciled, record_counts
 from tillworks.operators.frames import stack
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.reconcile import BatchCounts
-from tillworks.operators.standardize import ProcessedAt, quarantine_rows, silver_rows_in_turn
+from tillworks.operators.standardize import ProcessedAt, assess
 from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
 
@@ -21,30 +24,56 @@ def replay_quarantine(
 ) -> DataFrame:
     """Load the quarantined events again, under a compatible update of their contract.
 
-    `raw` is bronze with the `load_id` that each row was first loaded under. Rows are taken from
-    there because quarantine holds hashed values, which must not be hashed twice. Repaired rows
-    leave quarantine. Rows that still fail stay, as do rows without an event id and rows of loads
-    that `raw` doesn't cover.
+    `raw` is bronze with a `load_id` for each batch. Rows are taken from there because quarantine
+    holds hashed values, which must not be hashed twice. They are recognised in quarantine by their
+    content, under whichever load a file, a stream or a daily run filed them. Repaired rows leave,
+    and rows that still fail stay with their new errors. Rows without an event id and rows that
+    `raw` doesn't hold stay as they are.
 
     Returns a row per quarantined event: its `outcome`, its silver fields and `invalid_rows_left`.
     """
-    silver, quarantine = warehouse.silver(contract), warehouse.quarantine(contract)
+    silver, quarantine = warehouse.silver_target(contract), warehouse.quarantine(contract)
     silver.adopt_contract()
-    before, held = silver.read(), quarantine.read()
-    event = F.col(contract.event_id)
-    events = Lookup.computed(held.select(event.alias("_event")).dropna().distinct(), ["_event"])
+    before, key = silver.read(), contract.event_id
+    held_events = quarantine.read().select(key, F.col(key).alias("_event")).dropna().distinct()
+    in_quarantine = Lookup.computed(held_events, [key])
+    events = Lookup(in_quarantine.rows.drop(key), ["_event"])
 
-    keyed = raw.withColumn("_event", protected(contract.field(contract.event_id)))
-    with cached(events.join(keyed, "left_semi")) as replayed:
-        loads = [batch.load_id for batch in reconciled_counts(replayed, contract)]
+    keyed = raw.withColumn("_event", protected(contract.field(key)))
+    with (
+        cached(events.join(keyed, "left_semi")) as replayed,
+        reconciled(replayed, contract, processed_at) as load,
+    ):
         # Silver first: until quarantine is rewritten, a rerun finds the same events to replay.
-        silver.merge(silver_rows_in_turn(replayed, contract, "load_id", processed_at))
-        unidentified = held.where(event.isNull() & F.col("load_id").isin(loads))
-        still_invalid = quarantine_rows(replayed, contract, processed_at, ["load_id"])
-        quarantine.put(loads, stack([still_invalid, unidentified]))
+        silver.merge(load.silver)
+        content = _content(contract, quarantine.original_fields)
+        verdicts = assess(replayed, contract).groupBy(content)
+        verdicts = Lookup.computed(verdicts.agg(F.max("dq_errors").alias("_errors")), ["_content"])
+
+        def judge_again(held: DataFrame) -> DataFrame:
+            judged = verdicts.join(held.select("*", content), "left")
+            # A row of a replayed load that isn't recognised reads differently under the new types.
+            is_reread = F.col("load_id").isin(load.ids) & F.isnotnull(key)
+            staying = judged.where(F.coalesce(F.array_size("_errors") > 0, ~is_reread))
+            staying = staying.withColumn("dq_errors", F.coalesce("_errors", "dq_errors"))
+            known = Lookup.computed(held.select(content).distinct(), ["_content"])
+            new = known.join(load.rejected.select("*", content), "left_anti")
+            return stack([staying, new]).select(*held.columns)
+
+        quarantine.revise(in_quarantine, judge_again)
     return _replay_outcomes(contract, events, before, silver.read(), quarantine.read())
 
 
+def _content(contract: Contract, fields: Sequence[str]) -> Column:
+    """A digest of a row's `fields`, in which null equals null and times keep every digit."""
+    exact = (
+        F.unix_micros(name) if contract.field(name).stored_type == TimestampType() else F.col(name)
+        for name in fields
+    )
+    as_text = F.to_json(F.array(*(value.cast("string") for value in exact)))
+    return F.sha2(as_text, 256).alias("_content")
+
+
 def _replay_outcomes(
     contract: Contract, events: Lookup, before: DataFrame, after: DataFrame, quarantined: DataFrame
 ) -> DataFrame:
@@ -89,5 +118,7 @@ def migrate(
     The tables of earlier versions aren't touched, so their readers can move over in their own time.
     """
     registry.register(contract)
-    silver, quarantine = warehouse.silver(contract), warehouse.quarantine(contract)
-    return load_batches(raw, contract, silver.merge, quarantine, processed_at)
+    silver, quarantine = warehouse.silver_target(contract), warehouse.quarantine(contract)
+    counts = load_batches(raw, contract, silver.merge, quarantine, processed_at)
+    record_counts(warehouse, counts, processed_at)
+    return counts

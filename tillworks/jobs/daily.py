@@ -13,7 +13,10 @@ from tillworks.contracts import Contract
 from tillworks.contracts.shop import SHOP_CONTRACTS
 from tillworks.jobs.backfill import load_days
 from tillworks.jobs.marts import publish_marts
+from tillworks.jobs.pauses import Pauses
 from tillworks.operators.reconcile import BatchCounts
+from tillworks.operators.standardize import ProcessedAt
+from tillworks.plans.marts import MARTS
 from tillworks.reports.timeliness import freshness
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.bronze import Bronze
@@ -23,6 +26,7 @@ class Outcome(StrEnum):
     """How far a daily run got."""
 
     NOT_READY = "NOT_READY"
+    ALL_PAUSED = "ALL_PAUSED"
     STALE_SOURCES = "STALE_SOURCES"
     PUBLISHED = "PUBLISHED"
 
@@ -42,22 +46,34 @@ def run_day(
     warehouse: Warehouse,
     day: date,
     contracts: Sequence[Contract] = SHOP_CONTRACTS,
-    load_time: datetime | None = None,
+    load_time: ProcessedAt = None,
     refresh_time: datetime | None = None,
 ) -> DailyRun:
     """Load `day`'s batches and refresh the marts. Both times default to the clock.
 
     Without the day's ready marker nothing changes. If a silver table is stale after the loads,
-    the marts keep their last good state.
+    the marts keep their last good state. A paused dataset is left out, with the marts that read
+    it; once it is resumed, those look back from the first refresh that they missed.
     """
+    pauses = Pauses(warehouse)
+    pauses.note_run(day, refresh_time or datetime.now(UTC))
+    paused = pauses.datasets
+    contracts = [contract for contract in contracts if contract.dataset not in paused]
     if not bronze.ready_days([day]):
         return DailyRun(Outcome.NOT_READY)
-    counts = load_days(bronze, warehouse, [day], contracts, load_time or datetime.now(UTC))
+    if not contracts:
+        return DailyRun(Outcome.ALL_PAUSED)
+    counts = load_days(bronze, warehouse, [day], contracts, _or_now(load_time))
 
-    refresh_time = refresh_time or datetime.now(UTC)
+    refresh_time = _or_now(refresh_time)
     silver = warehouse.read_silver(contracts)
     stale = freshness(silver, refresh_time).where("status = 'error'").select("dataset").collect()
     if stale:
         return DailyRun(Outcome.STALE_SOURCES, counts, sorted(row.dataset for row in stale))
-    results = publish_marts(warehouse, silver, refresh_time)
+    results = publish_marts(warehouse, silver, refresh_time, behind=pauses.marts_behind)
+    pauses.note_caught_up([mart.name for mart in MARTS if mart.can_be_built_from(contracts)])
     return DailyRun(Outcome.PUBLISHED, counts, test_results=results)
+
+
+def _or_now(moment: ProcessedAt) -> ProcessedAt:
+    return datetime.now(UTC) if moment is None else moment

@@ -3,35 +3,87 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
-from dataclasses import astuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import astuple, dataclass
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract
-from tillworks.functions.times import week_start
-from tillworks.operators.frames import literal_frame
-from tillworks.operators.reconcile import COUNT_COLUMNS, BatchCounts, count_batches
-from tillworks.operators.standardize import ProcessedAt, quarantine_rows, silver_rows_in_turn
+from tillworks.functions.times import instant, week_start
+from tillworks.operators.frames import literal_frame, stack
+from tillworks.operators.lookup import Lookup
+from tillworks.operators.reconcile import (
+    COUNT_COLUMNS,
+    BatchCounts,
+    ReconciliationError,
+    count_batches,
+)
+from tillworks.operators.standardize import (
+    ProcessedAt,
+    quarantine_rows,
+    silver_rows_in_turn,
+    valid_deliveries,
+)
 from tillworks.runtime import cached, side_by_side
-from tillworks.sinks.quarantine import Quarantine
-from tillworks.sinks.silver import CatalogSilverTable, SilverTable
+from tillworks.sinks.quarantine import SOURCE_FILE, Quarantine
+from tillworks.sinks.silver import SilverTable, silver_by_name
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import delete_insert
 from tillworks.sources.raw import listing_digest, read_raw
 
 LOAD_AUDIT_TABLE = "audit.loads"
+STREAM_AUDIT_TABLE = "audit.stream_loads"
 
 # Stores one row per event: a silver table's `merge` or `replace`.
 Publish = Callable[[DataFrame], object]
 
 
-def reconciled_counts(raw: DataFrame, contract: Contract) -> list[BatchCounts]:
-    """The counts of each `load_id`, in order. Raises if any of them doesn't reconcile."""
-    counted = count_batches(raw, contract, ["load_id"]).select("load_id", *COUNT_COLUMNS)
-    return [BatchCounts(contract.dataset, *batch) for batch in sorted(counted.collect())]
+@dataclass(frozen=True)
+class ReconciledLoad:
+    """The rows that a load is to write, and the counts of its batches, which they agree with."""
+
+    counts: list[BatchCounts]
+    silver: DataFrame
+    rejected: DataFrame
+
+    @property
+    def ids(self) -> list[str]:
+        """The names of its batches."""
+        return [batch.load_id for batch in self.counts]
+
+
+@contextmanager
+def reconciled(
+    raw: DataFrame, contract: Contract, processed_at: ProcessedAt = None
+) -> Iterator[ReconciledLoad]:
+    """Split the batches named in `raw`'s column `load_id`; raise unless every row is accounted for.
+
+    The input is counted on its own, and then the very frames that are to be written. They stay
+    cached inside the block, so what is written there is what was counted.
+    """
+    origin = [name for name in ("load_id", SOURCE_FILE) if name in raw.columns]
+    sent = count_batches(raw, contract, ["load_id"]).select("load_id", *COUNT_COLUMNS)
+    with (
+        cached(silver_rows_in_turn(raw, contract, "load_id", processed_at)) as silver,
+        cached(quarantine_rows(raw, contract, processed_at, origin)) as rejected,
+    ):
+        steps = [sent.collect, silver.count, rejected.count]
+        batches, *found = side_by_side(raw.sparkSession, operator.call, steps)
+        counts = [BatchCounts(contract.dataset, *batch) for batch in sorted(batches)]
+        events = sum(batch.published_rows for batch in counts)
+        if len(counts) > 1:
+            # An event of several batches is written once.
+            events = valid_deliveries(raw, contract).select(contract.event_id).distinct().count()
+        expected = [events, sum(batch.quarantined_rows for batch in counts)]
+        if found != expected:
+            raise ReconciliationError(
+                f"{contract.dataset}: {found} rows for silver and quarantine instead of {expected}"
+            )
+        yield ReconciledLoad(counts, silver, rejected)
 
 
 def load_batches(
@@ -49,19 +101,16 @@ def load_batches(
     `raw` is scanned three times. For columnar files that is cheaper than caching it, as the
     counts need few columns and the other scans filter early; callers cache what had to be parsed.
     """
-    counts = reconciled_counts(raw, contract)
+    with reconciled(raw, contract, processed_at) as load:
 
-    def publish_valid() -> None:
-        publish(silver_rows_in_turn(raw, contract, "load_id", processed_at))
+        def stage_invalid() -> list[str]:
+            any_invalid = any(batch.quarantined_rows for batch in load.counts)
+            return quarantine.stage(load.rejected) if any_invalid else []
 
-    def stage_invalid() -> list[str]:
-        if not any(batch.quarantined_rows for batch in counts):
-            return []
-        return quarantine.stage(quarantine_rows(raw, contract, processed_at, ["load_id"]))
-
-    _, rejected = side_by_side(raw.sparkSession, operator.call, [publish_valid, stage_invalid])
-    quarantine.commit({batch.load_id for batch in counts}, rejected)
-    return counts
+        steps = [partial(publish, load.silver), stage_invalid]
+        _, folders = side_by_side(raw.sparkSession, operator.call, steps)
+    quarantine.commit(load.ids, folders)
+    return load.counts
 
 
 def load_batch(
@@ -92,6 +141,18 @@ def as_one_load(bronze: DataFrame, load_id: str) -> DataFrame:
     return bronze.withColumn("load_id", F.lit(load_id))
 
 
+class _FileQuarantine(Quarantine):
+    """A load of files replaces what those files had in quarantine, whichever load read them."""
+
+    def __init__(self, path: str, contract: Contract, raw: DataFrame) -> None:
+        super().__init__(raw.sparkSession, path, contract)
+        self._files = raw.select(SOURCE_FILE).distinct()
+
+    def commit(self, load_ids: Collection[str], folders: Sequence[str]) -> None:
+        files = Lookup.computed(self._files, [SOURCE_FILE])
+        self.revise(files, lambda held: files.join(held, "left_anti"), folders)
+
+
 def load_files(
     spark: SparkSession,
     contract: Contract,
@@ -110,8 +171,10 @@ def load_files(
 
     The batch is merged into `target_table`, or it replaces the table in `silver_path`. A target
     table is looked up in `warehouse` if there is one, and otherwise in the session's catalog.
-    A load replaces what the same `load_id` quarantined before. By default that is a digest of the
-    input's file listing, so the same files add nothing twice, and new files take nothing away.
+    With a `warehouse`, the counts are also kept in its audit table.
+
+    Rejects are replaced file by file, so a rerun after a late file doubles none, and new files
+    take none away. A `load_id` instead replaces all that was quarantined under that name.
     """
     if (target_table is None) == (silver_path is None):
         raise ValueError("a load needs either a target table or a silver folder, and not both")
@@ -120,13 +183,19 @@ def load_files(
     elif warehouse is not None:
         publish = SilverTable(spark, warehouse.path(target_table), contract).merge
     else:
-        publish = CatalogSilverTable(spark, target_table, contract).merge
-    quarantine = Quarantine(spark, quarantine_path, contract)
-    load_id = load_id or listing_digest(spark, input_path)
+        publish = silver_by_name(spark, target_table, contract).merge
 
-    raw = read_raw(spark, contract, [input_path], input_format, strict=strict)
+    origin = None if load_id else SOURCE_FILE
+    raw = read_raw(spark, contract, [input_path], input_format, strict=strict, file_column=origin)
+    if load_id:
+        quarantine = Quarantine(spark, quarantine_path, contract)
+    else:
+        quarantine = _FileQuarantine(quarantine_path, contract, raw)
+        load_id = listing_digest(spark, input_path)
     with cached(raw) if input_format == "json" else nullcontext():
         counts = load_batch(raw, load_id, contract, publish, quarantine, processed_at)
+    if warehouse is not None:
+        record_counts(warehouse, [counts], processed_at)
     # One write, so that the lines of concurrent loads stay whole.
     print(f"{counts.json_line()}\n", end="", flush=True)
     return counts
@@ -139,13 +208,24 @@ def counts_frame(spark: SparkSession, counts: Sequence[BatchCounts]) -> DataFram
     return literal_frame(spark, rows, f"dataset string, load_id string, {numbers}")
 
 
-def record_counts(warehouse: Warehouse, counts: Sequence[BatchCounts]) -> None:
+def audit_rows(
+    spark: SparkSession, counts: Sequence[BatchCounts], processed_at: ProcessedAt = None
+) -> DataFrame:
+    """`counts_frame` with the time of the run as `recorded_at`."""
+    run_time = processed_at if isinstance(processed_at, datetime) else datetime.now(UTC)
+    return counts_frame(spark, counts).withColumn("recorded_at", instant(run_time))
+
+
+def record_counts(
+    warehouse: Warehouse, counts: Sequence[BatchCounts], processed_at: ProcessedAt = None
+) -> None:
     """Keep the counts in the audit table, which holds one row per dataset and load."""
-    rows = counts_frame(warehouse.spark, counts)
+    rows = audit_rows(warehouse.spark, counts, processed_at)
     delete_insert(warehouse.table(LOAD_AUDIT_TABLE), rows, ["dataset", "load_id"])
 
 
 def recorded_counts(warehouse: Warehouse) -> DataFrame:
-    """The counts of all audited loads; none before the first."""
-    audit = warehouse.table(LOAD_AUDIT_TABLE)
-    return audit.read() if audit.current() else counts_frame(warehouse.spark, [])
+    """The counts of all loads of days, files and micro-batches; none before the first."""
+    audits = map(warehouse.table, (LOAD_AUDIT_TABLE, STREAM_AUDIT_TABLE))
+    stored = (audit.read() for audit in audits if audit.current())
+    return stack([audit_rows(warehouse.spark, []), *stored])

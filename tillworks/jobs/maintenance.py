@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.files import Folder
+from tillworks.functions.times import instant
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.parity import fingerprint
 from tillworks.reports.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, compaction_plan
+from tillworks.sinks.keys import KEYS_FOLDER
 from tillworks.sinks.table import Partition, Version, VersionedTable, partition_of, retried
 
 # The columns of Spark's `binaryFile` source.
@@ -101,58 +104,63 @@ def roll_back(table: VersionedTable, number: int) -> Version:
     return table.commit(earlier, "rollback")
 
 
-@dataclass(frozen=True)
-class ExpiredVersion:
-    """A version that can no longer be read, with the files that it was the last to use."""
+def expire_versions(table: VersionedTable, keep_last: int) -> list[Version]:
+    """Give up all but the last `keep_last` states of the data, and return the versions given up.
 
-    version: Version
-    unused_files: int
-    freed_bytes: int
-    left_for_cleanup: list[str]
-
-
-def expire_versions(table: VersionedTable, keep_last: int) -> list[ExpiredVersion]:
-    """Give up all but the last `keep_last` versions; files that those still use are safe.
-
-    Of the files that fall out of use, only those written through this very `table` object are
-    removed. Files from other runs are never deleted here: they are returned, for the storage's
-    own cleanup to take.
+    A version that changed no file, such as an expiry itself, is no state of its own, so running
+    this twice is the same as once. No file is removed here; see `unused_files`.
     """
     if keep_last < 1:
         raise ValueError("at least the current version must be kept")
     history = table.history()
-    expiring, kept = history[:-keep_last], history[-keep_last:]
-    if not expiring:
-        return []
-    # Committed first, so that no reader or rollback is handed a version that is being removed.
-    table.commit(replace(kept[-1], oldest_kept=kept[0].number), "expire")
-
-    later = kept[-1].adding([path for version in kept[:-1] for path in version.paths])
-    expired = []
-    for version in reversed(expiring):
-        unused = table.difference(version, later).paths
-        later = later.adding(unused)
-        own = [file for file in unused if table.data.owns(file)]
-        others = [table.data.child(file) for file in unused if not table.data.owns(file)]
-        freed_bytes = sum(map(table.data.size_of, own))
-        expired.append(ExpiredVersion(version, len(unused), freed_bytes, others))
-        for file in own:
-            table.data.remove(file)
-    return expired[::-1]
-
-
-def unused_files(table: VersionedTable, written_before: datetime) -> list[str]:
-    """The files that no readable version uses: those of expired versions and of jobs that died.
+    states = [next(versions) for _, versions in groupby(history, lambda each: set(each.paths))]
+    oldest_kept = states[-keep_last:][0].number
+    expiring = [version for version in history if version.number < oldest_kept]
+    if expiring:
+        table.commit(replace(history[-1], oldest_kept=oldest_kept), "expire")
+    return expiring
+
+
+def stored_files(table: VersionedTable, versions: Sequence[Version]) -> DataFrame:
+    """Each data and key file's `path`, `size_bytes` and `written_at`, and the last of `versions`
+    that uses it as `last_version`. Spark lists the files and reads none.
+    """
+    last_uses = {f"/_data/{path}": each.number for each in versions for path in each.paths}
+    last_uses |= {f"/{KEYS_FOLDER}/{name}": each.number for each in versions for name in each.writes}
+    uses = literal_frame(table.spark, list(last_uses.items()), "holder string, version int")
+    root = Folder(table.spark, table.path)
+    folders = [root.child(name) for name in ("_data", KEYS_FOLDER) if root.exists(name)]
+    reader = table.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    listing = reader.load(folders, "binaryFile", LISTING_SCHEMA)
+    file = F.regexp_extract("path", rf".*(/(?:_data|{KEYS_FOLDER})/.*)", 1)
+    levels = F.when(file.startswith("/_data/"), "/[^/]*$").otherwise("(/[^/]*){2}$")
+    held = listing.withColumn("holder", F.explode(F.array(file, F.regexp_replace(file, levels, ""))))
+    return (
+        held.join(uses, "holder", "left")
+        .groupBy("path", "length", "modificationTime")
+        .agg(F.max("version"))
+        .toDF("path", "size_bytes", "written_at", "last_version")
+    )
+
+
+def unused_files(table: VersionedTable, written_before: datetime) -> DataFrame:
+    """The `path` and `size_bytes` of the files of expired versions and of jobs that died.
 
     A running job's files aren't in a version yet either, so choose a time before any such began.
     """
-    history = table.history()
-    in_use = replace(history[-1], paths=[path for version in history for path in version.paths])
-    # A table may have had other layouts, with fewer or more levels of folders.
-    folders, pattern = [], "*=*"
-    while found := table.data.glob(pattern):
-        folders += found
-        pattern += "/*=*"
-    unused = table.difference(replace(in_use, paths=folders), in_use).paths
-    old = (file for file in unused if table.data.modified_at(file) < written_before)
-    return [table.data.child(file) for file in old]
+    is_old = F.col("written_at") < instant(written_before)
+    files = stored_files(table, table.history())
+    return files.where(F.isnull("last_version") & is_old).select("path", "size_bytes")
+
+
+def remove_own_files(table: VersionedTable, unused: DataFrame) -> int:
+    """Remove those of the `unused` files that were written through this very `table` object.
+
+    Returns the bytes freed. What other runs wrote is left to the storage's own cleanup.
+    """
+    freed = 0
+    for path, size in unused.select("path", "size_bytes").toLocalIterator():
+        if table.data.owns(name := path.rpartition("/_data/")[2]):
+            table.data.remove(name)
+            freed += size
+    return freed

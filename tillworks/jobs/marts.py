@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Datasets
 from tillworks.functions.times import days_from, instant
-from tillworks.operators.data_tests import RESULT_SCHEMA
+from tillworks.operators.data_tests import RESULT_SCHEMA, ModelTests
 from tillworks.operators.frames import literal_frame, stack
-from tillworks.plans.marts import MARTS, Mart
-from tillworks.plans.staging import VIEW_TESTS, Staging, publish_views, stage
-from tillworks.runtime import side_by_side
+from tillworks.operators.lookup import Lookup
+from tillworks.operators.parity import differing_rows
+from tillworks.plans.marts import MARTS, Mart, changed_order_histories
+from tillworks.plans.staging import VIEW_COLUMNS, VIEW_TESTS, Staging, publish_views, stage
+from tillworks.runtime import checkpointed, side_by_side
+from tillworks.sinks.catalog import define_view
 from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.table import Partition, Version, partitions_in
 from tillworks.sinks.warehouse import Warehouse
@@ -29,27 +35,53 @@ class StoredMart:
     def __init__(self, warehouse: Warehouse, mart: Mart) -> None:
         self.warehouse = warehouse
         self.mart = mart
-        self.table = warehouse.table(f"marts.{mart.name}", [mart.partition_by])
+        self.table = warehouse.mart(mart.name, [mart.partition_by])
 
     def read(self) -> DataFrame:
         """The mart as analysts see it."""
         return self.table.read().drop(*self.mart.layout_only)
 
-    def rebuild(self, staging: Staging, run_time: datetime) -> None:
-        """Compute the whole mart anew."""
+    def rebuild(self, staging: Staging, run_time: datetime) -> DataFrame:
+        """Compute the whole mart anew, and return its rows."""
         self.table.replace(self._compute(staging, run_time))
+        return self.read()
 
-    def refresh(self, staging: Staging, run_time: datetime) -> None:
+    def refresh(
+        self, staging: Staging, run_time: datetime, since: datetime | None = None
+    ) -> DataFrame:
         """Recompute the look-back and replace those keys; build the mart in full if it is absent.
 
-        Events older than the look-back are missed, and a key that lost all its events keeps its
-        row. `restate` mends both, and `catch_up` avoids them.
+        The look-back counts from `since`, if refreshes were missed. Older events are missed, and a
+        key that lost all its events keeps its row. `restate` mends both, and `catch_up` avoids
+        them. Returns the rows of the files written, which hold every recomputed key whole.
+        """
+        before = self.table.current()
+        if before is None:
+            return self.rebuild(staging, run_time)
+        recent = self.mart.recent(staging, since or run_time)
+        after = delete_insert(self.table, self._compute(recent, run_time), self.mart.key)
+        older = before.writes
+        written = [path for path in after.paths if path.partition("/")[0] not in older]
+        return self.table.read(replace(after, paths=written))
+
+    def restate_affected(self, staging: Staging, changes: Staging, run_time: datetime) -> DataFrame:
+        """Make the mart equal a rebuild, given the staged rows that came or went since it last did.
+
+        Only the dates or orders of `changes` are recomputed, and those that then differ from the
+        stored rows are replaced. Returns their rows.
         """
         if self.table.current() is None:
-            self.rebuild(staging, run_time)
-        else:
-            recent = self.mart.recent(staging, run_time)
-            delete_insert(self.table, self._compute(recent, run_time), self.mart.key)
+            return self.rebuild(staging, run_time)
+        unit, views = self.mart.unit, [f"stg_{source.dataset}" for source in self.mart.sources]
+        touched = self._rows_of(stack(changes[view].select(unit) for view in views))
+        new = checkpointed(self._compute({view: touched(staging[view]) for view in views}, run_time))
+        old = touched(self.table.read())
+        unseen = ("refreshed_at", *self.mart.layout_only)
+        differing = differing_rows(old.drop(*unseen), new.drop(*unseen))
+        units = checkpointed(differing.select(unit).distinct())
+        affected = self._rows_of(units)
+        delete_insert(self.table, affected(new), [unit], deleted=units)
+        return affected(self.read())
 
     def restate(self, staging: Staging, first: date, last: date, run_time: datetime) -> DataFrame:
         """Replace all rows of a daily mart from `first` through `last`, and test those dates."""
@@ -80,6 +112,14 @@ class StoredMart:
             rows = rows.where(F.col(self.mart.partition_by).isin(days))
         self.table.write(base.without(outdated).noting({"shows": newest.number}), rows, "catch_up")
 
+    def _rows_of(self, units: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A filter to some of the mart's units. By dates, it skips all other folders."""
+        unit = self.mart.unit
+        if self.mart.is_daily:
+            days = [F.lit(day).cast("date") for (day,) in partitions_in(units, [unit])]
+            return lambda rows: rows.where(F.col(unit).isin(days))
+        return partial(Lookup.computed(units.distinct(), [unit]).join, how="left_semi")
+
     def _require_daily(self) -> None:
         if not self.mart.is_daily:
             raise ValueError(f"{self.mart.name} is not kept by day; rebuild it instead")
@@ -102,24 +142,51 @@ def store_test_results(warehouse: Warehouse, results: DataFrame, run_time: datet
     return table.read().where(F.col("run_time") == run).drop("run_time")
 
 
+def publish_staging(warehouse: Warehouse, contracts: Iterable[Contract]) -> None:
+    """Define lasting staging views, if the warehouse names a schema for them.
+
+    They read silver by name, and so show every later merge without being published again.
+    """
+    staged = (contract for contract in contracts if contract.dataset in VIEW_COLUMNS)
+    for contract in staged if warehouse.staging else ():
+        warehouse.silver_target(contract).adopt_contract()
+        columns = ", ".join(VIEW_COLUMNS[contract.dataset])
+        query = f"SELECT {columns} FROM {warehouse.catalog}.{contract.table_name}"
+        define_view(warehouse.spark, f"{warehouse.staging}.stg_{contract.dataset}", query)
+
+
 def publish_marts(
     warehouse: Warehouse,
     silver: Datasets,
     run_time: datetime,
     marts: Sequence[Mart] = MARTS,
     full_rebuild: bool = False,
+    behind: Mapping[str, datetime] | None = None,
 ) -> DataFrame:
     """Publish the staging views, then the marts over them, then test what was published.
 
-    Returns the test results. A failed test is reported and blocks nothing. A mart that needs a
-    dataset which `silver` lacks is left as it is.
+    Returns the test results. A first or full build tests all rows, a refresh only the dates and
+    orders that it touched. A failed test is reported and blocks nothing. A mart that needs a
+    dataset which `silver` lacks is left as it is. One that is `behind` looks back from that time.
     """
     staging = publish_views(silver)
+    publish_staging(warehouse, silver)
     stored = [StoredMart(warehouse, mart) for mart in marts if mart.can_be_built_from(silver)]
-    update = StoredMart.rebuild if full_rebuild else StoredMart.refresh
-    side_by_side(warehouse.spark, lambda each: update(each, staging, run_time), stored)
-    results = [tests.run(staging[tests.model]) for tests in VIEW_TESTS if tests.model in staging]
-    results += [each.mart.tests.run(each.read()) for each in stored]
+    is_refresh = not full_rebuild and all(each.table.current() for each in stored)
+
+    def update_and_test(each: StoredMart) -> DataFrame:
+        since = (behind or {}).get(each.mart.name)
+        update = each.rebuild if full_rebuild else partial(each.refresh, since=since)
+        return each.mart.tests.run(update(staging, run_time))
+
+    def test_view(tests: ModelTests) -> DataFrame:
+        since = min((behind or {}).values(), default=run_time)
+        rows = changed_order_histories(staging, since, [tests.model]) if is_refresh else staging
+        return tests.run(rows[tests.model])
+
+    steps = [partial(test_view, tests) for tests in VIEW_TESTS if tests.model in staging]
+    steps += [partial(update_and_test, each) for each in stored]
+    results = side_by_side(warehouse.spark, operator.call, steps)
     if not results:
         return literal_frame(warehouse.spark, [], RESULT_SCHEMA)
     return store_test_results(warehouse, stack(results), run_time)

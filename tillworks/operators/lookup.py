@@ -1,15 +1,8 @@
-"""Joining a batch to a much larger table, without shuffling the table.
-
-A day's events are a sliver of the history that they are compared with. If they fit, they are
-broadcast. If they don't, a Bloom filter of their keys is, and only the rows that pass it move.
-"""
+"""Joining a table to rows whose size is measured first: broadcast if they fit, else shuffled."""
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +19,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 BYTES_PER_ROW = 40
 BYTES_PER_VALUE = 8
 
-# A filter is a table of blocks. A key belongs to one block, and sets one bit in each of its words.
-WORDS = [f"_word_{number}" for number in range(8)]
-BLOCK_BITS = 64 * len(WORDS)
-BLOCK_BYTES = BYTES_PER_ROW + BYTES_PER_VALUE * (1 + len(WORDS))
-
-# With 16 bits per key, one stray row in a thousand passes. With 4, a third of them do.
-AMPLE_BITS_PER_KEY = 16
-FEWEST_BITS_PER_KEY = 4
-
 
 class Lookup:
     """Rows that tables are joined to by `keys`. They are measured once, to choose how.
@@ -46,9 +30,9 @@ class Lookup:
         self.rows = rows
         self.keys = list(keys)
         spark = rows.sparkSession
-        self._most_bytes = number_setting(spark, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+        most_bytes = number_setting(spark, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
         ((self.count, size),) = rows.agg(F.count("*"), total(_row_bytes(rows))).collect()
-        self.is_small = size <= self._most_bytes
+        self.is_small = size <= most_bytes
 
     @classmethod
     def computed(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -62,19 +46,9 @@ class Lookup:
 
     def sift(self, table: DataFrame) -> DataFrame:
         """Every row of `table` that has a match, and as few others as takes no shuffle."""
-        if self.is_small:
-            return table.join(F.broadcast(self.rows), self.keys, "left_semi").select(*table.columns)
-        # Equal values of different types hash differently.
-        hash_alike = table.select(*self.keys).dtypes == self.rows.select(*self.keys).dtypes
-        if not hash_alike or self._blocks * BLOCK_BITS < self.count * FEWEST_BITS_PER_KEY:
+        if not self.is_small:
             return table
-        all_set = reduce(operator.and_, (F.getbit(word, bit) == 1 for word, bit in _bits().items()))
-        probed = self._hashed(table).join(F.broadcast(self._filter), "_block")
-        return probed.where(all_set).select(*table.columns)
-
-    def sides(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """`table` and these rows, ready for an inner join in which no key repeats."""
-        return (table, F.broadcast(self.rows)) if self.is_small else (self.sift(table), self.rows)
+        return table.join(self.side, self.keys, "left_semi").select(*table.columns)
 
     def join(self, table: DataFrame, how: str, matches: str | None = None) -> DataFrame:
         """An inner, left, semi or anti join to these rows, which must hold each key once.
@@ -83,39 +57,11 @@ class Lookup:
         naming it as `matches` saves searching `table` for hot keys.
         """
         if self.is_small:
-            return table.join(F.broadcast(self.rows), self.keys, how)
-        candidates = self.sift(table) if how in ("inner", "left_semi") else table
+            return table.join(self.side, self.keys, how)
         hot = HotKeys.weigh(self.rows, self.keys, F.col(matches)) if matches else None
-        return salted_join(candidates, self.rows, self.keys, how, hot)
-
-    @property
-    def _blocks(self) -> int:
-        ample = math.ceil(self.count * AMPLE_BITS_PER_KEY / BLOCK_BITS)
-        return min(ample, self._most_bytes // BLOCK_BYTES)
-
-    @cached_property
-    def _filter(self) -> DataFrame:
-        """At most `_blocks` rows, and so within the broadcast limit, for any number of keys."""
-        one = F.lit(1).cast("long")
-        words = (
-            F.bit_or(F.call_function("shiftleft", one, bit)).alias(word)
-            for word, bit in _bits().items()
-        )
-        return checkpointed(self._hashed(self.rows).groupBy("_block").agg(*words))
-
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        block = F.pmod(F.hash(*self.keys), F.lit(self._blocks))
-        return rows.withColumns({"_block": block, "_hash": F.xxhash64(*self.keys)})
+        return salted_join(table, self.rows, self.keys, how, hot)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     return F.octet_length(as_text) + BYTES_PER_ROW + BYTES_PER_VALUE * len(rows.columns)
-
-
-def _bits() -> dict[str, Column]:
-    """The position of a key's bit in each word, from six bits of its hash at a time."""
-    return {
-        word: F.shiftright("_hash", 6 * number).bitwiseAND(63).cast("int")
-        for number, word in enumerate(WORDS)
-    }

@@ -31,6 +31,13 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     )
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that the two frames don't hold equally often, with null equal to null."""
+    signed = stack([one.withColumn("_sign", F.lit(1)), other.withColumn("_sign", F.lit(-1))])
+    balance = signed.groupBy(*signed.drop("_sign").columns).agg(F.sum("_sign").alias("_sign"))
+    return balance.where("_sign != 0").drop("_sign")
+
+
 def compare_outputs(
     baseline: LoadOutput, candidate: LoadOutput, by: Sequence[str], quantity: str
 ) -> DataFrame:

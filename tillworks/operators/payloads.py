@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tillworks.contracts import Contract
 
 # Standard JSON only; a time without an offset is UTC.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timeZone": "UTC",
+    # The default locale drops commas from a quoted amount, and so reads "12,50" as 1250. This one
+    # has a decimal point as well, but no use for a comma.
+    "locale": "de-CH",
+}
 
 _FLAWED = "_flawed_text"
 
@@ -30,13 +37,25 @@ def _typed_fields(contract: Contract) -> Column:
     return F.from_json("payload", schema, JSON_OPTIONS | {"columnNameOfCorruptRecord": _FLAWED})
 
 
-def _unless_broken(parsed: Column, strict: bool = False) -> Column:
-    """Null out what the parser salvaged from text that is no JSON object.
+def _is_bare_number(name: str) -> Column:
+    """Whether a field was sent as a whole number. Only payloads that look so are read again."""
+    looks_so = F.col("payload").rlike(rf'"{name}"\s*+:\s*+[-0-9]')
+    return F.when(looks_so, raw_fields()[name].rlike("^-?[0-9]+$")).eqNullSafe(True)
+
+
+def _unless_broken(parsed: Column, contract: Contract, strict: bool = False) -> Column:
+    """Null out what the parser salvaged from text that is no JSON object, and times sent as
+    numbers, whose unit it would have to guess.
 
     Only the few flawed payloads are read a second time, to tell those from mistyped values.
     """
     flawless = parsed[_FLAWED].isNull()
-    return F.when(flawless if strict else flawless | raw_fields().isNotNull(), parsed)
+    is_whole = flawless if strict else flawless | raw_fields().isNotNull()
+    fields = {name: parsed[name] for name in contract.read_schema.names}
+    for name in (field.source_name for field in contract.fields if field.type == "timestamp"):
+        fields[name] = F.when(~_is_bare_number(name), parsed[name])
+        is_whole = is_whole & ~_is_bare_number(name) if strict else is_whole
+    return F.when(is_whole, F.struct(*(value.alias(name) for name, value in fields.items())))
 
 
 def parse_payloads(
@@ -49,7 +68,8 @@ def parse_payloads(
     with a mistyped field, even an optional one.
     """
     parsed = records.select("*", evaluated_once(_typed_fields(contract)).alias("_parsed"))
-    whole = parsed.select(_unless_broken(F.col("_parsed"), strict).alias("_fields"), *carry)
+    fields = _unless_broken(F.col("_parsed"), contract, strict)
+    whole = parsed.select(fields.alias("_fields"), *carry)
     return whole.select(*(f"_fields.{name}" for name in contract.read_schema.names), *carry)
 
 
@@ -77,7 +97,7 @@ def parse_routed(
     parsed = routed.select("*", evaluated_once(F.struct(*by_dataset)).alias("_parsed"))
     whole = parsed.select(
         *carry,
-        *(_unless_broken(F.col("_parsed")[c.dataset]).alias(f"_{c.dataset}") for c in contracts),
+        *(_unless_broken(F.col("_parsed")[c.dataset], c).alias(f"_{c.dataset}") for c in contracts),
     )
     holders: dict[str, list[str]] = {}
     for contract in contracts:

@@ -39,6 +39,7 @@ class Mart:
 
     A refresh runs `compute` on what `recent` leaves of the views, and replaces the stored rows
     of the keys that come out. `layout_only` columns partition the table but aren't shown.
+    `control_total` is the measure whose sum shows at a glance whether the mart changed.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Mart:
     key: tuple[str, ...]
     partition_by: str
     not_null: tuple[str, ...]
+    control_total: str
     layout_only: tuple[str, ...] = ()
 
     @property
@@ -55,6 +57,11 @@ class Mart:
         """Whether each row belongs to one day, so that days can be restated on their own."""
         return self.partition_by in self.key
 
+    @property
+    def unit(self) -> str:
+        """The column, also of its views, by whose values the mart can be recomputed in parts."""
+        return self.key[0]
+
     @property
     def tests(self) -> ModelTests:
         """The mart's data tests."""
@@ -149,15 +156,20 @@ def order_fulfillment(staging: Staging, hot: HotKeys | None = None) -> DataFrame
     )
 
 
-def changed_orders(staging: Staging, run_time: datetime) -> DataFrame:
-    """The order ids that a row of any dataset touched within the look-back."""
+def changed_orders(
+    staging: Staging, run_time: datetime, views: Sequence[str] = ORDER_VIEWS
+) -> DataFrame:
+    """The order ids that a row of any of `views` touched within the look-back."""
     is_recent = F.col("processed_at") >= instant(run_time - LOOK_BACK)
-    return stack(staging[v].where(is_recent).select("order_id") for v in ORDER_VIEWS).distinct()
+    return stack(staging[v].where(is_recent).select("order_id") for v in views).distinct()
 
 
-def _changed_order_histories(staging: Staging, run_time: datetime) -> Staging:
-    changed = Lookup.computed(changed_orders(staging, run_time), ["order_id"])
-    return {view: changed.join(staging[view], "left_semi") for view in ORDER_VIEWS}
+def changed_order_histories(
+    staging: Staging, run_time: datetime, views: Sequence[str] = ORDER_VIEWS
+) -> Staging:
+    """All rows of the `changed_orders` in each of `views`."""
+    changed = Lookup.computed(changed_orders(staging, run_time, views), ["order_id"])
+    return {view: changed.join(staging[view], "left_semi") for view in views}
 
 
 def _recent_days(view: str, day: str, staging: Staging, run_time: datetime) -> Staging:
@@ -172,6 +184,7 @@ DAILY_SALES = Mart(
     key=("order_date", "store_id", "currency"),
     partition_by="order_date",
     not_null=("net_sales",),
+    control_total="net_sales",
 )
 
 INVENTORY_POSITION = Mart(
@@ -182,6 +195,7 @@ INVENTORY_POSITION = Mart(
     key=("movement_date", "location_id", "sku"),
     partition_by="movement_date",
     not_null=("net_quantity_change",),
+    control_total="net_quantity_change",
 )
 
 # Changed orders are mostly young, so a refresh leaves the folders of older weeks alone.
@@ -189,10 +203,11 @@ ORDER_FULFILLMENT = Mart(
     "fct_order_fulfillment",
     sources=(ORDERS, *ORDER_CHILDREN),
     compute=order_fulfillment,
-    recent=_changed_order_histories,
+    recent=changed_order_histories,
     key=("order_id",),
     partition_by="order_week",
     not_null=("order_id",),
+    control_total="captured_amount",
     layout_only=("order_week",),
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,30 +18,34 @@ from tillworks.contracts.shop import (
     SHOP_CONTRACTS,
 )
 from tillworks.files import Folder
-from tillworks.functions.times import DAY
+from tillworks.functions.times import DAY, after_midnight, days_from
 from tillworks.functions.totals import MONEY_TOTAL, money_total
-from tillworks.jobs.backfill import backfill
+from tillworks.jobs.backfill import backfill, load_beside_backfill
 from tillworks.jobs.daily import run_day
 from tillworks.jobs.load import load_files
 from tillworks.jobs.marts import StoredMart
+from tillworks.jobs.pauses import Pauses
+from tillworks.jobs.sign_off import sign_off_backfill
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.payloads import is_routed
 from tillworks.operators.reconcile import COUNT_COLUMNS, BatchCounts, reconciles
 from tillworks.plans.current_state import dataset_name
 from tillworks.plans.marts import MARTS
 from tillworks.plans.staging import stage
-from tillworks.queries.schedule import LAST_BATCH, LOAD_TIME, REFRESH_TIME
+from tillworks.queries.schedule import (
+    BUILD_TIME,
+    FIRST_BATCH,
+    LAST_BATCH,
+    LOAD_TIME,
+    REFRESH_TIME,
+    SIGN_OFF_TIME,
+)
 from tillworks.reports.batches import published_and_rejected
 from tillworks.runtime import side_by_side
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sources.extracts import Extracts
+from tillworks.sources.extracts import LOAD_DELAY, Extracts
 
-# The measure whose sum shows at a glance whether a mart changed.
-CONTROL_TOTALS = {
-    "fct_daily_sales": "net_sales",
-    "fct_inventory_position": "net_quantity_change",
-    "fct_order_fulfillment": "captured_amount",
-}
+CONTROL_TOTALS = {mart.name: mart.control_total for mart in MARTS}
 
 
 def _load_extract(spark: SparkSession, data_dir: str, contract: Contract) -> DataFrame:
@@ -173,39 +177,98 @@ def backfill_date_range(
     return backfill(extracts, warehouse, first, last, processed_at=LOAD_TIME)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the last day on a warehouse that holds all earlier ones; show how each table changed."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "daily")
-    store_silver(extracts, warehouse, F.col("batch_date") < LAST_BATCH)
+def nightly() -> Column:
+    """The time at which the daily load of a row's day runs."""
+    return after_midnight(F.col("load_id").cast("date"), LOAD_DELAY)
+
+
+def _store_history(extracts: Extracts, label: str, batches: Column) -> Warehouse:
+    """A new warehouse with the silver rows of the chosen batches, and marts built from them."""
+    warehouse = Warehouse.scratch(extracts.spark, label)
+    store_silver(extracts, warehouse, batches)
     staging = stage(warehouse.read_silver(SHOP_CONTRACTS))
     marts = [StoredMart(warehouse, mart) for mart in MARTS]
-    side_by_side(spark, lambda mart: mart.rebuild(staging, REFRESH_TIME - DAY), marts)
+    side_by_side(extracts.spark, lambda mart: mart.rebuild(staging, BUILD_TIME), marts)
+    return warehouse
+
 
+def _table_totals(warehouse: Warehouse) -> DataFrame:
+    """The `row_count` that each table has now, and each mart's control `total`."""
     tables = {
         **{f"silver_{c.dataset}": warehouse.silver(c) for c in SHOP_CONTRACTS},
         **{f"quarantine_{c.dataset}": warehouse.quarantine(c) for c in SHOP_CONTRACTS},
-        **{stored.mart.name: stored for stored in marts},
+        **{mart.name: StoredMart(warehouse, mart) for mart in MARTS},
     }
 
-    def contents(is_after: bool) -> list[DataFrame]:
-        def tagged(name: str) -> DataFrame:
-            measure = F.col(CONTROL_TOTALS[name]) if name in CONTROL_TOTALS else F.lit(None)
-            return tables[name].read().select(
-                F.lit(name).alias("table_name"),
-                F.lit(is_after).alias("is_after"),
-                measure.cast(MONEY_TOTAL).alias("measure"),
-            )
+    def tagged(name: str) -> DataFrame:
+        measure = F.col(CONTROL_TOTALS[name]) if name in CONTROL_TOTALS else F.lit(None)
+        return tables[name].read().select(
+            F.lit(name).alias("table_name"),
+            F.lit(True).alias("is_row"),
+            measure.cast(MONEY_TOTAL).alias("measure"),
+        )
+
+    names = literal_frame(warehouse.spark, [(name,) for name in tables], "table_name string")
+    rows = stack([*side_by_side(warehouse.spark, tagged, tables), names])
+    is_mart = F.col("table_name").isin(*CONTROL_TOTALS)
+    return rows.groupBy("table_name").agg(
+        F.count("is_row").alias("row_count"), F.when(is_mart, money_total("measure")).alias("total")
+    )
 
-        return side_by_side(spark, tagged, tables)
 
-    before = contents(is_after=False)
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the last day on a warehouse that holds all earlier ones; show how each table changed."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = _store_history(extracts, "daily", F.col("batch_date") < LAST_BATCH)
+    before = _table_totals(warehouse).selectExpr("table_name", "row_count AS rows_before")
     run_day(extracts, warehouse, LAST_BATCH, load_time=LOAD_TIME, refresh_time=REFRESH_TIME)
-    after = contents(is_after=True)
-
-    names = literal_frame(spark, [(name,) for name in tables], "table_name string")
-    is_after, is_mart = F.col("is_after"), F.col("table_name").isin(*CONTROL_TOTALS)
-    return stack([*before, *after, names]).groupBy("table_name").agg(
-        F.count_if(~is_after).alias("rows_before"),
-        F.count_if(is_after).alias("rows_after"),
-        F.when(is_mart, money_total("measure", is_after)).alias("total_after"),
-    )
+    after = _table_totals(warehouse).toDF("table_name", "rows_after", "total_after")
+    return before.join(after, "table_name")
+
+
+def backfill_sign_off(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 3, 10),
+    last: date = date(2025, 3, 16),
+) -> DataFrame:
+    """Backfill a range, restate what it affects in the marts, and run the checks that end it."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = _store_history(extracts, "sign-off", ~F.col("batch_date").between(first, last))
+    times = {"processed_at": nightly(), "check_time": SIGN_OFF_TIME}
+    return sign_off_backfill(extracts, warehouse, first, last, extracts.manifest(), **times).checks
+
+
+def concurrent_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last day and a backfill of all earlier ones into silver orders at the same time."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "concurrent")
+    warehouse.silver(ORDERS).replace(extracts.stored_orders())
+    past_days = days_from(FIRST_BATCH, LAST_BATCH - DAY)
+    load_beside_backfill(extracts, warehouse, ORDERS, LAST_BATCH, past_days, nightly())
+    return warehouse.silver(ORDERS).read()
+
+
+def dataset_pause_and_resume(
+    spark: SparkSession, data_dir: str, paused: Contract = ORDERS
+) -> DataFrame:
+    """Pause orders for one daily run and resume it before the next; show the tables after each."""
+    extracts, missed_day = Extracts(spark, data_dir), LAST_BATCH - DAY
+    warehouse = _store_history(extracts, "pause", F.col("batch_date") < missed_day)
+    pauses = Pauses(warehouse)
+
+    def run(day: date, refresh_time: datetime) -> DataFrame:
+        run_day(extracts, warehouse, day, load_time=nightly(), refresh_time=refresh_time)
+        held = [f"{kind}_{name}" for kind in ("silver", "quarantine") for name in pauses.datasets]
+        held += pauses.marts_behind if held else []
+        return _table_totals(warehouse).select(
+            F.lit(day).alias("run_day"),
+            "table_name",
+            F.col("table_name").isin(held).alias("held"),
+            F.col("row_count").alias("rows_after"),
+            F.col("total").alias("total_after"),
+        )
+
+    pauses.pause(paused.dataset)
+    during = run(missed_day, REFRESH_TIME - DAY)
+    pauses.resume(extracts, paused, nightly())
+    return stack([during, run(LAST_BATCH, REFRESH_TIME)])

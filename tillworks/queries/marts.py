@@ -18,11 +18,14 @@ from tillworks.contracts.shop import (
     SHIPMENTS,
     SHOP_CONTRACTS,
 )
+from tillworks.functions.totals import MONEY_TOTAL, money_total
 from tillworks.jobs.marts import StoredMart, publish_marts
+from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.parity import keyed_drift
 from tillworks.plans.marts import (
     DAILY_SALES,
     INVENTORY_POSITION,
+    MARTS,
     ORDER_FULFILLMENT,
     Mart,
     changed_orders,
@@ -32,9 +35,19 @@ from tillworks.plans.marts import (
 from tillworks.plans.staging import Staging, publish_views, stage
 from tillworks.queries.loads import store_silver
 from tillworks.queries.schedule import BUILD_TIME, BUILT_THROUGH, LAST_BATCH, REFRESH_TIME
+from tillworks.runtime import side_by_side
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.extracts import Extracts
 
+# The measure whose sum shows at a glance whether a dataset changed. Shipments have none.
+DATASET_TOTALS = {
+    "orders": "gross_amount",
+    "payments": "amount",
+    "inventory_movements": "quantity_delta",
+    "shipments": None,
+    "returns": "refund_amount",
+}
+
 
 def _view(spark: SparkSession, data_dir: str, contract: Contract) -> DataFrame:
     views = publish_views(Extracts(spark, data_dir).all_silver([contract]))
@@ -179,3 +192,39 @@ def mart_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "marts")
     store_silver(Extracts(spark, data_dir), warehouse)
     return publish_marts(warehouse, warehouse.read_silver(SHOP_CONTRACTS), REFRESH_TIME)
+
+
+def catalog_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver, views and marts by name; another session counts them after each change."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "publication").with_own_schemas()
+    measures = {f"silver.{name}": measure for name, measure in DATASET_TOTALS.items()}
+    measures |= {f"staging.stg_{name}": measure for name, measure in DATASET_TOTALS.items()}
+    measures |= {f"analytics.{mart.name}": mart.control_total for mart in MARTS}
+    reader, prefix = spark.newSession(), warehouse.catalog.removesuffix("silver")
+
+    def seen_by_name(stage_name: str) -> list:
+        return stack(
+            reader.table(prefix + relation).agg(
+                F.lit(stage_name).alias("stage"),
+                F.lit(relation).alias("relation"),
+                F.count("*").alias("row_count"),
+                (money_total(measure) if measure else F.lit(None)).alias("total"),
+            )
+            for relation, measure in measures.items()
+        ).collect()
+
+    is_earlier = F.col("batch_date") <= BUILT_THROUGH
+
+    def merge_later_batches(contract: Contract) -> None:
+        warehouse.silver(contract).merge(extracts.silver(contract, ~is_earlier).drop("batch_date"))
+
+    store_silver(extracts, warehouse, is_earlier)
+    publish_marts(warehouse, warehouse.read_silver(SHOP_CONTRACTS), BUILD_TIME)
+    seen = seen_by_name("built")
+    side_by_side(spark, merge_later_batches, SHOP_CONTRACTS)
+    seen += seen_by_name("loaded")
+    publish_marts(warehouse, warehouse.read_silver(SHOP_CONTRACTS), REFRESH_TIME)
+    seen += seen_by_name("refreshed")
+    schema = f"stage string, relation string, row_count bigint, total {MONEY_TOTAL}"
+    return literal_frame(spark, seen, schema)

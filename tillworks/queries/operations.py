@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 from tillworks.contracts import Field
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, SHOP_CONTRACTS
 from tillworks.jobs.backfill import load_days
-from tillworks.jobs.load import by_day, by_week
+from tillworks.jobs.load import by_day, by_week, load_batches
 from tillworks.operators.frames import stack
 from tillworks.operators.parity import LoadOutput, compare_outputs
-from tillworks.operators.standardize import (
-    quarantine_rows,
-    silver_rows_in_turn,
-    split_batch,
-    valid_deliveries,
-)
+from tillworks.operators.standardize import split_batch, valid_deliveries
 from tillworks.queries.schedule import CHECK_TIME, FIRST_BATCH, LAST_BATCH, LOAD_TIME, REFRESH_TIME
 from tillworks.reports import batches, capacity, files, health, timeliness
 from tillworks.runtime import scratch_folder, side_by_side
+from tillworks.sinks.table import partitions_in
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import delete_insert
 from tillworks.sources.bronze import BronzeFolders
@@ -60,12 +56,13 @@ def output_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether loading the stock movements week by week gives what loading them at once does."""
     contract = INVENTORY_MOVEMENTS
     bronze = Extracts(spark, data_dir).bronze(contract)
-    weekly = by_week(bronze)
+    weekly, warehouse = by_week(bronze), Warehouse.scratch(spark, "parity")
+    silver, quarantine = warehouse.silver(contract), warehouse.quarantine(contract)
+    for (week,) in sorted(partitions_in(weekly, ["load_id"])):
+        rows = weekly.where(F.col("load_id") == week)
+        load_batches(rows, contract, silver.merge, quarantine, LOAD_TIME)
     baseline = LoadOutput(*split_batch(bronze, contract, LOAD_TIME))
-    candidate = LoadOutput(
-        silver_rows_in_turn(weekly, contract, "load_id", LOAD_TIME),
-        quarantine_rows(weekly, contract, LOAD_TIME),
-    )
+    candidate = LoadOutput(silver.read(), quarantine.read())
     return compare_outputs(baseline, candidate, ["event_date"], "quantity_delta")
 
 
@@ -111,7 +108,7 @@ def publication_availability(
 
 
 def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late events land, and which of them the marts' three-day refresh misses."""
+    """How many days late events land, and which of them each mart's three-day refresh misses."""
     return timeliness.lateness_in_days(Extracts(spark, data_dir).all_silver())
 
 
@@ -165,9 +162,9 @@ def hot_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.shard_load(Extracts(spark, data_dir).stream_records())
 
 
-def consumer_lag_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each shard lagged by over five minutes, with an alarm once that has lasted fifteen."""
-    return timeliness.lagging_periods(Extracts(spark, data_dir).stream_records(), SHOP_CONTRACTS)
+def arrival_delay_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When all of a shard's records came over five minutes late, with an alarm after fifteen."""
+    return timeliness.delayed_periods(Extracts(spark, data_dir).stream_records(), SHOP_CONTRACTS)
 
 
 def shard_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:

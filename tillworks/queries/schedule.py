@@ -12,6 +12,9 @@ CHECK_TIME = datetime(2025, 4, 7, 0, 0, tzinfo=UTC)
 LOAD_TIME = datetime(2025, 4, 7, 1, 15, tzinfo=UTC)
 REFRESH_TIME = datetime(2025, 4, 7, 2, 0, tzinfo=UTC)
 
+# When a backfill of that night is checked.
+SIGN_OFF_TIME = datetime(2025, 4, 7, 1, 30, tzinfo=UTC)
+
 # The full build that refreshes start from, two nights before.
 BUILT_THROUGH = date(2025, 4, 4)
 BUILD_TIME = datetime(2025, 4, 5, 2, 0, tzinfo=UTC)

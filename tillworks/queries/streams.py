@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.contracts import Contract
+from tillworks.contracts import Contract, Datasets
 from tillworks.contracts.shop import (
     INVENTORY_MOVEMENTS,
     ORDERS,
@@ -13,14 +15,21 @@ from tillworks.contracts.shop import (
     SHIPMENTS,
     SHOP_CONTRACTS,
 )
+from tillworks.functions.times import after_midnight
+from tillworks.jobs.backfill import load_in_turn
 from tillworks.operators.frames import stack
+from tillworks.operators.standardize import silver_rows
 from tillworks.plans.current_state import event_columns
+from tillworks.queries.loads import nightly
+from tillworks.queries.schedule import LAST_BATCH
+from tillworks.reports.batches import published_and_rejected
+from tillworks.runtime import side_by_side
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sources.extracts import STREAM_RECORD_SCHEMA, Extracts
+from tillworks.sources.extracts import LOAD_DELAY, STREAM_RECORD_SCHEMA, Extracts
 from tillworks.sources.replay import replay_as_stream
 from tillworks.streaming.duplicates import DistinctDeliveries, LatestDeliveries
 from tillworks.streaming.inventory import LiveInventory
-from tillworks.streaming.landing import FOLDER_COLUMNS, land_records, read_landed
+from tillworks.streaming.landing import FOLDER_COLUMNS, LandedRecords, land_records, read_landed
 from tillworks.streaming.matching import PaymentMatcher
 from tillworks.streaming.monitors import ArrivalMonitor, StreamAccounts
 from tillworks.streaming.silver import SilverStream
@@ -57,17 +66,39 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _listing(datasets: Datasets, *more: str) -> DataFrame:
+    events = stack(
+        rows.select(*event_columns(contract), *map(F.expr, LISTED_COLUMNS[contract.dataset]), *more)
+        for contract, rows in datasets.items()
+    )
+    return events.select(*events.drop(*more).columns, *more)
+
+
+def landed_records_to_silver(spark: SparkSession, data_dir: str, day: date = LAST_BATCH) -> DataFrame:
+    """Land the stream, load one marked day from its hourly folders, and list all stored rows."""
+    warehouse = Warehouse.scratch(spark, "landed")
+    landed = LandedRecords(spark, warehouse.path("lake"))
+    landed.start(_records(spark, data_dir), SHOP_CONTRACTS).awaitTermination()
+    markers = Extracts(spark, data_dir).ready_markers().toArrow().to_pylist()
+    side_by_side(spark, lambda row: landed.mark_ready(row["batch_date"], row["ready_at"]), markers)
+    earlier = [marker["batch_date"] for marker in markers if marker["batch_date"] < day]
+
+    def store_earlier(contract: Contract) -> None:
+        rows, loaded_at = landed.batches(contract, earlier), after_midnight("batch_date", LOAD_DELAY)
+        warehouse.silver(contract).replace(silver_rows(rows, contract, loaded_at, ["batch_date"]))
+
+    side_by_side(spark, store_earlier, SHOP_CONTRACTS)
+    load_in_turn(landed, warehouse, landed.ready_days([day]), processed_at=nightly())
+    stored = {contract: published_and_rejected(warehouse, contract) for contract in SHOP_CONTRACTS}
+    rows = _listing(stored, "event_date", "processed_at", "dq_errors")
+    return rows.withColumn("dq_errors", F.coalesce("dq_errors", F.array()))
+
+
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw stream into the five silver tables, and list their events."""
     warehouse = Warehouse.scratch(spark, "stream-silver")
     SilverStream(warehouse, SHOP_CONTRACTS).start(_records(spark, data_dir)).awaitTermination()
-    events = stack(
-        rows.select(
-            *event_columns(contract), *map(F.expr, LISTED_COLUMNS[contract.dataset]), "event_date"
-        )
-        for contract, rows in warehouse.read_silver(SHOP_CONTRACTS).items()
-    )
-    return events.select(*events.drop("event_date").columns, "event_date")
+    return _listing(warehouse.read_silver(SHOP_CONTRACTS), "event_date")
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -13,10 +14,19 @@ from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, RETURNS, SHOP_
 from tillworks.functions.totals import money_total
 from tillworks.jobs.contract_changes import migrate, replay_quarantine
 from tillworks.jobs.load import as_one_load, load_batch
-from tillworks.jobs.maintenance import compact, data_files, expire_versions, roll_back
+from tillworks.jobs.maintenance import (
+    compact,
+    data_files,
+    expire_versions,
+    remove_own_files,
+    roll_back,
+    stored_files,
+)
+from tillworks.jobs.privacy_repair import repair_action, repair_personal_values
 from tillworks.operators.frames import literal_frame, stack
 from tillworks.queries.schedule import LOAD_TIME
 from tillworks.reports.batches import change_summary
+from tillworks.runtime import checkpointed
 from tillworks.sinks.silver import SilverTable
 from tillworks.sinks.table import VersionedTable
 from tillworks.sinks.warehouse import Warehouse
@@ -41,18 +51,22 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_schema_evolution(
-    spark: SparkSession, data_dir: str, changed_on: date = date(2025, 3, 24)
-) -> DataFrame:
-    """Widen the stock movements' quantity and add an optional field to the live table; load on."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "evolution")
+def _evolve_movements(extracts: Extracts, warehouse: Warehouse, changed_on: date) -> SilverTable:
     is_earlier = F.col("batch_date") < changed_on
     original = INVENTORY_MOVEMENTS
     _load(warehouse, original, extracts.bronze(original).where(is_earlier), "before_change")
 
     widened = original.changing_field("quantity_delta", type="long")
     evolved = widened.with_field(Field("file_id", "long"))
-    silver = _load(warehouse, evolved, extracts.bronze(evolved).where(~is_earlier), "after_change")
+    return _load(warehouse, evolved, extracts.bronze(evolved).where(~is_earlier), "after_change")
+
+
+def silver_schema_evolution(
+    spark: SparkSession, data_dir: str, changed_on: date = date(2025, 3, 24)
+) -> DataFrame:
+    """Widen the stock movements' quantity and add an optional field to the live table; load on."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark, "evolution")
+    silver = _evolve_movements(extracts, warehouse, changed_on)
     return silver.read().drop("source_system", "processed_at")
 
 
@@ -71,6 +85,36 @@ def contract_version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.join(old_events, "event_id", "left").fillna({"in_version_1": False})
 
 
+def catalog_contract_rollout(
+    spark: SparkSession, data_dir: str, changed_on: date = date(2025, 3, 24)
+) -> DataFrame:
+    """Take the catalog's stock movements through a widening, a replay and a breaking version."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "rollout").with_own_schemas()
+    evolved = _evolve_movements(extracts, warehouse, changed_on).contract
+    first = evolved.allowing("movement_type", "WRITE_OFF")
+    replay_quarantine(as_one_load(extracts.bronze(first), "replay"), warehouse, first, LOAD_TIME)
+
+    second = replace(first, version=2).changing_field("file_id", required=True)
+    second = second.changing_field("location_id", name="site_id", sent_as="location_id")
+    history = as_one_load(extracts.bronze(second), "history")
+    migrate(history, warehouse, Registry(SHOP_CONTRACTS), second, LOAD_TIME)
+
+    both = stack(spark.table(f"{warehouse.catalog}.{each.table_name}") for each in (first, second))
+    names = first.published_names
+    names.insert(names.index("location_id") + 1, "site_id")
+    return both.select("contract_version", *names, "event_date")
+
+
+def raw_pii_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the emails that the stored orders hold unhashed, and say what was done to each row."""
+    silver = Warehouse.scratch(spark, "privacy").silver(ORDERS)
+    silver.replace(Extracts(spark, data_dir).stored_orders())
+    actions = silver.read().select("event_id", repair_action(F.col("customer_email")).alias("action"))
+    print(json.dumps(vars(repair_personal_values(silver))))
+    return silver.read().join(actions, "event_id")
+
+
 def compact_orders(table: VersionedTable) -> DataFrame:
     """Compact a silver orders table, and show each date's control totals and file counts."""
     before = table.version()
@@ -120,18 +164,21 @@ def silver_change_feed(
 def snapshot_expiry(
     spark: SparkSession, data_dir: str, split: date = date(2025, 3, 18), keep_last: int = 2
 ) -> DataFrame:
-    """Expire all but the last versions of silver orders, and count the rows of those retained."""
+    """Expire all but the last versions of silver orders, and count the rows of those retained.
+
+    Each expired version has the files and bytes that nothing needs after it.
+    """
     table = _orders_in_three_versions(spark, data_dir, split).table
-    expired = [
-        (gone.version.number, gone.version.operation, False, gone.unused_files, gone.freed_bytes)
-        for gone in expire_versions(table, keep_last)
-    ]
-    retained = table.history()
-    versions = literal_frame(
-        spark,
-        [*expired, *((v.number, v.operation, True, 0, 0) for v in retained)],
-        "version int, operation string, retained boolean, freed_files bigint, freed_bytes bigint",
+    expired, retained = expire_versions(table, keep_last), table.history()
+    files = stored_files(table, [*expired, *retained])
+    unused = checkpointed(files.where(F.col("last_version") < retained[0].number))
+    remove_own_files(table, unused)
+    reclaimable = unused.groupBy(F.col("last_version").alias("version")).agg(
+        F.count("*").alias("unused_files"), F.sum("size_bytes").alias("unused_bytes")
     )
+    listed = [(each.number, each.operation, each in retained) for each in (*expired, *retained)]
+    versions = literal_frame(spark, listed, "version int, operation string, retained boolean")
+    versions = versions.join(reclaimable, "version", "left").fillna(0)
     read_back = stack(
         table.read(version).agg(
             F.lit(version.number).alias("version"),

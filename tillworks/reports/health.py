@@ -12,7 +12,7 @@ from tillworks.contracts import Contract, Datasets
 from tillworks.functions.privacy import looks_hashed
 from tillworks.functions.rules import is_valid
 from tillworks.jobs.load import recorded_counts
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.latest import keep_latest
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import valid_deliveries
@@ -29,11 +29,16 @@ def service_objectives(
     """One row per dataset and `objective`, with what was `observed` and whether to `alert`.
 
     `freshness` observes the age of the silver table in seconds, `quarantine_rate` the rejected
-    share of the last daily load, and `unhashed_<field>` the stored values that aren't hashes.
+    share of the last load of any kind that had rows, and `unhashed_<field>` the stored values that
+    aren't hashes. A dataset without any counts has no rate, which is an alert too.
     """
     silver = warehouse.read_silver(contracts)
     ages = freshness(silver, check_time)
-    last = keep_latest(rate_alerts(recorded_counts(warehouse), "load_id"), ["dataset"], ["load_id"])
+    loads = recorded_counts(warehouse).where("input_rows > 0")
+    rates = rate_alerts(loads.withColumn("turn", F.struct("recorded_at", "load_id")), "turn")
+    names = literal_frame(warehouse.spark, [[each.dataset] for each in contracts], "dataset string")
+    last = names.join(keep_latest(rates, ["dataset"], ["turn"]), "dataset", "left")
+    last = last.fillna({"alert": True})
     findings = [
         ages.select("dataset", *_finding("freshness", ages.age_seconds, ages.status == "error")),
         last.select("dataset", *_finding("quarantine_rate", last.quarantine_rate, last.alert)),
@@ -76,7 +81,7 @@ def _completeness(raw: DataFrame, warehouse: Warehouse, contract: Contract) -> D
     # One row per event and load, however often the event was sent.
     latest = valid_deliveries(raw, contract, ["load_id"]).groupBy(event, "load_id")
     sent = Lookup.computed(latest.agg(F.max(sequence).alias("_sent")), [event])
-    held = warehouse.silver(contract).read().select(event, F.col(sequence).alias("_held"))
+    held = warehouse.silver_target(contract).read().select(event, F.col(sequence).alias("_held"))
     evidence = stack(
         [
             sent.rows.join(sent.sift(held), event, "left"),

@@ -19,11 +19,11 @@ from tillworks.functions.times import (
     seconds_between,
     week_start,
 )
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import literal_frame, stack
 from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.percentiles import exact_percentiles
 from tillworks.plans.current_state import dataset_name
-from tillworks.plans.marts import LOOK_BACK
+from tillworks.plans.marts import LOOK_BACK, MARTS
 from tillworks.runtime import checkpointed
 
 # The ages at which a silver table draws a warning and stops the marts.
@@ -37,6 +37,9 @@ ARRIVAL_OBJECTIVE = timedelta(minutes=15)
 LAG_LIMIT = timedelta(minutes=5)
 LAGGING_PERIODS = 3
 
+# An event dated after its arrival, or longer than this before it, comes from a wrong clock.
+LONGEST_DELAY = timedelta(days=365)
+
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # Estimated percentiles are off by at most one part in this many, by rank.
@@ -69,16 +72,18 @@ def arrival_lag(contracts: Sequence[Contract]) -> Column:
     return seconds_between(happened_at, "arrived_at")
 
 
-def lagging_periods(records: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
-    """The periods in which a shard lagged; `alarm` marks those that complete a run of them.
+def delayed_periods(records: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
+    """The periods in which all of a shard's records came late; `alarm` marks a run of them.
 
-    A period without records ends a run. Copies of a record cannot change a maximum, so they stay.
+    One old event says nothing about its shard, so the least delay counts. A record whose clock was
+    wrong has none to measure. A period without measurable records ends a run.
     """
+    delay, most = arrival_lag(contracts), LONGEST_DELAY.total_seconds()
     periods = (
         parse_routed(records, contracts, ["shard", "dataset", "arrived_at"])
         .groupBy("shard", period_start("arrived_at", LAG_LIMIT).alias("period_start"))
-        .agg(F.max(arrival_lag(contracts)).alias("max_lag_seconds"))
-        .where(F.col("max_lag_seconds") > LAG_LIMIT.total_seconds())
+        .agg(F.min(F.when(delay.between(0, most), delay)).alias("least_delay_seconds"))
+        .where(F.col("least_delay_seconds") > LAG_LIMIT.total_seconds())
     )
     # A window over one row per period.
     in_turn = Window.partitionBy("shard").orderBy("period_start")
@@ -88,10 +93,11 @@ def lagging_periods(records: DataFrame, contracts: Sequence[Contract]) -> DataFr
 
 
 def lateness_in_days(silver: Datasets, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """Per dataset, how many events land how many days after their date, to size the look-back.
+    """Per mart and dataset, how many events land how many days late, to size the look-back.
 
     `share_so_far` is the share of events that are at most that late. A batch is loaded on the
-    next day, and `refresh_sees_them` says whether that day's look-back still reaches their date.
+    next day, and `refresh_sees_them` says whether that day's refresh takes them in. A daily mart
+    looks back by event date. The fulfillment mart looks back by load time, and so sees them all.
     """
     days_late = F.datediff("batch_date", "event_date").alias("days_late")
     histogram = (
@@ -102,11 +108,14 @@ def lateness_in_days(silver: Datasets, look_back: timedelta = LOOK_BACK) -> Data
     # A window over one row per number of days.
     dataset = Window.partitionBy("dataset")
     events = F.sum("event_count")
-    return histogram.withColumns(
-        {
-            "share_so_far": events.over(dataset.orderBy("days_late")) / events.over(dataset),
-            "refresh_sees_them": F.col("days_late") < look_back.days,
-        }
+    share = events.over(dataset.orderBy("days_late")) / events.over(dataset)
+    readers = [(mart.name, each.dataset, mart.is_daily) for mart in MARTS for each in mart.sources]
+    schema = "mart string, dataset string, daily boolean"
+    marts = literal_frame(histogram.sparkSession, readers, schema)
+    per_mart = histogram.withColumn("share_so_far", share).join(F.broadcast(marts), "dataset")
+    is_seen = ~F.col("daily") | (F.col("days_late") < look_back.days)
+    return per_mart.select(
+        "mart", *histogram.columns, "share_so_far", is_seen.alias("refresh_sees_them")
     )
 
 

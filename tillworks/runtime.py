@@ -48,6 +48,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached inside the block. Lost blocks are recomputed from their lineage."""
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

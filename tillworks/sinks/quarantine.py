@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillworks.contracts import Contract, require_compatible
 from tillworks.operators.frames import balanced
+from tillworks.operators.lookup import Lookup
 from tillworks.sinks.table import Properties, Version, VersionedTable, retried
 
 LAYOUT = ("event_date", "load_id")
 
+# Tells apart the input files of a file load. It is null for other loads.
+SOURCE_FILE = "source_file"
+
 
 class Quarantine:
     """A dataset's quarantine, laid out by event date and by the load that rejected the rows.
@@ -29,18 +34,22 @@ class Quarantine:
             contract.silver_schema.add("dq_errors", T.ArrayType(T.StringType()))
             .add("dq_status", T.StringType())
             .add("load_id", T.StringType())
+            .add(SOURCE_FILE, T.StringType())
         )
 
+    @property
+    def original_fields(self) -> list[str]:
+        """The fields that all its rows have. One that was added later is null in older rows."""
+        return self._base().properties["original_fields"]
+
     def read(self) -> DataFrame:
         """The quarantined rows; none if nothing was ever rejected."""
         return self.table.read(self.table.current() or Version(self._schema, LAYOUT))
 
-    def put(self, load_ids: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` all that the given loads rejected."""
-        self.commit(load_ids, self.stage(rows))
-
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rejected rows into folders that no reader sees yet."""
+        if SOURCE_FILE not in rows.columns:
+            rows = rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
         Version(self._schema, LAYOUT).require_columns_of(rows)
         return self.table.stage(balanced(rows, LAYOUT), LAYOUT)
 
@@ -48,15 +57,34 @@ class Quarantine:
         """Make staged `folders` all that the given loads rejected."""
         self._swap(load_ids, folders)
 
+    @retried
+    def revise(
+        self, chosen: Lookup, change: Callable[[DataFrame], DataFrame], folders: Sequence[str] = ()
+    ) -> None:
+        """Put the files that hold a `chosen` key through `change`, and add staged `folders`."""
+        base = self._base()
+        matching = chosen.join(self.table.read_with_files(base), "left_semi")
+        opened, untouched = self.table.split_at(base, matching)
+        if opened.paths:
+            folders = [*folders, *self.stage(change(self.table.read(opened)))]
+        if opened.paths or folders:
+            self.table.commit(untouched.adding(folders), "revise")
+
     @retried
     def _swap(
         self, load_ids: Collection[str], folders: Sequence[str], mark: Properties | None = None
     ) -> None:
-        base = self.table.current()
+        base = self._base()
+        earlier = {(day, load) for day, load in base.partitions if load in load_ids}
+        if earlier or folders:
+            self.table.commit(base.without(earlier).adding(folders).noting(mark), "put")
+
+    def _base(self) -> Version:
+        """The newest version, moved to this contract."""
+        base, stored = self.table.current(), self.contract
         if base:
-            require_compatible(Contract.from_dict(base.properties["contract"]), self.contract)
+            stored = Contract.from_dict(base.properties["contract"])
+            require_compatible(stored, self.contract)
         state = replace(base, schema=self._schema) if base else Version(self._schema, LAYOUT)
-        earlier = {(day, load) for day, load in state.partitions if load in load_ids}
-        if earlier or folders:
-            state = state.without(earlier).adding(folders).noting(mark)
-            self.table.commit(state.noting({"contract": self.contract.to_dict()}), "put")
+        original = state.properties.get("original_fields", stored.published_names)
+        return state.noting({"contract": self.contract.to_dict(), "original_fields": original})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 from tillworks.contracts import Contract, require_compatible
 from tillworks.names import table_name_parts
 from tillworks.operators.frames import literal_frame
-from tillworks.sinks.table import Properties, Version, VersionedTable, retried
+from tillworks.sinks.catalog import FOLDER_PROPERTY, properties_of, sql_text
+from tillworks.sinks.table import Gate, Properties, Version, VersionedTable, retried
 from tillworks.sinks.writes import merge
 
+CONTRACT_PROPERTY = "tillworks.contract"
+
 
 class SilverTable:
-    """A dataset's silver table in a folder."""
+    """A dataset's silver table in a folder, and under a catalog `name` if it is given one."""
 
-    def __init__(self, spark: SparkSession, path: str, contract: Contract) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, contract: Contract, name: str | None = None
+    ) -> None:
         self.contract = contract
-        self.table = VersionedTable(spark, path, contract.partition_by)
+        self.table = VersionedTable(spark, path, contract.partition_by, name)
         self._governed = {"contract": contract.to_dict()}
 
     def read(self) -> DataFrame:
@@ -31,7 +37,12 @@ class SilverTable:
         return self.table.replace(rows.select(*self.contract.silver_schema.names), self._governed)
 
     def merge(
-        self, rows: DataFrame, *, any_order: bool = False, properties: Properties | None = None
+        self,
+        rows: DataFrame,
+        *,
+        any_order: bool = False,
+        properties: Properties | None = None,
+        gate: Gate | None = None,
     ) -> Version:
         """Merge one row per event, so that an older delivery never replaces a newer one.
 
@@ -40,7 +51,7 @@ class SilverTable:
         """
         self.adopt_contract()
         order = self.contract.precedence if any_order else [self.contract.sequence]
-        return merge(self.table, rows, [self.contract.event_id], order, properties)
+        return merge(self.table, rows, [self.contract.event_id], order, properties, gate)
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """The events that differ between two versions, from just the files that differ.
@@ -69,7 +80,7 @@ class SilverTable:
         if base is None:
             return self.table.commit(self._empty(), "create")
         stored = Contract.from_dict(base.properties["contract"])
-        if stored == self.contract:
+        if stored == self.contract and self.table.name in (None, base.published_as):
             return base
         require_compatible(stored, self.contract)
         evolved = replace(base, schema=self.contract.silver_schema).noting(self._governed)
@@ -97,14 +108,34 @@ class CatalogSilverTable:
             return literal_frame(self.spark, [], self.contract.silver_schema)
         return self.spark.table(self.name).select(*self.contract.silver_schema.names)
 
-    def create_if_absent(self) -> None:
-        """Create the empty table from the contract, in the catalog's default format."""
+    def adopt_contract(self) -> None:
+        """Create the table in the catalog's default format, or move it to this contract.
+
+        Breaking changes are refused before anything changes. The contract is noted last, so a
+        change that stopped halfway is completed by the next load.
+        """
         if not self.spark.catalog.tableExists(self.name):
             self.read().writeTo(self.name).partitionedBy(*self.contract.partition_by).create()
-
-    def merge(self, rows: DataFrame) -> None:
+        document = json.dumps(self.contract.to_dict())
+        stored = properties_of(self.spark, self.name).get(CONTRACT_PROPERTY)
+        if stored == document:
+            return
+        if stored:
+            require_compatible(Contract.from_dict(json.loads(stored)), self.contract)
+        held, alter = dict(self.spark.table(self.name).dtypes), f"ALTER TABLE {self.name}"
+        for field in self.contract.silver_schema:
+            kind = field.dataType.simpleString()
+            if field.name not in held:
+                self.spark.sql(f"{alter} ADD COLUMN {field.name} {kind}")
+            elif held[field.name] != kind:
+                self.spark.sql(f"{alter} ALTER COLUMN {field.name} TYPE {kind}")
+        self.spark.sql(f"{alter} SET TBLPROPERTIES ('{CONTRACT_PROPERTY}' = {sql_text(document)})")
+
+    def merge(self, rows: DataFrame, *, gate: Gate | None = None) -> None:
         """Merge one row per event by the rule of `SilverTable.merge`."""
-        self.create_if_absent()
+        self.adopt_contract()
+        if gate:
+            gate()
         source = f"{self._alias}_arrivals"
         stored_id, stored_sequence, arriving_id, arriving_sequence = (
             F.col(f"{side}.{name}")
@@ -120,3 +151,24 @@ class CatalogSilverTable:
             .insertAll()
             .merge()
         )
+
+
+def silver_by_name(
+    spark: SparkSession, name: str, contract: Contract, folder: str | None = None
+) -> SilverTable | CatalogSilverTable:
+    """The silver table that the catalog knows as `name`, or will from its first load.
+
+    Spark's own catalog cannot merge into plain Parquet. There the name is a view of a versioned
+    folder, which for a new table is `folder`, or else lies in the session's warehouse directory.
+    """
+    parts = table_name_parts(name)
+    if spark.catalog.tableExists(name):
+        folder = properties_of(spark, name).get(FOLDER_PROPERTY)
+    else:
+        catalog = parts[0] if len(parts) > 2 else spark.catalog.currentCatalog()
+        is_plain = spark.conf.get("spark.sql.sources.default") == "parquet"
+        folder = folder or "/".join([spark.conf.get("spark.sql.warehouse.dir"), "tillworks", *parts])
+        folder = folder if is_plain and catalog == "spark_catalog" else None
+    if folder is None:
+        return CatalogSilverTable(spark, name, contract)
+    return SilverTable(spark, folder, contract, name)

@@ -3,11 +3,12 @@
 Spark writes every change into a new folder. The change takes effect when a small numbered file
 appears that lists the paths which now make up the table:
 
-    <table>/data/write_id=<id>/event_date=2025-03-03/part-....parquet
+    <table>/_data/write_id=<id>/event_date=2025-03-03/part-....parquet
     <table>/_versions/0000000007.json
 
 Nothing is overwritten, so readers always see one whole version, a job that dies leaves the table
-as it was, and earlier versions stay readable until they are expired.
+as it was, and earlier versions stay readable until they are expired. A plain Parquet read of the
+folder fails rather than mix versions; other sessions read a table by its catalog name.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import wraps
@@ -26,25 +28,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.files import Folder, OwnFolders
-from tillworks.names import require_safe_columns
+from tillworks.names import require_safe_columns, table_name_parts
 from tillworks.operators.frames import balanced, literal_frame
+from tillworks.sinks.catalog import show_version
 
 log = logging.getLogger(__name__)
 
 # How Spark names the folder of a null or empty partition value.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-DATA_SUFFIX = ".parquet"
-
-# The column in which `read_with_files` says where each row lies.
+# The column in which `read_with_files` gives each row's file, relative to the data folder.
 FILE_COLUMN = "_file"
 
 # How often a change is tried while other jobs keep getting there first.
-WRITE_ATTEMPTS = 4
+WRITE_ATTEMPTS = 8
+
+# The only file of a table's folder that Spark's readers see, and so the one that stops them.
+SIGNPOST = "NOT_PLAIN_PARQUET.txt"
+SIGNPOST_TEXT = "This folder holds several versions. Read it with tillworks or by its catalog name.\n"
 
 # A partition's values as text, with empty text for null.
 Partition = tuple[str, ...]
 Properties = Mapping[str, Any]
+# Called when a change is written but not yet published. It may wait, or raise to call it off.
+Gate = Callable[[], object]
 
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
@@ -123,6 +130,27 @@ class Version:
         """The partitions that hold rows."""
         return set(map(_path_partition, self.paths))
 
+    @property
+    def folders(self) -> dict[str, Partition]:
+        """The folders that hold its files, each with its partition."""
+        found = (_folder_of(path) if _is_file(path) else path for path in self.paths)
+        return {folder: _path_partition(folder) for folder in found}
+
+    @property
+    def writes(self) -> set[str]:
+        """The top folders of the writes that it still has files of."""
+        return {path.partition("/")[0] for path in self.paths}
+
+    @property
+    def published_as(self) -> str | None:
+        """The table's name in the catalog, if it has one."""
+        return self.properties.get("published_as")
+
+    @property
+    def depth(self) -> int:
+        """The levels of a file's path: its write, its partition values and its name."""
+        return len(self.partition_by) + 2
+
     def only(self, partitions: Collection[Partition]) -> Version:
         """The part of this version that lies in `partitions`."""
         return replace(self, paths=[p for p in self.paths if _path_partition(p) in partitions])
@@ -141,7 +169,11 @@ class Version:
 
     def file_of_row(self) -> Column:
         """The `FILE_COLUMN` of a scan of this version."""
-        return (F.col("_metadata.file_path") if self.paths else F.lit("")).alias(FILE_COLUMN)
+        if not self.paths:
+            return F.lit("").alias(FILE_COLUMN)
+        escaped = F.substring_index("_metadata.file_path", "/", -self.depth)
+        plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.when(escaped.contains("%"), plain).otherwise(escaped).alias(FILE_COLUMN)
 
     def require_columns_of(self, rows: DataFrame) -> None:
         """Refuse rows whose column names and types aren't this version's."""
@@ -152,15 +184,23 @@ class Version:
 
 
 class VersionedTable:
-    """A table in the folder `path`. `partition_by` is the layout that full writes give it."""
+    """A table in the folder `path`. `partition_by` is the layout that full writes give it.
+
+    Once it has been written under a catalog `name`, that name follows every later change.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] | None = None,
+        name: str | None = None,
     ) -> None:
         self.spark = spark
+        self.name = name and ".".join(table_name_parts(name))
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
-        self.data = OwnFolders(spark, f"{self.path}/data")
+        self.data = OwnFolders(spark, f"{self.path}/_data")
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._latest: Version | None = None
 
@@ -210,9 +250,8 @@ class VersionedTable:
 
     def split_at(self, version: Version, rows: DataFrame) -> tuple[Version, Version]:
         """The files of `version` that the `FILE_COLUMN` of `rows` names, and all its others."""
-        depth = len(version.partition_by) + 2
-        named = rows.select(F.substring_index(FILE_COLUMN, "/", -depth)).distinct().collect()
-        files = {unquote(row[0]) for row in named}
+        named = rows.select(FILE_COLUMN).distinct().collect() if version.paths else []
+        files = {row[0] for row in named}
         opened = set(map(_folder_of, files)).intersection(version.paths)
         others = {*version.paths, *self.files_in(opened)} - opened - files
         return replace(version, paths=sorted(files)), replace(version, paths=sorted(others))
@@ -225,19 +264,30 @@ class VersionedTable:
 
     def files_in(self, paths: Iterable[str]) -> list[str]:
         """The data files that some of a version's paths stand for."""
-        return [
-            file
-            for path in paths
-            for file in ([path] if _is_file(path) else self.data.glob(f"{path}/*{DATA_SUFFIX}"))
-        ]
+        paths = list(paths)
+        folders = [self.data.child(path) for path in paths if not _is_file(path)]
+        # Spark lists many folders in parallel.
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        listed = reader.load(folders, "binaryFile").inputFiles() if folders else []
+        found = (unquote(address).rpartition("/_data/")[2] for address in listed)
+        return [*filter(_is_file, paths), *sorted(found)]
 
     def create_if_absent(self, schema: StructType | str) -> Version:
         """The newest version; an empty first one if the table doesn't exist yet."""
-        return self.current() or self.commit(self._empty(schema), "create")
+        if self.current() is None:
+            with suppress(ConcurrentWriteError):
+                return self.commit(self.blank(schema), "create")
+        return self.version()
+
+    def blank(self, schema: StructType | str) -> Version:
+        """The state that a table's first version is derived from."""
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        return Version(schema.toNullable(), self.partition_by or ())
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Make `rows` the whole table, creating it if need be."""
-        base = self.current() or self._empty(rows.schema)
+        base = self.current() or self.blank(rows.schema)
         layout = base.partition_by if self.partition_by is None else self.partition_by
         emptied = replace(base, schema=rows.schema.toNullable(), partition_by=layout, paths=())
         return self.write(emptied.noting(properties), rows, "replace")
@@ -245,13 +295,17 @@ class VersionedTable:
     @retried
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Add `rows`, creating the table if need be."""
-        base = self.current() or self._empty(rows.schema)
+        base = self.current() or self.blank(rows.schema)
         return self.write(base.noting(properties), rows, "append")
 
-    def write(self, kept: Version, rows: DataFrame, operation: str) -> Version:
+    def write(
+        self, kept: Version, rows: DataFrame, operation: str, gate: Gate | None = None
+    ) -> Version:
         """In one step, make the table what is `kept` of its newest version, plus `rows`."""
         kept.require_columns_of(rows)
         folders = self.stage(balanced(rows, kept.partition_by), kept.partition_by)
+        if gate:
+            gate()
         return self.commit(kept.adding(folders), operation)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
@@ -264,6 +318,8 @@ class VersionedTable:
     def commit(self, state: Version, operation: str) -> Version:
         """Publish `state` after the version that it was derived from, if that is the newest."""
         now = datetime.now(UTC).isoformat()
+        name = self.name or (self._latest and self._latest.published_as)
+        state = state.noting({"published_as": name} if name else None)
         version = replace(state, number=state.number + 1, operation=operation, committed_at=now)
         document = vars(version) | {"schema": version.schema.jsonValue()}
         try:
@@ -272,12 +328,18 @@ class VersionedTable:
             raise ConcurrentWriteError(f"{self.path} has a version {version.number}") from None
         log.info("%s: %s made version %d", self.path, operation, version.number)
         self._latest = version
+        if version.number == 0:
+            Folder(self.spark, self.path).create_text(SIGNPOST, SIGNPOST_TEXT)
+        if version.published_as:
+            self.publish()
         return version
 
-    def _empty(self, schema: StructType | str) -> Version:
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        return Version(schema.toNullable(), self.partition_by or ())
+    def publish(self) -> None:
+        """Point the table's catalog name, if it has one, at the newest version."""
+        shown = None
+        # Another job may have committed, and published, since this one looked.
+        while (newest := self.version()) != shown and newest.published_as:
+            show_version(self, shown := newest, newest.published_as)
 
     def _load(self, number: int) -> Version:
         document = json.loads(self._versions.read_text(_version_file(number)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,9 @@ from pyspark.sql import SparkSession
 from tillworks.contracts import Contract, Datasets
 from tillworks.names import table_name_parts
 from tillworks.runtime import scratch_folder, side_by_side
+from tillworks.sinks.catalog import sql_text
 from tillworks.sinks.quarantine import Quarantine
-from tillworks.sinks.silver import CatalogSilverTable, SilverTable
+from tillworks.sinks.silver import CatalogSilverTable, SilverTable, silver_by_name
 from tillworks.sinks.table import VersionedTable
 
 
@@ -19,19 +21,36 @@ from tillworks.sinks.table import VersionedTable
 class Warehouse:
     """Tables under one root folder; the table `silver.orders` is in `<root>/silver/orders`.
 
-    With a `catalog` namespace, the silver tables are that namespace's instead. Batch loads, marts
-    and checks work on either kind; the history of catalog tables is left to their own format.
+    `catalog`, `staging` and `analytics` name the catalog schemas in which other sessions find the
+    silver tables, the staging views and the marts. If `catalog` has a table format that merges,
+    the silver tables are that format's, and so is their history.
     """
 
     spark: SparkSession
     root: str
     catalog: str | None = None
+    staging: str | None = None
+    analytics: str | None = None
+
+    def __post_init__(self) -> None:
+        for schema in filter(None, (self.catalog, self.staging, self.analytics)):
+            table_name_parts(schema)
+        if self.staging and not self.catalog:
+            raise ValueError("lasting staging views need silver tables with catalog names")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, label))
 
+    def with_own_schemas(self) -> Warehouse:
+        """This warehouse, published in three new schemas whose prefix nothing else uses."""
+        prefix = f"tillworks_{uuid.uuid4().hex}"
+        schemas = [f"{prefix}_{name}" for name in ("silver", "staging", "analytics")]
+        for schema in schemas:
+            self.spark.sql(f"CREATE SCHEMA {schema} LOCATION {sql_text(self.path(schema))}")
+        return Warehouse(self.spark, self.root, *schemas)
+
     def path(self, name: str) -> str:
         """The folder of a dotted name. Unsafe names are refused."""
         return "/".join([str(self.root).rstrip("/"), *table_name_parts(name)])
@@ -42,15 +61,22 @@ class Warehouse:
 
     def silver(self, contract: Contract) -> SilverTable:
         """The silver table of a contract's dataset and version, with its history."""
-        if self.catalog:
-            raise ValueError(f"this job needs silver tables in folders, not in {self.catalog}")
-        return SilverTable(self.spark, self.path(f"silver.{contract.table_name}"), contract)
+        silver = self.silver_target(contract)
+        if not isinstance(silver, SilverTable):
+            raise ValueError(f"this job needs a versioned folder, which {silver.name} is not")
+        return silver
 
     def silver_target(self, contract: Contract) -> SilverTable | CatalogSilverTable:
         """The table that a dataset's loads merge into, of either kind."""
-        if self.catalog:
-            return CatalogSilverTable(self.spark, f"{self.catalog}.{contract.table_name}", contract)
-        return self.silver(contract)
+        folder = self.path(f"silver.{contract.table_name}")
+        if not self.catalog:
+            return SilverTable(self.spark, folder, contract)
+        return silver_by_name(self.spark, f"{self.catalog}.{contract.table_name}", contract, folder)
+
+    def mart(self, name: str, partition_by: Sequence[str]) -> VersionedTable:
+        """The table of a mart."""
+        published_as = self.analytics and f"{self.analytics}.{name}"
+        return VersionedTable(self.spark, self.path(f"marts.{name}"), partition_by, published_as)
 
     def read_silver(self, contracts: Sequence[Contract]) -> Datasets:
         """The current rows of several silver tables."""

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import stack
 from tillworks.operators.lookup import Lookup
-from tillworks.operators.upsert import contests, survivors, winners
+from tillworks.operators.upsert import contests, survivors, upsert, winners
 from tillworks.runtime import cached
+from tillworks.sinks.keys import KeyTable
 from tillworks.sinks.table import (
     FILE_COLUMN,
+    Gate,
     Properties,
     Version,
     VersionedTable,
@@ -24,59 +26,6 @@ from tillworks.sinks.table import (
 )
 
 
-@dataclass(frozen=True)
-class PlannedMerge:
-    """A merge that has been decided, and can be looked at before it is committed."""
-
-    table: VersionedTable
-    base: Version
-    keys: Sequence[str]
-    incoming: DataFrame
-    contested: DataFrame
-
-    @property
-    def added(self) -> DataFrame:
-        """The incoming rows that the table will hold."""
-        return winners(self.incoming, self.contested, self.keys)
-
-    @property
-    def replaced(self) -> DataFrame:
-        """The keys and notes of the stored rows that will go."""
-        return self.contested.where("incoming_wins")
-
-    def commit(self, properties: Properties | None = None) -> Version:
-        """Rewrite the files that lose a row, which covers rows that move to another partition.
-
-        So one late correction to an old day costs one file, however large that day is.
-        """
-        losing, untouched = self.table.split_at(self.base, self.replaced)
-        kept = survivors(self.table.read(losing), self.contested, self.keys)
-        return self.table.write(untouched.noting(properties), stack([kept, self.added]), "merge")
-
-
-@contextmanager
-def planned_merge(
-    table: VersionedTable,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    notes: Mapping[str, Column] | None = None,
-) -> Iterator[PlannedMerge]:
-    """Decide what `merge` would do; `notes` are taken from each stored row that is contested.
-
-    An event may have been stored under any date, so the compared columns of the whole table are
-    scanned. Only the rows that the batch contests go any further.
-    """
-    base = table.version()
-    base.require_columns_of(incoming)
-    notes = {**(notes or {}), FILE_COLUMN: F.col(FILE_COLUMN)}
-    with cached(incoming):
-        offers = Lookup(incoming.select(*dict.fromkeys([*keys, *order])), keys)
-        stored, offered = offers.sides(table.read_with_files(base))
-        with cached(contests(stored, offered, keys, order, notes)) as contested:
-            yield PlannedMerge(table, base, keys, incoming, contested)
-
-
 @retried
 def merge(
     table: VersionedTable,
@@ -84,36 +33,53 @@ def merge(
     keys: Sequence[str],
     order: Sequence[str],
     properties: Properties | None = None,
+    gate: Gate | None = None,
 ) -> Version:
     """Insert new keys, and replace stored rows that are not greater by `order`.
 
-    `incoming` holds one row per key. An absent table is created.
+    `incoming` holds one row per key. An absent table is created. The history is asked through its
+    key table and never shuffled. Only files that may lose a row are opened and rewritten, so one
+    late correction to an old day costs one file, however large that day is.
     """
-    base = table.create_if_absent(incoming.schema)
+    base = table.create_if_absent(incoming.schema).noting(properties)
     if not base.paths:
-        return table.write(base.noting(properties), incoming, "merge")
-    with planned_merge(table, incoming, keys, order) as planned:
-        return planned.commit(properties)
+        return table.write(base, incoming, "merge", gate)
+    base.require_columns_of(incoming)
+    key_table = KeyTable(table, keys, order[0])
+    with cached(incoming), key_table.entries(base) as entries:
+        offers, where = key_table.aligned(incoming), {FILE_COLUMN: F.col(FILE_COLUMN)}
+        with cached(contests(entries, offers, keys, order[:1], where)) as contested:
+            losing, untouched = table.split_at(base, contested.where("incoming_wins"))
+            stored, challengers = table.read(losing), winners(incoming, contested, keys)
+            if len(order) > 1 and losing.paths:
+                merged = upsert(stored, challengers, keys, order)
+            else:
+                merged = stack([survivors(stored, contested, keys), challengers])
+            return table.write(untouched, merged, "merge", gate)
 
 
 @retried
-def delete_insert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Version:
+def delete_insert(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
+) -> Version:
     """Replace all stored rows of each key that occurs in `rows`; other keys stay.
 
-    A column that the table lacks is appended to it, and is null in the rows that stay.
+    If keys are to go that have no new rows, `deleted` holds all keys to replace. A column that the
+    table lacks is appended to it, and is null in the rows that stay.
     """
     base = table.current()
     if base is None:
-        return table.replace(rows)
+        return table.write(table.blank(rows.schema), rows, "replace")
     added = [field for field in rows.schema.toNullable() if field.name not in base.schema.names]
     base = replace(base, schema=StructType([*base.schema, *added]))
+    deleted = rows if deleted is None else deleted
     with cached(rows):
         if set(base.partition_by) <= set(keys):
-            partitions = partitions_in(rows, base.partition_by)
+            partitions = partitions_in(deleted, base.partition_by)
             untouched = base.without(partitions)
-            kept = table.read(base.only(partitions)).join(rows, list(keys), "left_anti")
+            kept = table.read(base.only(partitions)).join(deleted, list(keys), "left_anti")
         else:
-            new_keys = Lookup.computed(rows.select(*keys).distinct(), keys)
+            new_keys = Lookup.computed(deleted.select(*keys).distinct(), keys)
             leaving = new_keys.join(table.read_with_files(base), "left_semi")
             losing, untouched = table.split_at(base, leaving)
             kept = new_keys.join(table.read(losing), "left_anti")
@@ -126,11 +92,21 @@ def fold_in(
     combine: Callable[[DataFrame], DataFrame],
     properties: Properties | None = None,
 ) -> Version:
-    """Update stored aggregates: `combine` gets `changes` and the stored rows of their partitions.
+    """Update small aggregates: `combine` gets `changes` and the stored rows of their partitions.
 
-    `changes` is read twice.
+    `changes` is read twice. Where partitions are large, append the changes and `fold` at times.
     """
     base = table.version()
     touched = partitions_in(changes, base.partition_by) if base.paths else set()
     combined = combine(stack([table.read(base.only(touched)), changes]))
     return table.write(base.without(touched).noting(properties), combined, "fold_in")
+
+
+@retried
+def fold(table: VersionedTable, combine: Callable[[DataFrame], DataFrame]) -> Version:
+    """Replace the rows of each partition that has been appended to by what `combine` makes."""
+    base = table.version()
+    grown = {partition for partition, writes in Counter(base.folders.values()).items() if writes > 1}
+    if not grown:
+        return base
+    return table.write(base.without(grown), combine(table.read(base.only(grown))), "fold")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract
 from tillworks.operators.parity import fingerprint
@@ -22,23 +23,29 @@ def read_raw(
     strict: bool = False,
     base_path: str | None = None,
     folder_columns: Sequence[str] = (),
+    file_column: str | None = None,
 ) -> DataFrame:
     """The declared fields of JSON-lines or Parquet files.
 
-    Every JSON line gives exactly one row, however damaged it is, so that all lines are accounted
-    for; see `parse_payloads`, also for `strict`. Only lines of nothing but white space are no
-    records. `folder_columns` are taken from the `name=value` folders below `base_path`.
+    Every JSON line gives exactly one row, however damaged or blank, so that all lines are accounted
+    for; see `parse_payloads`, also for `strict`. `folder_columns` are taken from the `name=value`
+    folders below `base_path`. `file_column` names a column that tells the input files apart.
     """
     if file_format not in RAW_FORMATS:
         raise ValueError(f"raw input is one of {RAW_FORMATS}, not {file_format!r}")
     reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    origin = {file_column: _file_identity()} if file_column else {}
     if file_format == "parquet":
-        rows = reader.schema(contract.read_schema).parquet(*paths)
-        return rows.select(*contract.read_schema.names, *folder_columns)
-    lines = reader.text(list(paths)).withColumnRenamed("value", "payload")
-    # The first test spares nearly every line the slower second one.
-    records = lines.where(lines["payload"].startswith("{") | lines["payload"].rlike(r"\S"))
-    return parse_payloads(records, contract, folder_columns, strict)
+        rows = reader.schema(contract.read_schema).parquet(*paths).withColumns(origin)
+        return rows.select(*contract.read_schema.names, *folder_columns, *origin)
+    lines = reader.text(list(paths)).withColumns(origin).withColumnRenamed("value", "payload")
+    return parse_payloads(lines, contract, [*folder_columns, *origin], strict)
+
+
+def _file_identity() -> Column:
+    """A file's path, size and time, so that a new file under an old name counts as another."""
+    written_at = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written_at)
 
 
 def listing_digest(spark: SparkSession, path: str) -> str:

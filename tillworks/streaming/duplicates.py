@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
+from tillworks.files import Folder
+from tillworks.operators.frames import balanced, literal_frame
 from tillworks.operators.latest import keep_latest
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.standardize import event_date, valid_deliveries
 from tillworks.runtime import cached
 from tillworks.sinks.table import Version, VersionedTable, partitions_in
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
+from tillworks.streaming.micro_batches import (
+    CATCH_UP,
+    MicroBatch,
+    Trigger,
+    for_each_batch,
+    is_first_sight,
+    with_batch_time,
+)
 
 
 def unseen_rows(rows: DataFrame, seen: VersionedTable, identity: str) -> DataFrame:
@@ -31,44 +40,51 @@ def unseen_rows(rows: DataFrame, seen: VersionedTable, identity: str) -> DataFra
     return rows.distinct().subtract(suspects.select(*rows.columns))
 
 
-def drop_recent_copies(deliveries: DataFrame, contract: Contract, within: str) -> DataFrame:
-    """A cheap filter ahead of a sink: drop exact copies, remembering rows only for `within`.
-
-    Spark also drops any row that is later than that by the contract's sequence. Use this only
-    where the transport bounds lateness; `DistinctDeliveries` needs no such promise.
-    """
-    watermarked = deliveries.withWatermark(contract.sequence, within)
-    return watermarked.dropDuplicatesWithinWatermark(contract.published_names)
-
-
 class DistinctDeliveries:
-    """An append-only table of a dataset's valid deliveries without exact copies.
+    """A dataset's valid deliveries without exact copies, as plain Parquet folders by event date.
 
-    Retries with another sequence and corrections pass. A copy is dropped however late it comes.
-    The stream never rewrites a file, not even to compact it.
+    Retries with another sequence and corrections pass. Spark's state store remembers every
+    distinct delivery, so a copy is dropped however late it comes, and without reading the sink.
+    Files are only ever added.
     """
 
     def __init__(self, warehouse: Warehouse, contract: Contract) -> None:
         self.contract = contract
-        self.table = warehouse.table(f"deliveries.{contract.table_name}", ["event_date"])
-        self._checkpoint = warehouse.path(f"streams.deliveries.{contract.table_name}")
+        self.path = warehouse.path(f"deliveries.{contract.table_name}")
+        self._spark = warehouse.spark
+        self._checkpoint = warehouse.path(f"streams.distinct.{contract.table_name}")
+        self._may_repeat = True
 
     def start(self, raw: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start filtering `raw`, or resume where an earlier run stopped."""
-        deliveries = valid_deliveries(raw, self.contract).select("*", event_date(self.contract))
-        self.table.create_if_absent(deliveries.schema)
-        return for_each_batch(deliveries, self.apply, self._checkpoint, (), trigger)
+        self._may_repeat = True
+        # Unlike dropDuplicates, an aggregation collapses copies before the shuffle.
+        copies = with_batch_time(valid_deliveries(raw, self.contract))
+        distinct = copies.groupBy(*self.contract.published_names).agg(is_first_sight().alias("_new"))
+        return for_each_batch(distinct, self.apply, self._checkpoint, (), trigger, "update")
 
     def apply(self, batch: MicroBatch) -> None:
-        """Append what is new in one micro-batch."""
-        if batch.is_new_to(self.table):
-            with cached(batch.rows) as rows:
-                new = unseen_rows(rows, self.table, self.contract.event_id)
-                self.table.append(new, batch.mark)
+        """Append what is new in one micro-batch.
+
+        The first one of a run may have been stored in part before, so it is held against the sink.
+        """
+        new = batch.rows.where("_new").drop("_new").select("*", event_date(self.contract))
+        with cached(new):
+            if self._may_repeat and Folder(self._spark, self.path).exists(""):
+                days = [F.lit(day).cast("date") for (day,) in partitions_in(new, ["event_date"])]
+                new = new.subtract(self._stored().where(F.col("event_date").isin(days)))
+            balanced(new, ["event_date"]).write.parquet(self.path, "append", "event_date")
+        self._may_repeat = False
 
     def read(self) -> DataFrame:
         """The kept deliveries."""
-        return self.table.read().drop("event_date")
+        return self._stored().drop("event_date")
+
+    def _stored(self) -> DataFrame:
+        schema = self.contract.silver_schema[: len(self.contract.published_names) + 1]
+        if not Folder(self._spark, self.path).exists(""):
+            return literal_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(self.path)
 
 
 class LatestDeliveries:
@@ -105,8 +121,7 @@ class LatestDeliveries:
         if batch.is_new_to(self.changes):
             self.changes.append(batch.rows, batch.mark)
         else:
-            # The state store commits a micro-batch only once all its rows have been read.
-            batch.rows.write.format("noop").mode("append").save()
+            batch.skip()
 
     def read(self) -> DataFrame:
         """Every event's latest version."""

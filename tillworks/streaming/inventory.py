@@ -2,76 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS
 from tillworks.operators.frames import stack
-from tillworks.operators.standardize import silver_rows
+from tillworks.operators.standardize import event_date, valid_deliveries
 from tillworks.plans.marts import INVENTORY_POSITION
-from tillworks.plans.staging import stage
-from tillworks.sinks.silver import SilverTable
+from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.writes import fold_in, planned_merge
-from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
+from tillworks.streaming.micro_batches import (
+    CATCH_UP,
+    MicroBatch,
+    Trigger,
+    entries_of,
+    for_each_batch,
+    is_first_sight,
+    with_batch_time,
+)
+
+KEY = INVENTORY_POSITION.key
+MEASURES = ("net_quantity_change", "movement_count")
+POSITION_SCHEMA = (
+    "movement_date date, location_id string, sku string, "
+    "net_quantity_change bigint, movement_count bigint"
+)
 
 
 class LiveInventory:
-    """The inventory mart, changed by each micro-batch's net effect rather than recomputed.
+    """The inventory mart, to which each micro-batch appends its net effect.
 
-    The job has a table of its own with the movement that it counted for each event. When a better
-    delivery arrives, that movement is taken back from wherever it was counted.
+    Spark's state store holds each event's winning delivery and the dates that it has had. A ledger
+    holds what was booked for it. Only when a correction arrives is the ledger read, for just those
+    dates, to take the earlier booking back. The appended changes are folded together now and then.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.mart = warehouse.table("live.inventory_position", [INVENTORY_POSITION.partition_by])
-        self.counted = SilverTable(
-            warehouse.spark, warehouse.path("live.counted_movements"), INVENTORY_MOVEMENTS
-        )
-        self._checkpoint = warehouse.path("streams.inventory_position")
+        self.mart = warehouse.table("live.inventory_position", ["movement_date"])
+        self.ledger = warehouse.table("live.inventory_bookings", ["movement_date"])
+        self._checkpoint = warehouse.path("streams.inventory_bookings")
 
     def start(self, raw: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start following the raw movements, or resume where an earlier run stopped."""
-        self.counted.adopt_contract()
-        staging = stage({INVENTORY_MOVEMENTS: self.counted.read()})
-        self.mart.create_if_absent(INVENTORY_POSITION.compute(staging).schema)
-        return for_each_batch(raw, self.apply, self._checkpoint, [self.counted.table], trigger)
+        booking = F.struct(
+            event_date(INVENTORY_MOVEMENTS).alias("movement_date"),
+            "location_id",
+            "sku",
+            F.col("quantity_delta").cast("long").alias("net_quantity_change"),
+            F.lit(1).cast("long").alias("movement_count"),
+        )
+        deliveries = valid_deliveries(raw, INVENTORY_MOVEMENTS).withColumn("booking", booking)
+        events = with_batch_time(deliveries).groupBy("event_id")
+        events = events.agg(
+            F.max(F.struct(*INVENTORY_MOVEMENTS.precedence, "booking")).booking.alias("winner"),
+            (F.min("booking") != F.max("booking")).alias("is_disputed"),
+            F.collect_set("booking.movement_date").alias("dates"),
+            is_first_sight().alias("is_new"),
+        )
+        self.mart.create_if_absent(POSITION_SCHEMA)
+        self.ledger.create_if_absent(f"event_id string, {POSITION_SCHEMA}")
+        tables = [self.ledger, (self.mart, _net_position)]
+        return for_each_batch(events, self.apply, self._checkpoint, tables, trigger, "update")
 
     def apply(self, batch: MicroBatch) -> None:
-        """Book one micro-batch."""
-        if not batch.is_new_to(self.counted.table):
+        """Book the events that one micro-batch touched."""
+        if not batch.is_new_to(self.ledger):
+            batch.skip()
             return
-        contract = self.counted.contract
-        with planned_merge(
-            self.counted.table,
-            silver_rows(batch.rows, contract),
-            [contract.event_id],
-            contract.precedence,
-            notes={"booking": _booking(-1)},
-        ) as merge:
+        with cached(batch.rows) as events:
+            corrected = events.where("is_disputed AND NOT is_new")
+            taken_back = entries_of(corrected, ["event_id"], self.ledger)
+            taken_back = taken_back.withColumns({name: -F.col(name) for name in MEASURES})
+            changes = stack([corrected.select("event_id", "winner.*"), taken_back])
+            first_bookings = events.where("is_new").select("event_id", "winner.*")
+            entries = stack([first_bookings, _net_position(changes, "event_id")])
             if batch.is_new_to(self.mart):
-                booked = merge.added.select(_booking(+1).alias("booking"))
-                bookings = stack([booked, merge.replaced.select("booking")]).select("booking.*")
-                fold_in(self.mart, bookings, _net_position, batch.mark)
-            merge.commit(batch.mark)
+                self.mart.append(_net_position(entries), batch.mark)
+            self.ledger.append(entries, batch.mark)
 
     def read(self) -> DataFrame:
         """The mart as of the last micro-batch."""
-        return self.mart.read()
-
-
-def _booking(sign: int) -> Column:
-    """A movement's effect on the mart; with a negative sign, what takes it back."""
-    return F.struct(
-        F.col("event_date").alias("movement_date"),
-        "location_id",
-        "sku",
-        (F.col("quantity_delta").cast("long") * sign).alias("net_quantity_change"),
-        F.lit(sign).cast("long").alias("movement_count"),
-    )
+        return _net_position(self.mart.read())
 
 
-def _net_position(bookings: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("net_quantity_change", "movement_count"))
-    return bookings.groupBy(*INVENTORY_POSITION.key).agg(*sums).where("movement_count > 0")
+def _net_position(bookings: DataFrame, *by: str) -> DataFrame:
+    sums = bookings.groupBy(*by, *KEY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    return sums.where("movement_count != 0 OR net_quantity_change != 0")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
+from tillworks.files import Folder
 from tillworks.functions.times import utc_date, utc_hour
+from tillworks.operators.frames import literal_frame
 from tillworks.operators.payloads import is_routed, parse_payloads
 from tillworks.runtime import shuffle_width
 from tillworks.sources.bronze import BronzeFolders
@@ -54,6 +56,8 @@ def land_records(
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed records. The sink's log hides any file of a micro-batch that didn't finish."""
+    if not Folder(spark, path).glob("dataset=*"):
+        return literal_frame(spark, [], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 

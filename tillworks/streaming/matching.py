@@ -17,7 +17,6 @@ from tillworks.operators.temporal import count_nearby
 from tillworks.runtime import cached
 from tillworks.sinks.table import partitions_in
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.writes import fold_in
 from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
 
 MATCH_REACH = timedelta(minutes=30)
@@ -33,7 +32,8 @@ class PaymentMatcher:
 
     A stream-to-stream join would need a watermark, and so drop late rows, and it would pair every
     notice of a busy order with every capture near it. Instead both kinds of signal are kept in a
-    table, and each micro-batch counts anew around the signals that it brought.
+    table, and each micro-batch counts anew around the signals that it brought. The new counts are
+    appended, and folded together with the earlier ones now and then.
     """
 
     def __init__(self, warehouse: Warehouse, reach: timedelta = MATCH_REACH) -> None:
@@ -57,7 +57,8 @@ class PaymentMatcher:
         ).withColumn("event_date", utc_date("event_time"))
         self.signals.create_if_absent(signals.schema)
         self.matches.create_if_absent(MATCH_SCHEMA)
-        return for_each_batch(signals, self.apply, self._checkpoint, [self.signals], trigger)
+        tables = [self.signals, (self.matches, _fullest)]
+        return for_each_batch(signals, self.apply, self._checkpoint, tables, trigger)
 
     def apply(self, batch: MicroBatch) -> None:
         """Take in the signals of one micro-batch."""
@@ -65,13 +66,12 @@ class PaymentMatcher:
             return
         with cached(batch.rows), cached(self._with_neighbours(batch.rows)) as signals:
             if batch.is_new_to(self.matches):
-                with cached(self._matched(signals)) as matched:
-                    fold_in(self.matches, matched, _fullest, batch.mark)
+                self.matches.append(self._matched(signals), batch.mark)
             self.signals.append(signals.where("is_new").drop("is_new"), batch.mark)
 
     def read(self) -> DataFrame:
         """Every paid notice so far, `confirmed` or not."""
-        matches = self.matches.read().drop("paid_date")
+        matches = _fullest(self.matches.read()).drop("paid_date")
         return matches.withColumn("confirmed", F.col("capture_count") > 0)
 
     def _with_neighbours(self, arrived: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ class PaymentMatcher:
         time, margin = F.col("event_time"), F.lit(2 * self.reach)
         days = F.sequence(utc_date(time - margin), utc_date(time + margin))
         near = partitions_in(arrived.select(F.explode(days).alias("event_date")), ["event_date"])
-        touched = Lookup(arrived.select("order_id"), ["order_id"])
-        stored = touched.sift(self.signals.read(self.signals.version().only(near)))
+        touched = Lookup(arrived.select("order_id").distinct(), ["order_id"])
+        stored = touched.join(self.signals.read(self.signals.version().only(near)), "left_semi")
         both = stack([arrived, stored.withColumn("stored", F.lit(True))])
         return both.groupBy(*arrived.columns).agg((F.count("stored") == 0).alias("is_new"))
 

@@ -11,12 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.jobs.maintenance import compact
+from tillworks.operators.lookup import Lookup
 from tillworks.runtime import number_setting
-from tillworks.sinks.table import Properties, VersionedTable
+from tillworks.sinks.table import Properties, VersionedTable, partitions_in
+from tillworks.sinks.writes import fold
 
 # Keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, Any]
@@ -29,6 +32,9 @@ CATCH_UP: Trigger = {"availableNow": True}
 COMPACT_EVERY_SETTING = "spark.tillworks.compactEvery"
 DEFAULT_COMPACT_EVERY = 60
 
+# A table to compact, or a table of appended changes with the function that folds them together.
+Kept = VersionedTable | tuple[VersionedTable, Callable[[DataFrame], DataFrame]]
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -58,12 +64,36 @@ class MicroBatch:
         current = table.current()
         return current is None or current.properties.get(self.stream, -1) < self.number
 
+    def skip(self) -> None:
+        """Read the rows for nothing: the state store commits only once all have been read."""
+        self.rows.write.format("noop").mode("append").save()
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """`stream` with the `batch_time` of each row's micro-batch, which a retry repeats."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def is_first_sight() -> Column:
+    """For a stateful aggregation `with_batch_time`: whether this micro-batch brought the key."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
+def entries_of(events: DataFrame, keys: Sequence[str], table: VersionedTable) -> DataFrame:
+    """What a table that is partitioned by a date holds on the cached `events`.
+
+    Only the partitions that the events' column `dates` names are read.
+    """
+    days = partitions_in(events.select(F.explode("dates").alias("day")), ["day"])
+    nearby = table.read(table.version().only(days))
+    return Lookup(events.select(*keys), keys).join(nearby, "left_semi") if days else nearby
+
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     checkpoint: str,
-    to_compact: Sequence[VersionedTable],
+    to_compact: Sequence[Kept],
     trigger: Trigger = CATCH_UP,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -78,8 +108,11 @@ def for_each_batch(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(MicroBatch(rows, stream_id, number))
         if (number + 1) % every == 0:
-            for table in filter(VersionedTable.current, to_compact):
-                compact(table)
+            for table in to_compact:
+                if isinstance(table, tuple):
+                    fold(*table)
+                elif table.current():
+                    compact(table)
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)

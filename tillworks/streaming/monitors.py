@@ -15,7 +15,6 @@ from tillworks.functions.rules import is_valid
 from tillworks.functions.times import period_start, utc_date, week_start
 from tillworks.functions.totals import total
 from tillworks.operators.frames import stack
-from tillworks.operators.lookup import Lookup
 from tillworks.operators.payloads import parse_routed, per_dataset
 from tillworks.operators.reconcile import ReconciliationError, reconciles
 from tillworks.reports.timeliness import ARRIVAL_OBJECTIVE, arrival_lag
@@ -23,7 +22,15 @@ from tillworks.runtime import cached
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.writes import fold_in
 from tillworks.streaming.duplicates import unseen_rows
-from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for_each_batch
+from tillworks.streaming.micro_batches import (
+    CATCH_UP,
+    MicroBatch,
+    Trigger,
+    entries_of,
+    for_each_batch,
+    is_first_sight,
+    with_batch_time,
+)
 
 OUTCOME_COUNTS = ("input_rows", "published_rows", "duplicate_rows", "quarantined_rows")
 ENTRY_SCHEMA = (
@@ -36,15 +43,15 @@ PERIOD = timedelta(minutes=15)
 class StreamAccounts:
     """Books every routed record as published, duplicate or quarantined, by its day of arrival.
 
-    An event is published once, on the day of its earliest valid record. If an earlier record
-    turns up later, that micro-batch moves the publication with a correcting entry, so both tables
-    are only ever appended to.
+    An event is published once, on the day of its earliest valid record, which Spark's state store
+    remembers. If an earlier record turns up later, that micro-batch looks the publication up under
+    the event's dates and moves it with a correcting entry. Both tables are only ever appended to.
     """
 
     def __init__(self, warehouse: Warehouse, contracts: Sequence[Contract]) -> None:
         self.contracts = contracts
         self.entries = warehouse.table("audit.stream_accounts")
-        self.publications = warehouse.table("audit.stream_publications")
+        self.publications = warehouse.table("audit.stream_publications", ["arrival_date"])
         self._checkpoint = warehouse.path("streams.accounts")
 
     def start(self, records: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -60,16 +67,19 @@ class StreamAccounts:
         )
         self.entries.create_if_absent(ENTRY_SCHEMA)
         self.publications.create_if_absent(judged.schema)
-        tables = [self.entries, self.publications]
-        return for_each_batch(judged, self.apply, self._checkpoint, tables, trigger)
+        tables, totals = [self.entries, self.publications], _by_day_and_by_event(judged)
+        return for_each_batch(totals, self.apply, self._checkpoint, tables, trigger, "update")
 
     def apply(self, batch: MicroBatch) -> None:
         """Book one micro-batch; the stream stops if it doesn't reconcile."""
         if not batch.is_new_to(self.publications):
+            batch.skip()
             return
-        with cached(batch.rows), cached(self._earliest_so_far(batch.rows)) as published:
+        days, events = batch.rows.where("event_id IS NULL"), batch.rows.where("event_id IS NOT NULL")
+        with cached(batch.rows):
+            published = self._earliest_so_far(events)
             if batch.is_new_to(self.entries):
-                with cached(_entries(batch.rows, published)) as entries:
+                with cached(_entries(days, published)) as entries:
                     _require_balance(entries, batch)
                     labelled = entries.withColumn("load_id", F.lit(batch.load_id))
                     self.entries.append(labelled, batch.mark)
@@ -80,24 +90,46 @@ class StreamAccounts:
         days = _summed(self.entries.read(), "dataset", "arrival_date")
         return days.withColumn("reconciled", reconciles())
 
-    def _earliest_so_far(self, records: DataFrame) -> DataFrame:
+    def _earliest_so_far(self, events: DataFrame) -> DataFrame:
         """The events that are new, or came earlier than the day that they were `booked_on`."""
         event = ["dataset", "event_id"]
-        arrived = records.dropna().groupBy(*event).agg(F.min("arrival_date").alias("arrival_date"))
-        booked = Lookup(records.select(*event), event).sift(self.publications.read())
-        return (
-            arrived.join(booked.withColumnRenamed("arrival_date", "booked_on"), event, "left")
-            .groupBy(*arrived.columns)
-            .agg(F.min("booked_on").alias("booked_on"))
-            .where("booked_on IS NULL OR arrival_date < booked_on")
-        )
+        overtaken = events.where("is_overtaken")
+        booked = entries_of(overtaken, event, self.publications).groupBy(*event)
+        booked = booked.agg(F.min("arrival_date").alias("booked_on"))
+        moved = overtaken.join(booked, event).where("arrival_date < booked_on")
+        return stack([events.where("is_new"), moved]).select(*event, "arrival_date", "booked_on")
+
+
+def _by_day_and_by_event(judged: DataFrame) -> DataFrame:
+    """Two kinds of totals in one aggregation, since a stream has only one output.
+
+    Rows without an `event_id` count one day's records in one micro-batch. The others follow an
+    event, which `is_overtaken` if its earliest day did not come with its first micro-batch.
+    """
+    is_count, is_valid_record = F.col("is_count"), F.isnotnull("valid_id")
+    both = with_batch_time(judged.withColumnRenamed("event_id", "valid_id"))
+    both = both.withColumn("is_count", F.explode(F.lit([True, False])))
+    sighting = F.struct("arrival_date", "batch_time")
+    groups = both.where(is_count | is_valid_record).groupBy(
+        "dataset",
+        F.when(~is_count, F.col("valid_id")).alias("event_id"),
+        F.when(is_count, sighting).alias("counted"),
+    )
+    return groups.agg(
+        F.count("*").alias("input_rows"),
+        F.count_if(is_valid_record).alias("valid_rows"),
+        F.collect_set("arrival_date").alias("dates"),
+        is_first_sight().alias("is_new"),
+        (F.min(sighting).batch_time != F.min("batch_time")).alias("is_overtaken"),
+        F.min(sighting).arrival_date.alias("arrival_date"),
+    )
 
 
-def _entries(records: DataFrame, published: DataFrame) -> DataFrame:
+def _entries(days: DataFrame, published: DataFrame) -> DataFrame:
     """Every valid record is first a duplicate; each publication turns one of them around."""
-    valid = F.isnotnull("event_id").cast("int")
-    arrivals = records.withColumns(
-        {"input_rows": F.lit(1), "duplicate_rows": valid, "quarantined_rows": 1 - valid}
+    valid = F.col("valid_rows")
+    arrivals = days.withColumns(
+        {"duplicate_rows": valid, "quarantined_rows": F.col("input_rows") - valid}
     )
     moves = (
         published.where(F.isnotnull(day)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.contracts import Contract
-from tillworks.jobs.load import counts_frame, load_batch
+from tillworks.jobs.load import STREAM_AUDIT_TABLE, audit_rows, load_batch
 from tillworks.operators.payloads import is_routed, parse_payloads
 from tillworks.operators.reconcile import BatchCounts
 from tillworks.runtime import cached, side_by_side
@@ -21,7 +21,6 @@ from tillworks.streaming.micro_batches import CATCH_UP, MicroBatch, Trigger, for
 
 # No contract says what is personal in these payloads, so they stay in the raw zone.
 UNROUTED_TABLE = "bronze.unrouted"
-STREAM_AUDIT_TABLE = "audit.stream_loads"
 
 
 class _StreamQuarantine(Quarantine):
@@ -64,10 +63,14 @@ class SilverStream:
         spark = batch.rows.sparkSession
         unrouted = self.warehouse.table(UNROUTED_TABLE)
         with cached(batch.rows):
-            if batch.is_new_to(unrouted):
-                unrouted.append(batch.rows.where(~is_routed(self.contracts)), batch.mark)
-            counts = side_by_side(spark, partial(self._load, batch), self.contracts)
-        audit.append(counts_frame(spark, counts), batch.mark)
+            route = F.when(is_routed(self.contracts), F.col("dataset"))
+            routes = {row[0] for row in batch.rows.select(route).distinct().collect()}
+            if None in routes and batch.is_new_to(unrouted):
+                unrouted.append(batch.rows.where(route.isNull()), batch.mark)
+            present = [contract for contract in self.contracts if contract.dataset in routes]
+            counts = side_by_side(spark, partial(self._load, batch), present)
+        counts += [BatchCounts(c.dataset, batch.load_id) for c in self.contracts if c not in present]
+        audit.append(audit_rows(spark, counts), batch.mark)
 
     def _load(self, batch: MicroBatch, contract: Contract) -> BatchCounts:
         silver = self.warehouse.silver(contract)
