@@ -27,6 +27,9 @@ EMBEDDING_SIZE = 8
 FILTERS = 24
 HIDDEN_UNITS = 16
 
+# A training step sees a few random chunks of each text, so that it cannot learn texts by heart.
+CHUNKS_PER_STEP = 3
+
 # So few chunks at once keep the activations in the processor's cache.
 CHUNKS_AT_ONCE = 24
 
@@ -131,7 +134,7 @@ def train(
     labels: np.ndarray,
     steps: int,
     seed: int,
-    per_label: int = 16,
+    per_label: int = 32,
     rate: float = 0.02,
 ) -> ByteNetwork:
     """Fit a network with Adam, on batches that hold `per_label` texts of either label.
@@ -146,8 +149,9 @@ def train(
     moments = {name: np.zeros((2, *weights.shape)) for name, weights in vars(network).items()}
     for step in range(1, steps + 1 if all(map(len, by_label)) else 0):
         batch = np.concatenate([random.choice(texts, per_label) for texts in by_label])
-        rows = np.repeat(first_chunks[batch], counts[batch]) + places_in(counts[batch])
-        gradient = network.gradient(chunks[rows], counts[batch], labels[batch])
+        drawn = np.full(len(batch), CHUNKS_PER_STEP)
+        rows = np.repeat(first_chunks[batch], drawn) + random.integers(counts[batch].repeat(drawn))
+        gradient = network.gradient(chunks[rows], drawn, labels[batch])
         pace = rate * (1 - step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name, slope in vars(gradient).items():
             mean, square = moments[name]
