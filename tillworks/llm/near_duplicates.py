@@ -3,27 +3,29 @@
 The classes are those that verifying every two texts of a bucket would give, with far less work:
 
 1. Texts with equal bags of shingles are searched as one.
-2. Each text is verified against the shortest of its buckets, which joins up most groups of copies.
-3. Where a bucket still holds several classes, the texts outside its largest class are screened
-   against the others, tile by tile, by a bound that no true duplicate fails, and then verified.
+2. The texts that share a bucket with the same shortest text are linked among themselves, in tiles.
+   That joins up most groups of copies.
+3. Where a bucket still holds several classes, the tiles outside its largest class meet all others.
+   Their texts are fetched only if a small sketch, which no true duplicate fails, leaves a chance.
+
+Pairs exist only inside a task, whose tiles are of bounded weight. It hands on one link per text.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise, starmap
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.bag_minhash import PARITY_WORDS, Bags, band_keys
-from tillworks.llm.batches import rows_as_lists, text_slices
-from tillworks.llm.columns import stored, tile_of, whole_text
+from tillworks.llm.batches import lists_of, offsets_of, rows_as_lists, text_slices
+from tillworks.llm.columns import stored, tile_of, tile_pairs, whole_text
 from tillworks.operators.components import component_roots
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.skew import HotKeys
@@ -31,8 +33,10 @@ from tillworks.runtime import checkpointed
 
 SLICE_BYTES = 1 << 19
 
-# The pairs that are verified together have at most two to this power shingles on either side.
-BATCH_SHINGLES_LOG2 = 19
+# A text takes at least this many shingles of a tile, which so has a bounded number of pairs too.
+LEAST_LOAD = 512
+
+LINK_FIELDS = "node long, root long"
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 25
     band_rows: int = 5
-    tile_rows: int = 512
+    tile_shingles: int = 1 << 18
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -98,7 +102,9 @@ class NearDuplicates:
         """The least `root` that each `node` is linked to, if there is a lesser one."""
         entries = bags.select("node", "weight", F.explode("buckets").alias("bucket"))
         shared = entries.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min(F.struct("weight", "node")).alias("anchor")
+            F.count("*").alias("size"),
+            _load().alias("load"),
+            F.min(F.struct("weight", "node")).alias("anchor"),
         )
         shared = checkpointed(shared.where("size > 1"))
         crowded = HotKeys.weigh(shared, ["bucket"], F.col("size"))
@@ -110,88 +116,56 @@ class NearDuplicates:
         suspects = stored(suspects.withColumn("parity", parity), "near-duplicates")
 
         followers = members.where(F.col("node") != F.col("anchor.node"))
-        with_anchor = followers.where(F.col("anchor.weight") / F.col("weight") >= self.threshold)
-        with_anchor = with_anchor.select(
-            F.col("anchor.node").alias("one"), F.col("node").alias("other"), "weight"
-        )
-        roots = component_roots(self._verified(with_anchor, suspects), "one", "other")
-        unlinked = self._pairs_across_classes(followers.drop("anchor"), roots, suspects, crowded)
-        return component_roots(self._verified(unlinked, suspects).union(roots), "one", "other")
-
-    def _pairs_across_classes(
-        self, members: DataFrame, roots: DataFrame, suspects: DataFrame, crowded: HotKeys
-    ) -> DataFrame:
-        """The pairs that share a bucket but no class, unless their parities rule a link out."""
-        classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        sizes = classed.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-        mixed = sizes.groupBy("bucket").agg(
-            F.max(F.struct("size", "root")).alias("largest"),
-            (F.sum("size") - F.max("size")).alias("outsiders"),
-        )
-        outer = F.ceil(F.col("outsiders") / self.tile_rows).cast("int")
-        inner = F.ceil(F.col("largest.size") / self.tile_rows).cast("int")
-        tile = F.when(F.col("root") == F.col("largest.root"), outer + tile_of("node", inner))
-        entries = crowded.join(classed, mixed.where("outsiders > 0"), "inner")
-        entries = checkpointed(
-            entries.join(suspects.select("node", "parity"), "node").select(
-                "bucket",
-                F.struct("node", "root", "weight", "parity").alias("bag"),
-                tile.otherwise(tile_of("node", outer)).alias("tile"),
-                (outer - 1).alias("last_outer"),
-                (outer + inner - 1).alias("last"),
-            )
+        links = self._links_within(self._around_anchors(followers), suspects)
+        roots = component_roots(links, "node", "root")
+        classed = followers.join(roots, "node", "left")
+        classed = classed.withColumn("root", F.coalesce("root", "node"))
+        links = self._links_within(self._across_classes(classed, suspects, crowded), suspects)
+        return component_roots(links.union(roots), "node", "root")
+
+    def _around_anchors(self, followers: DataFrame) -> DataFrame:
+        """Groups in which each text meets the shortest of its buckets, unless that is too short."""
+        near = followers.where(F.col("anchor.weight") / F.col("weight") >= self.threshold)
+        near = near.groupBy(F.col("anchor.node").alias("anchor"), "node")
+        near = near.agg(self._tiles(F.max("load")).alias("tiles"))
+        group = F.xxhash64("anchor", "tiles", tile_of("node", F.col("tiles"))).alias("group")
+        grouped = near.select(group, F.explode(F.array("anchor", "node")).alias("node")).distinct()
+        return grouped.withColumn("root", F.col("node"))
+
+    def _across_classes(self, classed: DataFrame, suspects: DataFrame, hot: HotKeys) -> DataFrame:
+        """Groups that hold any two texts of one bucket and different classes that may be linked."""
+        loads = classed.groupBy("bucket", "root").agg(_load().alias("load"))
+        mixed = loads.groupBy("bucket").agg(
+            F.max_by("root", "load").alias("largest"),
+            self._tiles(F.max("load")).alias("inner"),
+            self._tiles(F.sum("load") - F.max("load")).alias("outer"),
         )
-        ones = entries.where("tile <= last_outer").select(
-            "bucket",
-            F.col("bag").alias("one"),
-            F.col("tile").alias("low"),
-            F.explode(F.sequence("tile", "last")).alias("high"),
-        )
-        others = entries.select(
-            "bucket",
-            F.col("bag").alias("other"),
-            F.explode(F.sequence(F.lit(0), F.least("tile", "last_outer"))).alias("low"),
-            F.col("tile").alias("high"),
-        )
-        met = ones.join(others, ["bucket", "low", "high"])
-        met = met.where("one.root != other.root AND (low != high OR one.node < other.node)")
-        return met.where(_may_reach(F.col("one"), F.col("other"), self.threshold)).select(
-            F.col("one.node").alias("one"),
-            F.col("other.node").alias("other"),
-            F.greatest("one.weight", "other.weight").alias("weight"),
+        entries = hot.join(classed, checkpointed(mixed.where("outer > 0")), "inner")
+        entries = entries.join(suspects.select("node", "parity"), "node")
+
+        inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+        tile = F.when(is_inside, outer + tile_of("node", inner)).otherwise(tile_of("node", outer))
+        partners = F.when(is_inside, outer).otherwise(outer + inner)
+        met = entries.select("*", tile_pairs(tile, partners))
+        cells = met.groupBy("bucket", "low_tile", "high_tile").agg(
+            F.sort_array(F.collect_list(F.struct("node", "root", "weight", "parity"))).alias("cell")
         )
+        # Several bands often bring the same texts together.
+        groups = cells.select(_screener(self.threshold)("cell").alias("hopefuls")).distinct()
+        return groups.select(F.xxhash64("hopefuls").alias("group"), F.inline("hopefuls"))
 
-    def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Links that connect what the true duplicates among `pairs` connect.
+    def _links_within(self, groups: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Links that connect all that the true duplicates within each `group` connect."""
+        link = partial(_link, shingle_words=self.shingle_words, threshold=self.threshold)
+        with_texts = checkpointed(groups).join(suspects.select("node", "text"), "node")
+        return with_texts.groupBy("group").applyInArrow(lambda rows: link(rows), LINK_FIELDS)
 
-        Pairs are sorted so that those with common texts are neighbours, and cut into batches of
-        bounded weight. A text then travels once per batch instead of once per pair.
-        """
-        pairs = checkpointed(pairs.distinct())
-        stripes = max(1, math.isqrt(pairs.count() // self.tile_rows))
-        spare = F.greatest(BATCH_SHINGLES_LOG2 - F.ceil(F.log2("weight")), F.lit(0))
-        ordered = pairs.withColumn("per_batch", F.pow(2, spare).cast("long"))
-        ordered = ordered.orderBy("per_batch", tile_of("one", stripes), "other", "one")
-        number = F.call_function("div", F.monotonically_increasing_id(), F.col("per_batch"))
-        batched = checkpointed(ordered.withColumn("batch", number))
-
-        ends = batched.select("per_batch", "batch", "other", F.explode(F.array("one", "other")))
-        partner = F.when(F.col("col") != F.col("other"), F.col("other"))
-        wanted = ends.groupBy("per_batch", "batch", F.col("col").alias("node"))
-        wanted = wanted.agg(F.collect_list(partner).alias("partners"))
-        batches = wanted.join(suspects.select("node", "text"), "node").groupBy("per_batch", "batch")
-        verify = partial(_verify, shingle_words=self.shingle_words, threshold=self.threshold)
-        return batches.applyInArrow(lambda batch: verify(batch), "one long, other long")
-
-
-def _may_reach(one: Column, other: Column, threshold: float) -> Column:
-    """Whether two bags' total weights and parities allow a similarity of `threshold`."""
-    alike_in_size = F.least(one.weight, other.weight) / F.greatest(one.weight, other.weight)
-    differing = sum(
-        F.bit_count(one.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS)
-    )
-    tolerated = (one.weight + other.weight) * ((1 - threshold) / (1 + threshold))
-    return (alike_in_size >= threshold) & (differing <= F.ceil(tolerated))
+    def _tiles(self, load: Column) -> Column:
+        return F.ceil(load / self.tile_shingles).cast("int")
+
+
+def _load() -> Column:
+    return F.sum(F.greatest("weight", F.lit(LEAST_LOAD)))
 
 
 def _sketcher(shingle_words: int, bands: int, band_rows: int):
@@ -218,26 +192,50 @@ def _parity_maker(shingle_words: int):
     return parity
 
 
-def _verify(batch: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
-    """A spanning forest of the batch's true pairs. Pairs already connected need no verifying."""
-    bags = Bags.of_shingles(batch["text"].combine_chunks(), shingle_words)
-    nodes = batch["node"].to_pylist()
-    bags_of = defaultdict(list)
-    for number, node in enumerate(nodes):
-        bags_of[node].append(number)
-    above = {node: node for node in nodes}
-
-    def leader(node: int) -> int:
-        while above[node] != node:
-            above[node] = node = above[above[node]]
-        return node
-
-    for one, partners in zip(nodes, batch["partners"].to_pylist(), strict=True):
-        for other in partners:
-            low, high = sorted((leader(one), leader(other)))
-            versions = product(bags_of[one], bags_of[other])
-            if low != high and any(bags.similarity(*pair) >= threshold for pair in versions):
-                above[high] = low
-    led = [node for node in above if above[node] != node]
-    schema = pa.schema({"one": pa.int64(), "other": pa.int64()})
-    return pa.table([led, [leader(node) for node in led]], schema=schema)
+def _chances(
+    one: int, others: np.ndarray, weights: np.ndarray, parities: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Those of `others` whose weight and parities allow a link with `one`, the likeliest first."""
+    ratio = np.minimum(weights[others], weights[one]) / np.maximum(weights[others], weights[one])
+    others = others[ratio >= threshold]
+    differing = np.bitwise_count((parities[others] ^ parities[one]).view(np.uint64)).sum(axis=1)
+    both = weights[others] + weights[one]
+    bounds = (both - differing) / (both + differing)
+    return others[np.argsort(-bounds)[: np.count_nonzero(bounds >= threshold)]]
+
+
+def _screener(threshold: float):
+    @F.arrow_udf(f"array<struct<{LINK_FIELDS}>>")
+    def hopefuls(cells: pa.Array) -> pa.Array:
+        *numbers, parities = cells.flatten().flatten()
+        nodes, roots, weights = (column.to_numpy() for column in numbers)
+        parities = parities.flatten().to_numpy().reshape(-1, PARITY_WORDS)
+        offsets = offsets_of(cells.value_lengths().to_numpy())
+        has_chance = np.zeros(len(nodes), bool)
+        for cell in starmap(np.arange, pairwise(offsets)):
+            classes, sizes = np.unique(roots[cell], return_counts=True)
+            for one in cell[roots[cell] != classes[sizes.argmax()]]:
+                strangers = cell[roots[cell] != roots[one]]
+                others = _chances(one, strangers, weights, parities, threshold)
+                has_chance[others], has_chance[one] = True, len(others) > 0
+        kept = pa.StructArray.from_arrays([nodes[has_chance], roots[has_chance]], ["node", "root"])
+        return lists_of(kept, offsets_of(has_chance)[offsets])
+
+    return hopefuls
+
+
+def _link(group: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    """The classes of a group that merge into a lesser one. Texts of one class need no verifying."""
+    bags = Bags.of_shingles(group["text"].combine_chunks(), shingle_words)
+    weights, parities = bags.totals(), bags.parities()
+    before = group["root"].to_numpy()
+    roots = before.copy()
+    for one in range(len(bags)):
+        strangers = np.flatnonzero(roots[:one] != roots[one])
+        others = _chances(one, strangers, weights, parities, threshold)
+        while len(others):
+            if bags.similarity(one, others[0]) >= threshold:
+                lesser, greater = sorted(roots[[one, others[0]]])
+                roots[roots == greater] = lesser
+            others = others[1:][roots[others[1:]] != roots[one]]
+    return pa.table({"node": before, "root": roots}).filter(before != roots)
