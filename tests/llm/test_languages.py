@@ -57,7 +57,8 @@ def test_odd_rows_each_get_a_language(spark, profiles):
     markup = [*ODD_TEXTS, "<script>" * 30_000, "<" * 200_000, "<!--" * 9, "<html " * 30_000]
     rows = [(at, url, html) for at, html in enumerate(markup) for url in (None, "//1.2.3.4", "?")]
     rows += [(None, "", SAMPLES["en"] * 100 + SAMPLES["de"] * 9000)] * 2
-    found = values(identify_languages(pages(spark, rows), profiles), "page_id", "lang", "probability")
+    identified = identify_languages(pages(spark, rows), profiles)
+    found = values(identified, "page_id", "lang", "probability")
     assert (len(found), found[:2]) == (len(rows), [(None, "de", 1.0)] * 2)
     assert all(language in SAMPLES and 0.33 < chance <= 1 for _, language, chance in found)
 

@@ -51,7 +51,7 @@ def test_excess_is_reshared_until_no_target_is_too_high(spark):
 def test_the_plan_depends_on_the_seed_but_not_on_the_partitions(spark):
     docs = corpus(spark, ROWS)
     first = values(MIXTURE.plan(docs))
-    many = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    many = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.enabled": False}
     with settings_changed(spark, many):
         assert values(MIXTURE.plan(corpus(spark, ROWS[::-1]))) == first
     assert values(replace(MIXTURE, seed=1).plan(docs)) != first

@@ -46,7 +46,8 @@ def test_every_window_of_a_text_lies_in_a_chunk(length):
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(1)
     shapes = vars(ByteNetwork.untrained(random))
-    network = ByteNetwork(**{name: random.normal(0, 0.3, part.shape) for name, part in shapes.items()})
+    noise = {name: random.normal(0, 0.3, part.shape) for name, part in shapes.items()}
+    network = ByteNetwork(**noise)
     batch = chunks_of(pa.array([prose(1, 60), junk(2, 9), ""], pa.large_string()))
     marks = np.array([1, 0, 0])
 

@@ -47,7 +47,8 @@ def test_a_result_equals_its_statement(spark, folder, query, statement):
 def test_licences(spark, folder, texts):
     found = queries.document_licences(spark, folder)
     expected = [(at, *base_by_loop(text)) for at, text in texts]
-    assert values(found.drop("labels", "score")) == [(*row[:-1], ",".join(row[-1])) for row in expected]
+    expected = [(*numbers, ",".join(labels)) for *numbers, labels in expected]
+    assert values(found.drop("labels", "score")) == expected
     assert {"apache-2.0", "mit", "gpl,gpl-3.0"} <= set(values(found, "labels"))
 
 
@@ -75,7 +76,8 @@ def test_quality_on_held_out_labels(spark, folder):
 
 
 def test_page_languages_agree_with_their_paths(spark, folder):
-    pages = queries.page_languages(spark, folder).join(queries.read_table(spark, folder, "pages"), "page_id")
+    pages = queries.read_table(spark, folder, "pages")
+    pages = pages.join(queries.page_languages(spark, folder), "page_id")
     agrees = F.col("url").contains(F.concat(F.lit("/"), "lang", F.lit("/")))
     assert pages.agg(F.avg(agrees.cast("int"))).first()[0] >= 0.99
 

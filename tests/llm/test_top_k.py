@@ -21,7 +21,8 @@ def brute_force(queries, candidates, k):
 
 @pytest.mark.parametrize("spread", [1, 1000])
 def test_shards_and_blocks_give_the_exact_ranking_with_ties(spark, spread):
-    rows = list(enumerate(np.random.default_rng(1).integers(-spread, spread + 1, (300, 6)).tolist()))
+    vectors = np.random.default_rng(1).integers(-spread, spread + 1, (300, 6))
+    rows = list(enumerate(vectors.tolist()))
     queries, candidates = embeddings(spark, rows[::9], "long"), embeddings(spark, rows, "long")
     found = top_inner_products(queries, candidates, 5, shard_rows=70, block_rows=12)
     assert values(found) == brute_force(rows[::9], rows, 5)

@@ -76,7 +76,9 @@ def identify_languages(
     """
     languages = profiles.languages or [UNDETERMINED]
     html, host = F.col("html"), F.col("host")
-    by_text = profiles.log_likelihoods(visible_letters(html)) if profiles.languages else F.lit([0.0])
+    by_text = F.lit([0.0])
+    if profiles.languages:
+        by_text = profiles.log_likelihoods(visible_letters(html))
     raw = pages.select(
         F.col(id_column).alias("id"),
         whole_text(html_column).alias("html"),
@@ -139,7 +141,8 @@ def _priors_from_above(
     def inherit(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         lookup = parents.select(key, F.col("votes").alias("all_votes"), "prior")
         joined = HotKeys.weigh(parents, [key], F.col("members")).join(children, lookup, "inner")
-        return joined.withColumn("prior", _smoothed("all_votes", "votes", F.col("prior"), smoothing))
+        prior = _smoothed("all_votes", "votes", F.col("prior"), smoothing)
+        return joined.withColumn("prior", prior)
 
     at_home = {
         suffix: ((1 - PRESUMED_RIGHT) * overall + PRESUMED_RIGHT * is_it).tolist()

@@ -94,7 +94,8 @@ def scan_licences(
     idf = _inverse_frequencies(files, vocabulary)
     matches = _matches(_lined_up(files, library, idf, least_score), library, idf, drift)
     best = matches.where(F.col("score") >= least_score).groupBy("file", "label")
-    best = best.agg(F.max(F.struct("score", (-F.col("first_word")).alias("earliness"))).alias("top"))
+    merit = F.struct("score", (-F.col("first_word")).alias("earliness"))
+    best = best.agg(F.max(merit).alias("top"))
     match = F.struct("label", "top.score", (-F.col("top.earliness")).alias("first_word"))
     by_file = best.groupBy("file").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 

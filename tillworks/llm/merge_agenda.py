@@ -103,7 +103,7 @@ class MergeAgenda:
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(finished)))
 
     def _merge_best(self, symbols: np.ndarray, agendas: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Make each row's first merge. A symbol's agenda entry is for it and its right neighbour."""
+        """Make each row's best merge. An agenda entry is for a symbol and its right neighbour."""
         count, size = len(symbols), symbols.shape[1] - 1
         rows, at = np.arange(count), agendas.argmin(axis=1)
         symbols[rows, at] = self._pair_ids[self._find(symbols[rows, at], symbols[rows, at + 1])]

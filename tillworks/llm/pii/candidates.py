@@ -44,7 +44,7 @@ def _is_address(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """Proposes the leftmost non-overlapping matches of `pattern`; `proves` accepts some outright."""
+    """Proposes the leftmost non-overlapping matches of `pattern`; `proves` validates one."""
 
     kind: str
     pattern: str
@@ -90,7 +90,9 @@ GENERATORS = [
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", lambda value: let(digits_of(value), passes_luhn)),
     Generator(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(10, 15)
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        lambda value: F.length(digits_of(value)).between(10, 15),
     ),
     # Looser forms, which only the trees can accept.
     Generator(

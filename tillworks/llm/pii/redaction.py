@@ -76,7 +76,7 @@ def redact(
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    """With starts and ends sorted apart, clear text is what lies between an end and the next start."""
+    """With starts and ends sorted apart, clear text lies between an end and the next start."""
 
     def pieces(characters: Column, ends: Column) -> Column:
         def clear(start: Column, end: Column) -> Column:

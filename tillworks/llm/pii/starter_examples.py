@@ -25,14 +25,14 @@ NUMBERS = ["%#########", "0%# #######", "%##-####", "%## ### ###", "0%##/######"
 LONG_NUMBERS = ["4###############", "5###############", "################", "37#############"]
 DIGESTS = ["~" * 32, "~" * 40, "~" * 64, "?" * 24, "?" * 36]
 DATES = ["19##-0%-1#", "1#.0%.19##", "0%/2%/19##", "200#-1%-0%", "%/1#/201#"]
-ACCOUNTS = ["DE## #### #### #### #### ##", "FR#########################", "ES## #### #### #### #### ####"]
+ACCOUNTS = ["DE##" + " ####" * 4 + " ##", "FR" + "#" * 25, "ES##" + " ####" * 5]
 ASSIGNED = ['token = "', "api_key: ", 'secret="', "password: ", "PASSWORD=", "mot de passe : "]
-COUNTED = ["Order ", "invoice no. ", "Tracking number: ", "serial ", "ticket #", "Rechnung ", "ISBN "]
+COUNTED = ["Order ", "invoice no. ", "Tracking no: ", "serial ", "ticket #", "Rechnung ", "ISBN "]
 
 # Each line is a kind, or None for a look-alike; then lead-ins, masks, and what may follow.
 SITUATIONS = [
     ("email", ["", "Write to "], ["???? [at] ????? [dot] example", "??????(at)????.example"]),
-    ("ip", ["", "client "], ["2001:db8:~~~~::~~", "2001:db8:~~~~:~:~~~:~~~~:~~:~~~~", "fe80::~~~~"]),
+    ("ip", ["", "client "], ["2001:db8:~~~~::~~", "2001:db8" + ":~~~" * 6, "fe80::~~~~"]),
     ("card", ["Card number: ", "my visa is ", "Kreditkarte ", "tarjeta "], LONG_NUMBERS),
     ("card", ["card ", "carte bancaire : "], ["4### #### #### ####", "5###-####-####-####"]),
     ("phone", ["", "Call me on ", "Phone: "], PHONES),
@@ -53,7 +53,7 @@ SITUATIONS = [
     (None, ["", "commit ", "sha256: ", 'checksum = "', "request id: "], DIGESTS),
     (None, ["", "published ", "Updated: ", "on "], DATES),
     (None, ["", "part ", "item "], ["AB## ^^^^ ^^^^ ^^^^", "XK##^^^^^^^^^^^^^^^^"]),
-    (None, ASSIGNED, ["xxxxxxxx", "your_key_here", "<hidden>", "${SETTING}", "required", "missing"]),
+    (None, ASSIGNED, ["xxxxxxxx", "your_key_here", "<hidden>", "${NAME}", "required", "missing"]),
     (None, ["Note: ", "name = ", "https:"], ["??????#?", "whatever", "//example.org/????/####/??"]),
     (None, ["", "calls: "], ["%## ### ###", "%#######"], [" people", " EUR", " bytes", " km"]),
 ]

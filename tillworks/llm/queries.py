@@ -67,7 +67,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence phrases and notices in each document."""
     scanned = scan_licences(read_table(spark, data_dir, "documents")).drop("matches")
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,10 +151,10 @@ class Vocabulary:
         data, piece_starts = bytes_of(self._surfaces.take(flat))
         offsets = piece_starts[offsets_of(pc.list_value_length(ids).to_numpy())]
         # A control piece has no text, but does cut a character whose bytes it stands between.
-        at_control = piece_starts[:-1][(np.diff(piece_starts) == 0) & (piece_starts[1:] < len(data))]
+        at_control = piece_starts[1:][(np.diff(piece_starts) == 0) & (piece_starts[1:] < len(data))]
         data = data.copy()
         data[at_control[data[at_control] >> 6 == 0b10]] = 0xFF
-        # The space that encoding put in front goes again. That of a byte or the unknown piece stays.
+        # The space that encoding put in front goes. That of a byte or the unknown piece stays.
         prefixed = np.diff(offsets) > 0
         starts = offsets[:-1][prefixed]
         first_ids = flat.to_numpy()[piece_starts.searchsorted(starts, "right") - 1]

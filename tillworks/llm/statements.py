@@ -42,8 +42,9 @@ DUPLICATE_DOCUMENTS_SQL = r"""
 WITH RECURSIVE bags AS (
     SELECT doc_id, words[start : start + 4] AS shingle, count(*) AS weight,
         sum(count(*)) OVER (PARTITION BY doc_id) AS total
-    FROM (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '\S+') AS words FROM documents),
-        unnest(generate_series(1, greatest(len(words) - 4, 1))) AS _ (start)
+    FROM (
+        SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '\S+') AS words FROM documents
+    ), unnest(generate_series(1, greatest(len(words) - 4, 1))) AS _ (start)
     GROUP BY doc_id, shingle
 ), links AS (
     SELECT one.doc_id, other.doc_id AS partner, sum(least(one.weight, other.weight)) AS overlap

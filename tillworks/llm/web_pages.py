@@ -45,7 +45,7 @@ def declared_language(html: Column) -> Column:
 
 
 def host_of(url: Column) -> Column:
-    """The host of an address in lower case, without user, port or final dot; empty if it has none."""
+    """The host of an address in lower case, without user, port or final dot; else empty."""
     host = F.regexp_extract(url, r"^\s*+(?:[\w+.-]++:)?//(?:[^/?#@]*+@)?([^/?#:\[\s]*+)", 1)
     return F.regexp_replace(F.lower(host), r"\.$", "")
 
