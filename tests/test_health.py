@@ -141,8 +141,9 @@ def test_each_mart_sees_late_events_by_its_own_rule(spark):
         sent = raw(spark, contract, [row | {"batch_date": day(10)}], "batch_date date")
         return silver_rows(sent, contract, carry=["batch_date"])
 
-    silver = {ORDERS: ten_days_late(ORDERS, order("a")), PAYMENTS: ten_days_late(PAYMENTS, payment("b"))}
-    assert values(lateness_in_days(silver), "mart", "dataset", "days_late", "refresh_sees_them") == [
+    sent = {ORDERS: order("a"), PAYMENTS: payment("b")}
+    report = lateness_in_days({each: ten_days_late(each, row) for each, row in sent.items()})
+    assert values(report, "mart", "dataset", "days_late", "refresh_sees_them") == [
         ("fct_daily_sales", "orders", 10, False),
         ("fct_order_fulfillment", "orders", 10, True),
         ("fct_order_fulfillment", "payments", 10, True),

@@ -142,7 +142,8 @@ def test_a_rerun_after_a_late_file_doubles_no_reject(spark, tmp_path):
     for name in ("early", "late"):
         inbox = write_lines(tmp_path / "in" / f"{name}.jsonl", [order(name, currency=None)] * 2)
         load_files(spark, ORDERS, inbox, held, silver_path=str(tmp_path / "silver"))
-    assert values(Quarantine(spark, held, ORDERS).read(), "event_id") == ["early"] * 2 + ["late"] * 2
+    rejected = values(Quarantine(spark, held, ORDERS).read(), "event_id")
+    assert rejected == ["early", "early", "late", "late"]
 
 
 @pytest.mark.parametrize("targets", [{}, {"target_table": "a", "silver_path": "b"}])
@@ -351,7 +352,7 @@ def test_a_replay_repairs_what_the_new_rules_allow(spark, warehouse):
 
 
 @pytest.mark.parametrize("entry_point", ["files", "stream", "day"])
-def test_a_replay_by_day_finds_what_any_load_rejected(spark, bronze, warehouse, tmp_path, entry_point):
+def test_a_replay_finds_what_any_load_rejected(spark, bronze, warehouse, tmp_path, entry_point):
     on_hold = {"order_status": "ON_HOLD"}
     rows = [order("repaired", **on_hold), *[order("invalid", currency=None, **on_hold)] * 2]
     folder = tmp_path / f"lake/bronze/dataset=orders/event_date={day(0)}"
@@ -376,7 +377,7 @@ def test_a_replay_by_day_finds_what_any_load_rejected(spark, bronze, warehouse,
     assert values(recorded_counts(warehouse), "input_rows", "quarantined_rows") == [(3, 3)]
 
 
-def test_a_backfill_beside_the_daily_load_equals_running_them_in_turn(spark, bronze, land, warehouse):
+def test_two_loads_at_once_equal_running_them_in_turn(spark, bronze, land, warehouse):
     for number in (0, 1):
         newer = payment("both", amount=Decimal(number), ingested_at=at(number))
         land(PAYMENTS, number, [newer, payment(f"only-{number}"), payment(None)])

@@ -11,7 +11,7 @@ from tests.comparing import plan_of, values
 from tests.events import at, day, movement, order, payment, raw, return_, shipment
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS, RETURNS, SHIPMENTS
 from tillworks.jobs.maintenance import expire_versions, roll_back
-from tillworks.jobs.marts import StoredMart
+from tillworks.jobs.marts import StoredMart, publish_marts
 from tillworks.operators.standardize import silver_rows
 from tillworks.plans.current_state import current_daily_sales
 from tillworks.plans.marts import (
@@ -128,7 +128,7 @@ def test_a_catch_up_follows_moves_and_rollbacks_however_old(silver, warehouse):
     ]
     assert catch_up(53) == [(day(0), at(53)), (day(1), at(50))]
 
-    table.merge(silver()[ORDERS])
+    table.merge(silver(orders=[order("calm", event_time=at(1))])[ORDERS])
     expire_versions(table.table, keep_last=1)
     assert catch_up(54) == [(day(0), at(54)), (day(1), at(54))]
 
@@ -183,3 +183,10 @@ def test_freshness_thresholds_are_inclusive_and_empty_is_an_error(silver):
         "returns": "error",
         "inventory_movements": "error",
     }
+
+
+def test_a_refresh_tests_only_what_it_touched(silver, warehouse):
+    old = [order(f"old-{n}", event_time=at(-30 - n), ingested_at=at(-30)) for n in range(5)]
+    orders = {ORDERS: silver(orders=[*old, order("new")])[ORDERS]}
+    runs = [publish_marts(warehouse, orders, at(1, hours), [DAILY_SALES]) for hours in (0, 1)]
+    assert [set(values(results, "model_rows")) for results in runs] == [{6}, {1}]

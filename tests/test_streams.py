@@ -225,9 +225,9 @@ def test_a_corrected_movement_is_taken_back(warehouse, feed, catch_up_despite_cr
 def test_the_mart_rows_written_follow_the_batch_until_they_are_folded(spark, warehouse, feed):
     movements, inventory = feed(INVENTORY_MOVEMENTS.read_schema), LiveInventory(warehouse)
     whole_day = [movement(f"m{n}", sku=f"SKU-{n}") for n in range(50)]
-    stored_rows = []
+    correction, stored_rows = movement("m1", quantity_delta=4), []
     with settings_changed(spark, {COMPACT_EVERY_SETTING: 3}):
-        for rows in (whole_day, [movement("new"), whole_day[7]], [movement("m1", quantity_delta=4)]):
+        for rows in (whole_day, [movement("new"), whole_day[7]], [correction]):
             movements.send(*rows)
             inventory.start(movements.stream).awaitTermination()
             stored_rows.append(inventory.mart.read().count())

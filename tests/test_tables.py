@@ -196,9 +196,10 @@ def test_a_catalog_name_shows_the_current_version_to_another_session(spark, tmp_
     reader = spark.newSession()
     first = scatter(table, rows(*((f"k{n}", 1, "", [day(0), None][n % 2]) for n in range(20))), 3)
     unaware = VersionedTable(spark, table.path)
+    wider = rows(("k1", 2, "", None)).withColumn("more", F.lit(1))
     changes = [
         lambda: merge(unaware, rows(("k0", 2, "moved", day(5))), ["id"], ["seq"]),
-        lambda: delete_insert(unaware, rows(("k1", 2, "", None)).withColumn("more", F.lit(1)), ["id"]),
+        lambda: delete_insert(unaware, wider, ["id"]),
         lambda: roll_back(unaware, first.number),
     ]
     for change in changes:

@@ -139,7 +139,7 @@ class Call(argparse.Namespace):
             print(f"{result.count()} rows in all")
 
     def conclude(self, result: DataFrame, failure: str) -> int:
-        """Deliver a check's `result`, with the rows that meet `failure` first; 1 if there are any."""
+        """Deliver a check's `result`, rows that meet `failure` first. Returns 1 if any does."""
         with cached(result):
             failing = result.where(failure).count()
             self.deliver(result.orderBy(F.expr(failure).desc()))

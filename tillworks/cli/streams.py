@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.cli.options import BRONZE, CONTRACT, CONTRACTS, WAREHOUSE, Call, command, option
+from tillworks.cli.options import (
+    BRONZE,
+    CATALOG,
+    CONTRACT,
+    CONTRACTS,
+    WAREHOUSE,
+    Call,
+    command,
+    option,
+)
 from tillworks.contracts import Contract
 from tillworks.contracts.shop import INVENTORY_MOVEMENTS, ORDERS, PAYMENTS
 from tillworks.operators.payloads import parse_payloads
@@ -32,7 +41,7 @@ def stream_landing(call: Call) -> None:
     landing.start(_records(call), call.contracts, _trigger(call)).awaitTermination()
 
 
-@command(*STREAM, WAREHOUSE, CONTRACTS)
+@command(*STREAM, WAREHOUSE, CATALOG, CONTRACTS)
 def stream_silver(call: Call) -> None:
     """Load the records into the silver tables."""
     job = SilverStream(call.warehouse, call.contracts)

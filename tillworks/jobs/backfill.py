@@ -104,7 +104,10 @@ def load_beside_backfill(
         finally:
             ended.set()
 
-    loads = [([day], backfill_prepared.wait, day_finished), (past_days, give_way, backfill_prepared)]
+    loads = [
+        ([day], backfill_prepared.wait, day_finished),
+        (past_days, give_way, backfill_prepared),
+    ]
     daily, past = side_by_side(warehouse.spark, lambda each: load(*each), loads)
     return [*past, *daily]
 

@@ -126,7 +126,7 @@ def stored_files(table: VersionedTable, versions: Sequence[Version]) -> DataFram
     that uses it as `last_version`. Spark lists the files and reads none.
     """
     last_uses = {f"/_data/{path}": each.number for each in versions for path in each.paths}
-    last_uses |= {f"/{KEYS_FOLDER}/{name}": each.number for each in versions for name in each.writes}
+    last_uses |= {f"/{KEYS_FOLDER}/{top}": each.number for each in versions for top in each.writes}
     uses = literal_frame(table.spark, list(last_uses.items()), "holder string, version int")
     root = Folder(table.spark, table.path)
     folders = [root.child(name) for name in ("_data", KEYS_FOLDER) if root.exists(name)]
@@ -134,7 +134,8 @@ def stored_files(table: VersionedTable, versions: Sequence[Version]) -> DataFram
     listing = reader.load(folders, "binaryFile", LISTING_SCHEMA)
     file = F.regexp_extract("path", rf".*(/(?:_data|{KEYS_FOLDER})/.*)", 1)
     levels = F.when(file.startswith("/_data/"), "/[^/]*$").otherwise("(/[^/]*){2}$")
-    held = listing.withColumn("holder", F.explode(F.array(file, F.regexp_replace(file, levels, ""))))
+    holders = F.array(file, F.regexp_replace(file, levels, ""))
+    held = listing.withColumn("holder", F.explode(holders))
     return (
         held.join(uses, "holder", "left")
         .groupBy("path", "length", "modificationTime")

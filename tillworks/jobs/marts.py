@@ -74,7 +74,8 @@ class StoredMart:
             return self.rebuild(staging, run_time)
         unit, views = self.mart.unit, [f"stg_{source.dataset}" for source in self.mart.sources]
         touched = self._rows_of(stack(changes[view].select(unit) for view in views))
-        new = checkpointed(self._compute({view: touched(staging[view]) for view in views}, run_time))
+        inputs = {view: touched(staging[view]) for view in views}
+        new = checkpointed(self._compute(inputs, run_time))
         old = touched(self.table.read())
         unseen = ("refreshed_at", *self.mart.layout_only)
         differing = differing_rows(old.drop(*unseen), new.drop(*unseen))

@@ -8,7 +8,7 @@ from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.contracts import Contract, Field
@@ -80,9 +80,11 @@ def sign_off_backfill(
     audit = recorded_counts(warehouse).withColumn("batch_date", F.col("load_id").try_cast("date"))
     verdicts = {"reconciled": audit.select(*BATCH, reconciles().alias("is_fine"))}
     if manifest is not None:
-        landed = {each: bronze.batches(_with_file_id(each), days_from(first, last)) for each in contracts}
+        requested = days_from(first, last)
+        landed = {each: bronze.batches(_with_file_id(each), requested) for each in contracts}
         listed = manifest.where(F.col("batch_date").between(first, last))
-        verdicts["manifest"] = manifest_check(landed, listed).withColumnRenamed("matches", "is_fine")
+        compared = manifest_check(landed, listed)
+        verdicts["manifest"] = compared.withColumnRenamed("matches", "is_fine")
     items = {
         "present": days.withColumn("is_fine", F.col("outcome") == "LOADED"),
         "fresh": freshness(silver, check_time).withColumn("is_fine", F.col("status") == "pass"),

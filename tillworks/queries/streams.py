@@ -74,7 +74,9 @@ def _listing(datasets: Datasets, *more: str) -> DataFrame:
     return events.select(*events.drop(*more).columns, *more)
 
 
-def landed_records_to_silver(spark: SparkSession, data_dir: str, day: date = LAST_BATCH) -> DataFrame:
+def landed_records_to_silver(
+    spark: SparkSession, data_dir: str, day: date = LAST_BATCH
+) -> DataFrame:
     """Land the stream, load one marked day from its hourly folders, and list all stored rows."""
     warehouse = Warehouse.scratch(spark, "landed")
     landed = LandedRecords(spark, warehouse.path("lake"))
@@ -84,7 +86,8 @@ def landed_records_to_silver(spark: SparkSession, data_dir: str, day: date = LAS
     earlier = [marker["batch_date"] for marker in markers if marker["batch_date"] < day]
 
     def store_earlier(contract: Contract) -> None:
-        rows, loaded_at = landed.batches(contract, earlier), after_midnight("batch_date", LOAD_DELAY)
+        rows = landed.batches(contract, earlier)
+        loaded_at = after_midnight("batch_date", LOAD_DELAY)
         warehouse.silver(contract).replace(silver_rows(rows, contract, loaded_at, ["batch_date"]))
 
     side_by_side(spark, store_earlier, SHOP_CONTRACTS)

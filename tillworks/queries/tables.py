@@ -110,7 +110,8 @@ def raw_pii_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the emails that the stored orders hold unhashed, and say what was done to each row."""
     silver = Warehouse.scratch(spark, "privacy").silver(ORDERS)
     silver.replace(Extracts(spark, data_dir).stored_orders())
-    actions = silver.read().select("event_id", repair_action(F.col("customer_email")).alias("action"))
+    action = repair_action(F.col("customer_email")).alias("action")
+    actions = silver.read().select("event_id", action)
     print(json.dumps(vars(repair_personal_values(silver))))
     return silver.read().join(actions, "event_id")
 

@@ -39,7 +39,7 @@ def define_view(
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER VIEW {name} AS {query}")
             return
-        pairs = [f"{sql_text(key)} = {sql_text(value)}" for key, value in (properties or {}).items()]
+        pairs = [" = ".join(map(sql_text, pair)) for pair in (properties or {}).items()]
         noted = f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
         spark.sql(f"CREATE VIEW {name} WITH SCHEMA TYPE EVOLUTION {noted} AS {query}")
 
@@ -51,7 +51,8 @@ def show_version(table: VersionedTable, version: Version, name: str) -> None:
     Filters on the table's partition columns still skip folders.
     """
     spark = table.spark
-    files = f"{name}__files_{_digest(f'{table.path}{version.schema.json()}{[*version.partition_by]}')}"
+    layout = " ".join([table.path, version.schema.json(), *version.partition_by])
+    files = f"{name}__files_{_digest(layout)}"
     partitions = " ".join(
         f"PARTITION ({_partition_spec(version, folder, values)}) "
         f"LOCATION {sql_text(table.data.child(folder))}"
@@ -80,7 +81,7 @@ def _create_schema_of(spark: SparkSession, name: str) -> None:
 
 def _partition_spec(version: Version, folder: str, values: tuple[str, ...]) -> str:
     named = zip([*version.partition_by, "_folder"], [*values, _digest(folder)], strict=True)
-    return ", ".join(f"{column} = {sql_text(value) if value else 'NULL'}" for column, value in named)
+    return ", ".join(f"{name} = {sql_text(value) if value else 'NULL'}" for name, value in named)
 
 
 def _picks(version: Version) -> str:

@@ -53,7 +53,7 @@ class KeyTable:
         schema = StructType([version.schema[name] for name in self._columns])
         layout = f"{self._buckets}-{zlib.crc32(schema.json().encode()):08x}"
         writes = sorted(version.writes)
-        folders = side_by_side(self._spark, lambda each: self._filled(version, each, layout), writes)
+        folders = side_by_side(self._spark, lambda top: self._filled(version, top, layout), writes)
         partitions = " ".join(
             f"PARTITION (_write = {number}) LOCATION {sql_text(folder)}"
             for number, folder in enumerate(folders)
@@ -91,7 +91,8 @@ class KeyTable:
         """A bucket per core of the first session to merge. Later ones keep to that number."""
         if not self._folder.exists("buckets"):
             with suppress(FileExistsError):
-                self._folder.create_text("buckets", str(self._spark.sparkContext.defaultParallelism))
+                cores = self._spark.sparkContext.defaultParallelism
+                self._folder.create_text("buckets", str(cores))
         return int(self._folder.read_text("buckets"))
 
 

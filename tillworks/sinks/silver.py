@@ -81,6 +81,8 @@ class SilverTable:
             return self.table.commit(self._empty(), "create")
         stored = Contract.from_dict(base.properties["contract"])
         if stored == self.contract and self.table.name in (None, base.published_as):
+            if self.table.name and not self.table.spark.catalog.tableExists(self.table.name):
+                self.table.publish()
             return base
         require_compatible(stored, self.contract)
         evolved = replace(base, schema=self.contract.silver_schema).noting(self._governed)
@@ -167,7 +169,8 @@ def silver_by_name(
     else:
         catalog = parts[0] if len(parts) > 2 else spark.catalog.currentCatalog()
         is_plain = spark.conf.get("spark.sql.sources.default") == "parquet"
-        folder = folder or "/".join([spark.conf.get("spark.sql.warehouse.dir"), "tillworks", *parts])
+        home = spark.conf.get("spark.sql.warehouse.dir")
+        folder = folder or "/".join([home, "tillworks", *parts])
         folder = folder if is_plain and catalog == "spark_catalog" else None
     if folder is None:
         return CatalogSilverTable(spark, name, contract)

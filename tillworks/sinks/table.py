@@ -45,7 +45,7 @@ WRITE_ATTEMPTS = 8
 
 # The only file of a table's folder that Spark's readers see, and so the one that stops them.
 SIGNPOST = "NOT_PLAIN_PARQUET.txt"
-SIGNPOST_TEXT = "This folder holds several versions. Read it with tillworks or by its catalog name.\n"
+SIGNPOST_TEXT = "Several versions lie here. Read the table with tillworks or by its catalog name.\n"
 
 # A partition's values as text, with empty text for null.
 Partition = tuple[str, ...]

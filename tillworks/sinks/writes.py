@@ -106,7 +106,7 @@ def fold_in(
 def fold(table: VersionedTable, combine: Callable[[DataFrame], DataFrame]) -> Version:
     """Replace the rows of each partition that has been appended to by what `combine` makes."""
     base = table.version()
-    grown = {partition for partition, writes in Counter(base.folders.values()).items() if writes > 1}
+    grown = {partition for partition, count in Counter(base.folders.values()).items() if count > 1}
     if not grown:
         return base
     return table.write(base.without(grown), combine(table.read(base.only(grown))), "fold")

@@ -60,7 +60,8 @@ class DistinctDeliveries:
         self._may_repeat = True
         # Unlike dropDuplicates, an aggregation collapses copies before the shuffle.
         copies = with_batch_time(valid_deliveries(raw, self.contract))
-        distinct = copies.groupBy(*self.contract.published_names).agg(is_first_sight().alias("_new"))
+        distinct = copies.groupBy(*self.contract.published_names)
+        distinct = distinct.agg(is_first_sight().alias("_new"))
         return for_each_batch(distinct, self.apply, self._checkpoint, (), trigger, "update")
 
     def apply(self, batch: MicroBatch) -> None:

@@ -75,7 +75,8 @@ class StreamAccounts:
         if not batch.is_new_to(self.publications):
             batch.skip()
             return
-        days, events = batch.rows.where("event_id IS NULL"), batch.rows.where("event_id IS NOT NULL")
+        is_day = F.isnull("event_id")
+        days, events = batch.rows.where(is_day), batch.rows.where(~is_day)
         with cached(batch.rows):
             published = self._earliest_so_far(events)
             if batch.is_new_to(self.entries):

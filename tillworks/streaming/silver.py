@@ -69,7 +69,8 @@ class SilverStream:
                 unrouted.append(batch.rows.where(route.isNull()), batch.mark)
             present = [contract for contract in self.contracts if contract.dataset in routes]
             counts = side_by_side(spark, partial(self._load, batch), present)
-        counts += [BatchCounts(c.dataset, batch.load_id) for c in self.contracts if c not in present]
+        absent = (contract for contract in self.contracts if contract not in present)
+        counts += [BatchCounts(contract.dataset, batch.load_id) for contract in absent]
         audit.append(audit_rows(spark, counts), batch.mark)
 
     def _load(self, batch: MicroBatch, contract: Contract) -> BatchCounts:
