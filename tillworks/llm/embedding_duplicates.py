@@ -24,7 +24,7 @@ from tillworks.llm.columns import tile_of, tile_pairs
 from tillworks.llm.vectors import as_matrix, is_finite_vector
 from tillworks.operators.components import component_roots
 from tillworks.operators.skew import salted_join
-from tillworks.runtime import checkpointed
+from tillworks.runtime import checkpointed, shuffle_width
 
 INT8_LIMIT = 127
 
@@ -74,7 +74,9 @@ def embedding_classes(
         )
     )
 
-    tiles = max(1, math.ceil(distinct.count() / tile_rows))
+    # No tile is too large, and there is a pair of tiles for every task.
+    tasks = shuffle_width(embeddings.sparkSession)
+    tiles = max(math.ceil(distinct.count() / tile_rows), math.isqrt(2 * tasks))
     tiled = distinct.withColumn("tile", tile_of("digest", tiles))
     cells = tiled.select("*", tile_pairs(F.col("tile"), tiles)).groupBy("low_tile", "high_tile")
     found = cells.applyInArrow(compare, "digest binary, node long, partners long, leader long")
