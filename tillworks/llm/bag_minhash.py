@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillworks.llm.batches import offsets_of, owners_of, places_in
+from tillworks.llm.batches import hashes_of, offsets_of, owners_of, places_in
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
@@ -43,8 +43,7 @@ class Bags:
         """The hashed runs of `size` lower-cased words. A shorter text is a single shingle."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
         words = split.flatten().dictionary_encode()
-        spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        hashes = hashes_of(words.dictionary)
         is_word = pc.binary_length(split.flatten()).to_numpy() > 0
         owners = pc.list_parent_indices(split).to_numpy()[is_word]
         counts = np.bincount(owners, minlength=len(texts))

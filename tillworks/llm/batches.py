@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
@@ -53,7 +54,7 @@ def places_in(lengths: np.ndarray) -> np.ndarray:
 
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """`values` divided into lists at `offsets`."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -68,29 +69,53 @@ def with_last(lists: pa.ListArray, value: int) -> pa.ListArray:
     return lists_of(values, offsets_of(lengths + 1))
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 class WordCache:
-    """Encodes texts word by word, and each distinct word only once.
+    """Encodes texts word by word, and each distinct word only once, at some 60 bytes a word.
 
     Words beyond the first `capacity` are encoded again in each call that meets them. Frequent
     words come early in any corpus, so they are among those that stay.
     """
 
     def __init__(
-        self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 750_000
+        self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 1_000_000
     ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        # The words' hashes in ascending order, and each one's place in the arrays above.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of its words in a row."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, texts.flatten()]).dictionary_encode()
-        words, ids = numbered.dictionary, self._ids
-        if len(words) > known:
-            ids = pa.concat_arrays([ids, self._encode_words(words[known:])])
-        self._words, self._ids = words[: self._capacity], ids[: self._capacity]
-        by_word = ids.take(numbered.indices[known:])
+        words = texts.flatten().dictionary_encode()
+        by_word = self._ids_of(words.dictionary.cast(pa.string())).take(words.indices)
         first_words = offsets_of(pc.list_value_length(texts).to_numpy())
         return lists_of(by_word.values, by_word.offsets.to_numpy()[first_words])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        hashes, ids = hashes_of(distinct), self._ids
+        order = hashes.argsort()
+        slots = self._hashes.searchsorted(hashes[order])
+        places, is_new = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        if len(ids):
+            places[order] = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._words.take(places), distinct).to_numpy(False)[order]
+        if len(new := order[is_new]):
+            places[new] = len(ids) + np.arange(len(new))
+            kept = new[: self._capacity - len(ids)]
+            encoded = self._encode_words(distinct.take(new).cast(pa.large_string()))
+            ids = pa.concat_arrays([ids, encoded])
+            if len(kept):
+                slots = slots[is_new][: len(kept)]
+                self._hashes = np.insert(self._hashes, slots, hashes[kept])
+                self._places = np.insert(self._places, slots, places[kept])
+                self._words = pa.concat_arrays([self._words, distinct.take(kept)])
+                self._ids = ids[: self._capacity]
+        return ids.take(places)

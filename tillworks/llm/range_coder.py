@@ -28,7 +28,7 @@ DIGIT_MASK = (1 << 32) - 1
 PAIR_TABLE_BITS = 18
 GREATEST_BONUS = 1 << 26
 # The mixing weights are learnt from this many lanes, in shares of one id of this resolution.
-TEACHING_LANES = 256
+TEACHING_LANES = 128
 SHARE_UNIT = 1 << 10
 REFRESH_STEPS = 64
 
@@ -47,8 +47,9 @@ class MixedModel:
 
     def __init__(self, alphabet: int, lanes: int) -> None:
         # A table entry is the predicted symbol, followed by two bits of hit history.
-        self._tables = [np.zeros(size, np.int64) for size in (alphabet, 1 << PAIR_TABLE_BITS)]
-        self._contexts = [np.zeros(lanes, np.int64)] * 2
+        self._tables = [np.zeros(size, np.int32) for size in (alphabet, 1 << PAIR_TABLE_BITS)]
+        self._contexts = [np.zeros(lanes, np.intp)] * 2
+        self._previous = np.zeros(lanes, np.int32)
         self._counts = np.zeros(alphabet, np.int64)
         self._shares = np.zeros((3, 16), np.int64)
         self._recent_symbols, self._recent_lessons = [], []
@@ -57,10 +58,10 @@ class MixedModel:
 
     def predict(self) -> np.ndarray:
         """Look up each lane's contexts, and return its total of frequencies."""
-        self._entries = [table.take(at) for table, at in zip(self._tables, self._contexts)]
+        self._entries = [table[at] for table, at in zip(self._tables, self._contexts)]
         self._guesses = [entry >> 2 for entry in self._entries]
-        self._history = ((self._entries[0] & 3) << 2) | (self._entries[1] & 3)
-        self._bonuses = [weights.take(self._history) for weights in self._weights]
+        self._history = (((self._entries[0] & 3) << 2) | (self._entries[1] & 3)).astype(np.intp)
+        self._bonuses = [weights[self._history] for weights in self._weights]
         return self._bonuses[0] + self._bonuses[1] + self._starts[-1]
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -68,26 +69,28 @@ class MixedModel:
         (guess, other_guess), (bonus, other_bonus) = self._guesses, self._bonuses
         past = points - self._starts.take(guess) - other_bonus * (other_guess < guess)
         other_past = points - self._starts.take(other_guess) - bonus * (guess <= other_guess)
-        plain = points - past.clip(0, bonus) - other_past.clip(0, other_bonus)
-        return self._symbol_at.take(plain).astype(np.int64)
+        plain = points - np.minimum(past & ~(past >> 31), bonus)
+        plain -= np.minimum(other_past & ~(other_past >> 31), other_bonus)
+        return self._symbol_at.take(plain)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the intervals of `symbols`, which the model then learns from."""
-        start, width = self._starts.take(symbols), self._widths.take(symbols)
+        places = symbols.astype(np.intp)
+        start, width = self._starts[places], self._widths[places]
         lesson = [self._history[:TEACHING_LANES], width[:TEACHING_LANES].copy()]
         as_entry = symbols << 2
         for order, (guess, bonus) in enumerate(zip(self._guesses, self._bonuses)):
-            hit = (guess == symbols).astype(np.int64)
+            hit = (guess == symbols).astype(np.int32)
             gain = bonus & -hit
             width += gain
-            start += bonus & ((guess - symbols) >> 63)
+            start += bonus & ((guess - symbols) >> 31)
             history = ((self._entries[order] & 1) << 1) | hit
-            self._tables[order].put(self._contexts[order], as_entry | history)
+            self._tables[order][self._contexts[order]] = as_entry | history
             lesson.append(gain[:TEACHING_LANES])
-        pair = (self._contexts[0] * 40503 + symbols) & ((1 << PAIR_TABLE_BITS) - 1)
-        self._contexts = [symbols, pair]
+        pair = (self._previous * 40503 + symbols) & ((1 << PAIR_TABLE_BITS) - 1)
+        self._previous, self._contexts = symbols, [places, pair.astype(np.intp)]
         self._recent_symbols.append(symbols)
-        self._recent_lessons.append(np.stack(lesson))
+        self._recent_lessons.append(lesson)
         self._step += 1
         if self._step % REFRESH_STEPS == 0 or self._step.bit_count() == 1:
             self._learn()
@@ -97,7 +100,9 @@ class MixedModel:
     def _learn(self) -> None:
         recent = np.concatenate(self._recent_symbols)
         self._counts += np.bincount(recent, minlength=len(self._counts))
-        history, *parts = np.concatenate(self._recent_lessons, axis=1)
+        history, *parts = (
+            np.concatenate(each, dtype=np.int64) for each in zip(*self._recent_lessons, strict=True)
+        )
         self._shares //= 2
         for shares, part in zip(self._shares, parts, strict=True):
             np.add.at(shares, history, part * SHARE_UNIT // sum(parts))
@@ -105,11 +110,12 @@ class MixedModel:
 
     def _refresh(self) -> None:
         smoothed = 4 * self._counts + 1
-        self._widths = 1 + smoothed * max(1 << 16, 8 * len(smoothed)) // smoothed.sum()
-        self._starts = offsets_of(self._widths)
+        widths = 1 + smoothed * max(1 << 16, 8 * len(smoothed)) // smoothed.sum()
+        self._widths, self._starts = widths.astype(np.int32), offsets_of(widths).astype(np.int32)
         self._symbol_at = np.repeat(np.arange(len(smoothed), dtype=np.int32), self._widths)
         plain, predicted = self._shares[0] + SHARE_UNIT, self._shares[1:] + SHARE_UNIT // 4
-        self._weights = np.minimum(self._starts[-1] * predicted // plain, GREATEST_BONUS)
+        weights = np.minimum(widths.sum() * predicted // plain, GREATEST_BONUS)
+        self._weights = weights.astype(np.int32)
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -121,6 +127,7 @@ def compress(ids: np.ndarray) -> bytes:
     lanes, steps = _layout(len(ids))
     symbols = np.zeros(lanes * steps, np.int32)
     symbols[: len(ids)] = (np.cumsum(in_use, dtype=np.int32) - 1)[ids]
+    symbols = _transposed(symbols.reshape(lanes, steps))
 
     model = MixedModel(in_use.sum(), lanes)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << WINDOW_BITS)
@@ -132,9 +139,9 @@ def compress(ids: np.ndarray) -> bytes:
         written[narrow] = place + 1
         low[narrow] = (bottom & LOW_MASK) << 32
 
-    for column in symbols.reshape(lanes, steps).T:
+    for column in symbols:
         unit = span // model.predict()
-        start, width = model.advance(column.astype(np.int64))
+        start, width = model.advance(column)
         low += unit * start
         span = unit * width
         narrow = np.flatnonzero(span <= LOW_MASK)
@@ -172,10 +179,10 @@ def decompress(block: bytes | memoryview) -> np.ndarray:
 
     model = MixedModel(len(alphabet), lanes)
     span = np.full(lanes, 1 << WINDOW_BITS)
-    ids = np.empty((lanes, steps), np.int32)
-    for column in ids.T:
+    ids = np.empty((steps, lanes), np.int32)
+    for column in ids:
         unit = span // model.predict()
-        symbols = model.locate(above_low // unit)
+        symbols = model.locate((above_low // unit).astype(np.int32))
         start, width = model.advance(symbols)
         column[:] = alphabet.take(symbols)
         above_low -= unit * start
@@ -185,7 +192,15 @@ def decompress(block: bytes | memoryview) -> np.ndarray:
         above_low[narrow] = (above_low.take(narrow) << 32) | refills.take(place)
         cursor[narrow] = place + 1
         span[narrow] <<= 32
-    return ids.ravel()[:count]
+    return _transposed(ids).ravel()[:count]
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    turned = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), 32):
+        turned[:, first : first + 32] = matrix[first : first + 32].T
+    return turned
 
 
 def _layout(count: int) -> tuple[int, int]:

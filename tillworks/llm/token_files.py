@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -25,21 +26,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.batches import WordCache, lists_of, offsets_of, text_slices, with_last
+from tillworks.llm.batches import lists_of, offsets_of, text_slices, with_last
 from tillworks.llm.columns import whole_text
 from tillworks.llm.range_coder import compress, decompress
+from tillworks.llm.word_encoder import WordEncoder
 
 MAGIC = b"TWB1"
 NUMBER_BYTES = 4
 BLOCK_FIELDS = "ids_before long, n_ids long, block binary"
 
 SLICE_BYTES = 1 << 22
-
-# Words are sent to the tokenizer in runs, set apart by a word that real texts hardly have.
-WORDS_PER_RUN = 256
-SEPARATOR = "\x01"
-# A made-up text on which a tokenizer shows whether white space leaves a trace in its ids.
-PROBE = " It's  a\tprobe,\r\n\n\x0bof 12 Ärger\x0c... \u0301x "
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class CorruptBlockError(ValueError):
@@ -73,6 +70,7 @@ def write_tokens(
             block, count = pack_block(documents["id"].to_pylist(), ids), len(ids.flatten())
             yield pa.record_batch({"ids_before": [written], "n_ids": [count], "block": [block]})
             written += count
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -83,7 +81,8 @@ def write_tokens(
     # Rows are megabytes each, so the writer must look at its buffer after every one.
     layout = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 1 << 24}
     writer = blocks.withColumn("shard", F.spark_partition_id()).write.options(**layout)
-    writer.parquet(path, compression="none")
+    with _small_batches(docs.sparkSession):
+        writer.parquet(path, compression="none")
 
 
 def read_tokens(spark: SparkSession, path: str, *, packed: bool = False) -> DataFrame:
@@ -136,46 +135,23 @@ def unpack_block(block: bytes) -> tuple[list[int | None], pa.ListArray]:
     return index["doc_ids"], lists_of(flat, offsets_of(np.array(index["lengths"], np.int64)))
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """A function that gives the library's ids for each of an array of texts.
-
-    If the tokenizer drops white space, a text's ids are those of its words in a row. The library
-    then encodes each distinct word once, which is many times quicker.
-    """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        rows = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = offsets_of(np.array([len(row) for row in rows], np.int64))
-        return lists_of(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1]), offsets)
-
-    separator_ids = encode([SEPARATOR]).flatten().to_pylist()
-    if len(separator_ids) != 1 or encode([PROBE]).flatten() != encode(PROBE.split()).flatten():
-        return lambda texts: pa.concat_arrays(
-            [encode(part.to_pylist()) for part in text_slices(texts, SLICE_BYTES // 16)]
-        )
-
-    def encode_run(words: list[str]) -> pa.ListArray:
-        ids = encode([f" {SEPARATOR} ".join([*words, ""])]).values.to_numpy()
-        ends = np.flatnonzero(ids == separator_ids[0])
-        if len(ends) != len(words):
-            return encode(words)
-        return lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        starts = range(0, len(spellings), WORDS_PER_RUN)
-        return pa.concat_arrays([encode_run(spellings[at : at + WORDS_PER_RUN]) for at in starts])
-
-    cache = WordCache(encode_words)
-    return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark hands texts over a slice at a time, and so buffers no more."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
 
 
 def _tokenized(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.Table]:
-    encode = text_encoder(Tokenizer.from_str(definition))
+    # A task has one core, which the library's threads would only fight over.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encode = WordEncoder(Tokenizer.from_str(definition)).encode
     for batch in batches:
         done = 0
         for texts in text_slices(batch["text"], SLICE_BYTES):
