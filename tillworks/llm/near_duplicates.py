@@ -126,8 +126,10 @@ class NearDuplicates:
     def _around_anchors(self, followers: DataFrame) -> DataFrame:
         """Groups in which each text meets the shortest of its buckets, unless that is too short."""
         near = followers.where(F.col("anchor.weight") / F.col("weight") >= self.threshold)
-        near = near.groupBy(F.col("anchor.node").alias("anchor"), "node")
-        near = near.agg(self._tiles(F.max("load")).alias("tiles"))
+        near = near.select(F.col("anchor.node").alias("anchor"), "node", "weight").distinct()
+        anchors = near.groupBy("anchor").agg(self._tiles(_load()).alias("tiles"), F.count("node"))
+        anchors = checkpointed(anchors.toDF("anchor", "tiles", "size"))
+        near = HotKeys.weigh(anchors, ["anchor"], F.col("size")).join(near, anchors, "inner")
         group = F.xxhash64("anchor", "tiles", tile_of("node", F.col("tiles"))).alias("group")
         grouped = near.select(group, F.explode(F.array("anchor", "node")).alias("node")).distinct()
         return grouped.withColumn("root", F.col("node"))
@@ -157,7 +159,7 @@ class NearDuplicates:
     def _links_within(self, groups: DataFrame, suspects: DataFrame) -> DataFrame:
         """Links that connect all that the true duplicates within each `group` connect."""
         link = partial(_link, shingle_words=self.shingle_words, threshold=self.threshold)
-        with_texts = checkpointed(groups).join(suspects.select("node", "text"), "node")
+        with_texts = groups.join(suspects.select("node", "text"), "node")
         return with_texts.groupBy("group").applyInArrow(lambda rows: link(rows), LINK_FIELDS)
 
     def _tiles(self, load: Column) -> Column:
