@@ -32,7 +32,8 @@ from tillworks.llm.merge_agenda import MergeAgenda
 
 SPACE_MARK = "▁"
 SPACE = ord(" ")
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+CACHED_WORDS = 150_000
 ROWS_AT_ONCE = 256
 
 # A made-up text on which a model shows whether it normalises text or picks pieces another way.
@@ -123,7 +124,7 @@ class Vocabulary:
         if len(byte_ids) != 256:
             raise ValueError("models without byte fallback are not supported")
         agenda = MergeAgenda(ids, scores, lambda symbol: [byte_ids[at] for at in symbol.encode()])
-        self._words = WordCache(agenda.encode_words)
+        self._words = WordCache(agenda.encode_words, CACHED_WORDS)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._own_spaces = [byte_ids[SPACE], library.unk_id()]
 
