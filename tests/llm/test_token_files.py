@@ -75,7 +75,7 @@ def test_encoding_by_word_equals_the_library(name):
         assert encoder.encode(pa.array(texts, pa.large_string())).to_pylist() == expected
 
 
-def test_files_hold_all_documents_in_order(spark, tmp_path):
+def test_files_hold_all_documents_in_order(spark, tmp_path, either_size):
     vocabulary, path = tokenizer_file("word_bpe_49k.json", None), str(tmp_path / "tokens")
     texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(60)), prose(1, 30_000)]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]

@@ -30,6 +30,7 @@ from tillworks.llm.batches import lists_of, offsets_of, text_slices, with_last
 from tillworks.llm.columns import whole_text
 from tillworks.llm.range_coder import compress, decompress
 from tillworks.llm.word_encoder import WordEncoder
+from tillworks.operators.lookup import Lookup
 
 MAGIC = b"TWB1"
 NUMBER_BYTES = 4
@@ -105,7 +106,8 @@ def read_tokens(spark: SparkSession, path: str, *, packed: bool = False) -> Data
     # One row per shard, which is one per task of the write.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
     earlier = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    placed = blocks.join(F.broadcast(shards.withColumn("earlier", earlier)), "shard")
+    starts = Lookup.computed(shards.select("shard", earlier.alias("earlier")), ["shard"])
+    placed = blocks.join(starts.side, "shard")
     placed = placed.select((F.col("earlier") + F.col("ids_before")).alias("start"), "block")
     kind = "binary" if packed else "array<int>"
     return placed.mapInArrow(read_blocks, f"doc_id long, start long, n_tokens long, ids {kind}")
