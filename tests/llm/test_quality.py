@@ -8,7 +8,17 @@ import pytest
 
 from tests.comparing import values
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tillworks.llm.byte_network import FILTER_BYTES, ByteNetwork, chunks_of
+from tillworks.llm.byte_network import (
+    BLANK,
+    ECHO,
+    ECHO_BYTES,
+    ECHO_REACH,
+    FILTER_BYTES,
+    ByteNetwork,
+    chunks_of,
+    train,
+    with_echoes,
+)
 from tillworks.llm.quality import QualityModel
 from tillworks.operators.frames import literal_frame
 
@@ -17,6 +27,14 @@ def junk(seed, words):
     return prose(seed, words).replace(" ", "$$$ ")
 
 
+def stutter(text):
+    return " ".join(word for word in text.split() for _ in range(12))
+
+
+def chunked(texts):
+    return chunks_of(pa.array(texts, pa.large_string()))
+
+
 def labels(spark, rows):
     return literal_frame(spark, list(rows), "doc_id long, quality int")
 
@@ -43,13 +61,32 @@ def test_every_window_of_a_text_lies_in_a_chunk(length):
     assert windows(text.encode()) <= set().union(*map(windows, chunks.tolist()))
 
 
+def test_echoes_equal_those_found_by_searching_back():
+    def symbol(chunk, end):
+        start = end - ECHO_BYTES
+        earlier = [chunk[at : at + ECHO_BYTES] for at in range(max(start - ECHO_REACH, 0), start)]
+        return ECHO if chunk[end - 1] != BLANK and chunk[start:end] in earlier else chunk[end - 1]
+
+    chunks, _ = chunked([*(text or "" for text in ODD_TEXTS), stutter(prose(1, 1000))])
+    expected = [[symbol(row, at + 1) for at in range(len(row))] for row in chunks.tolist()]
+    assert with_echoes(chunks).tolist() == expected
+
+
+def test_repetition_is_recognised_in_words_that_were_never_seen():
+    texts = [prose(at, 60) if at % 2 else stutter(prose(at, 5)) for at in range(12)]
+    network = train(*chunked(texts), np.arange(12) % 2, steps=80, seed=0)
+    unseen = [prose(at, 60) for at in range(100, 130)]
+    repeated = network.probabilities(*chunked([stutter(text) for text in unseen]))
+    assert repeated.max() < 0.3 < network.probabilities(*chunked(unseen)).min()
+
+
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(1)
     shapes = vars(ByteNetwork.untrained(random))
     noise = {name: random.normal(0, 0.3, part.shape) for name, part in shapes.items()}
     network = ByteNetwork(**noise)
-    batch = chunks_of(pa.array([prose(1, 60), junk(2, 9), ""], pa.large_string()))
-    marks = np.array([1, 0, 0])
+    batch = chunked([prose(1, 60), junk(2, 9), "", stutter(prose(3, 2))])
+    marks = np.array([1, 0, 0, 0])
 
     def loss():
         return -np.log(np.abs(network.probabilities(*batch) - 1 + marks)).mean()

@@ -72,7 +72,7 @@ def test_quality_on_held_out_labels(spark, folder):
     labels = queries.read_table(spark, folder, "labels")
     held_out = queries.document_quality(spark, folder).where("held_out").join(labels, "doc_id")
     (_, bad_kept), (_, good_kept) = values(held_out.groupBy("quality").agg(F.avg("predicted")))
-    assert bad_kept <= 0.2 and good_kept >= 0.98
+    assert bad_kept <= 0.05 and good_kept >= 0.99
 
 
 def test_page_languages_agree_with_their_paths(spark, folder):

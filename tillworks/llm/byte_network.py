@@ -1,8 +1,11 @@
 """A small convolutional network over bytes, in numpy.
 
 Filters slide over each chunk of a text and are max-pooled within it. A hidden layer describes the
-chunk by those maxima, so it also notices what a chunk lacks, as where one word is repeated. The
-mean description of all chunks gives the probability, which thus doesn't drift with text length.
+chunk by those maxima. The mean description of all chunks gives the probability, which thus doesn't
+drift with text length.
+
+A filter is too short to see that a word is repeated, so bytes that only echo what stands just
+before them enter as one symbol of their own. What is learnt about it holds for any word or script.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ FILTER_BYTES = 4
 OVERLAP_BYTES = FILTER_BYTES
 # The symbol that fills up a text shorter than a chunk.
 BLANK = 256
+# The symbol for the last of `ECHO_BYTES` bytes that also stand at most `ECHO_REACH` bytes earlier.
+ECHO = 257
+ECHO_BYTES = 8
+ECHO_REACH = 24
+SYMBOLS = 258
 
 EMBEDDING_SIZE = 8
 FILTERS = 24
@@ -32,6 +40,7 @@ CHUNKS_PER_STEP = 3
 
 # So few chunks at once keep the activations in the processor's cache.
 CHUNKS_AT_ONCE = 24
+CHUNKS_MARKED_AT_ONCE = 512
 
 
 def chunks_of(texts: pa.LargeStringArray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +62,23 @@ def chunks_of(texts: pa.LargeStringArray, most: int | None = None) -> tuple[np.n
     return chunks, counts
 
 
+def with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """The chunks with `ECHO` for each byte that ends a repeat of nearby bytes of its chunk."""
+    marked = chunks.copy()
+    for first in range(0, len(chunks), CHUNKS_MARKED_AT_ONCE):
+        part = marked[first : first + CHUNKS_MARKED_AT_ONCE]
+        runs = np.zeros((CHUNK_BYTES - ECHO_BYTES + 1, len(part)), np.uint64)
+        by_place = part.T.astype(runs.dtype, order="C")
+        for shift in range(ECHO_BYTES):
+            runs = (runs << 8) + by_place[shift : shift + len(runs)]
+        repeats = np.zeros(runs.shape, bool)
+        for lag in range(1, ECHO_REACH + 1):
+            repeats[lag:] |= runs[lag:] == runs[:-lag]
+        ends = part[:, ECHO_BYTES - 1 :]
+        ends[repeats.T & (ends != BLANK)] = ECHO
+    return marked
+
+
 @dataclass
 class ByteNetwork:
     """The weights, with the passes through them. Texts are given as by `chunks_of`."""
@@ -74,7 +100,7 @@ class ByteNetwork:
         window = FILTER_BYTES * EMBEDDING_SIZE
         hidden = noise(FILTERS, HIDDEN_UNITS, FILTERS**-0.5)
         return cls(
-            embedding=noise(BLANK + 1, EMBEDDING_SIZE, 0.5),
+            embedding=noise(SYMBOLS, EMBEDDING_SIZE, 0.5),
             filters=noise(window, FILTERS, window**-0.5),
             # All maxima are positive; centred weights keep that from silencing a unit at the start.
             hidden=hidden - hidden.mean(axis=0),
@@ -85,11 +111,13 @@ class ByteNetwork:
 
     def probabilities(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each text, the probability of label 1."""
-        pooled = np.concatenate([part.max(axis=0) for part in self._activations(chunks)])
+        activations = self._activations(with_echoes(chunks))
+        pooled = np.concatenate([part.max(axis=0) for part in activations])
         return self._head(pooled, counts)[-1]
 
     def gradient(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> ByteNetwork:
         """The slope of the mean log loss along each weight."""
+        chunks = with_echoes(chunks)
         peaks = np.concatenate([part.argmax(axis=0) for part in self._activations(chunks)])
         windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)
         peak_bytes = windows[np.arange(len(chunks))[:, None], peaks]
@@ -101,10 +129,10 @@ class ByteNetwork:
         at_hidden = np.outer(np.repeat(at_output / counts, counts), self.output) * (described > 0)
         at_pooled = at_hidden @ self.hidden.T
         # The slope that reaches each byte value at each place of each filter.
-        cells = np.arange(FILTERS * FILTER_BYTES).reshape(FILTERS, -1) * (BLANK + 1) + peak_bytes
+        cells = np.arange(FILTERS * FILTER_BYTES).reshape(FILTERS, -1) * SYMBOLS + peak_bytes
         slopes = np.repeat(at_pooled.ravel(), FILTER_BYTES)
-        at_bytes = np.bincount(cells.ravel(), slopes, FILTERS * FILTER_BYTES * (BLANK + 1))
-        at_bytes = at_bytes.reshape(-1, BLANK + 1)
+        at_bytes = np.bincount(cells.ravel(), slopes, FILTERS * FILTER_BYTES * SYMBOLS)
+        at_bytes = at_bytes.reshape(-1, SYMBOLS)
         return ByteNetwork(
             embedding=at_bytes.T @ self.filters.T.reshape(-1, EMBEDDING_SIZE),
             filters=(at_bytes @ self.embedding).reshape(FILTERS, -1).T,
