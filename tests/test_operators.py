@@ -56,6 +56,13 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert values(salted_join(rows, lookup, ["key"], how)) == values(rows.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_with_a_map_can_be_salted(spark):
+    rows = spark.range(50).select(F.lit("hot").alias("key"), F.create_map("id", "id").alias("tags"))
+    lookup = literal_frame(spark, [("hot", 1)], "key string, found int")
+    assert values(salted_join(rows, lookup, ["key"], "inner"), "found") == [1] * 50
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_key_that_holds_every_row_is_shared_among_tasks(spark):
     rows = spark.range(4000).select(F.lit("hot").alias("key"), "id")

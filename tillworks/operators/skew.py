@@ -87,7 +87,8 @@ class HotKeys:
             return rows.join(lookup, on, how)
         spread = F.broadcast(self.values)
         ways = F.coalesce("_salts", F.lit(1))
-        content = F.hash(F.spark_partition_id(), *rows.columns)
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        content = F.hash(F.spark_partition_id(), *hashable)
         # A null key matches nothing, so its rows may go to any task.
         salt = F.when(reduce(operator.or_, map(F.isnull, on)), content)
         salt = salt.otherwise(F.pmod(content, ways))
