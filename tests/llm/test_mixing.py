@@ -57,13 +57,27 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert values(replace(MIXTURE, seed=1).plan(docs)) != first
 
 
-def test_the_mixed_texts_hold_exactly_the_budgets(spark):
-    docs = corpus(spark, ROWS)
+def test_the_mixed_texts_hold_exactly_the_budgets(spark, either_size):
+    extras = dict.fromkeys(["row", "cut", "copies", "a.b"], F.create_map(F.lit("a"), "doc_id"))
+    docs = corpus(spark, ROWS).withColumns(extras)
     mixed = MIXTURE.apply(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.dtypes == docs.dtypes
     assert words_by_source(mixed) == {None: 2667, "Z": 300, "a": 900, "é": 533}
 
 
+def test_the_mix_follows_the_plan_without_shuffling_a_text(spark):
+    blanks = [(source, -at, " " * at) for source in WORDS for at in range(1, 9)]
+    docs = corpus(spark, [*ROWS, *blanks, ("é", None, "no id"), (None, None, None)])
+    mixed = MIXTURE.apply(docs)
+    assert not any(step in plan_of(mixed) for step in ("Python", "Arrow", "hashpartitioning"))
+    expected = Counter()
+    for row in MIXTURE.plan(docs).collect():
+        sizes = [row.size] * row.copies + [row.cut_words] * (row.cut_words > 0)
+        expected.update((row.source, row.doc_id, size) for size in sizes)
+    rows = values(mixed, "source", "doc_id", "text")
+    assert Counter((*row, len((text or "").split())) for *row, text in rows) == expected
+
+
 def test_odd_rows(spark):
     rows = [("copies", 1, "a\x0bb\xa0c  d")] * 10 + [("long", None, " " + prose(1, 50_000))]
     rows += [("empty", 2, None), ("empty", 3, " "), ("unwanted", 4, "a b")]
@@ -80,3 +94,4 @@ def test_sources_that_cannot_fill_the_mix_give_what_they_may(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert MIXTURE.plan(corpus(spark, [])).isEmpty()
+    assert MIXTURE.apply(corpus(spark, [])).isEmpty()

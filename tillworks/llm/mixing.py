@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import unused_name, whole_text
+from tillworks.llm.columns import whole_text
+from tillworks.operators.lookup import Lookup
 from tillworks.runtime import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -95,29 +96,59 @@ class Mixture:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus, with the columns of `docs`: a row for each copy that the mix takes.
 
-        At most one copy per source is cut short, after the last word that fits. Of rows that
-        differ only outside source, id and text, one stands for all.
+        At most one copy per source is cut short, after the last word that fits. A row needs to
+        know only on which side of its source's cut it lies, so texts are not shuffled unless the
+        sources are too many to broadcast. Where the cut falls among rows that are equal in source,
+        id and text, one of them stands for all in the last epoch.
         """
-        size, left, repeats = F.col("size"), F.greatest("left", F.lit(0)), F.col("repeats")
-        fitting = F.when(size > 0, F.least(repeats, F.call_function("div", left, size)))
-        fitting = fitting.otherwise(F.when(left > 0, repeats).otherwise(0))
-        share = F.struct(
-            (F.col("epochs") * repeats + fitting).alias("copies"),
-            F.when(left < size * repeats, left % size).otherwise(0).alias("cut_words"),
+        source, doc_id, draw = self._identity()
+        keyed = docs.select(
+            _key_of(source),
+            F.struct(draw, doc_id).alias("place"),
+            F.struct("*").alias("row"),
+        )
+        cuts = Lookup.computed(self._cuts(docs), ["key"])
+        rows = cuts.join(keyed, "inner", matches="members")
+
+        place, cut, epochs = F.col("place"), F.col("cut"), F.col("epochs")
+        alone_at_cut = (place == cut.place) & (cut.repeats == 1)
+        in_last_epoch = F.when(place < cut.place, 1).when(alone_at_cut, cut.copies).otherwise(0)
+        taken = rows.select(
+            "row",
+            (epochs + in_last_epoch).alias("copies"),
+            F.when(alone_at_cut, cut.cut_words).otherwise(0).alias("cut_words"),
+        )
+        if not cuts.rows.where(cut.repeats > 1).isEmpty():
+            tied = rows.where((place == cut.place) & (cut.repeats > 1)).dropDuplicates(["key"])
+            taken = taken.union(tied.select("row", "cut.copies", "cut.cut_words"))
+        return self._copied(taken)
+
+    def _cuts(self, docs: DataFrame) -> DataFrame:
+        """Each source's `members`, full `epochs`, and the `cut` that ends one more, if any."""
+        size, left, repeats = F.col("size"), F.col("left"), F.col("repeats")
+        falls_short = left < size * repeats
+        cut = F.struct(
+            F.struct("draw", "id").alias("place"),
+            repeats,
+            F.when(falls_short, F.expr("left div size")).otherwise(repeats).alias("copies"),
+            F.when(falls_short, left % size).otherwise(0).alias("cut_words"),
+        )
+        by_source = self._entries(docs).groupBy(_key_of(F.col("source")))
+        return by_source.agg(
+            F.sum(repeats).alias("members"),
+            F.max("epochs").alias("epochs"),
+            F.max(F.when(left > 0, cut)).alias("cut"),
         )
-        key, take, copy = (unused_name(docs, name) for name in ("_key", "_take", "_copy"))
-        entries = self._entries(docs)
-        shares = entries.select(F.struct("source", "id", "draw").alias(key), share.alias(take))
-        keyed = docs.withColumn(key, F.struct(*self._identity())).dropDuplicates([key])
 
-        copies, cut_words = F.col(take).copies, F.col(take).cut_words
+    def _copied(self, taken: DataFrame) -> DataFrame:
+        """Each `row` as often as it has `copies`, and once more with only its first `cut_words`."""
+        copies, cut_words, text = F.col("copies"), F.col("cut_words"), taken.row[self.text_column]
         count = copies + F.sign(cut_words).cast("long")
-        rows = keyed.join(shares, key).where(count > 0)
-        rows = rows.withColumn(copy, F.explode(F.sequence(F.lit(1), count)))
-        words = F.regexp_extract_all(whole_text(self.text_column), F.lit(WORD_WITH_SPACE_BEFORE), 0)
+        rows = taken.where(count > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), count)))
+        words = F.regexp_extract_all(whole_text(text), F.lit(WORD_WITH_SPACE_BEFORE), 0)
         start = F.array_join(F.slice(words, 1, cut_words.cast("int")), "")
-        text = F.when(F.col(copy) > copies, start).otherwise(F.col(self.text_column))
-        return rows.withColumn(self.text_column, text).drop(key, take, copy)
+        text = F.when(F.col("copy") > copies, start).otherwise(text)
+        return rows.withColumn("row", taken.row.withField(self.text_column, text)).select("row.*")
 
     def _identity(self) -> list[Column]:
         draw = F.xxhash64(F.lit(self.seed), self.id_column, self.text_column)
@@ -185,6 +216,11 @@ def _sum_before(column: str, order) -> Column:
     return so_far - F.col(column)
 
 
+def _key_of(source: Column) -> Column:
+    """A `key` that is never null, and tells the null source from every other."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("")).alias("key")
+
+
 def _join_by_source(rows: DataFrame, lookup: DataFrame, *more_keys: str) -> DataFrame:
     """An inner join in which the null source matches itself."""
     key = F.struct("source", *more_keys)
