@@ -71,12 +71,25 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs of `work` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs of `work` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     work()
     context.setLocalProperty("spark.jobGroup.id", None)
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in stages)
+    stages = set()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets its skipped stages first. None that ran may be missing.
+        known = [stage for stage in job.stageIds if tracker.getStageInfo(stage)]
+        assert len(known) >= engine.statusStore().job(job.jobId).numCompletedStages()
+        stages.update(known)
+    return [engine.statusStore().lastStageAttempt(each) for each in stages]

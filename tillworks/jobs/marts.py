@@ -139,7 +139,9 @@ def store_test_results(warehouse: Warehouse, results: DataFrame, run_time: datet
     """Keep a run's test results in the audit table, once, and return them from there."""
     table = warehouse.table(TEST_RESULTS_TABLE)
     run = instant(run_time)
-    delete_insert(table, results.withColumn("run_time", run), ["run_time", "model", "test_name"])
+    # The write reads its rows several times, and must not run the tests again each time.
+    rows = checkpointed(results.withColumn("run_time", run))
+    delete_insert(table, rows, ["run_time", "model", "test_name"])
     return table.read().where(F.col("run_time") == run).drop("run_time")
 
 

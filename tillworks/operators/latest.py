@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import literal_frame, stack
+from tillworks.operators.lookup import Lookup
+from tillworks.operators.skew import fewest_hot_rows
+from tillworks.runtime import number_setting
+
+# The session setting for how many rows one task deduplicates and writes as one file.
+ROWS_PER_FILE_SETTING = "spark.tillworks.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 500_000
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest by `order`, with null lowest.
@@ -17,3 +27,35 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     placed = rows.withColumn("_place", F.row_number().over(greatest_first))
     return placed.where("_place = 1").drop("_place")
+
+
+def keep_latest_laid_out(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[Column]
+) -> DataFrame:
+    """The rows of `keep_latest`, spread for a write: each task holds one file of one partition.
+
+    Deduplicating and then rebalancing would shuffle whole rows twice. Here a key's rows meet in
+    the task that writes them. Keys that are hot or lie in several partitions are found by a
+    shuffle of hashes and reduced beforehand; if they are too many to broadcast, all keys are.
+    Hashes only steer where rows go, so collisions do no harm. `rows` is scanned several times.
+    """
+    spark = rows.sparkSession
+    hashed = rows.withColumns({"_key": F.xxhash64(*keys), "_home": F.hash(*partition_by)})
+    is_unusual = (F.min("_home") != F.max("_home")) | (F.count("*") >= fewest_hot_rows(spark))
+    judged = hashed.groupBy("_key").agg(is_unusual.alias("_unusual"))
+    unusual = Lookup.computed(judged.where("_unusual").select("_key"), ["_key"])
+    candidates = keep_latest(unusual.sift(hashed), keys, order)
+    if unusual.is_small:
+        candidates = stack([candidates, unusual.join(hashed, "left_anti")])
+
+    rows_per_file = number_setting(spark, ROWS_PER_FILE_SETTING, DEFAULT_ROWS_PER_FILE)
+    shares, tasks = [], 0
+    for home, size in sorted(hashed.groupBy("_home").count().collect()):
+        files = math.ceil(size / rows_per_file)
+        shares.append((home, tasks, files))
+        tasks += files
+    homes = F.broadcast(literal_frame(spark, shares, "_home int, _first int, _files int"))
+    task = (F.col("_first") + F.pmod("_key", "_files")).cast("int").alias("_task")
+    assigned = candidates.join(homes, "_home").select(*rows.columns, task)
+    dealt = assigned.repartitionById(max(tasks, 1), "_task")
+    return keep_latest(dealt, ["_task", *keys], order).drop("_task")

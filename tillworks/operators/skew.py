@@ -44,7 +44,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> HotKeys:
         """Estimate the hot keys of `rows` from a sample. With `distinct`, copies count once."""
-        fraction = min(1.0, SIGHTINGS / _fewest_rows(rows.sparkSession))
+        fraction = min(1.0, SIGHTINGS / fewest_hot_rows(rows.sparkSession))
         seen = (rows if distinct else rows.select(*columns)).sample(fraction=fraction, seed=0)
         return cls.weigh(seen.distinct() if distinct else seen, columns, F.lit(1 / fraction))
 
@@ -64,7 +64,7 @@ class HotKeys:
         if not ranked:
             return cls(tuple(columns))
         overall, *largest = ranked
-        enough = max(_fewest_rows(spark), overall["_size"] / most_keys)
+        enough = max(fewest_hot_rows(spark), overall["_size"] / most_keys)
         piece = overall["_size"] / (tasks * PIECES_PER_TASK)
         hot = [(*key, math.ceil(size / piece)) for *key, _, size in largest if size >= enough]
         schema = StructType([rows.schema[name] for name in columns]).add("_salts", "integer")
@@ -106,5 +106,6 @@ def salted_join(
     return (hot or HotKeys.find(rows, keys)).join(rows, lookup, how)
 
 
-def _fewest_rows(spark: SparkSession) -> int:
+def fewest_hot_rows(spark: SparkSession) -> int:
+    """From how many rows on a key may count as hot."""
     return number_setting(spark, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)

@@ -17,7 +17,7 @@ from tillworks.contracts import Contract
 from tillworks.functions.privacy import protected
 from tillworks.functions.rules import is_valid, rule_errors
 from tillworks.functions.times import instant, utc_date
-from tillworks.operators.latest import keep_latest
+from tillworks.operators.latest import keep_latest, keep_latest_laid_out
 
 # A fixed time, an expression over the carried columns, or None for the time of the query.
 ProcessedAt = datetime | Column | None
@@ -37,6 +37,14 @@ def event_date(contract: Contract) -> Column:
     return F.col(contract.event_time).cast("date").alias("event_date")
 
 
+def _derived_columns(contract: Contract) -> dict[str, Column]:
+    return {
+        "event_date": event_date(contract),
+        "source_system": F.lit(contract.source_system).alias("source_system"),
+        "contract_version": F.lit(contract.version).alias("contract_version"),
+    }
+
+
 def _with_lineage(
     published: DataFrame, contract: Contract, processed_at: ProcessedAt, carry: Sequence[str]
 ) -> DataFrame:
@@ -46,9 +54,7 @@ def _with_lineage(
         processed_at = instant(processed_at)
     return published.select(
         *contract.published_names,
-        event_date(contract),
-        F.lit(contract.source_system).alias("source_system"),
-        F.lit(contract.version).alias("contract_version"),
+        *_derived_columns(contract).values(),
         processed_at.alias("processed_at"),
         *carry,
     )
@@ -80,12 +86,24 @@ def valid_deliveries(raw: DataFrame, contract: Contract, carry: Sequence[str] =
 
 
 def silver_rows(
-    raw: DataFrame, contract: Contract, processed_at: ProcessedAt = None, carry: Sequence[str] = ()
+    raw: DataFrame,
+    contract: Contract,
+    processed_at: ProcessedAt = None,
+    carry: Sequence[str] = (),
+    laid_out: bool = False,
 ) -> DataFrame:
-    """Each event's latest valid delivery in silver form. `carry` columns break the last ties."""
+    """Each event's latest valid delivery in silver form. `carry` columns break the last ties.
+
+    With `laid_out`, the same rows come as the files of a silver table, each in time order.
+    """
     deliveries = valid_deliveries(raw, contract, carry)
-    latest = keep_latest(deliveries, [contract.event_id], [*contract.precedence, *carry])
-    return _with_lineage(latest, contract, processed_at, carry)
+    keys, order = [contract.event_id], [*contract.precedence, *carry]
+    if not laid_out:
+        return _with_lineage(keep_latest(deliveries, keys, order), contract, processed_at, carry)
+    layout = [_derived_columns(contract).get(name, F.col(name)) for name in contract.partition_by]
+    latest = keep_latest_laid_out(deliveries, keys, order, layout)
+    rows = _with_lineage(latest, contract, processed_at, carry)
+    return rows.sortWithinPartitions(*contract.partition_by, contract.event_time)
 
 
 def silver_rows_in_turn(

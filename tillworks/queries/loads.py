@@ -160,7 +160,8 @@ def store_silver(extracts: Extracts, warehouse: Warehouse, batches: Column | Non
     """Fill the five silver tables with the silver rows of the chosen batches."""
 
     def store(contract: Contract) -> None:
-        warehouse.silver(contract).replace(extracts.silver(contract, batches))
+        rows = extracts.silver(contract, batches, laid_out=True)
+        warehouse.silver(contract).replace(rows, laid_out=True)
 
     side_by_side(extracts.spark, store, SHOP_CONTRACTS)
 

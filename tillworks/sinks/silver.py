@@ -32,9 +32,10 @@ class SilverTable:
         """The current rows; none if the table doesn't exist yet."""
         return self.table.read(self.table.current() or self._empty())
 
-    def replace(self, rows: DataFrame) -> Version:
-        """Make `rows` the whole table."""
-        return self.table.replace(rows.select(*self.contract.silver_schema.names), self._governed)
+    def replace(self, rows: DataFrame, laid_out: bool = False) -> Version:
+        """Make `rows` the whole table. Rows that are `laid_out` as its files aren't shuffled."""
+        rows = rows.select(*self.contract.silver_schema.names)
+        return self.table.replace(rows, self._governed, laid_out)
 
     def merge(
         self,

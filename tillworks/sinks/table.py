@@ -285,12 +285,14 @@ class VersionedTable:
             schema = StructType.fromDDL(schema)
         return Version(schema.toNullable(), self.partition_by or ())
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, properties: Properties | None = None, laid_out: bool = False
+    ) -> Version:
         """Make `rows` the whole table, creating it if need be."""
         base = self.current() or self.blank(rows.schema)
         layout = base.partition_by if self.partition_by is None else self.partition_by
         emptied = replace(base, schema=rows.schema.toNullable(), partition_by=layout, paths=())
-        return self.write(emptied.noting(properties), rows, "replace")
+        return self.write(emptied.noting(properties), rows, "replace", None, laid_out)
 
     @retried
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
@@ -299,11 +301,20 @@ class VersionedTable:
         return self.write(base.noting(properties), rows, "append")
 
     def write(
-        self, kept: Version, rows: DataFrame, operation: str, gate: Gate | None = None
+        self,
+        kept: Version,
+        rows: DataFrame,
+        operation: str,
+        gate: Gate | None = None,
+        laid_out: bool = False,
     ) -> Version:
-        """In one step, make the table what is `kept` of its newest version, plus `rows`."""
+        """In one step, make the table what is `kept` of its newest version, plus `rows`.
+
+        The rows are rebalanced first, unless they are already `laid_out` as files should be.
+        """
         kept.require_columns_of(rows)
-        folders = self.stage(balanced(rows, kept.partition_by), kept.partition_by)
+        spread = rows if laid_out else balanced(rows, kept.partition_by)
+        folders = self.stage(spread, kept.partition_by)
         if gate:
             gate()
         return self.commit(kept.adding(folders), operation)

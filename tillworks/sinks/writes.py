@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import balanced, stack
 from tillworks.operators.lookup import Lookup
 from tillworks.operators.upsert import contests, survivors, upsert, winners
-from tillworks.runtime import cached
+from tillworks.runtime import cached, number_setting
 from tillworks.sinks.keys import KeyTable
 from tillworks.sinks.table import (
     FILE_COLUMN,
@@ -25,6 +26,10 @@ from tillworks.sinks.table import (
     retried,
 )
 
+# The session setting for the size from which a file that loses rows is rewritten without a shuffle.
+DIRECT_REWRITE_BYTES_SETTING = "spark.tillworks.directRewriteBytes"
+DEFAULT_DIRECT_REWRITE_BYTES = 1024**2
+
 
 @retried
 def merge(
@@ -50,12 +55,37 @@ def merge(
         offers, where = key_table.aligned(incoming), {FILE_COLUMN: F.col(FILE_COLUMN)}
         with cached(contests(entries, offers, keys, order[:1], where)) as contested:
             losing, untouched = table.split_at(base, contested.where("incoming_wins"))
-            stored, challengers = table.read(losing), winners(incoming, contested, keys)
-            if len(order) > 1 and losing.paths:
-                merged = upsert(stored, challengers, keys, order)
-            else:
-                merged = stack([survivors(stored, contested, keys), challengers])
-            return table.write(untouched, merged, "merge", gate)
+            challengers = winners(incoming, contested, keys)
+            if not losing.paths:
+                return table.write(untouched, challengers, "merge", gate)
+            if len(order) > 1:
+                merged = upsert(table.read(losing), challengers, keys, order)
+                return table.write(untouched, merged, "merge", gate)
+            lost = Lookup(contested.where("incoming_wins").drop(FILE_COLUMN), keys)
+            staying = partial(survivors, contested=lost.side, keys=keys)
+            merged = _rewritten(table, losing, staying, lost.is_small, challengers)
+            return table.write(untouched, merged, "merge", gate, True)
+
+
+def _rewritten(
+    table: VersionedTable,
+    losing: Version,
+    staying: Callable[[DataFrame], DataFrame],
+    stays_in_place: bool,
+    new: DataFrame,
+) -> DataFrame:
+    """The `staying` rows of the `losing` files and the `new` rows, laid out for a write.
+
+    A stored file is laid out already, so the task that reads it writes it again, provided that
+    `staying` takes no shuffle. Tiny files are rebalanced with the new rows, which joins them up.
+    """
+    stored = table.read(losing)
+    if not (losing.paths and stays_in_place):
+        return balanced(stack([staying(stored), new]), losing.partition_by)
+    enough = number_setting(table.spark, DIRECT_REWRITE_BYTES_SETTING, DEFAULT_DIRECT_REWRITE_BYTES)
+    is_tiny = F.col("_metadata.file_size") < enough
+    loose = balanced(stack([staying(stored.where(is_tiny)), new]), losing.partition_by)
+    return stack([staying(stored.where(~is_tiny)), loose])
 
 
 @retried
@@ -78,12 +108,13 @@ def delete_insert(
             partitions = partitions_in(deleted, base.partition_by)
             untouched = base.without(partitions)
             kept = table.read(base.only(partitions)).join(deleted, list(keys), "left_anti")
-        else:
-            new_keys = Lookup.computed(deleted.select(*keys).distinct(), keys)
-            leaving = new_keys.join(table.read_with_files(base), "left_semi")
-            losing, untouched = table.split_at(base, leaving)
-            kept = new_keys.join(table.read(losing), "left_anti")
-        return table.write(untouched, stack([kept, rows]), "delete_insert")
+            return table.write(untouched, stack([kept, rows]), "delete_insert")
+        new_keys = Lookup.computed(deleted.select(*keys).distinct(), keys)
+        leaving = new_keys.join(table.read_with_files(base), "left_semi")
+        losing, untouched = table.split_at(base, leaving)
+        staying = partial(new_keys.join, how="left_anti")
+        changed = _rewritten(table, losing, staying, new_keys.is_small, rows)
+        return table.write(untouched, changed, "delete_insert", None, True)
 
 
 def fold_in(

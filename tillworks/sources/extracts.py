@@ -61,7 +61,9 @@ class Extracts:
         """`bronze` of several datasets."""
         return {contract: self.bronze(contract) for contract in contracts}
 
-    def silver(self, contract: Contract, batches: Column | None = None) -> DataFrame:
+    def silver(
+        self, contract: Contract, batches: Column | None = None, laid_out: bool = False
+    ) -> DataFrame:
         """The silver rows of all batches, or of those that meet a condition on `batch_date`.
 
         Rows keep their `batch_date` and count as processed by the daily load of that batch.
@@ -69,7 +71,7 @@ class Extracts:
         bronze = self.bronze(contract)
         chosen = bronze if batches is None else bronze.where(batches)
         processed_at = after_midnight("batch_date", LOAD_DELAY)
-        return silver_rows(chosen, contract, processed_at, ["batch_date"])
+        return silver_rows(chosen, contract, processed_at, ["batch_date"], laid_out)
 
     def all_silver(
         self, contracts: Sequence[Contract] = SHOP_CONTRACTS, batches: Column | None = None
